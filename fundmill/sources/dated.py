@@ -1,0 +1,64 @@
+"""A plain Parquet store with one folder per date, `ROOT/year=2025/dt=2025-02-21`."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fundmill.sources.files import Folder
+from fundmill.sources.stored import empty_frame
+
+
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The sorted non-null values of `dt`. The calendar bounds their number, not the size of the data."""
+    return sorted(row.dt for row in rows.select("dt").dropna().distinct().collect())
+
+
+def _folder_of(day: date) -> str:
+    return f"year={day.year}/dt={day}"
+
+
+class DatedStore:
+    """Rows with a `code` and a `dt`, replaced date by date and readable by any Parquet reader."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.root = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
+
+    def _stored(self, days: Collection[date]) -> list[date]:
+        return [day for day in days if self.root.has(_folder_of(day))] if self.root.has() else []
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The whole store, or some dates without listing the folders of the others."""
+        if days is None:
+            folders = [name for name in self.root.names() if name.startswith("year=")]
+        else:
+            folders = [_folder_of(day) for day in self._stored(days)]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
+        return reader.parquet(*(f"{self.root.uri}/{name}" for name in folders)).select(self.schema.names)
+
+    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make `rows` the whole content of `days`, sorted by code, and leave all other dates alone."""
+        if not days:
+            return
+        rows = rows.select(self.schema.names)
+        # Dynamic overwrite only touches dates that have rows, so dates that lost all theirs need a write.
+        stored = self._stored(days)
+        emptied = set(stored).difference(distinct_days(rows)) if stored else ()
+        # A date has at most one row per six-digit code, which is a good size for one file.
+        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
+        (
+            rows.withColumn("year", F.year("dt"))
+            .repartition(tasks, "dt")
+            .sortWithinPartitions("year", "dt", "code")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.root.uri, mode="overwrite", partitionBy=["year", "dt"], compression="zstd")
+        )
+        for day in emptied:
+            nothing = empty_frame(self.spark, self.schema).drop("dt")
+            nothing.write.parquet(f"{self.root.uri}/{_folder_of(day)}", mode="overwrite")
