@@ -17,6 +17,7 @@ from fundmill.queries.catalog import named_queries
 from fundmill.session import build_session
 from fundmill.sources.landed import LandedTables
 from fundmill.streaming import bars as bar_streams
+from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
 from fundmill.streaming.reconcile import reconcile_stream
 from fundmill.streaming.request_failures import request_failures_stream
@@ -73,9 +74,13 @@ JOBS = {
         ["tables"],
         lambda tables, outputs: bar_files.merge_feed_histories(tables.vendor_bars, tables.primary_bars, outputs),
     ),
-    "master-from-export": Command("fund master from a fund list", ["export", "day", "name"], funds.build_master_from_export),
-    "master-from-feed": Command("fund master from the API's records", ["tables", "day", "sector"], funds.build_master_from_feed),
-    "code-list": Command("a sector's listed funds as a JSON array", ["tables", "day", "sector"], funds.export_code_list),
+    "master-from-export": Command(
+        "fund master from a fund list", ["export", "day", "name"], funds.build_master_from_export
+    ),
+    "master-from-feed": Command(
+        "fund master from the API's records", ["tables", "day", "sector"], funds.build_master_from_feed
+    ),
+    "code-list": Command("a sector's listed funds as JSON", ["tables", "day", "sector"], funds.export_code_list),
     "active-universe": Command("the funds active on a date", ["tables", "day", "sector"], funds.build_active_universe),
     "daily-bars": Command("one day's bars of the active funds", ["tables", "day"], daily_bars.build_daily_bars),
     "backfill-bars": Command("the daily bars of all unfinished dates", ["tables"], daily_bars.backfill_daily_bars),
@@ -133,12 +138,12 @@ JOBS = {
 
 STREAMS = {
     "stream-daily-bars": Command("keep the daily bars current", ["inbox", "tables"], bar_streams.daily_bars_stream),
-    "stream-exports": Command("load arriving GBK export files", ["inbox"], bar_streams.export_files_stream),
+    "stream-exports": Command("load arriving GBK export files", ["inbox"], export_files_stream),
     "stream-quotes": Command("keep the board of latest closes and NAVs", ["inbox"], bar_streams.latest_quotes_stream),
     "stream-totals": Command("keep the daily market totals", ["inbox"], bar_streams.market_totals_stream),
     "stream-returns": Command("keep the daily index returns", ["inbox"], index_returns_stream),
     "stream-failures": Command("count failed requests by hour", ["inbox"], request_failures_stream),
-    "stream-reconcile": Command("match the two feeds", ["vendor_inbox", "primary_inbox", "hot_funds"], reconcile_stream),
+    "stream-reconcile": Command("match both feeds", ["vendor_inbox", "primary_inbox", "hot_funds"], reconcile_stream),
 }
 
 

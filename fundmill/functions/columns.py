@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The label of the first true condition, or null. A null condition is not true."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
+    (label, condition), *others = conditions.items()
+    cases = F.when(condition, label)
+    for label, condition in others:
+        cases = cases.when(condition, label)
+    return cases
 
 
 def true_labels(conditions: Mapping[str, Column]) -> Column:

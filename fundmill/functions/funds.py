@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundmill.functions.columns import ColumnOrName, as_column, first_label
-from fundmill.functions.numbers import nan_to_null, round_half_away
+from fundmill.functions.numbers import nan_to_null
 
 # The vendor's investment-type labels, and the category that each stands for.
 CATEGORIES = {
@@ -35,7 +35,7 @@ def is_not_money_market(label: ColumnOrName) -> Column:
 
 def total_fees(management: ColumnOrName, custody: ColumnOrName) -> Column:
     """The yearly fee in percent, to two places; null unless both parts are known."""
-    return round_half_away((nan_to_null(management) + nan_to_null(custody)) * 100) / 100
+    return F.round((nan_to_null(management) + nan_to_null(custody)) * 100) / 100
 
 
 def has_real_listing(listed: ColumnOrName) -> Column:

@@ -46,7 +46,7 @@ def load_archive(archive: str, outputs: Outputs) -> DataFrame:
 def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
     """Add turnover and NAV from a folder of GBK exports to the primary bars in Arrow files."""
     lines, skipped_files = read_supplement_export(outputs.spark, export)
-    supplement, rejected = reconcile.supplement_rows(stage(lines))
+    supplement, rejected = reconcile.supplement_rows(lines)
     reconciled = reconcile.reconciled_history(read_arrow(outputs.spark, primary, PRIMARY_BAR), supplement)
     return _publish(reconciled, outputs, "reconciled_bars", "until-{last_dt}", rejected, skipped_files)
 

@@ -12,6 +12,7 @@ from fundmill.plans import snapshots, universe
 from fundmill.sources.dated import DatedStore
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.versions import Progress
+from fundmill.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -26,12 +27,23 @@ def bar_store(outputs: Outputs) -> DatedStore:
     return DatedStore(outputs.spark, outputs.path("daily_bars"), snapshots.DAILY_BAR)
 
 
+def active_quotes(responses: DataFrame, days: Collection[date], tables: LandedTables) -> DataFrame:
+    """The quotes in the responses of `days` whose funds were active then."""
+    members = tables.sector_members.where(F.col("dt").isin(list(days)))
+    return snapshots.active_quotes(responses, universe.active_by_list_date(members, tables.fund_feed))
+
+
+def store_bars(answers: DataFrame, responses: DataFrame, days: Collection[date], outputs: Outputs, name: str) -> None:
+    """Replace `days` by the bars of their latest `answers`, and quarantine what was unusable under `name`."""
+    bars, rejected = snapshots.quotes_to_bars(answers)
+    skipped = snapshots.skipped_responses(responses)
+    outputs.store_and_set_aside(lambda: bar_store(outputs).replace(bars, days), name, rejected, skipped)
+
+
 def _store_days(tables: LandedTables, days: Collection[date], outputs: Outputs, name: str) -> None:
-    on_days = F.col("dt").isin(list(days))
-    active = universe.active_by_list_date(tables.sector_members.where(on_days), tables.fund_feed)
-    quotes, unusable = snapshots.active_quotes(tables.snapshot_responses.where(on_days), active)
-    bars, out_of_range = snapshots.quotes_to_bars(snapshots.latest_answers(quotes))
-    outputs.store_and_set_aside(lambda: bar_store(outputs).replace(bars, days), name, unusable, out_of_range)
+    responses = tables.snapshot_responses.where(F.col("dt").isin(list(days)))
+    answers = checkpoint(snapshots.latest_answers(active_quotes(responses, days, tables)))
+    store_bars(answers, responses, days, outputs, name)
 
 
 def require_publishable(responses: DataFrame, day: date) -> None:

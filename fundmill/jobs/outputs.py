@@ -1,11 +1,11 @@
 """The folder into which jobs write."""
 
 from collections.abc import Callable
-from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmill.operators.screening import stack_rejected
 from fundmill.sources.stored import MonthlyTable, StoredTable
 from fundmill.workspace import scratch_folder, side_by_side
 
@@ -39,8 +39,7 @@ class Outputs:
 
     def set_aside(self, name: str, *rejected: DataFrame) -> None:
         """Store rejected rows, of however many shapes, as the quarantine table `name`."""
-        stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), rejected)
-        self.quarantine(name).replace(stacked)
+        self.quarantine(name).replace(stack_rejected(*rejected))
 
     def store_and_set_aside(self, store: Callable[[], Result], name: str, *rejected: DataFrame) -> Result:
         """Run `store` and `set_aside` at the same time, and return what `store` returns."""

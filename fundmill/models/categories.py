@@ -33,7 +33,7 @@ def described_funds(vendor_bars: DataFrame, fund_feed: DataFrame) -> DataFrame:
     medians = (F.percentile_approx(finite_or_null(F.expr(figure)), 0.5) for figure in DAILY_FIGURES)
     features = F.array(*(F.coalesce(median, F.lit(UNKNOWN_FIGURE)) for median in medians))
     known_type = F.when(F.col("type") == MONEY_MARKET_LABEL, "money_market").otherwise(category("type"))
-    role = f"CASE WHEN known_type IS NULL THEN 'unlabelled' WHEN code % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    role = f"IF(known_type IS NULL, 'unlabelled', IF(code % {HELD_OUT_EVERY} = 0, 'test', 'train'))"
     return (
         current_vendor_bars(vendor_bars)
         # A fund has one bar per date; bringing them together first saves a partial summary per task and fund.

@@ -1,6 +1,5 @@
 """Broad families of indices that move alike, by k-means on their return vectors."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundmill.models.vectors import ReturnVectors
 from fundmill.operators.tiles import as_lists, dense_strips
+from fundmill.tasks import Batches
 from fundmill.workspace import checkpoint, side_by_side
 
 STARTS = 3
@@ -26,7 +26,7 @@ def _assign(vectors: ReturnVectors, centres: np.ndarray) -> DataFrame:
     """Each index's dense `vector`, its nearest centre as `cluster`, and the squared `distance` to it."""
     days = vectors.days
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Batches) -> Batches:
         for strip, rows in dense_strips(batches, days, fill=0.0):
             distances = np.array([np.square(rows - centre).sum(axis=1) for centre in centres])
             yield pa.record_batch(
@@ -44,11 +44,18 @@ def _assign(vectors: ReturnVectors, centres: np.ndarray) -> DataFrame:
 
 
 def _best_centres(vectors: ReturnVectors, count: int, seed: int) -> np.ndarray:
-    lists = _assign(vectors, np.zeros((1, len(vectors.days))))
-    dense = checkpoint(lists.select(array_to_vector(F.col("vector")).alias("features")))
-    starts = (KMeans(k=count, maxIter=MAX_PASSES, seed=seed + n) for n in range(STARTS))
-    models = side_by_side(dense.sparkSession, *(partial(start.fit, dense) for start in starts))
-    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
+    """The centres of the best of a few runs of `KMeans`, or only the origin if there are too few vectors."""
+    origin = np.zeros((1, len(vectors.days)))
+    # `KMeans` fails if its seeding finds fewer distinct vectors than clusters. Folding copies into weights
+    # and taking one seeding step per cluster rules that out.
+    copies = _assign(vectors, origin).groupBy("vector").count()
+    dense = checkpoint(copies.select(array_to_vector(F.col("vector")).alias("features"), "count"))
+    if not 1 < count < dense.count():
+        return origin
+    settings = {"k": count, "initSteps": count, "weightCol": "count", "maxIter": MAX_PASSES}
+    starts = (partial(KMeans(**settings, seed=seed + start).fit, dense) for start in range(STARTS))
+    best = min(side_by_side(dense.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters())
 
 
 def _settle(vectors: ReturnVectors, centres: np.ndarray, count: int) -> DataFrame:

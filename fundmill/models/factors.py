@@ -4,8 +4,6 @@ The matrix A has one row per index and stays distributed. Only products of the f
 whose size depends on the number of dates and not on the number of indices.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundmill.models.vectors import ReturnVectors
 from fundmill.operators.tiles import dense_strips
+from fundmill.tasks import Batches
 
 MAX_BASIS_WIDTH = 512
 MAX_PASSES = 200
@@ -26,7 +25,7 @@ def _gram_product(vectors: ReturnVectors, basis: np.ndarray) -> np.ndarray:
     """AᵀA·`basis`. Each task sums over its own indices, and a shuffle adds the tasks' sums cell by cell."""
     days = vectors.days
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sum(batches: Batches) -> Batches:
         total = np.zeros(basis.shape)
         for _, rows in dense_strips(batches, days, fill=0.0):
             total += rows.T @ (rows @ basis)
@@ -71,7 +70,7 @@ def return_factors(vectors: ReturnVectors, count: int, basis_width: int = MAX_BA
     # Standardised returns have a mean square of 1, so the squares of all entries add up to their number.
     shares = values / vectors.series.agg(F.sum(F.size("days"))).first()[0]
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def project(batches: Batches) -> Batches:
         for strip, rows in dense_strips(batches, days, fill=0.0):
             for factor, (loadings, share) in enumerate(zip((rows @ weights).T, shares), start=1):
                 yield pa.record_batch(

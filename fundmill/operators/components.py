@@ -1,6 +1,6 @@
 """Connected components of an undirected graph of any size.
 
-Tasks contract shards of bounded size, and large-star and small-star steps (Kiveris et al., "Connected
+Tasks collapse shards of bounded size, and large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) merge what the shards found. Even a long chain needs only a
 logarithmic number of passes, and no step gathers the neighbours of a hub in one place.
 """
@@ -77,8 +77,8 @@ def connected_components(
     proper = edges.where("first != second")
     edges = checkpoint(proper.selectExpr(*by, "greatest(first, second) AS high", "least(first, second) AS low"))
     while (shards := math.ceil(edges.count() / edges_per_task)) > 1:
-        contracted = checkpoint(_label_shards(edges, by, shards).where("high != low"))
-        edges = checkpoint(_star_steps(contracted, by))
+        collapsed = checkpoint(_label_shards(edges, by, shards).where("high != low"))
+        edges = checkpoint(_star_steps(collapsed, by))
         if _only_stars(edges, by):
             centres = edges.selectExpr(*by, "low AS high", "low").distinct()
             return edges.unionByName(centres).toDF(*by, "vertex", "group_id")

@@ -28,12 +28,12 @@ MIN_PAIRS_PER_TRIAL = 256
 PairFilter = Callable[[Tile, np.ndarray, np.ndarray], np.ndarray]
 
 
-def _type_of(series: DataFrame, column: str = "key") -> str:
+def type_of(series: DataFrame, column: str = "key") -> str:
     return series.schema[column].dataType.simpleString()
 
 
 def pair_schema(series: DataFrame) -> str:
-    key = _type_of(series)
+    key = type_of(series)
     return f"first {key}, second {key}, observations bigint, pearson double, spearman double"
 
 
@@ -72,7 +72,7 @@ def all_pearson(series: DataFrame, block_size: int | None = None) -> DataFrame:
             found = {"observations": observations[cells], "pearson": pearson[cells]}
             yield _named_pairs(tile, patch.left[rows], patch.right[columns]) | found
 
-    key = _type_of(series)
+    key = type_of(series)
     schema = f"first {key}, second {key}, observations bigint, pearson double"
     return compare_within(series, visit, schema, block_size=block_size)
 
@@ -108,7 +108,7 @@ def linked_pairs(
     block_size: int | None = None,
 ) -> DataFrame:
     """Every linked pair among the series that are equal in `by`, with `first` below `second`."""
-    schema = ", ".join([pair_schema(series), *(f"{name} {_type_of(series, name)}" for name in by)])
+    schema = ", ".join([pair_schema(series), *(f"{name} {type_of(series, name)}" for name in by)])
     return compare_within(series, link_visitor(threshold, min_observations, by), schema, by, block_size)
 
 
@@ -143,7 +143,7 @@ def spanning_links(series: DataFrame, thresholds: Sequence[float], block_size: i
             members = np.flatnonzero(roots != numbers)
             yield _named_pairs(tile, roots[members], members) | {"threshold": np.full(len(members), limit)}
 
-    key = _type_of(series)
+    key = type_of(series)
     return compare_within(series, visit, f"threshold double, first {key}, second {key}", block_size=block_size)
 
 
@@ -168,7 +168,7 @@ def linked_pairs_by_quarter(
                         "pearson": row_pearson(x[:, inside], y[:, inside]),
                     }
 
-    key = _type_of(series)
+    key = type_of(series)
     schema = f"first {key}, second {key}, quarter date, observations bigint, pearson double"
     return compare_within(series, visit, schema, block_size=block_size).where("observations > 0")
 
@@ -212,7 +212,7 @@ def best_matches(
             keys = {"key": tile.take("key", own[best]), "match": tile.take("key", match[best])}
             yield keys | {"score": score[best], "observations": observations[best], "pearson": pearson[best]}
 
-    key = _type_of(series)
+    key = type_of(series)
     schema = f"key {key}, match {key}, score double, observations bigint, pearson double"
     if mutual:
         finalists = compare_within(series, visit, schema, block_size=block_size)

@@ -1,12 +1,13 @@
 """Find nearly all linked pairs while comparing only a small share of the pairs.
 
-This is spherical locality-sensitive hashing (Andoni et al., "Practical and Optimal LSH for Angular
-Distance", 2015). The calendar is cut into periods. In each, a series' ranked returns form a vector, which
-joins the cells of the few random directions that it follows best. Strongly correlated series almost surely
-share a cell in some period, and only series that share one are compared, exactly.
+1. Hash. The calendar is cut into periods. In each, a series' ranked returns form a vector, which joins the
+   cells of the few random directions that it follows best (spherical locality-sensitive hashing; Andoni
+   et al., "Practical and Optimal LSH for Angular Distance", 2015). Strongly correlated series almost
+   surely share a cell in some period.
+2. Sift. Only a sketch of one byte per date goes to the cells, which name the series that resemble another.
+3. Verify. Only those series are sent whole to their cell, and compared exactly.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,63 +15,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
-from fundmill.operators.patches import mean_ranks, shared_returns
+from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema, type_of
+from fundmill.operators.patches import centred_ranks, returns_beside
 from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
+from fundmill.tasks import Batches
 from fundmill.workspace import checkpoint
 
 PERIODS = 6
 CELLS_PER_PERIOD = 3
-MAX_DIRECTIONS = 4_096
 NO_CELL = -1
 
+# The number of directions grows with the number of series, so that a cell keeps about this many.
+SERIES_PER_CELL = 64
+MIN_DIRECTIONS, MAX_DIRECTIONS = 128, 16_384
+
 # A date is left out of the vectors if it has fewer quotes than this share of the busiest date's.
 MIN_DATE_SHARE = 0.1
 
-# Hashing is reliable for a series that fills this share of this many periods.
-FULL_PERIOD_SHARE = 0.75
+# Hashing is reliable for a series that fills this share of this many periods. With a fifth of their dates
+# missing, borderline pairs would share no cell in about one case of six.
+FULL_PERIOD_SHARE = 0.9
 MIN_FULL_PERIODS = 2
 
+# Sketches ignore how gaps lengthen a partner's returns, so they may understate a correlation by this much.
+SKETCH_SLACK = 0.2
+
+
+def _directions(dates: int, count: int, seed: int) -> np.ndarray:
+    """Random directions as columns. Each has unit length in every period, or long ones would fill their cells."""
+    periods = np.array_split(np.random.default_rng(seed).standard_normal((dates, count), np.float32), PERIODS)
+    return np.vstack([period / np.linalg.norm(period, axis=0) for period in periods])
 
-def _cells(closes: np.ndarray, directions: np.ndarray) -> np.ndarray:
+
+def _cells(sketches: np.ndarray, known: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """Each series' cell numbers, period by period. A series too sparse to hash gets none at all."""
-    returns, _ = shared_returns(closes, closes)
-    known = ~np.isnan(returns)
-    vectors = np.nan_to_num(mean_ranks(returns) - (known.sum(axis=1, keepdims=True) + 1) / 2)
-    cells, full_periods = [], np.zeros(len(closes), int)
-    for period, dates in enumerate(np.array_split(np.arange(closes.shape[1]), PERIODS)):
-        closeness = vectors[:, dates].astype(np.float32) @ directions[dates]
+    cells, full_periods = [], np.zeros(len(sketches), int)
+    for period, dates in enumerate(np.array_split(np.arange(sketches.shape[1]), PERIODS)):
+        closeness = sketches[:, dates] @ directions[dates]
         nearest = np.argpartition(closeness, -CELLS_PER_PERIOD, axis=1)[:, -CELLS_PER_PERIOD:]
-        has_vector = vectors[:, dates].any(axis=1, keepdims=True)
+        has_vector = sketches[:, dates].any(axis=1, keepdims=True)
         cells.append(np.where(has_vector, period * directions.shape[1] + nearest, NO_CELL))
         full_periods += known[:, dates].sum(axis=1) > FULL_PERIOD_SHARE * len(dates)
     return np.where(full_periods[:, None] >= MIN_FULL_PERIODS, np.hstack(cells), NO_CELL)
 
 
 def with_cells(series: DataFrame, seed: int = 0) -> DataFrame:
-    """Add the list `cells` to packed series. Their number grows with the root of the number of series."""
+    """Add the `sketch` of ranked returns and the list of `cells` to packed series."""
     quotes_by_day = dict(series.select(F.explode("days").alias("day")).groupBy("day").count().collect())
     busiest = max(quotes_by_day.values(), default=0)
     days = np.array(sorted(day for day, quotes in quotes_by_day.items() if quotes >= MIN_DATE_SHARE * busiest))
-    direction_count = min(max(math.ceil(2 * math.sqrt(busiest)), CELLS_PER_PERIOD), MAX_DIRECTIONS)
+    direction_count = min(max(busiest * CELLS_PER_PERIOD // SERIES_PER_CELL, MIN_DIRECTIONS), MAX_DIRECTIONS)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = np.random.default_rng(seed).standard_normal((len(days), direction_count), np.float32)
-        with np.errstate(all="ignore"):
-            for strip, closes in dense_strips(batches, days):
-                yield strip.append_column("cells", as_lists(_cells(closes, directions)))
+    def assign(batches: Batches) -> Batches:
+        directions = _directions(len(days), direction_count, seed)
+        for strip, closes in dense_strips(batches, days):
+            returns = returns_beside(closes, closes)
+            sketches = np.rint(centred_ranks(returns) * 254 / len(days)).astype(np.int8)
+            cells = _cells(sketches, ~np.isnan(returns), directions)
+            yield strip.append_column("sketch", as_lists(sketches)).append_column("cells", as_lists(cells))
 
-    return series.mapInArrow(assign, f"{series.schema.toNullable().toDDL()}, cells array<bigint>")
+    return series.mapInArrow(assign, f"{series.schema.toNullable().toDDL()}, sketch array<byte>, cells array<bigint>")
 
 
 def _first_meeting(tile: Tile, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether this is the lowest cell that each pair shares, so that no pair is ranked or emitted twice."""
-    cells_a, cells_b = (
-        np.asarray(tile.take("cells", numbers).flatten()).reshape(-1, PERIODS, CELLS_PER_PERIOD)
-        for numbers in (a, b)
-    )
-    lower = (cells_a != NO_CELL) & (cells_a < tile.series["cell"][0].as_py())
-    return ~((cells_a[..., None] == cells_b[:, :, None]) & lower[..., None]).any(axis=(1, 2, 3))
+    cells = tile.matrix("cells")
+    series, places = np.nonzero((cells != NO_CELL) & (cells < tile.series["cell"][0].as_py()))
+    lower_cells, numbers = np.unique(cells[series, places], return_inverse=True)
+    member = np.zeros((len(cells), len(lower_cells)), np.float32)
+    member[series, numbers] = 1
+    (rows, row_of_pair), (columns, column_of_pair) = (np.unique(side, return_inverse=True) for side in (a, b))
+    return (member[rows] @ member[columns].T)[row_of_pair, column_of_pair] == 0
+
+
+def _promising_members(series: DataFrame, threshold: float) -> DataFrame:
+    """The `key` and `cell` of each series that first meets a similar sketch in that cell."""
+
+    def visit(tile: Tile) -> Iterator[dict[str, pa.Array]]:
+        sketches = tile.matrix("values").astype(np.float32)
+        promising = np.zeros(len(sketches), bool)
+        for left, right in tile.strip_pairs():
+            x, y = sketches[left], sketches[right]
+            similarity = x @ y.T / np.sqrt((x * x) @ (y != 0).T * ((x != 0) @ (y * y).T))
+            rows, columns = np.nonzero((similarity > threshold - SKETCH_SLACK) & (left[:, None] != right))
+            if len(rows):
+                first = _first_meeting(tile, left[rows], right[columns])
+                promising[left[rows[first]]] = promising[right[columns[first]]] = True
+        yield {name: tile.take(name, np.flatnonzero(promising)) for name in ("key", "cell")}
+
+    sketches = series.selectExpr("key", "sketch AS values", "cells", f"explode(array_remove(cells, {NO_CELL})) AS cell")
+    return compare_within(sketches, visit, f"key {type_of(series)}, cell bigint", by=["cell"]).distinct()
 
 
 def _counted_once(tile: Tile, sparse: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -91,9 +125,10 @@ def probable_linked_pairs(
     series = checkpoint(with_cells(series, seed).withColumn("hashed", F.array_max("cells") != NO_CELL))
     schema = pair_schema(series)
 
-    in_cells = series.withColumn("cell", F.explode(F.array_remove("cells", NO_CELL)))
+    in_cells = series.drop("sketch").join(_promising_members(series, threshold), "key")
     visit_cell = link_visitor(threshold, min_observations, keep=_first_meeting)
     visit_sparse = link_visitor(threshold, min_observations, keep=_counted_once)
+    whole = series.drop("sketch", "cells")
     return compare_within(in_cells, visit_cell, schema, by=["cell"]).unionByName(
-        compare_between(series.where("NOT hashed"), series, visit_sparse, schema)
+        compare_between(whole.where("NOT hashed"), whole, visit_sparse, schema)
     )

@@ -13,58 +13,91 @@ import numpy as np
 # Work proceeds in slabs of about this many numbers, which stay in the processor's cache.
 SLAB_CELLS = 32_768
 
+# Pairs share rankings within batches of about this many returns.
+BATCH_CELLS = 524_288
+
 # Below this ratio of centred to raw sum of squares, plain sums have lost too many digits to be trusted.
 MIN_CONDITION = 1e-2
 
 
-def slabs(rows: int, width: int) -> Iterator[slice]:
-    step = max(SLAB_CELLS // max(width, 1), 1)
+def slabs(rows: int, width: int, cells: int = SLAB_CELLS) -> Iterator[slice]:
+    step = max(cells // max(width, 1), 1)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def mean_ranks(values: np.ndarray) -> np.ndarray:
-    """Rank each row from 1, with ties sharing their mean rank."""
-    missing = np.isnan(values)
-    filled = np.where(missing, np.inf, values)
-    order = np.argsort(filled, axis=1) + np.arange(len(values))[:, None] * values.shape[1]
-    ordered = filled.ravel()[order]
-    opens_run = np.ones(values.shape, bool)
-    opens_run[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-    starts = np.flatnonzero(opens_run)
-    lengths = np.diff(starts, append=values.size)
+def centred_ranks(values: np.ndarray) -> np.ndarray:
+    """Each row's ranks less their mean, with 0 in the gaps. Ties share their mean rank."""
+    known = ~np.isnan(values)
+    width = values.shape[1]
+    filled = np.fmin(values, np.inf)
+    order = np.argsort(filled, axis=1) + np.arange(len(values))[:, None] * width
+    ordered = filled.take(order)
+    in_order = np.arange(width) - (known.sum(axis=1, keepdims=True) - 1) / 2
+
+    repeats = np.zeros(values.shape, bool)
+    repeats[:, 1:] = (ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] < np.inf)
+    tied = np.flatnonzero(repeats | np.roll(repeats, -1))
+    run = np.cumsum(~repeats.take(tied)) - 1
+    in_order.put(tied, (np.bincount(run, in_order.take(tied)) / np.bincount(run))[run])
+
     ranks = np.empty(values.size)
-    ranks[order.ravel()] = np.repeat(starts % values.shape[1] + (lengths + 1) / 2, lengths)
-    return np.where(missing, np.nan, ranks.reshape(values.shape))
+    ranks[order.ravel()] = in_order.ravel()
+    return ranks.reshape(values.shape) * known
+
+
+def _centred(values: np.ndarray) -> np.ndarray:
+    """Each row scaled to a range of 1 and less its mean, with 0 in the gaps. A constant row becomes NaN."""
+    known = ~np.isnan(values)
+    low = np.fmin.reduce(values, axis=1, keepdims=True)
+    scaled = np.fmax(values - low, 0.0) / (np.fmax.reduce(values, axis=1, keepdims=True) - low)
+    return (scaled - scaled.sum(axis=1, keepdims=True) / known.sum(axis=1, keepdims=True)) * known
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.sqrt(np.vecdot(rows, rows))[:, None]
 
 
 def row_pearson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The Pearson correlation of each row of `x` with that row of `y`. Both have their gaps alike."""
-    known = ~np.isnan(x)
-    count = known.sum(axis=1, keepdims=True)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Scaling to [0, 1] rules out overflow, and turns exactly the constant rows into NaN.
-        low = np.fmin.reduce(values, axis=1, keepdims=True)
-        high = np.fmax.reduce(values, axis=1, keepdims=True)
-        scaled = np.where(known, (values - low) / (high - low), 0.0)
-        return (scaled - scaled.sum(axis=1, keepdims=True) / count) * known
-
-    x, y = centred(x), centred(y)
-    return np.clip(np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)), -1.0, 1.0)
-
-
-def shared_returns(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the returns of `x` and `y` between their shared dates, at the column of the later date."""
-    shared = ~(np.isnan(x) | np.isnan(y))
-    cells = np.arange(x.size).reshape(x.shape)
-    previous = np.full(x.shape, -1)
-    previous[:, 1:] = np.maximum.accumulate(np.where(shared, cells, -1), axis=1)[:, :-1]
-    x_before, y_before = x.ravel()[previous], y.ravel()[previous]
-    usable = shared & (previous >= 0) & (x_before != 0) & (y_before != 0)
-    return (
-        np.where(usable, (x - x_before) / x_before, np.nan),
-        np.where(usable, (y - y_before) / y_before, np.nan),
-    )
+    return np.clip(np.vecdot(_unit(_centred(x)), _unit(_centred(y))), -1.0, 1.0)
+
+
+def returns_beside(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Row by row, the returns of `own` between the dates shared with `other`, each at its later date."""
+    shared = ~(np.isnan(own) | np.isnan(other))
+    values, counts = own[shared], shared.sum(axis=1)
+    before = np.where((values != 0) & (other != 0)[shared], values, np.nan)
+    before[np.cumsum(counts)[counts > 0] - 1] = np.nan
+    before = np.roll(before, 1)
+    returns = np.full(own.shape, np.nan)
+    returns[shared] = (values - before) / before
+    return returns
+
+
+def _calendar_twins(series: np.ndarray) -> np.ndarray:
+    """For each series, the first one with gaps and zeros on the same dates. Partners see no difference."""
+    first = {}
+    calendars = np.hstack([np.isnan(series), series == 0])
+    return np.array([first.setdefault(calendar.tobytes(), number) for number, calendar in enumerate(calendars)])
+
+
+class _Profiles(NamedTuple):
+    """Series as their partners see them: `counts` returns, and these and their ranks as unit `vectors`."""
+
+    of_pair: np.ndarray
+    counts: np.ndarray
+    vectors: np.ndarray
+
+
+def _profiles(own: np.ndarray, other: np.ndarray, series: np.ndarray, partners: np.ndarray) -> _Profiles:
+    distinct, of_pair = np.unique(series * len(other) + partners, return_inverse=True)
+    series, partners = np.divmod(distinct, len(other))
+    counts, vectors = np.empty(len(distinct), np.int64), np.empty((len(distinct), 2, own.shape[1]))
+    for slab in slabs(len(distinct), own.shape[1]):
+        returns = returns_beside(own[series[slab]], other[partners[slab]])
+        counts[slab] = (~np.isnan(returns)).sum(axis=1)
+        vectors[slab, 0], vectors[slab, 1] = _unit(_centred(returns)), _unit(centred_ranks(returns))
+    return _Profiles(of_pair, counts, vectors)
 
 
 class Coefficients(NamedTuple):
@@ -122,9 +155,10 @@ def _sums_over_gaps(own: _Timeline, other: _Timeline, steps: np.ndarray, partner
         usable = partners[dates] & (np.abs(x_before) > 0) & (y_before != 0)
         x = np.where(usable, (own.values[dates, series][:, None] - x_before) / x_before, 0.0)
         y = np.where(usable, (other.values[dates] - y_before) / y_before, 0.0)
-        owners, firsts = np.unique(series, return_index=True)
+        owners = np.unique(series)
+        by_owner = (owners[:, None] == series).astype(float)
         for total, term in zip(sums, (usable.astype(float), x, y, x * x, y * y, x * y)):
-            total[owners] += np.add.reduceat(term, firsts, axis=0)
+            total[owners] += by_owner @ term
     return sums
 
 
@@ -147,17 +181,26 @@ class Patch:
     def returns(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The returns of the given pairs, slab by slab."""
         for slab in slabs(len(rows), len(self.days)):
-            yield slab, *shared_returns(self._x[rows[slab]], self._y[columns[slab]])
+            x, y = self._x[rows[slab]], self._y[columns[slab]]
+            yield slab, returns_beside(x, y), returns_beside(y, x)
 
     def coefficients(self, rows: np.ndarray, columns: np.ndarray) -> Coefficients:
-        """Both correlations of the given pairs. Ranking makes this dear, so screen with `pearson` first."""
-        result = Coefficients(np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows)))
-        for slab, x, y in self.returns(rows, columns):
-            result.observations[slab] = (~np.isnan(x)).sum(axis=1)
-            result.pearson[slab] = row_pearson(x, y)
-            result.spearman[slab] = row_pearson(mean_ranks(x), mean_ranks(y))
-        result.spearman[np.isnan(result.pearson)] = np.nan
-        return result
+        """Both correlations of the given pairs. Ranking makes this dear, so screen with `pearson` first.
+
+        A series is ranked once for all partners with the same calendar, and not once for each.
+        """
+        observations, both = np.empty(len(rows), np.int64), np.empty((len(rows), 2))
+        row_twins, column_twins = _calendar_twins(self._x)[rows], _calendar_twins(self._y)[columns]
+        by_calendars = np.lexsort((column_twins, row_twins))
+        for batch in slabs(len(rows), len(self.days), BATCH_CELLS):
+            pairs = by_calendars[batch]
+            x = _profiles(self._x, self._y, rows[pairs], column_twins[pairs])
+            y = _profiles(self._y, self._x, columns[pairs], row_twins[pairs])
+            observations[pairs] = x.counts[x.of_pair]
+            for slab in slabs(len(pairs), len(self.days)):
+                both[pairs[slab]] = np.vecdot(x.vectors[x.of_pair[slab]], y.vectors[y.of_pair[slab]])
+        both[np.isnan(both).any(axis=1)] = np.nan
+        return Coefficients(observations, *np.clip(both, -1.0, 1.0).T)
 
     def pearson(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of returns and the Pearson correlation of every pair, as two matrices.

@@ -1,6 +1,8 @@
 """Split rows into accepted and rejected ones, so that bad input is accounted for and never just lost."""
 
+from collections import Counter
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,3 +34,13 @@ def split_flagged(rows: DataFrame) -> Screened:
 
 def screen(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
     return split_flagged(flag(rows, faults))
+
+
+def stack_rejected(*rejected: DataFrame) -> DataFrame:
+    """Rows rejected at different steps as one table. A column whose type changed on the way becomes text."""
+    types = Counter(name for name, _ in {column for rows in rejected for column in rows.dtypes})
+    alike = (
+        rows.withColumns({name: F.col(name).cast("string") for name in rows.columns if types[name] > 1})
+        for rows in rejected
+    )
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), alike)

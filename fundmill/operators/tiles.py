@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fundmill.operators.patches import Patch
+from fundmill.tasks import Batches, arrow_schema
 from fundmill.workspace import checkpoint
 
 MIN_BLOCK_SERIES = 64
@@ -43,7 +42,9 @@ class SeriesSet:
         self._count = packed.num_rows
         self._owners = np.asarray(pc.list_parent_indices(packed["days"]))
         self._values = np.asarray(pc.list_flatten(packed["values"]))
-        self.days, self._day_numbers = np.unique(pc.list_flatten(packed["days"]), return_inverse=True)
+        all_days = pc.list_flatten(packed["days"])
+        days = pc.unique(all_days).sort()
+        self.days, self._day_numbers = np.asarray(days), np.asarray(pc.index_in(all_days, days))
 
     def matrix(self, days: np.ndarray, fill: float = np.nan) -> np.ndarray:
         """One row per series and one column per sorted day, with `fill` in the gaps."""
@@ -54,7 +55,7 @@ class SeriesSet:
 
 
 def dense_strips(
-    batches: Iterator[pa.RecordBatch], days: np.ndarray, fill: float = np.nan
+    batches: Batches, days: np.ndarray, fill: float = np.nan
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A task's packed series a few hundred at a time, each strip with its matrix over `days`."""
     for batch in batches:
@@ -77,15 +78,23 @@ class Tile:
     def take(self, column: str, numbers: np.ndarray) -> pa.Array:
         return self.series[column].take(numbers).combine_chunks()
 
-    def _strips(self, side: str) -> list[tuple[np.ndarray, SeriesSet]]:
+    def matrix(self, column: str) -> np.ndarray:
+        """A column of equally long lists, with one row per series."""
+        return np.asarray(pc.list_flatten(self.series[column])).reshape(self.series.num_rows, -1)
+
+    def _strips(self, side: str) -> list[np.ndarray]:
         numbers = np.flatnonzero(pc.equal(self.series["side"], side))
-        strips = np.array_split(numbers, math.ceil(len(numbers) / PATCH_SERIES)) if len(numbers) else []
-        return [(strip, SeriesSet(self.series.take(strip))) for strip in strips]
+        return np.array_split(numbers, math.ceil(len(numbers) / PATCH_SERIES)) if len(numbers) else []
+
+    def strip_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Short lists of series numbers that cover every pair of the tile once. A list may face itself."""
+        yield from combinations_with_replacement(self._strips("both"), 2)
+        yield from product(self._strips("left"), self._strips("right"))
 
     def patches(self) -> Iterator[Patch]:
-        """Every pair of the tile once, in pieces small enough for dense arithmetic."""
-        within = combinations_with_replacement(self._strips("both"), 2)
-        for (left, a), (right, b) in (*within, *product(self._strips("left"), self._strips("right"))):
+        """The `strip_pairs` laid out over the days that both sides have."""
+        for left, right in self.strip_pairs():
+            a, b = (SeriesSet(self.series.take(strip)) for strip in (left, right))
             days = np.intersect1d(a.days, b.days, assume_unique=True)
             if len(days) > 1:
                 yield Patch(left, right, days, a.matrix(days), b.matrix(days))
@@ -106,14 +115,14 @@ def _block_of(blocks: Column | int) -> Column:
 
 
 def _visit(tiled: DataFrame, by: Sequence[str], tasks: int, visitor: Visitor, schema: str) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         with np.errstate(all="ignore"):
             for found in visitor(Tile(pa.Table.from_batches(batches))):
-                columns = [pa.array(found[field.name], field.type, from_pandas=True) for field in arrow_schema]
+                columns = [pa.array(found[field.name], field.type, from_pandas=True) for field in fields]
                 if len(columns[0]):
-                    yield pa.record_batch(columns, schema=arrow_schema)
+                    yield pa.record_batch(columns, schema=fields)
 
     # Tiles are small in bytes and large in work, so they are dealt out directly and never coalesced.
     shift = F.hash(*by).cast("bigint") if by else 0
@@ -127,13 +136,14 @@ def compare_within(
     """Show `visitor` every pair of packed series that are equal in `by`, each pair in exactly one tile."""
     series = checkpoint(series)
     cores = series.sparkSession.sparkContext.defaultParallelism
-    groups = series.groupBy(*by).agg(F.count("*").alias("members"), F.sum(F.size("days")).alias("points"))
+    groups = series.groupBy(*by).agg(F.count("*").alias("members"), F.sum(F.size("values")).alias("points"))
     totals = groups.selectExpr("sum(pow(members, 2) / 2)", "sum(members)", "sum(points)").first()
     pairs, members, points = (total or 0 for total in totals)
     size = block_size or _block_size(pairs, members, points, cores)
 
     if by:
-        series = series.join(groups.selectExpr(*by, f"ceil(members / {size}) AS blocks"), list(by))
+        with_pairs = groups.where("members > 1").selectExpr(*by, f"ceil(members / {size}) AS blocks")
+        series = series.join(with_pairs, list(by))
         tasks = max(math.ceil(pairs / size**2), math.ceil(points / MAX_BLOCK_POINTS), cores)
     else:
         blocks = max(math.ceil(members / size), 1)
@@ -156,7 +166,7 @@ def compare_between(
 ) -> DataFrame:
     """Show `visitor` every pair of one packed series from each side. Both sides need the same key type."""
     series = checkpoint(left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right"))))
-    totals = series.selectExpr("count_if(side = 'left')", "count_if(side = 'right')", "sum(size(days))").first()
+    totals = series.selectExpr("count_if(side = 'left')", "count_if(side = 'right')", "sum(size(values))").first()
     on_left, on_right, points = (total or 0 for total in totals)
     cores = series.sparkSession.sparkContext.defaultParallelism
     size = block_size or _block_size(on_left * on_right, on_left + on_right, points, cores)

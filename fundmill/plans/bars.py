@@ -19,10 +19,10 @@ from fundmill.functions.numbers import (
 )
 from fundmill.functions.text import delivery_number, fund_number
 from fundmill.operators.latest import latest_per_key
-from fundmill.operators.screening import Screened, screen
+from fundmill.operators.screening import Screened, screen, stack_rejected
 from fundmill.schemas import BAR_KEY, HISTORY_NUMBERS, PRICES, PRIMARY_COLUMNS
 
-HISTORY_FIXED_POINT = (*PRICES, "amount", "netvalue")
+FIXED_POINT_FIELDS = (*PRICES, "amount", "netvalue")
 STORED_VENDOR_VALUES = ("close", "volume", "amount", "turnover", "netvalue")
 HAS_KEY = "code IS NOT NULL AND dt IS NOT NULL"
 
@@ -41,7 +41,7 @@ def to_fixed_point(rows: DataFrame, fields: Sequence[str]) -> Screened:
 
 def history_bars(lines: DataFrame) -> Screened:
     """One fixed-point bar per line of the vendor's history, repeats included. Volume stays a double."""
-    bars, rejected = to_fixed_point(lines, HISTORY_FIXED_POINT)
+    bars, rejected = to_fixed_point(lines, FIXED_POINT_FIELDS)
     activity = {
         "volume": zero_if_missing("volume"),
         "amount": F.coalesce("amount", F.lit(0)),
@@ -101,7 +101,7 @@ def history_candidates(archive: DataFrame, primary_bars: DataFrame) -> Screened:
     current = primary_bars.selectExpr(*PRIMARY_COLUMNS, "'current' AS origin", "row_id AS delivery")
     stacked = current.unionByName(archived, allowMissingColumns=True)
     keyed, unkeyed = screen(stacked, {"no_key": ~F.expr(HAS_KEY)})
-    return Screened(keyed, oversized.unionByName(unkeyed, allowMissingColumns=True))
+    return Screened(keyed, stack_rejected(oversized, unkeyed))
 
 
 def consolidated_history(candidates: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def master_from_feed(listed: DataFrame) -> Screened:
 def priced_live_funds(fund_feed: DataFrame, day: date) -> DataFrame:
     """The distinct live funds with a tracked index and known `fees`."""
     known = F.isnotnull("tracking") & is_finite("mer") & is_finite("cer")
-    live = feed_records(fund_feed).where(known & is_live(day))
-    return live.select("code", "name", "tracking", "type", "listdate", total_fees("mer", "cer").alias("fees")).distinct()
+    live = feed_records(fund_feed).where(known & is_live(day)).withColumn("fees", total_fees("mer", "cer"))
+    return live.select("code", "name", "tracking", "type", "listdate", "fees").distinct()
 
 
 def cheapest_per(funds: DataFrame, group: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fundmill.operators.latest import latest_per_key
 from fundmill.operators.ordering import with_previous
 from fundmill.plans.bars import (
     HAS_KEY,
-    HISTORY_FIXED_POINT,
+    FIXED_POINT_FIELDS,
     current_primary_bars,
     keyed_vendor_rows,
     offending_fields,
@@ -21,7 +21,8 @@ from fundmill.plans.bars import (
 from fundmill.plans.funds import record_per_fund
 from fundmill.plans.indices import QUOTE_KEY
 from fundmill.schemas import BAR_KEY
-from fundmill.sources.exports import lines_of_contents, parse_supplement_lines
+from fundmill.sources.exports import parse_supplement
+from fundmill.tasks import spread
 
 # What a primary bar must not show, by the name of the rule.
 BAR_RULES = {
@@ -38,10 +39,9 @@ RESTATED_FIELDS = ("close", "netvalue")
 
 def export_file_audit(files: DataFrame) -> DataFrame:
     """For each supplement file's `content`: whether it has the needed columns and how much can be read."""
-    lines = lines_of_contents(files.selectExpr("file_id", "content", "length(content) = 0 AS is_empty"))
-    parsed = parse_supplement_lines(lines.withColumn("is_data", F.isnotnull("line")))
+    parsed = parse_supplement(spread(files.selectExpr("file_id", "content", "length(content) = 0 AS is_empty")))
     fund = F.when(F.expr("reason IS NULL AND dt IS NOT NULL"), fund_number("code"))
-    status = "CASE WHEN any(is_empty) THEN 'empty' WHEN count(layout) = 0 THEN 'missing_column' ELSE 'ok' END"
+    status = "CASE WHEN any(is_empty) THEN 'empty' WHEN any(has_columns) THEN 'ok' ELSE 'missing_column' END"
     return (
         parsed.withColumn("fund", fund)
         .groupBy("file_id")
@@ -58,7 +58,7 @@ def export_file_audit(files: DataFrame) -> DataFrame:
 
 def offending_vendor_rows(vendor_bars: DataFrame) -> DataFrame:
     """The raw rows that cannot become fixed-point bars, each with the list of its offending `fields`."""
-    offences = offending_fields(HISTORY_FIXED_POINT)
+    offences = offending_fields(FIXED_POINT_FIELDS)
     return vendor_bars.where(any_of(offences.values())).withColumn("fields", true_labels(offences))
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from fundmill.functions.columns import each, first_label
 from fundmill.functions.numbers import (
     END_64,
-    fixed_point,
-    fixed_point_overflows,
     is_finite,
     nan_to_null,
     whole_count,
@@ -15,12 +13,13 @@ from fundmill.functions.numbers import (
     zero_if_idle,
     zero_if_missing,
 )
+from fundmill.functions.text import fund_number
 from fundmill.operators.latest import latest_per_key
-from fundmill.operators.screening import Screened, screen
+from fundmill.operators.screening import Screened, flag, screen
 from fundmill.operators.unpacking import lists_are_even, unpack
-from fundmill.plans.funds import screen_codes
+from fundmill.plans.bars import FIXED_POINT_FIELDS, to_fixed_point
 from fundmill.plans.universe import restrict_to
-from fundmill.schemas import BAR_KEY, PRICES, PRIMARY_BAR, SNAPSHOT_NUMBERS
+from fundmill.schemas import BAR_KEY, PRIMARY_BAR, SNAPSHOT_NUMBERS
 
 LISTS = ("codes", *SNAPSHOT_NUMBERS)
 DAILY_BAR = f"{PRIMARY_BAR}, netvalue bigint, float_unit double"
@@ -38,19 +37,20 @@ def unpack_quotes(responses: DataFrame) -> DataFrame:
     return quotes.selectExpr("response_id", "position", "dt", "codes AS code", *SNAPSHOT_NUMBERS)
 
 
-def latest_answers(quotes: DataFrame) -> DataFrame:
-    """For each code and day, the last entry of the latest response."""
-    return latest_per_key(quotes, BAR_KEY, ["response_id", "position"])
+def skipped_responses(responses: DataFrame) -> DataFrame:
+    """One row for each response that cannot be unpacked. Its values stay in the landed table."""
+    return screen_responses(responses).rejected.select("response_id", "dt", "error_code", "codes", "reason")
+
 
+def active_quotes(responses: DataFrame, active: DataFrame) -> DataFrame:
+    """The quotes of the `active` pairs of `dt` and text `code`."""
+    return restrict_to(unpack_quotes(responses), active, BAR_KEY)
 
-def active_quotes(responses: DataFrame, active: DataFrame) -> Screened:
-    """The quotes of the `active` pairs of `dt` and text `code`, with the code turned into the fund's number.
 
-    Rejected are quotes without a fund number, and one row for each response that could not be unpacked.
-    """
-    quotes, bad_codes = screen_codes(restrict_to(unpack_quotes(responses), active, BAR_KEY))
-    skipped = screen_responses(responses).rejected.select("response_id", "dt", "error_code", "codes", "reason")
-    return Screened(quotes, bad_codes.unionByName(skipped, allowMissingColumns=True))
+def latest_answers(quotes: DataFrame) -> DataFrame:
+    """For each fund and day, the last entry of the latest response. A well-formed code loses its suffix."""
+    fund = F.when(F.isnull(fund_number("code")), F.col("code")).otherwise(F.substring("code", 1, 6))
+    return latest_per_key(quotes.withColumn("code", fund), BAR_KEY, ["response_id", "position"])
 
 
 def settle_activity(quotes: DataFrame) -> DataFrame:
@@ -61,15 +61,13 @@ def settle_activity(quotes: DataFrame) -> DataFrame:
 
 def quotes_to_bars(quotes: DataFrame) -> Screened:
     """Fixed-point bars. Call it on `latest_answers`, so that a bad correction does not revive the old quote."""
-    faults = {
-        **{f"bad_{name}": fixed_point_overflows(name) for name in (*PRICES, "netvalue")},
-        "bad_amount": fixed_point_overflows("amount", END_64),
+    counts = {
         "bad_volume": whole_count_overflows("volume", END_64),
         "bad_trades_count": whole_count_overflows("trades_count"),
     }
-    accepted, rejected = screen(settle_activity(quotes), faults)
-    integers = {**each(fixed_point, (*PRICES, "netvalue", "amount")), **each(whole_count, ("volume", "trades_count"))}
-    return Screened(accepted.withColumns(integers).select(*BAR_KEY, *SNAPSHOT_NUMBERS), rejected)
+    bars, rejected = to_fixed_point(flag(settle_activity(quotes), counts), FIXED_POINT_FIELDS)
+    whole = bars.withColumns(each(whole_count, ("volume", "trades_count")))
+    return Screened(whole.select(*BAR_KEY, *SNAPSHOT_NUMBERS), rejected)
 
 
 def batch_gate(responses: DataFrame) -> DataFrame:

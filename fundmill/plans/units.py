@@ -11,7 +11,7 @@ from fundmill.functions.dates import month_of
 from fundmill.functions.numbers import is_finite, is_positive, nan_to_null
 from fundmill.functions.text import fund_number
 from fundmill.operators.latest import latest_per_key
-from fundmill.operators.screening import Screened, screen
+from fundmill.operators.screening import Screened, screen, stack_rejected
 from fundmill.operators.unpacking import lists_are_even, unpack
 from fundmill.plans.bars import to_fixed_point
 from fundmill.plans.funds import feed_records
@@ -52,7 +52,7 @@ def history(responses: DataFrame, kind: str, start: date, end: date) -> History:
     sound, unsound = screen(succeeded, faults)
     in_range = unpack_series(sound, fields).where(F.col("dt").between(start, end))
     rows, bad_entries = to_fixed_point(in_range, [name for name in fields if name == "netvalue"])
-    rejected = bad_entries.unionByName(unsound.select("response_id", "code", "reason"), allowMissingColumns=True)
+    rejected = stack_rejected(bad_entries, unsound.select("response_id", "code", "reason"))
     return History(rows.select(*BAR_KEY, *fields), rejected, failed.select("code").distinct())
 
 

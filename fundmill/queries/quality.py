@@ -6,7 +6,7 @@ from fundmill.jobs import research
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.calendar import TradingCalendar
 from fundmill.plans import quality, snapshots, universe
-from fundmill.plans.bars import HISTORY_FIXED_POINT
+from fundmill.plans.bars import FIXED_POINT_FIELDS
 from fundmill.queries import sql
 from fundmill.sources.landed import LandedTables
 
@@ -21,9 +21,11 @@ def vendor_bar_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return research.quarantine_vendor_bars(LandedTables(spark, folder), Outputs(spark))
 
 
+_IS_FINE = {"code": f"{sql.NUMBER} IS NOT NULL"} | {name: sql.fit(name) for name in FIXED_POINT_FIELDS}
+
 VENDOR_BAR_QUARANTINE_SQL = " UNION ALL ".join(
     f"SELECT row_id, '{field}' AS field, file_name FROM vendor_bars WHERE NOT ({is_fine})"
-    for field, is_fine in [("code", f"{sql.NUMBER} IS NOT NULL"), *((name, sql.fit(name)) for name in HISTORY_FIXED_POINT)]
+    for field, is_fine in _IS_FINE.items()
 )
 
 
@@ -133,7 +135,8 @@ def bars_outside_listing(spark: SparkSession, folder: str) -> DataFrame:
 BARS_OUTSIDE_LISTING_SQL = f"""
     SELECT code, CASE WHEN text_code IS NULL THEN 'unknown_fund'
                       WHEN listdate IS NULL OR year(listdate) < 1901 THEN 'never_listed'
-                      WHEN dt < listdate THEN 'before_listing' WHEN maturitydate < dt THEN 'after_maturity' END AS reason,
+                      WHEN dt < listdate THEN 'before_listing'
+                      WHEN maturitydate < dt THEN 'after_maturity' END AS reason,
            count(DISTINCT dt) AS bar_days, min(dt) AS first_dt, max(dt) AS last_dt
     FROM {sql.PRIMARY_ROWS} LEFT JOIN {sql.RECORD_PER_FUND} USING (code) WHERE reason IS NOT NULL GROUP BY ALL"""
 
@@ -167,7 +170,8 @@ INDEX_SERIES_QUALITY_SQL = f"""
            unchanged_closes, nonpositive_closes, is_flat
     FROM (SELECT index_code, quote_rows, count(close) AS closes, min(dt) AS first_dt, max(dt) AS last_dt,
                  count(*) FILTER (is_open) AS on_open_days, count(*) FILTER (close = previous) AS unchanged_closes,
-                 count(*) FILTER (close <= 0) AS nonpositive_closes, closes >= 2 AND count(DISTINCT close) = 1 AS is_flat
+                 count(*) FILTER (close <= 0) AS nonpositive_closes,
+                 closes >= 2 AND count(DISTINCT close) = 1 AS is_flat
           FROM (SELECT index_code, count(*) AS quote_rows FROM index_quotes WHERE index_code IS NOT NULL GROUP BY 1)
           LEFT JOIN (SELECT *, lag(close) OVER (PARTITION BY index_code ORDER BY dt) AS previous,
                             dt IN (SELECT dt FROM trading_days) AS is_open

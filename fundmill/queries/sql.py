@@ -155,7 +155,8 @@ HISTORY_BARS = f"""(
            coalesce({fixed("amount")}, 0) AS amount, {known("turnover")} AS turnover, {fixed("netvalue")} AS netvalue
     FROM vendor_bars WHERE {NUMBER} IS NOT NULL AND {fit(*PRICES, "amount", "netvalue")})"""
 VENDOR_SUPPLEMENT = f"""(
-    SELECT row_id, landed_at, {NUMBER} AS code, dt, {each(fixed, ("close", "netvalue"))}, {known("turnover")} AS turnover
+    SELECT row_id, landed_at, {NUMBER} AS code, dt, {each(fixed, ("close", "netvalue"))},
+           {known("turnover")} AS turnover
     FROM vendor_bars WHERE {NUMBER} IS NOT NULL AND {fit("close", "netvalue")})"""
 
 BARE_TURNOVER = "nullif(trim(replace(turnover, ',', ''), ' '), '')"

@@ -146,7 +146,8 @@ UPPER_INDEX_CODE_SQL = "SELECT code, upper(tracking) AS tracking FROM fund_feed"
 
 def total_fees(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of the fund list with its management and custody fees added up to two places."""
-    return LandedTables(spark, folder).fund_export.select("row_id", "code", funds.total_fees("mer", "cer").alias("fees"))
+    export = LandedTables(spark, folder).fund_export
+    return export.select("row_id", "code", funds.total_fees("mer", "cer").alias("fees"))
 
 
 TOTAL_FEES_SQL = f"SELECT row_id, code, {sql.FEES} AS fees FROM fund_export"

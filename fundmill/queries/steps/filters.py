@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundmill.functions import funds
 from fundmill.plans import reconcile, snapshots, units, universe
 from fundmill.plans.funds import feed_records, has_unreadable_maturity
 from fundmill.queries import sql
 from fundmill.queries.defaults import AS_OF
-from fundmill.schemas import BAR_KEY, PRIMARY_COLUMNS
+from fundmill.schemas import PRIMARY_COLUMNS
 from fundmill.sources.landed import LandedTables
 
 
@@ -82,9 +81,8 @@ REQUIRE_BATCH_OK_SQL = f"SELECT * FROM {sql.SNAPSHOT_QUOTES} WHERE {sql.NOT_BLOC
 def restrict_to_universe(spark: SparkSession, folder: str) -> DataFrame:
     """The raw quotes of the funds that were active on the day of the quote."""
     tables = LandedTables(spark, folder)
-    quotes = snapshots.unpack_quotes(tables.snapshot_responses)
     active = universe.active_by_list_date(tables.sector_members, tables.fund_feed)
-    return universe.restrict_to(quotes, active, BAR_KEY)
+    return snapshots.active_quotes(tables.snapshot_responses, active)
 
 
 RESTRICT_TO_UNIVERSE_SQL = f"SELECT * FROM {sql.SNAPSHOT_QUOTES} SEMI JOIN {sql.ACTIVE_BY_DAY} USING (dt, code)"

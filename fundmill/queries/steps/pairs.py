@@ -52,7 +52,8 @@ PAIR_RETURNS_SQL = f"""
 
 def pair_average_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranks of the returns of each fund and its index, ties sharing their mean rank."""
-    return _ranked_returns(spark, folder).selectExpr(*FUND_AND_INDEX, "dt", "x_rank AS index_rank", "y_rank AS fund_rank")
+    ranked = _ranked_returns(spark, folder)
+    return ranked.selectExpr(*FUND_AND_INDEX, "dt", "x_rank AS index_rank", "y_rank AS fund_rank")
 
 
 PAIR_AVERAGE_RANKS_SQL = f"SELECT code, tracking, dt, x_rank AS index_rank, y_rank AS fund_rank FROM {sql.FUND_RETURNS}"

@@ -29,7 +29,7 @@ WRITE_ARROW_IPC_SQL = "SELECT * EXCLUDE (row_id, landed_at) FROM primary_bars"
 def write_daily_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of all quoted funds, active or not, written to one folder per date and read back."""
     responses = LandedTables(spark, folder).snapshot_responses
-    quotes = funds.screen_codes(snapshots.unpack_quotes(responses)).accepted
+    quotes = snapshots.unpack_quotes(responses)
     store = bar_store(Outputs(spark))
     store.replace(snapshots.quotes_to_bars(snapshots.latest_answers(quotes)).accepted, distinct_days(responses))
     return store.read()

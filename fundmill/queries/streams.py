@@ -7,6 +7,7 @@ from fundmill.jobs.outputs import Outputs
 from fundmill.queries import sql
 from fundmill.sources.landed import LandedTables
 from fundmill.streaming import bars
+from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
 from fundmill.streaming.reconcile import find_hot_funds, reconcile_stream
 from fundmill.streaming.replay import replay_files, replay_rows
@@ -27,7 +28,7 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed-point close, turnover and NAV rows of each arriving GBK file, loaded exactly once."""
     tables, outputs = LandedTables(spark, folder), Outputs(spark)
     inbox = outputs.path("inbox")
-    rows = replay_files(bars.export_files_stream(inbox, outputs), inbox, tables.supplement_files, "csv")
+    rows = replay_files(export_files_stream(inbox, outputs), inbox, tables.supplement_files, "csv")
     return rows.withColumn("file", delivery_number("file")).withColumnRenamed("file", "file_id")
 
 

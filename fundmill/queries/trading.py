@@ -51,7 +51,8 @@ def premium_to_nav(spark: SparkSession, folder: str) -> DataFrame:
 PREMIUM_TO_NAV_SQL = f"""
     WITH bars AS {sql.VENDOR_BARS}
     SELECT b.code, b.dt, b.close, n.dt AS nav_dt, n.netvalue, (b.close - n.netvalue) / n.netvalue AS premium
-    FROM bars b ASOF LEFT JOIN (SELECT * FROM bars WHERE {sql.positive("netvalue")}) n ON n.code = b.code AND b.dt >= n.dt
+    FROM bars b
+    ASOF LEFT JOIN (SELECT * FROM bars WHERE {sql.positive("netvalue")}) n ON n.code = b.code AND b.dt >= n.dt
     WHERE {sql.positive("b.close")}"""
 
 

@@ -3,9 +3,8 @@
 Files hold unsigned integers, which Spark lacks: reading widens them and writing narrows them again.
 """
 
-import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -14,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fundmill.operators.screening import Screened
 from fundmill.schemas import PRICES
 from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files
+from fundmill.sources.splits import SPLIT_BYTES, SPLIT_SCHEMA, file_splits
 from fundmill.sources.versions import current_version, new_version
+from fundmill.tasks import Batches, arrow_schema, rows_in
 from fundmill.workspace import checkpoint
 
 # How the integer columns of a bar are stored in exchanged files.
@@ -28,42 +28,17 @@ UNSIGNED_TYPES = {
     **dict.fromkeys(("volume", "amount"), pa.uint64()),
 }
 
-SPLIT_BYTES = 32 * 2**20
-FILE_OPEN_BYTES = 2**16
 ROWS_PER_TRANSFER = 65_536
 DRAFTS = "_drafts"
 
-SPLIT_SCHEMA = "uri string, file string, file_number bigint, part int, parts int"
-
 
 def _files(spark: SparkSession, path: str) -> list[DataFile]:
     version = current_version(Folder(spark, path))
     return list_data_files(spark, version.uri if version else path)
 
 
-def _splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
-    """One row per piece of work: a small file, or an even share of a large file's record batches."""
-    files = _files(spark, path)
-    splits = []
-    for number, file in enumerate(files):
-        parts = max(math.ceil(file.size / split_bytes), 1)
-        whole = {"uri": file.uri, "file": file.name, "file_number": number, "parts": parts}
-        splits += [{**whole, "part": part} for part in range(parts)]
-    frame = spark.createDataFrame(pa.Table.from_pylist(splits, _arrow_schema(SPLIT_SCHEMA)))
-    tasks = min(sum(file.size + FILE_OPEN_BYTES for file in files) // split_bytes, len(splits))
-    return frame.repartition(tasks) if tasks > spark.sparkContext.defaultParallelism else frame
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _decode(split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The split's records as `schema`. Other columns of the file are not decompressed."""
+def _decode(split: dict, schema: pa.Schema) -> Batches:
+    """The split's share of the file's record batches, as `schema`. Other columns are not decompressed."""
     system, location = arrow_location(split["uri"])
     with system.open_input_file(location) as source:
         names = pa.ipc.open_file(source).schema.names
@@ -116,13 +91,13 @@ def read_arrow(
         if version is None:
             raise ValueError(f"{path} is no published output, so reading it needs a schema")
         schema = version.manifest["schema"]
-    arrow_schema = _arrow_schema(schema)
+    wanted = arrow_schema(schema)
 
-    def decode(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in _rows(splits):
-            yield from _decode(split, arrow_schema)
+    def decode(splits: Batches) -> Batches:
+        for split in rows_in(splits):
+            yield from _decode(split, wanted)
 
-    return _splits(spark, path, split_bytes).mapInArrow(decode, schema)
+    return file_splits(spark, _files(spark, path), split_bytes).mapInArrow(decode, schema)
 
 
 def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int = SPLIT_BYTES) -> Screened:
@@ -131,26 +106,26 @@ def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int = S
     A first pass counts the records of every split and finds the damaged files. Those are rejected whole,
     and the other splits learn where their numbering starts, so the records themselves are never shuffled.
     """
-    arrow_schema = _arrow_schema(schema)
+    wanted = arrow_schema(schema)
     findings = f"{SPLIT_SCHEMA}, records bigint, problem string"
-    findings_schema = _arrow_schema(findings)
+    findings_schema = arrow_schema(findings)
 
-    def inspect(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(splits: Batches) -> Batches:
         for batch in splits:
-            rows = [_inspect(split, arrow_schema) for split in batch.to_pylist()]
+            rows = [_inspect(split, wanted) for split in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, findings_schema)
 
-    def decode(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in _rows(splits):
+    def decode(splits: Batches) -> Batches:
+        for split in rows_in(splits):
             position = split["first_position"]
-            for batch in _decode(split, arrow_schema):
+            for batch in _decode(split, wanted):
                 origin = {name: pa.repeat(split[name], batch.num_rows) for name in ("file", "file_number")}
                 positions = np.arange(position, position + batch.num_rows)
                 position += batch.num_rows
                 yield pa.record_batch({**origin, "position": positions, **dict(zip(batch.schema.names, batch.columns))})
 
     of_file = Window.partitionBy("uri")
-    inspected = checkpoint(_splits(spark, path, split_bytes).mapInArrow(inspect, findings))
+    inspected = checkpoint(file_splits(spark, _files(spark, path), split_bytes).mapInArrow(inspect, findings))
     judged = inspected.withColumns(
         {
             "problem": F.min("problem").over(of_file),
@@ -175,7 +150,7 @@ def _narrow(batch: pa.RecordBatch, types: Mapping[str, pa.DataType]) -> pa.Recor
     return pa.record_batch({name: narrowed(name) for name in batch.schema.names})
 
 
-def _encode(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch], codec: str | None) -> dict:
+def _encode(folder: str, schema: pa.Schema, batches: Batches, codec: str | None) -> dict:
     """Write one uniquely named file, and report its name and latest date."""
     name = f"{uuid.uuid4().hex}.arrow"
     system, location = arrow_location(f"{folder}/{name}")
@@ -208,9 +183,9 @@ def write_arrow(
     parent.create(DRAFTS)
     drafts = f"{parent.uri}/{DRAFTS}"
     report = "name string, last_dt date"
-    report_schema = _arrow_schema(report)
+    report_schema = arrow_schema(report)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         narrowed = (_narrow(batch, types) for batch in batches)
         for schema, alike in groupby(narrowed, key=lambda batch: batch.schema):
             yield pa.RecordBatch.from_pylist([_encode(drafts, schema, alike, compression)], report_schema)

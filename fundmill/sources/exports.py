@@ -4,17 +4,21 @@ All cells are read as text and then parsed strictly, so that a footer or a damag
 its reason and neither fails the job nor turns into nulls unnoticed.
 """
 
-from collections.abc import Callable, Mapping
+import io
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.functions.columns import ColumnOrName, as_column, first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
 from fundmill.schemas import HISTORY_NUMBERS, typed
-from fundmill.sources.files import list_data_files
-from fundmill.workspace import checkpoint
+from fundmill.sources.files import DataFile, arrow_location, list_data_files
+from fundmill.sources.splits import SPLIT_BYTES, file_splits
+from fundmill.tasks import Batches, rows_in
+from fundmill.workspace import stage
 
 EXPORT_ENCODING = "GBK"
 
@@ -58,9 +62,6 @@ TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t", "multiLine": True, "nullValue": "\uff
 SINGLE_BYTES = "ISO-8859-1"
 CSV_CELL = r',((?:"[^"]*+(?:"|\z))*+[^,]*+)'
 
-# A layout is a file name and five integers, so this many take well under 100 MB.
-MAX_BROADCAST_LAYOUTS = 250_000
-
 Parser = Callable[[str], Column]
 
 
@@ -113,10 +114,6 @@ def read_fund_export(spark: SparkSession, path: str) -> DataFrame:
     return parse_cells(located, parsers)
 
 
-def _without_line_end(line: ColumnOrName) -> Column:
-    return F.rtrim(line, F.lit("\r"))
-
-
 def _split_cells(line: ColumnOrName) -> Column:
     """The cells of a CSV line, quotes still in place. Most lines have none and take the quick way."""
     line = as_column(line)
@@ -137,71 +134,54 @@ def _layout(header: ColumnOrName) -> Column:
     return F.when(F.array_min(places) > 0, places)
 
 
-def parse_supplement_lines(lines: DataFrame) -> DataFrame:
-    """Pick and type the supplement columns of each `line` by its file's `layout`."""
-    split = lines.withColumn("cells", _split_cells("line"))
+def parse_supplement(files: DataFrame) -> DataFrame:
+    """Type the lines of each `content`, finding the five supplement columns by its own first line.
+
+    Gives one row per non-empty line after the first, marked `is_data`, and at least one row per content.
+    `has_columns` says whether the header names all five; if not, all values are null.
+    """
+    split = files.withColumn("lines", F.split(F.decode("content", SINGLE_BYTES), r"\r?\n|\r\z"))
+    body = F.array_remove(F.slice("lines", 2, F.array_size("lines")), "")
+    lines = split.withColumn("layout", _layout(F.get("lines", 0))).withColumn("line", F.explode_outer(body))
     picked = {
         name: _cell_text(F.try_element_at("cells", F.get("layout", number)))
         for number, name in enumerate(SUPPLEMENT_HEADERS)
     }
-    parsers = {"dt": iso_date, **dict.fromkeys(("close", "turnover", "netvalue"), decimal_number)}
-    return parse_cells(split.withColumns(picked).drop("cells"), parsers)
-
-
-def text_lines(text: DataFrame) -> DataFrame:
-    """Lines from Spark's text source, batch or streaming, with their `file`."""
-    return text.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.expr("_metadata.file_block_start = 0").alias("in_first_split"),
-        _without_line_end(F.decode(F.col("value").cast("binary"), SINGLE_BYTES)).alias("line"),
+    cells = (
+        lines.withColumn("cells", _split_cells("line"))
+        .withColumns({**picked, "is_data": F.isnotnull("line"), "has_columns": F.isnotnull("layout")})
+        .drop("content", "lines", "layout", "cells")
     )
+    return parse_cells(cells, {"dt": iso_date, **dict.fromkeys(("close", "turnover", "netvalue"), decimal_number)})
 
 
-def supplement_by_header(lines: DataFrame) -> ExportScan:
-    """Type the output of `text_lines`, each file by its own first line.
+def _read_under_header(splits: Batches) -> Batches:
+    """Each split as a small file of its own: the header line, then the lines that start in its byte range."""
+    for split in rows_in(splits):
+        start, end = (split["size"] * part // split["parts"] for part in (split["part"], split["part"] + 1))
+        system, location = arrow_location(split["uri"])
+        with io.BufferedReader(system.open_input_file(location)) as file:
+            content = file.readline()
+            file.seek(start)
+            file.readline()
+            if file.tell() <= end:
+                content += file.read(end - file.tell()) + file.readline()
+        yield pa.record_batch({"file": [split["file"]], "size": [split["size"]], "content": [content]})
 
-    Spark's CSV source applies one header to all files, but these differ in column order. Here the headers
-    are gathered first and joined to the lines, so a large file is still read by many tasks.
-    """
-    headers = (
-        lines.where("in_first_split")
-        .withColumn("line_order", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "line_order").alias("header"))
-    )
-    layouts = checkpoint(
-        headers.select("file", _layout("header").alias("layout"), F.xxhash64("header").alias("header_hash"))
-    )
-    usable = layouts.where("layout IS NOT NULL")
-    if layouts.count() <= MAX_BROADCAST_LAYOUTS:
-        usable = F.broadcast(usable)
-    body = lines.join(usable, "file").where("line != '' AND xxhash64(line) != header_hash")
-    return ExportScan(
-        parse_supplement_lines(body.select("file", "line", "layout")).drop("layout"),
-        layouts.where("layout IS NULL").selectExpr("file", "'missing_column' AS reason"),
-    )
 
+def read_supplement_files(spark: SparkSession, files: Sequence[DataFile], split_bytes: int = SPLIT_BYTES) -> ExportScan:
+    """Read close, turnover and NAV from GBK files that differ in column order, each by its own header.
 
-def empty_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """The files without any bytes, which Spark's file sources pass over in silence."""
-    names = F.lit([file.name for file in list_data_files(spark, path, recursive) if file.size == 0])
-    return spark.range(1, numPartitions=1).select(
-        F.explode(names.cast("array<string>")).alias("file"), F.lit("empty").alias("reason")
-    )
+    Spark's CSV source would apply one header to all files. Here every split brings its file's header
+    along, so that a large file is still read by many tasks and no line is shuffled. Files are read once.
+    """
+    splits = file_splits(spark, files, split_bytes)
+    pieces = splits.mapInArrow(_read_under_header, "file string, size bigint, content binary")
+    lines = stage(parse_supplement(pieces))
+    skipped = lines.where("NOT has_columns").selectExpr("file", "IF(size = 0, 'empty', 'missing_column') AS reason")
+    return ExportScan(lines.where("has_columns AND is_data").drop("size", "has_columns", "is_data"), skipped.distinct())
 
 
 def read_supplement_export(spark: SparkSession, path: str) -> ExportScan:
-    """Read close, turnover and NAV from a folder of GBK files, each by its own header."""
-    scan = supplement_by_header(text_lines(spark.read.text(path, lineSep="\n")))
-    return ExportScan(scan.lines, scan.skipped_files.unionByName(empty_files(spark, path)))
-
-
-def lines_of_contents(files: DataFrame) -> DataFrame:
-    """For files held in a `content` column: each non-empty `line` after the header, with the `layout`.
-
-    A file without such a line keeps one row, whose `line` is null.
-    """
-    split = files.withColumn("lines", F.split(F.decode("content", SINGLE_BYTES), r"\r?\n|\r\z"))
-    body = F.array_remove(F.slice("lines", 2, F.array_size("lines")), "")
-    with_layout = split.withColumn("layout", _layout(F.get("lines", 0)))
-    return with_layout.withColumn("line", F.explode_outer(body)).drop("content", "lines")
+    """`read_supplement_files` for a file or all files of a folder."""
+    return read_supplement_files(spark, list_data_files(spark, path))

@@ -1,10 +1,8 @@
 """Turn landed tables back into the files that the feeds deliver, to run a file job again from the archive."""
 
-import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from fundmill.schemas import HISTORY_NUMBERS
 from fundmill.sources.exports import CSV_OPTIONS, DAY_HEADERS, EXPORT_ENCODING, FUND_HEADERS, HISTORY_HEADERS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.text_outputs import KEEP_WHITE_SPACE
+from fundmill.tasks import Batches, for_each_partition
 
 
 def land_files(files: DataFrame, path: str, extension: str) -> str:
@@ -22,21 +21,19 @@ def land_files(files: DataFrame, path: str, extension: str) -> str:
     target.create()
     folder = target.uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> None:
         for batch in batches:
             for file_id, content in zip(*batch.columns):
                 with whole_file(f"{folder}/{file_id}.{extension}") as stream:
                     stream.write(content.as_buffer())
-        yield from ()
 
-    files.select("file_id", "content").mapInArrow(write, "done boolean").collect()
+    for_each_partition(files.select("file_id", "content"), write)
     return folder
 
 
 def _number_cell(name: str) -> Column:
     """A decimal text that reads back as the same double. NaN is left blank."""
-    value = nan_to_null(name)
-    return F.when(value == math.inf, "1E999").when(value == -math.inf, "-1E999").otherwise(value.cast("string"))
+    return F.replace(nan_to_null(name).cast("string"), F.lit("Infinity"), F.lit("1E999"))
 
 
 def _under_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:

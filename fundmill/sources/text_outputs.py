@@ -1,18 +1,18 @@
 """Results for readers without Spark: CSV tables and JSON lists of codes."""
 
 import json
-from collections.abc import Iterator
+import re
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.sources.exports import CSV_OPTIONS, TSV_OPTIONS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.versions import Version, current_version, new_version
+from fundmill.tasks import Batches, for_each_partition, rows_in
 
 # Spark's CSV writer trims values unless it is told not to.
 KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,6 +38,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**TSV_OPTIONS).csv(version.uri, version.manifest["schema"], sep=",")
 
 
+def _file_name(list_name: str) -> str:
+    """A name from the data, escaped so that the file neither leaves its folder nor counts as hidden."""
+    return re.sub("^_", "%5F", quote(list_name, safe="").replace(".", "%2E")) + ".json"
+
+
 def write_code_lists(codes: DataFrame, path: str, required: str | None = None) -> None:
     """Publish one sorted JSON array of distinct `code` values per `list_name`, as `LIST_NAME.json`.
 
@@ -49,21 +54,19 @@ def write_code_lists(codes: DataFrame, path: str, required: str | None = None) -
         root.create(version.name)
         folder = version.uri
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for name, members in groupby(rows, itemgetter("list_name")):
-                with whole_file(f"{folder}/{quote(name, safe='')}.json") as stream:
+        def write(batches: Batches) -> None:
+            for name, members in groupby(rows_in(batches), itemgetter("list_name")):
+                with whole_file(f"{folder}/{_file_name(name)}") as stream:
                     opening = "["
                     for member in members:
                         stream.write(f"{opening}\n  {json.dumps(member['code'])}".encode())
                         opening = ","
                     stream.write(b"\n]\n")
-            yield from ()
 
         lists = codes.select("list_name", "code").distinct().repartition("list_name")
-        lists.sortWithinPartitions("list_name", "code").mapInArrow(write, "done boolean").collect()
-        if required and not root.has(f"{version.name}/{required}.json"):
-            root.write_text(f"{version.name}/{required}.json", "[]\n")
+        for_each_partition(lists.sortWithinPartitions("list_name", "code"), write)
+        if required and not root.has(f"{version.name}/{_file_name(required)}"):
+            root.write_text(f"{version.name}/{_file_name(required)}", "[]\n")
 
 
 def write_code_list(codes: DataFrame, path: str) -> None:
@@ -74,8 +77,9 @@ def write_code_list(codes: DataFrame, path: str) -> None:
 def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
     """Read back published lists as `list_name`, `position` from 1, and `code`."""
     files = spark.read.text(_published(spark, path).uri, wholetext=True)
+    # Spark reports file names as in a URI, so the escapes of `_file_name` are themselves escaped.
     entries = files.select(
-        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("list_name"),
+        F.url_decode(F.url_decode(F.substring_index("_metadata.file_name", ".", 1))).alias("list_name"),
         F.posexplode(F.from_json("value", "array<string>")).alias("offset", "code"),
     )
     return entries.selectExpr("list_name", "offset + 1L AS position", "code")

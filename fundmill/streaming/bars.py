@@ -1,4 +1,4 @@
-"""Streams of bars and export files.
+"""Streams of bars and quotes.
 
 Nothing is ever too late for these jobs. So what they must remember per fund and day lives in monthly
 tables and not in executor state, and a batch rewrites only the months that it touches. Each step is an
@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 
 from fundmill import schemas
 from fundmill.functions.numbers import is_positive
-from fundmill.jobs.daily_bars import bar_store
+from fundmill.jobs.daily_bars import active_quotes, bar_store, store_bars
 from fundmill.jobs.outputs import Outputs
-from fundmill.plans import bars, reconcile, snapshots, trading, universe
+from fundmill.plans import bars, snapshots, trading
 from fundmill.sources.dated import distinct_days
-from fundmill.sources.exports import empty_files, supplement_by_header, text_lines
 from fundmill.sources.landed import LandedTables
-from fundmill.streaming.stream import Stream, checkpointed, inbox_reader, read_inbox
-from fundmill.workspace import stage
-
-SUPPLEMENT_ROW = "file string, code bigint, dt date, close bigint, turnover double, netvalue bigint"
+from fundmill.streaming.stream import Stream, checkpointed, read_inbox
 
 
 def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Stream:
@@ -27,20 +23,17 @@ def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Str
 
     A failed response is set aside and blocks nothing. Sector lists and fund records are read anew for each batch.
     """
-    answers, store = outputs.monthly_table("latest_quotes_by_day"), bar_store(outputs)
+    answers = outputs.monthly_table("latest_answers")
 
     def merge(responses: DataFrame, batch: int) -> None:
         days = distinct_days(responses)
-        on_days = F.col("dt").isin(days)
-        active = universe.active_by_list_date(tables.sector_members.where(on_days), tables.fund_feed)
-        quotes, unusable = snapshots.active_quotes(responses, active)
-        months = answers.merge(quotes, snapshots.latest_answers, {day.replace(day=1) for day in days})
-        day_bars, out_of_range = snapshots.quotes_to_bars(answers.read_months(months).where(on_days))
-        name = f"daily_bars-batch-{batch}"
-        outputs.store_and_set_aside(lambda: store.replace(day_bars, days), name, unusable, out_of_range)
+        months = {day.replace(day=1) for day in days}
+        answers.merge(active_quotes(responses, days, tables), snapshots.latest_answers, months)
+        touched = answers.read_months(months).where(F.col("dt").isin(days))
+        store_bars(touched, responses, days, outputs, f"daily_bars-batch-{batch}")
 
     arrivals = read_inbox(outputs.spark, inbox, schemas.SNAPSHOT_RESPONSES)
-    return Stream(checkpointed(arrivals, outputs, "daily_bars").foreachBatch(merge), store.read)
+    return Stream(checkpointed(arrivals, outputs, "daily_bars").foreachBatch(merge), bar_store(outputs).read)
 
 
 def market_totals_stream(inbox: str, outputs: Outputs) -> Stream:
@@ -73,23 +66,3 @@ def latest_quotes_stream(inbox: str, outputs: Outputs) -> Stream:
     table = outputs.table("latest_quotes", board.schema.toDDL())
     writer = checkpointed(board, outputs, "latest_quotes").outputMode("complete")
     return Stream(writer.foreachBatch(lambda rows, batch: table.replace(rows)), table.read)
-
-
-def export_files_stream(inbox: str, outputs: Outputs) -> Stream:
-    """Append the fixed-point rows of each GBK export that arrives, exactly once."""
-    table = outputs.table("supplement_rows", SUPPLEMENT_ROW)
-
-    def append(arrived: DataFrame, batch: int) -> None:
-        lines, skipped_files = supplement_by_header(arrived)
-        rows, rejected = reconcile.supplement_rows(stage(lines))
-        outputs.store_and_set_aside(
-            lambda: table.append(rows.drop("line"), f"batch-{batch}"),
-            f"supplement_rows-batch-{batch}",
-            rejected,
-            skipped_files,
-        )
-        # Files without any bytes are in no batch, so their list is renewed as a whole.
-        outputs.set_aside("supplement_rows-empty_files", empty_files(outputs.spark, inbox, recursive=True))
-
-    arrivals = text_lines(inbox_reader(outputs.spark, inbox).text(inbox, lineSep="\n"))
-    return Stream(checkpointed(arrivals, outputs, "export_files").foreachBatch(append), table.read)

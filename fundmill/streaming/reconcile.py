@@ -10,7 +10,7 @@ from fundmill.functions.numbers import zero_if_idle
 from fundmill.jobs.outputs import Outputs
 from fundmill.plans.bars import HAS_KEY, keyed_vendor_rows
 from fundmill.plans.reconcile import MATCH_KEY, supplement_rows
-from fundmill.streaming.stream import Stream, checkpointed, read_inbox
+from fundmill.streaming.stream import Stream, checkpointed, read_inbox, session_with
 
 MAX_HOURS_APART = 1_440
 ALLOWED_DISORDER = "1 day"
@@ -51,7 +51,8 @@ def reconcile_stream(
     Rows must arrive in order of landing, give or take `ALLOWED_DISORDER`; a row leaves the state once no
     partner can come any more. `hot_funds` shapes that state and must stay the same for one output folder.
     """
-    spark = outputs.spark
+    # An inner join emits nothing when only the watermark moves, so clearing old state can wait for new rows.
+    spark = session_with(outputs.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
     vendor_rows = supplement_rows(read_inbox(spark, vendor_inbox, schemas.VENDOR_BARS)).accepted
     primary_rows = read_inbox(spark, primary_inbox, schemas.PRIMARY_BARS)
     shared = ("row_id", "landed_at", *MATCH_KEY)
@@ -75,4 +76,4 @@ def reconcile_stream(
     )
     path = outputs.path("matched_bars")
     writer = checkpointed(matches, outputs, "reconcile").format("parquet").option("path", path)
-    return Stream(writer, lambda: spark.read.schema(matches.schema).parquet(path))
+    return Stream(writer, lambda: outputs.spark.read.schema(matches.schema).parquet(path))

@@ -48,7 +48,9 @@ def replay_rows(stream: Stream, tables: Mapping[str, DataFrame], deliveries: int
     return _deliver(spark, stream, tables.keys(), deliveries)
 
 
-def replay_files(stream: Stream, inbox: str, files: DataFrame, extension: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_files(
+    stream: Stream, inbox: str, files: DataFrame, extension: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The same for a table of landed files, which arrive as files again."""
     delivery = _delivery([files], deliveries)
 

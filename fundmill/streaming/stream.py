@@ -1,6 +1,6 @@
 """What all streaming jobs share: the inbox source, a checkpoint of their own, and two ways to run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,15 @@ class Stream:
         return self.writer.trigger(processingTime=interval).start()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed for one stream, which leaves the caller's as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def inbox_reader(spark: SparkSession, inbox: str) -> DataStreamReader:
     """A reader for the files in `inbox` and its subfolders. The inbox may still be empty or absent."""
     Folder(spark, inbox).create()
