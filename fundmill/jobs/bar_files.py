@@ -1,5 +1,7 @@
 """Jobs that turn delivered files into bars and combine the two feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,9 @@ from fundmill.workspace import stage
 def _publish(
     rows: DataFrame, outputs: Outputs, job: str, day: str, *rejected: DataFrame, compression: str | None = "zstd"
 ) -> DataFrame:
-    """Write sorted Arrow files as `JOB-DAY`, and the rejected input as the quarantine table of that name."""
-    path = write_arrow(rows, outputs.root, f"{job}-{day}", BAR_KEY, compression)
-    outputs.set_aside(path.rpartition("/")[2], *rejected)
-    return read_arrow(outputs.spark, path)
+    """Write sorted Arrow files as `JOB-DAY`, and the rejected input as the job's quarantine table."""
+    write = partial(write_arrow, rows, outputs.root, f"{job}-{day}", BAR_KEY, compression)
+    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, job, *rejected))
 
 
 def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
@@ -48,7 +49,7 @@ def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
     lines, skipped_files = read_supplement_export(outputs.spark, export)
     supplement, rejected = reconcile.supplement_rows(lines)
     reconciled = reconcile.reconciled_history(read_arrow(outputs.spark, primary, PRIMARY_BAR), supplement)
-    return _publish(reconciled, outputs, "reconciled_bars", "until-{last_dt}", rejected, skipped_files)
+    return _publish(reconciled, outputs, "reconciled_history", "until-{last_dt}", rejected, skipped_files)
 
 
 def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
@@ -57,7 +58,7 @@ def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
     supplement, rejected = reconcile.day_supplement_rows(read_day_export(outputs.spark, export), day)
     day_bars = read_arrow(outputs.spark, primary, PRIMARY_BAR).where(F.col("dt") == day)
     reconciled = reconcile.match_closes(day_bars, supplement)
-    return _publish(reconciled, outputs, "reconciled_bars", str(day or "undated"), rejected, compression=None)
+    return _publish(reconciled, outputs, "reconciled_day", str(day or "undated"), rejected, compression=None)
 
 
 def merge_feed_histories(vendor_bars: DataFrame, primary_bars: DataFrame, outputs: Outputs) -> DataFrame:

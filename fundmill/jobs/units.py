@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.jobs.outputs import Outputs
+from fundmill.operators.ordering import sort_evenly
 from fundmill.plans import units
 from fundmill.schemas import BAR_KEY
 from fundmill.sources.text_outputs import write_code_lists
@@ -19,11 +20,11 @@ def build_history(responses: DataFrame, kind: str, start: date, end: date, outpu
     failed = failed_codes.withColumn("list_name", F.lit(name))
     stored, *_ = side_by_side(
         outputs.spark,
-        lambda: outputs.table(name).replace(rows.orderBy(*BAR_KEY)),
+        lambda: outputs.table(name).replace(sort_evenly(rows, BAR_KEY)),
         lambda: write_code_lists(failed, outputs.path(f"failed_codes/{name}")),
         lambda: outputs.set_aside(name, rejected),
     )
-    return stored.orderBy(*BAR_KEY)
+    return sort_evenly(stored, BAR_KEY)
 
 
 def list_retries(responses: DataFrame, outputs: Outputs) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.workspace import checkpoint
+from fundmill.workspace import stage
 
 EDGES_PER_TASK = 500_000
 
@@ -75,14 +75,14 @@ def connected_components(
     Edges that differ in the non-null columns `by` belong to separate graphs. Loops are ignored.
     """
     proper = edges.where("first != second")
-    edges = checkpoint(proper.selectExpr(*by, "greatest(first, second) AS high", "least(first, second) AS low"))
+    edges = stage(proper.selectExpr(*by, "greatest(first, second) AS high", "least(first, second) AS low"))
     while (shards := math.ceil(edges.count() / edges_per_task)) > 1:
-        collapsed = checkpoint(_label_shards(edges, by, shards).where("high != low"))
-        edges = checkpoint(_star_steps(collapsed, by))
+        collapsed = stage(_label_shards(edges, by, shards).where("high != low"))
+        edges = stage(_star_steps(collapsed, by))
         if _only_stars(edges, by):
             centres = edges.selectExpr(*by, "low AS high", "low").distinct()
             return edges.unionByName(centres).toDF(*by, "vertex", "group_id")
-    return checkpoint(_label_shards(edges, by, 1)).toDF(*by, "vertex", "group_id")
+    return stage(_label_shards(edges, by, 1)).toDF(*by, "vertex", "group_id")
 
 
 def with_group_size(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,12 +7,14 @@ threshold. The test is signed, and a pair with fewer than two returns or with co
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.operators.components import join_labels
 from fundmill.operators.patches import Coefficients, Patch, row_pearson
 from fundmill.operators.tiles import Tile, Visitor, compare_between, compare_within
+from fundmill.tasks import type_of
 
 NEAR_IDENTICAL = 0.91
 
@@ -28,12 +30,8 @@ MIN_PAIRS_PER_TRIAL = 256
 PairFilter = Callable[[Tile, np.ndarray, np.ndarray], np.ndarray]
 
 
-def type_of(series: DataFrame, column: str = "key") -> str:
-    return series.schema[column].dataType.simpleString()
-
-
 def pair_schema(series: DataFrame) -> str:
-    key = type_of(series)
+    key = type_of(series, "key")
     return f"first {key}, second {key}, observations bigint, pearson double, spearman double"
 
 
@@ -50,6 +48,12 @@ def _strength(found: Coefficients) -> np.ndarray:
     return np.minimum(found.pearson, found.spearman)
 
 
+def _linked(patch: Patch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    rows, columns = _screened(patch, threshold)
+    linked = _strength(patch.coefficients(rows, columns)) > threshold
+    return rows[linked], columns[linked]
+
+
 def all_correlations(series: DataFrame, block_size: int | None = None) -> DataFrame:
     """Both coefficients of every pair with a return, null where undefined. The result is quadratic in size."""
 
@@ -72,7 +76,7 @@ def all_pearson(series: DataFrame, block_size: int | None = None) -> DataFrame:
             found = {"observations": observations[cells], "pearson": pearson[cells]}
             yield _named_pairs(tile, patch.left[rows], patch.right[columns]) | found
 
-    key = type_of(series)
+    key = type_of(series, "key")
     schema = f"first {key}, second {key}, observations bigint, pearson double"
     return compare_within(series, visit, schema, block_size=block_size)
 
@@ -143,10 +147,35 @@ def spanning_links(series: DataFrame, thresholds: Sequence[float], block_size: i
             members = np.flatnonzero(roots != numbers)
             yield _named_pairs(tile, roots[members], members) | {"threshold": np.full(len(members), limit)}
 
-    key = type_of(series)
+    key = type_of(series, "key")
     return compare_within(series, visit, f"threshold double, first {key}, second {key}", block_size=block_size)
 
 
+def neighbour_lists(series: DataFrame, threshold: float = NEAR_IDENTICAL, block_size: int | None = None) -> DataFrame:
+    """All links in both directions, as rows of a `vertex` and at most a few hundred of its `neighbours`.
+
+    `root` is a series chained to the vertex. These two columns alone connect all that the links connect.
+    """
+
+    def visit(tile: Tile) -> Iterator[dict]:
+        roots = np.arange(tile.series.num_rows)
+        for patch in tile.patches():
+            rows, columns = _linked(patch, threshold)
+            a, b = patch.left[rows], patch.right[columns]
+            roots = join_labels(roots, a, b)
+            own, other = np.concatenate([a, b]), np.concatenate([b, a])
+            vertices, counts = np.unique(own, return_counts=True)
+            offsets = np.concatenate([[0], np.cumsum(counts)])
+            yield {
+                "vertex": tile.take("key", vertices),
+                "neighbours": pa.ListArray.from_arrays(offsets, tile.take("key", other[np.argsort(own)])),
+                "root": tile.take("key", roots[vertices]),
+            }
+
+    key = type_of(series, "key")
+    return compare_within(series, visit, f"vertex {key}, neighbours array<{key}>, root {key}", block_size=block_size)
+
+
 def linked_pairs_by_quarter(
     series: DataFrame, threshold: float = NEAR_IDENTICAL, block_size: int | None = None
 ) -> DataFrame:
@@ -154,9 +183,7 @@ def linked_pairs_by_quarter(
 
     def visit(tile: Tile) -> Iterator[dict]:
         for patch in tile.patches():
-            rows, columns = _screened(patch, threshold)
-            linked = _strength(patch.coefficients(rows, columns)) > threshold
-            rows, columns = rows[linked], columns[linked]
+            rows, columns = _linked(patch, threshold)
             quarters = patch.days.astype("datetime64[D]").astype("datetime64[3M]").astype("datetime64[D]")
             for slab, x, y in patch.returns(rows, columns):
                 pairs = _named_pairs(tile, patch.left[rows[slab]], patch.right[columns[slab]])
@@ -168,7 +195,7 @@ def linked_pairs_by_quarter(
                         "pearson": row_pearson(x[:, inside], y[:, inside]),
                     }
 
-    key = type_of(series)
+    key = type_of(series, "key")
     schema = f"first {key}, second {key}, quarter date, observations bigint, pearson double"
     return compare_within(series, visit, schema, block_size=block_size).where("observations > 0")
 
@@ -212,7 +239,7 @@ def best_matches(
             keys = {"key": tile.take("key", own[best]), "match": tile.take("key", match[best])}
             yield keys | {"score": score[best], "observations": observations[best], "pearson": pearson[best]}
 
-    key = type_of(series)
+    key = type_of(series, "key")
     schema = f"key {key}, match {key}, score double, observations bigint, pearson double"
     if mutual:
         finalists = compare_within(series, visit, schema, block_size=block_size)

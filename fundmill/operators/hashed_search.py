@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema, type_of
+from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
 from fundmill.operators.patches import centred_ranks, returns_beside
 from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
-from fundmill.tasks import Batches
+from fundmill.tasks import Batches, type_of
 from fundmill.workspace import checkpoint
 
 PERIODS = 6
@@ -104,7 +104,7 @@ def _promising_members(series: DataFrame, threshold: float) -> DataFrame:
         yield {name: tile.take(name, np.flatnonzero(promising)) for name in ("key", "cell")}
 
     sketches = series.selectExpr("key", "sketch AS values", "cells", f"explode(array_remove(cells, {NO_CELL})) AS cell")
-    return compare_within(sketches, visit, f"key {type_of(series)}, cell bigint", by=["cell"]).distinct()
+    return compare_within(sketches, visit, f"key {type_of(series, 'key')}, cell bigint", by=["cell"]).distinct()
 
 
 def _counted_once(tile: Tile, sparse: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -13,12 +13,20 @@ from fundmill.workspace import checkpoint
 IDS_PER_PARTITION = 2**33
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like `orderBy`, which would put all copies of a hot key into one partition.
+
+    Here they are cut by the partition that they come from, which stays the same when a task is retried.
+    """
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort `rows` and put a `position` from 1 in front. Rows that are equal in `order` may swap.
 
     Each sorted partition numbers its own rows. Only one count per partition is gathered for the offsets.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = checkpoint(sort_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.expr(f"CAST(_id DIV {IDS_PER_PARTITION} AS INT)")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)

@@ -1,37 +1,56 @@
 """Walks through each component of a graph: distances from its centre, and a greedy choice of vertices.
 
-Such walks take one step per link of a chain. A component whose counted edges fit in a task is therefore
-walked there in one go. Larger components are walked with one join per step.
+The graph comes as `neighbour_lists` gives it: rows of a `vertex`, a short list of its `neighbours`, and a
+`root` to which it is known to be connected. A dense family is thus never stored or shuffled pair by pair.
+
+A walk takes one step per link of a chain. A component whose counted edges fit in a task is therefore walked
+there in one go. Larger components are walked with one join and one aggregate per step.
 """
 
 from collections import defaultdict, deque
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.operators.components import EDGES_PER_TASK, connected_components
-from fundmill.workspace import checkpoint
+from fundmill.tasks import type_of
+from fundmill.workspace import stage
+
 
+def _with_components(lists: DataFrame, edges_per_task: int) -> DataFrame:
+    members = connected_components(lists.selectExpr("vertex AS first", "root AS second"), (), edges_per_task)
+    return lists.drop("root").join(members, "vertex")
 
-def _split_by_size(
-    edges: DataFrame, members: DataFrame, edges_per_task: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of small components and those of large ones, if any, with what `members` says of `first`."""
-    labelled = edges.join(members.withColumnRenamed("vertex", "first"), "first")
-    if edges.count() <= edges_per_task:
-        return labelled, None
-    large = checkpoint(labelled.groupBy("group_id").count().where(F.col("count") > edges_per_task))
+
+def _walk(
+    lists: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+    edges_per_task: int,
+) -> DataFrame:
+    """Walk each component in the way that suits its size."""
+    sizes = lists.groupBy("group_id").agg(F.sum(F.size("neighbours")).alias("edge_ends"))
+    large = sizes.where(F.col("edge_ends") > 2 * edges_per_task)
     if large.isEmpty():
-        return labelled, None
-    return labelled.join(large, "group_id", "left_anti"), checkpoint(labelled.join(large, "group_id", "left_semi"))
+        return lists.groupBy("group_id").applyInArrow(in_task, schema)
+    large = stage(large)
+    small_walks = lists.join(large, "group_id", "left_anti").groupBy("group_id").applyInArrow(in_task, schema)
+    return small_walks.unionByName(by_joins(stage(lists.join(large, "group_id", "left_semi"))))
+
+
+def _sent_to_neighbours(lists: DataFrame, senders: DataFrame, value: str) -> DataFrame:
+    """For each `vertex` next to one of the `senders`, the smallest `value` among those next to it."""
+    sent = lists.select("vertex", "neighbours").join(senders, "vertex")
+    return sent.select(F.explode("neighbours").alias("vertex"), value).groupBy("vertex").agg(F.min(value).alias(value))
 
 
 def _hops_in_task(component: pa.Table) -> pa.Table:
     neighbours = defaultdict(list)
-    for first, second in zip(component["first"].to_pylist(), component["second"].to_pylist()):
-        neighbours[first].append(second)
-        neighbours[second].append(first)
+    for row in component.select(["vertex", "neighbours"]).to_pylist():
+        neighbours[row["vertex"]] += row["neighbours"]
     hops = {component["centre"][0].as_py(): 0}
     queue = deque(hops)
     while queue:
@@ -40,82 +59,63 @@ def _hops_in_task(component: pa.Table) -> pa.Table:
             if neighbour not in hops:
                 hops[neighbour] = hops[vertex] + 1
                 queue.append(neighbour)
-    return pa.table({"vertex": pa.array(list(hops), component["first"].type), "hops": list(hops.values())})
+    return pa.table({"vertex": pa.array(list(hops), component["vertex"].type), "hops": list(hops.values())})
 
 
-def _hops_by_joins(edges: DataFrame) -> DataFrame:
-    steps = edges.selectExpr("stack(2, first, second, second, first) AS (vertex, neighbour)")
-    reached = checkpoint(edges.selectExpr("centre AS vertex", "0L AS hops").distinct())
+def _hops_by_joins(lists: DataFrame) -> DataFrame:
+    reached = stage(lists.selectExpr("centre AS vertex", "0L AS hops").distinct())
     depth = 0
     while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():
         depth += 1
-        seen = steps.join(frontier, "vertex", "left_semi").selectExpr("neighbour AS vertex", f"{depth}L AS hops")
-        grown = reached.unionByName(seen.distinct().join(reached, "vertex", "left_anti"))
-        reached = checkpoint(grown.hint("rebalance"))
+        seen = _sent_to_neighbours(lists, frontier.selectExpr("vertex", "hops + 1 AS hops"), "hops")
+        reached = stage(reached.unionByName(seen).groupBy("vertex").agg(F.min("hops").alias("hops")))
     return reached
 
 
-def hops_from_centre(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For distinct edges `first`, `second`: each `vertex`, its `links`, and its `hops` from the `centre`.
+def hops_from_centre(lists: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `vertex` with its number of `links`, and its `hops` from the `centre` of its component.
 
-    A component's centre is its vertex with the most links, ties going to the smallest.
+    The centre is the vertex with the most links, ties going to the smallest.
     """
-    edges = checkpoint(edges.select("first", "second"))
-    ends = edges.selectExpr("explode(array(first, second)) AS vertex")
-    degrees = ends.groupBy("vertex").agg(F.count("*").alias("links"))
-    members = connected_components(edges, edges_per_task=edges_per_task).join(degrees, "vertex")
+    lists = _with_components(stage(lists), edges_per_task)
+    members = stage(lists.groupBy("group_id", "vertex").agg(F.sum(F.size("neighbours")).alias("links")))
     centres = members.groupBy("group_id").agg(F.expr("min_by(vertex, struct(-links, vertex)) AS centre"))
-    members = checkpoint(members.join(centres, "group_id"))
-
-    small, large = _split_by_size(edges, members.drop("links"), edges_per_task)
-    schema = f"vertex {edges.schema['first'].dataType.simpleString()}, hops bigint"
-    hops = small.groupBy("group_id").applyInArrow(_hops_in_task, schema)
-    if large is not None:
-        hops = hops.unionByName(_hops_by_joins(large))
-    return members.join(hops, "vertex").select("vertex", "centre", "links", "hops")
+    schema = f"vertex {type_of(lists, 'vertex')}, hops bigint"
+    hops = _walk(lists.join(centres, "group_id"), _hops_in_task, _hops_by_joins, schema, edges_per_task)
+    return members.join(centres, "group_id").join(hops, "vertex").select("vertex", "centre", "links", "hops")
 
 
 def _substitutes_in_task(component: pa.Table) -> pa.Table:
-    ordered = component.sort_by([("weight", "descending"), ("first", "ascending")])
     substitutes = {}
-    for earlier, later in zip(ordered["first"].to_pylist(), ordered["second"].to_pylist()):
-        if earlier not in substitutes:
-            substitutes.setdefault(later, earlier)
+    for row in component.sort_by([("weight", "descending"), ("vertex", "ascending")]).to_pylist():
+        if row["vertex"] not in substitutes:
+            for neighbour in row["neighbours"]:
+                substitutes.setdefault(neighbour, row["vertex"])
     columns = {"vertex": substitutes.keys(), "substitute": substitutes.values()}
-    return pa.table({name: pa.array(list(keys), component["first"].type) for name, keys in columns.items()})
+    return pa.table({name: pa.array(list(keys), component["vertex"].type) for name, keys in columns.items()})
 
 
-def _substitutes_by_joins(edges: DataFrame) -> DataFrame:
-    undecided, dropped = edges.select("first", "second"), edges.select("second").limit(0)
+def _substitutes_by_joins(lists: DataFrame) -> DataFrame:
+    """In each step, keep the vertices that come before all their undecided neighbours, and drop those neighbours."""
+    undecided = stage(lists.selectExpr("vertex", "struct(-weight AS lightness, vertex) AS place").distinct())
+    kept = undecided.limit(0)
     while not undecided.isEmpty():
-        waiting = undecided.selectExpr("second AS first").distinct()
-        beaten = undecided.join(waiting, "first", "left_anti").select("second")
-        dropped = checkpoint(dropped.unionByName(beaten).distinct())
-        undecided = checkpoint(
-            undecided.join(dropped, "second", "left_anti").join(dropped.toDF("first"), "first", "left_anti")
-        )
-    from_kept = edges.join(dropped.toDF("first"), "first", "left_anti")
-    earliest = F.expr("min_by(first, struct(-weight, first)) AS substitute")
-    return from_kept.groupBy(F.col("second").alias("vertex")).agg(earliest)
-
-
-def greedy_substitutes(vertices: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+        rivals = _sent_to_neighbours(lists, undecided, "place").toDF("vertex", "rival")
+        leading = undecided.join(rivals, "vertex", "left").where("rival IS NULL OR place < rival").drop("rival")
+        kept = stage(kept.unionByName(leading).hint("rebalance"))
+        beaten = _sent_to_neighbours(lists, kept, "place")
+        undecided = stage(undecided.join(kept.unionByName(beaten), "vertex", "left_anti"))
+    return _sent_to_neighbours(lists, kept, "place").selectExpr("vertex", "place.vertex AS substitute")
+
+
+def greedy_substitutes(vertices: DataFrame, lists: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Thin a graph to vertices without an edge between them, preferring a higher `weight`, then the smaller.
 
     In that order, a `vertex` is kept unless it has a kept neighbour. Adds `substitute` to `vertices`: the
     vertex itself if it is kept, and otherwise its first kept neighbour.
     """
-    weights = vertices.select("vertex", "weight")
-    weighted = edges.join(weights.toDF("first", "a"), "first").join(weights.toDF("second", "b"), "second")
-    in_order = weighted.withColumn("leads", F.expr("a > b OR (a = b AND first < second)")).selectExpr(
-        "IF(leads, first, second) AS first", "IF(leads, second, first) AS second", "greatest(a, b) AS weight"
-    )
-    edges = checkpoint(in_order)
-
-    members = connected_components(edges, edges_per_task=edges_per_task)
-    small, large = _split_by_size(edges, members, edges_per_task)
-    key = vertices.schema["vertex"].dataType.simpleString()
-    dropped = small.groupBy("group_id").applyInArrow(_substitutes_in_task, f"vertex {key}, substitute {key}")
-    if large is not None:
-        dropped = dropped.unionByName(_substitutes_by_joins(large))
+    lists = _with_components(stage(lists), edges_per_task).join(vertices.select("vertex", "weight"), "vertex")
+    key = type_of(vertices, "vertex")
+    schema = f"vertex {key}, substitute {key}"
+    dropped = _walk(lists, _substitutes_in_task, _substitutes_by_joins, schema, edges_per_task)
     return vertices.join(dropped, "vertex", "left").withColumn("substitute", F.coalesce("substitute", "vertex"))

@@ -21,8 +21,7 @@ from fundmill.plans.bars import (
 from fundmill.plans.funds import record_per_fund
 from fundmill.plans.indices import QUOTE_KEY
 from fundmill.schemas import BAR_KEY
-from fundmill.sources.exports import parse_supplement
-from fundmill.tasks import spread
+from fundmill.sources.exports import parse_supplement, split_contents
 
 # What a primary bar must not show, by the name of the rule.
 BAR_RULES = {
@@ -39,14 +38,12 @@ RESTATED_FIELDS = ("close", "netvalue")
 
 def export_file_audit(files: DataFrame) -> DataFrame:
     """For each supplement file's `content`: whether it has the needed columns and how much can be read."""
-    parsed = parse_supplement(spread(files.selectExpr("file_id", "content", "length(content) = 0 AS is_empty")))
+    parsed = parse_supplement(split_contents(files))
     fund = F.when(F.expr("reason IS NULL AND dt IS NOT NULL"), fund_number("code"))
-    status = "CASE WHEN any(is_empty) THEN 'empty' WHEN any(has_columns) THEN 'ok' ELSE 'missing_column' END"
     return (
         parsed.withColumn("fund", fund)
-        .groupBy("file_id")
+        .groupBy("file_id", "status")
         .agg(
-            F.expr(f"{status} AS status"),
             F.expr("count_if(is_data) AS data_lines"),
             F.expr("count(fund) AS readable_lines"),
             F.expr("count(DISTINCT fund) AS funds"),

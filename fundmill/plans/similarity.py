@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.columns import first_label
 from fundmill.operators.components import connected_components, with_group_size
-from fundmill.operators.correlation import NEAR_IDENTICAL, best_matches, linked_pairs, spanning_links
+from fundmill.operators.correlation import NEAR_IDENTICAL, best_matches, neighbour_lists, spanning_links
 from fundmill.operators.ordering import with_position
 from fundmill.operators.tiles import pack_series
 from fundmill.operators.traversal import greedy_substitutes, hops_from_centre
@@ -62,7 +62,7 @@ def threshold_sweep(index_quotes: DataFrame, percents: Sequence[int]) -> DataFra
 
 def chain_depth(index_quotes: DataFrame, threshold: float = NEAR_IDENTICAL) -> DataFrame:
     """Each linked index's distance in links from the best-connected index of its group."""
-    hops = hops_from_centre(linked_pairs(index_series(index_quotes), threshold))
+    hops = hops_from_centre(neighbour_lists(index_series(index_quotes), threshold))
     return hops.withColumnsRenamed({"vertex": "index_code", "centre": "centre_code"})
 
 
@@ -70,7 +70,7 @@ def distinct_selection(index_quotes: DataFrame, threshold: float = NEAR_IDENTICA
     """Keep indices, longest history first, unless a kept one is directly linked and can stand in."""
     series = checkpoint(index_series(index_quotes))
     weighted = series.selectExpr("key AS vertex", "bigint(size(days)) AS weight")
-    return greedy_substitutes(weighted, linked_pairs(series, threshold)).selectExpr(
+    return greedy_substitutes(weighted, neighbour_lists(series, threshold)).selectExpr(
         "vertex AS index_code", "weight AS closes", "substitute = vertex AS kept", "substitute AS substitute_code"
     )
 

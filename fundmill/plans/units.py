@@ -16,6 +16,7 @@ from fundmill.operators.unpacking import lists_are_even, unpack
 from fundmill.plans.bars import to_fixed_point
 from fundmill.plans.funds import feed_records
 from fundmill.schemas import BAR_KEY
+from fundmill.tasks import spread
 
 # The value lists that each kind of request returns.
 REQUEST_FIELDS = {"units_nav": ("float_unit", "netvalue"), "units": ("float_unit",)}
@@ -35,7 +36,7 @@ def split_by_status(responses: DataFrame) -> Screened:
 
 
 def _entries(responses: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    return unpack(responses, ["response_id", "code"], ["times", *fields]).withColumnRenamed("times", "dt")
+    return unpack(spread(responses), ["response_id", "code"], ["times", *fields]).withColumnRenamed("times", "dt")
 
 
 def unpack_series(responses: DataFrame, fields: tuple[str, ...]) -> DataFrame:

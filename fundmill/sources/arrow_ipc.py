@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fundmill.operators.ordering import sort_evenly
 from fundmill.operators.screening import Screened
 from fundmill.schemas import PRICES
 from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files
@@ -190,7 +191,7 @@ def write_arrow(
         for schema, alike in groupby(narrowed, key=lambda batch: batch.schema):
             yield pa.RecordBatch.from_pylist([_encode(drafts, schema, alike, compression)], report_schema)
 
-    files = (rows.orderBy(*order) if order else rows).mapInArrow(encode, report).collect()
+    files = (sort_evenly(rows, order) if order else rows).mapInArrow(encode, report).collect()
     if not files:
         nothing = _narrow(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)), types)
         files = [_encode(drafts, nothing.schema, iter(()), compression)]

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from fundmill.sources.files import Folder
 from fundmill.sources.stored import empty_frame
 
+ROWS_PER_TASK = 500_000
+
 
 def distinct_days(rows: DataFrame) -> list[date]:
     """The sorted non-null values of `dt`. The calendar bounds their number, not the size of the data."""
@@ -47,18 +49,18 @@ class DatedStore:
         if not days:
             return
         rows = rows.select(self.schema.names)
-        # Dynamic overwrite only touches dates that have rows, so dates that lost all theirs need a write.
-        stored = self._stored(days)
-        emptied = set(stored).difference(distinct_days(rows)) if stored else ()
-        # A date has at most one row per six-digit code, which is a good size for one file.
-        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
+        sizes = dict(rows.groupBy("dt").count().collect())
+        # Enough tasks to write small dates side by side, and to cut a large one into ranges of codes.
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(len(sizes), cores), sum(sizes.values()) // ROWS_PER_TASK, 1)
         (
             rows.withColumn("year", F.year("dt"))
-            .repartition(tasks, "dt")
+            .repartitionByRange(tasks, "dt", "code")
             .sortWithinPartitions("year", "dt", "code")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.root.uri, mode="overwrite", partitionBy=["year", "dt"], compression="zstd")
         )
-        for day in emptied:
+        # Dynamic overwrite only touches dates that have rows, so a date that lost all its rows needs a write.
+        for day in self._stored(set(days) - sizes.keys()):
             nothing = empty_frame(self.spark, self.schema).drop("dt")
             nothing.write.parquet(f"{self.root.uri}/{_folder_of(day)}", mode="overwrite")

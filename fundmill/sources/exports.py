@@ -6,7 +6,7 @@ its reason and neither fails the job nor turns into nulls unnoticed.
 
 import io
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from fundmill.functions.columns import ColumnOrName, as_column, first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
 from fundmill.schemas import HISTORY_NUMBERS, typed
 from fundmill.sources.files import DataFile, arrow_location, list_data_files
-from fundmill.sources.splits import SPLIT_BYTES, file_splits
+from fundmill.sources.splits import SPLIT_BYTES, count_parts, file_splits
 from fundmill.tasks import Batches, rows_in
 from fundmill.workspace import stage
 
@@ -138,35 +138,56 @@ def parse_supplement(files: DataFrame) -> DataFrame:
     """Type the lines of each `content`, finding the five supplement columns by its own first line.
 
     Gives one row per non-empty line after the first, marked `is_data`, and at least one row per content.
-    `has_columns` says whether the header names all five; if not, all values are null.
+    `status` is `ok`, or else `empty` or `missing_column`, in which case all values are null.
     """
     split = files.withColumn("lines", F.split(F.decode("content", SINGLE_BYTES), r"\r?\n|\r\z"))
     body = F.array_remove(F.slice("lines", 2, F.array_size("lines")), "")
-    lines = split.withColumn("layout", _layout(F.get("lines", 0))).withColumn("line", F.explode_outer(body))
+    described = split.withColumns({"layout": _layout(F.get("lines", 0)), "is_empty": F.length("content") == 0})
+    lines = described.withColumn("line", F.explode_outer(body))
     picked = {
         name: _cell_text(F.try_element_at("cells", F.get("layout", number)))
         for number, name in enumerate(SUPPLEMENT_HEADERS)
     }
+    status = "CASE WHEN layout IS NOT NULL THEN 'ok' WHEN is_empty THEN 'empty' ELSE 'missing_column' END"
     cells = (
         lines.withColumn("cells", _split_cells("line"))
-        .withColumns({**picked, "is_data": F.isnotnull("line"), "has_columns": F.isnotnull("layout")})
-        .drop("content", "lines", "layout", "cells")
+        .withColumns({**picked, "is_data": F.isnotnull("line"), "status": F.expr(status)})
+        .drop("content", "is_empty", "lines", "layout", "cells")
     )
     return parse_cells(cells, {"dt": iso_date, **dict.fromkeys(("close", "turnover", "netvalue"), decimal_number)})
 
 
-def _read_under_header(splits: Batches) -> Batches:
-    """Each split as a small file of its own: the header line, then the lines that start in its byte range."""
+def _part_under_header(file: BinaryIO, size: int, part: int, parts: int) -> bytes:
+    """A part as a small file of its own: the header line, then the lines that start in its byte range."""
+    start, end = size * part // parts, size * (part + 1) // parts
+    header = file.readline()
+    file.seek(start)
+    file.readline()
+    return header + file.read(end - file.tell()) + file.readline() if file.tell() <= end else header
+
+
+def _read_splits(splits: Batches) -> Batches:
     for split in rows_in(splits):
-        start, end = (split["size"] * part // split["parts"] for part in (split["part"], split["part"] + 1))
         system, location = arrow_location(split["uri"])
         with io.BufferedReader(system.open_input_file(location)) as file:
-            content = file.readline()
-            file.seek(start)
-            file.readline()
-            if file.tell() <= end:
-                content += file.read(end - file.tell()) + file.readline()
-        yield pa.record_batch({"file": [split["file"]], "size": [split["size"]], "content": [content]})
+            content = _part_under_header(file, split["size"], split["part"], split["parts"])
+        yield pa.record_batch({"file": [split["file"]], "content": [content]})
+
+
+def split_contents(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Cut each `file_id`'s `content` into parts that repeat its header, and deal them out over the cluster."""
+
+    def cut(batches: Batches) -> Batches:
+        for file in rows_in(batches):
+            size = len(file["content"])
+            parts = count_parts(size, split_bytes)
+            for part in range(parts):
+                content = _part_under_header(io.BytesIO(file["content"]), size, part, parts)
+                yield pa.record_batch({"file_id": [file["file_id"]], "part": [part], "content": [content]})
+
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    pieces = files.select("file_id", "content").mapInArrow(cut, "file_id bigint, part bigint, content binary")
+    return pieces.repartition(tasks, "file_id", "part").drop("part")
 
 
 def read_supplement_files(spark: SparkSession, files: Sequence[DataFile], split_bytes: int = SPLIT_BYTES) -> ExportScan:
@@ -175,11 +196,10 @@ def read_supplement_files(spark: SparkSession, files: Sequence[DataFile], split_
     Spark's CSV source would apply one header to all files. Here every split brings its file's header
     along, so that a large file is still read by many tasks and no line is shuffled. Files are read once.
     """
-    splits = file_splits(spark, files, split_bytes)
-    pieces = splits.mapInArrow(_read_under_header, "file string, size bigint, content binary")
+    pieces = file_splits(spark, files, split_bytes).mapInArrow(_read_splits, "file string, content binary")
     lines = stage(parse_supplement(pieces))
-    skipped = lines.where("NOT has_columns").selectExpr("file", "IF(size = 0, 'empty', 'missing_column') AS reason")
-    return ExportScan(lines.where("has_columns AND is_data").drop("size", "has_columns", "is_data"), skipped.distinct())
+    skipped = lines.where("status != 'ok'").selectExpr("file", "status AS reason").distinct()
+    return ExportScan(lines.where("status = 'ok' AND is_data").drop("status", "is_data"), skipped)
 
 
 def read_supplement_export(spark: SparkSession, path: str) -> ExportScan:

@@ -12,7 +12,7 @@ from fundmill.schemas import HISTORY_NUMBERS
 from fundmill.sources.exports import CSV_OPTIONS, DAY_HEADERS, EXPORT_ENCODING, FUND_HEADERS, HISTORY_HEADERS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.text_outputs import KEEP_WHITE_SPACE
-from fundmill.tasks import Batches, for_each_partition
+from fundmill.tasks import Batches, for_each_partition, spread
 
 
 def land_files(files: DataFrame, path: str, extension: str) -> str:
@@ -55,7 +55,7 @@ def _all_charsets(spark: SparkSession) -> Iterator[None]:
 def land_history_export(vendor_bars: DataFrame, path: str) -> str:
     """Write GBK CSV files with one line per bar and 13 columns, the last one empty."""
     on_one_line = each(lambda name: F.regexp_replace(name, r"[\r\n]", " "), ("code", "name"))
-    cells = vendor_bars.withColumns({**on_one_line, **each(_number_cell, HISTORY_NUMBERS)})
+    cells = spread(vendor_bars).withColumns({**on_one_line, **each(_number_cell, HISTORY_NUMBERS)})
     lines = _under_headers(cells, HISTORY_HEADERS).withColumn("", F.lit(None).cast("string"))
     with _all_charsets(vendor_bars.sparkSession):
         lines.write.options(**CSV_OPTIONS, **KEEP_WHITE_SPACE).csv(path, encoding=EXPORT_ENCODING, emptyValue="")

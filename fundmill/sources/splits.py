@@ -1,14 +1,14 @@
 """Share out files that tasks read themselves: small files in bundles, a large one in several parts."""
 
+import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.sources.files import DataFile
-from fundmill.tasks import arrow_schema
 
-SPLIT_BYTES = 16 * 2**20
+SPLIT_BYTES = 8 * 2**20
+MIN_TASK_BYTES, MAX_TASK_BYTES = 2**20, 128 * 2**20
 
 # Opening a file takes about as long as reading this many bytes.
 FILE_OPEN_BYTES = 2**14
@@ -16,14 +16,20 @@ FILE_OPEN_BYTES = 2**14
 SPLIT_SCHEMA = "uri string, file string, size bigint, file_number bigint, part bigint, parts bigint"
 
 
+def count_parts(size: int, split_bytes: int) -> int:
+    return size // split_bytes + 1
+
+
 def file_splits(spark: SparkSession, files: Sequence[DataFile], split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per `part` of a file's `parts`, with about `split_bytes` of work or less in each partition."""
+    """One row per `part` of a file's `parts`, dealt out over enough partitions to keep all cores busy."""
     splits = []
     for number, file in enumerate(files):
-        parts = file.size // split_bytes + 1
-        whole = {"uri": file.uri, "file": file.name, "size": file.size, "file_number": number, "parts": parts}
-        splits += [{**whole, "part": part} for part in range(parts)]
-    tasks = min(sum(file.size + FILE_OPEN_BYTES for file in files) // split_bytes, len(splits))
-    frame = spark.createDataFrame(pa.Table.from_pylist(splits, arrow_schema(SPLIT_SCHEMA)))
-    cores = spark.sparkContext.defaultParallelism
-    return frame.repartition(max(tasks, cores)) if tasks > 1 else frame
+        parts = count_parts(file.size, split_bytes)
+        splits += [(*file, number, part, parts) for part in range(parts)]
+    work = sum(file.size + FILE_OPEN_BYTES for file in files)
+    task_bytes = min(max(work / spark.sparkContext.defaultParallelism, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    tasks = max(min(math.ceil(work / task_bytes), len(splits)), 1)
+    dealt = [split for task in range(tasks) for split in splits[task::tasks]]
+    # Spark would take whatever is read from a local list to be as small as the list, and broadcast it.
+    # Coming from `parallelize`, the size counts as unknown until it has been measured.
+    return spark.createDataFrame(spark.sparkContext.parallelize(dealt, tasks), SPLIT_SCHEMA, verifySchema=False)

@@ -15,6 +15,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def type_of(rows: DataFrame, column: str) -> str:
+    """A column's type as DDL, for the schema of a result that has the same kind of key."""
+    return rows.schema[column].dataType.simpleString()
+
+
 def rows_in(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
@@ -32,7 +37,8 @@ def for_each_partition(rows: DataFrame, action: Callable[[Batches], None]) -> No
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table whose few rows each unfold into much work.
 
-    A large table already has more partitions than there are cores, and is not shuffled.
+    A large table already has more partitions than there are cores, and is not shuffled. Use this on scans
+    only: asking for the partitions of a plan with a shuffle runs that shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -37,7 +37,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into Parquet. For bulk data whose readers prune columns or skip rows."""
+    """Compute `frame` once into Parquet, which cuts its lineage too.
+
+    Readers can then prune columns, and Spark knows the true size. That matters for the output of a Python
+    function, whose size it would guess from the input when it decides what to broadcast.
+    """
     folder = scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

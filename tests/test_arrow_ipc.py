@@ -7,8 +7,10 @@ from pyspark.errors import PythonException
 
 from fundmill.jobs.indices import read_quote_files
 from fundmill.plans.indices import current_closes
+from fundmill.sources import splits
 from fundmill.sources.arrow_ipc import read_arrow, scan_arrow, write_arrow
 from tests.comparison import arrow_rows, assert_same_rows
+from tests.plans import physical_plan
 from tests.tables import arrow_bytes
 
 BARS = "code long, dt date, close long, volume double, amount long"
@@ -62,7 +64,13 @@ def test_failed_write_leaves_the_old_output(spark, tmp_path):
     assert_same_rows(read_arrow(spark, path), [(0,), (1,), (2,)])
 
 
-def test_large_file_is_split_and_damage_in_one_split_rejects_the_file(spark, tmp_path):
+def test_files_are_not_broadcast_for_looking_as_small_as_their_names(spark, tmp_path):
+    bars = read_arrow(spark, write_arrow(spark.range(3).toDF("code"), str(tmp_path), "bars"))
+    assert "Broadcast" not in physical_plan(bars.join(spark.range(10**9).toDF("code"), "code"))
+
+
+def test_large_file_is_split_and_damage_in_one_split_rejects_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "MIN_TASK_BYTES", 1)
     content = arrow_bytes(pa.table({"code": pa.array(range(1, 3001), pa.uint32())}), "zstd", batch_rows=70)
     (tmp_path / "sound.ipc").write_bytes(content)
     # Made-up damage: the last compressed frame loses its magic number, while the footer stays intact.

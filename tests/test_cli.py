@@ -57,10 +57,10 @@ def test_only_the_history_mode_of_reconcile_clears_idle_turnover(spark, tmp_path
         "all": ["代码,收盘价(元),日期,换手率(%),单位净值(元)"]
         + [f"{code},{close},2025-02-07,1234.5,2.6741" for code, close in closes.items()],
     }
-    for mode, name, turnover in [("single", "2025-02-07", 1234.5), ("all", "until-2025-02-07", 0.0)]:
+    for mode, name, turnover in [("single", "day-2025-02-07", 1234.5), ("all", "history-until-2025-02-07", 0.0)]:
         (tmp_path / mode).write_text("\n".join(lines[mode]), "gbk")
         run("reconcile", export=tmp_path / mode, primary=tmp_path / "primary.ipc", mode=mode, output=tmp_path)
-        stored = read_arrow(spark, str(tmp_path / f"reconciled_bars-{name}"))
+        stored = read_arrow(spark, str(tmp_path / f"reconciled_{name}"))
         assert_same_rows(stored.select("code", "turnover", "netvalue"), [(510050, turnover, 26741)])
 
 

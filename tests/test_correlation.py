@@ -121,6 +121,14 @@ def test_spanning_links_connect_what_the_links_connect(spark, walks, table):
     )
 
 
+def test_neighbour_lists_hold_every_link_both_ways(spark, walks, table):
+    links = spark.createDataFrame([row[:2] for row in links_in(table)], "first long, second long")
+    lists = correlation.neighbour_lists(packed(spark, walks), block_size=9)
+    assert_same_rows(lists.select("vertex", F.explode("neighbours")), links.union(links.select("second", "first")))
+    by_roots = connected_components(lists.selectExpr("vertex AS first", "root AS second"))
+    assert_same_rows(by_roots, connected_components(links))
+
+
 def test_family_of_copies_gives_few_edges(spark):
     copies = packed(spark, random_walks(families=1, members=1500, days=40, noise=0.01, gaps=0.02))
     edges = correlation.spanning_links(copies, [0.91], block_size=500)

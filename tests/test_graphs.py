@@ -28,6 +28,17 @@ def neighbours_in(edges):
     return neighbours
 
 
+def lists_of(spark, edges):
+    """The graph as neighbour lists, with a hub's neighbours cut into several rows."""
+    rows = [
+        (vertex, list(some), min(distances_from(vertex, neighbours_in(edges))))
+        for vertex, neighbours in neighbours_in(edges).items()
+        for some in (sorted(neighbours)[:2], sorted(neighbours)[2:])
+        if some
+    ]
+    return spark.createDataFrame(rows, "vertex long, neighbours array<long>, root long")
+
+
 def distances_from(start, neighbours):
     found, frontier = {}, {start}
     for hops in itertools.count():
@@ -71,7 +82,7 @@ def test_hops_are_shortest_paths_from_the_best_connected_vertex(spark, edges_per
         hops = distances_from(vertex, neighbours)
         centre = min(hops, key=lambda member: (-len(neighbours[member]), member))
         expected.append((vertex, centre, len(neighbours[vertex]), hops[centre]))
-    assert_same_rows(hops_from_centre(frame_of(spark, EDGES), edges_per_task), expected)
+    assert_same_rows(hops_from_centre(lists_of(spark, EDGES), edges_per_task), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 9])
@@ -84,4 +95,4 @@ def test_substitutes_follow_the_greedy_order(spark, edges_per_task):
         kept += [vertex] if substitute == vertex else []
         expected.append((vertex, weights[vertex], substitute))
     vertices = spark.createDataFrame(weights.items(), "vertex long, weight long")
-    assert_same_rows(greedy_substitutes(vertices, frame_of(spark, EDGES), edges_per_task), expected)
+    assert_same_rows(greedy_substitutes(vertices, lists_of(spark, EDGES), edges_per_task), expected)

@@ -51,10 +51,9 @@ def test_history_bars_and_their_quarantine_add_up_to_the_export(tables, outputs,
     assert (len(header), header[0], header[-1]) == (13, "代码", "")
 
     bars = bar_files.build_history_bars(export, outputs)
-    name = f"history_bars-until-{distinct_days(bars)[-1]}"
-    assert files(outputs, f"{name}/v000001/*.arrow")
-    assert bars.count() + outputs.quarantine(name).read().count() == tables.vendor_bars.count()
-    assert reasons(outputs, name) >= {"bad_code", "bad_close", "bad_amount"}
+    assert files(outputs, f"history_bars-until-{distinct_days(bars)[-1]}/v000001/*.arrow")
+    assert bars.count() + outputs.quarantine("history_bars").read().count() == tables.vendor_bars.count()
+    assert reasons(outputs, "history_bars") >= {"bad_code", "bad_close", "bad_amount"}
 
 
 def test_consolidated_history_is_kept_by_year_and_accounts_for_what_it_leaves_out(tables, outputs, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fundmill.operators import calendar as calendar_module
 from fundmill.operators.calendar import TradingCalendar
 from fundmill.operators.latest import latest_per_key
-from fundmill.operators.ordering import with_position, with_previous
+from fundmill.operators.ordering import sort_evenly, with_position, with_previous
 from fundmill.operators.screening import flag, screen, stack_rejected
 from fundmill.operators.unpacking import lists_are_even, unpack
 from tests.comparison import assert_same_rows, rows_of
@@ -33,6 +33,12 @@ def test_positions_run_on_across_partitions(spark, many_partitions, size):
     assert rows_of(numbered) == list(enumerate(sorted(values, key=lambda value: -1 if value is None else value), 1))
 
 
+def test_sorting_spreads_the_copies_of_a_hot_key(spark, many_partitions):
+    ordered = sort_evenly(spark.range(3000, numPartitions=20).selectExpr("IF(id % 3 = 0, 1500, id) AS key"), ["key"])
+    keys, partitions = zip(*rows_of(ordered.withColumn("partition", F.spark_partition_id())))
+    assert list(keys) == sorted(keys) and max(map(partitions.count, set(partitions))) < 500
+
+
 def test_previous_values_cross_the_pieces_of_a_hot_key(spark, many_partitions):
     chance = random.Random(0)
     rows = [(chance.choice("hhhhhhabz"), step**3, chance.choice([None, 1, 2])) for step in range(400)]
