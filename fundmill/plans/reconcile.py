@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundmill.functions.columns import each, first_label
 from fundmill.functions.numbers import fixed_point, nan_to_null, whole_count, zero_if_idle, zero_if_missing
 from fundmill.functions.text import decimal_number, is_unreadable, without_grouping
+from fundmill.operators.joins import join_repeated
 from fundmill.operators.screening import Screened, flag
 from fundmill.plans.bars import current_primary_bars, current_vendor_bars, to_fixed_point
 from fundmill.schemas import BAR_KEY, HISTORY_NUMBERS, PRICES, PRIMARY_COLUMNS, PRIMARY_VALUES
@@ -38,10 +39,11 @@ def day_supplement_rows(export: DataFrame, day: date | None) -> Screened:
 def match_closes(primary_bars: DataFrame, supplement: DataFrame) -> DataFrame:
     """Add `turnover` and `netvalue` to the primary bars whose code, date and close the vendor shares.
 
-    Nulls never match and repeats multiply. Adaptive execution splits a key that is repeated very often.
+    Nulls never match and repeats multiply.
     """
     extras = supplement.select(*MATCH_KEY, "turnover", "netvalue")
-    return primary_bars.join(extras, MATCH_KEY).select(*PRIMARY_COLUMNS, "turnover", "netvalue")
+    matched = join_repeated(primary_bars.select(*PRIMARY_COLUMNS), extras, MATCH_KEY)
+    return matched.select(*PRIMARY_COLUMNS, "turnover", "netvalue")
 
 
 def reconciled_history(primary_bars: DataFrame, supplement: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def merged_histories(vendor_history: DataFrame, primary_bars: DataFrame) -> Data
     added = [name for name in PRIMARY_VALUES if name not in MATCH_KEY]
     renamed = [f"{name}_right" if name in HISTORY_NUMBERS else name for name in added]
     primary = primary_bars.select(*MATCH_KEY, *added).toDF(*MATCH_KEY, *renamed)
-    return vendor_history.join(primary, MATCH_KEY).select(*vendor_history.columns, *renamed)
+    return join_repeated(vendor_history, primary, MATCH_KEY).select(*vendor_history.columns, *renamed)
 
 
 def _both_feeds(vendor_bars: DataFrame, primary_bars: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ its reason and neither fails the job nor turns into nulls unnoticed.
 """
 
 import io
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fundmill.functions.columns import ColumnOrName, as_column, first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
-from fundmill.schemas import HISTORY_NUMBERS, typed
+from fundmill.schemas import HISTORY_NUMBERS
 from fundmill.sources.files import DataFile, arrow_location, list_data_files
 from fundmill.sources.splits import SPLIT_BYTES, count_parts, file_splits
 from fundmill.tasks import Batches, rows_in
@@ -88,17 +89,26 @@ def _with_origin(cells: DataFrame, separator: str) -> DataFrame:
     return cells.withColumns({"file": F.col("_metadata.file_name"), "line": line})
 
 
+def _as_single_bytes(text: str) -> str:
+    return text.encode(EXPORT_ENCODING).decode(SINGLE_BYTES)
+
+
+def _text_schema(headers: Iterable[str]) -> StructType:
+    """Cells bind by position. Under the usual header's names, Spark warns only about files with another."""
+    return StructType([StructField(header, StringType()) for header in headers])
+
+
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     """Read 13-column price histories by position, whatever their encoding. `name` is dropped."""
-    schema = typed((*HISTORY_HEADERS, "unused"), "string")
-    cells = spark.read.options(**CSV_OPTIONS, encoding=SINGLE_BYTES).schema(schema).csv(path)
+    schema = _text_schema([*map(_as_single_bytes, HISTORY_HEADERS.values()), "unused"])
+    cells = spark.read.options(**CSV_OPTIONS).csv(path, schema, encoding=SINGLE_BYTES).toDF(*HISTORY_HEADERS, "unused")
     parsers = {"dt": iso_date, **dict.fromkeys(HISTORY_NUMBERS, decimal_number)}
     return parse_cells(_with_origin(cells.drop("name", "unused"), ","), parsers)
 
 
 def read_day_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the undated one-day export by position. `turnover` stays text, as it may hold commas."""
-    cells = spark.read.options(**TSV_OPTIONS).schema(typed(tuple(DAY_HEADERS), "string")).csv(path)
+    cells = spark.read.options(**TSV_OPTIONS).csv(path, _text_schema(DAY_HEADERS.values())).toDF(*DAY_HEADERS)
     return parse_cells(_with_origin(cells, "\t"), dict.fromkeys(("close", "netvalue"), decimal_number))
 
 
@@ -129,7 +139,7 @@ def _cell_text(cell: Column) -> Column:
 def _layout(header: ColumnOrName) -> Column:
     """Where each supplement column stands in a header line, from 1; null unless all are there."""
     names = F.transform(_split_cells(header), _cell_text)
-    wanted = (text.encode(EXPORT_ENCODING).decode(SINGLE_BYTES) for text in SUPPLEMENT_HEADERS.values())
+    wanted = map(_as_single_bytes, SUPPLEMENT_HEADERS.values())
     places = F.array(*(F.array_position(names, text) for text in wanted)).cast("array<int>")
     return F.when(F.array_min(places) > 0, places)
 

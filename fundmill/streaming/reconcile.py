@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fundmill import schemas
 from fundmill.functions.numbers import zero_if_idle
 from fundmill.jobs.outputs import Outputs
-from fundmill.plans.bars import HAS_KEY, keyed_vendor_rows
+from fundmill.operators.joins import ROWS_PER_SALT, hot_keys
+from fundmill.plans.bars import keyed_vendor_rows
 from fundmill.plans.reconcile import MATCH_KEY, supplement_rows
 from fundmill.streaming.stream import Stream, checkpointed, read_inbox, session_with
 
@@ -18,17 +19,11 @@ ALLOWED_DISORDER = "1 day"
 # A hot fund's rows are matched in a square grid of tasks with this many rows and columns.
 GRID = 8
 
-# A fund is hot if one of its days alone has this share of all rows, and at least this many.
-HOT_SHARE = 0.01
-MIN_HOT_ROWS = 100_000
 
-
-def find_hot_funds(vendor_bars: DataFrame, primary_bars: DataFrame, min_rows: int = MIN_HOT_ROWS) -> list[int]:
-    """The funds whose repeats would overload one task of the match; at most 1 / `HOT_SHARE` of them."""
-    key = schemas.BAR_KEY
-    rows = keyed_vendor_rows(vendor_bars).select(*key).union(primary_bars.where(HAS_KEY).select(*key))
-    least = max(min_rows, HOT_SHARE * (vendor_bars.count() + primary_bars.count()))
-    return sorted({row.code for row in rows.groupBy(*key).count().where(F.col("count") >= least).collect()})
+def find_hot_funds(vendor_bars: DataFrame, primary_bars: DataFrame, min_rows: int = ROWS_PER_SALT) -> list[int]:
+    """From landed rows, a bounded list of the funds that repeat a day more than `min_rows` times."""
+    hot = hot_keys(keyed_vendor_rows(vendor_bars), primary_bars, schemas.BAR_KEY, min_rows)
+    return sorted({row.code for row in hot.collect()})
 
 
 def _side(rows: DataFrame, feed: str, own_axis: str, other_axis: str, hot_funds: Collection[int]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fundmill.operators import calendar as calendar_module
 from fundmill.operators.calendar import TradingCalendar
+from fundmill.operators.joins import join_repeated
 from fundmill.operators.latest import latest_per_key
 from fundmill.operators.ordering import sort_evenly, with_position, with_previous
 from fundmill.operators.screening import flag, screen, stack_rejected
@@ -50,6 +51,12 @@ def test_previous_values_cross_the_pieces_of_a_hot_key(spark, many_partitions):
     assert_same_rows(with_previous(frame, ["key"], "step", ["value"]), expected)
 
 
+def test_salted_join_gives_exactly_the_rows_of_a_plain_join(spark, many_partitions):
+    left = spark.range(300).selectExpr("array(0, 1, id, NULL)[int(id % 4)] AS key", "id % 7 AS a")
+    right = spark.range(200).selectExpr("array(0, id, 2, NULL)[int(id % 4)] AS key", "id AS b")
+    assert_same_rows(join_repeated(left, right, ["key"], rows_per_salt=10), left.join(right, "key"))
+
+
 def test_screening_keeps_every_row_and_the_first_reason(spark):
     rows = spark.createDataFrame([(1,), (20,), (300,), (None,)], "value long")
     accepted, rejected = screen(flag(rows, {"huge": F.col("value") > 100}), {"big": F.col("value") > 10})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundmill.plans import reconcile
 from fundmill.queries.catalog import named_queries
 from fundmill.schemas import PRIMARY_VALUES
+from fundmill.workspace import stage
 from tests.plans import physical_plan
 
 
@@ -49,16 +50,12 @@ def test_top_funds_are_cut_before_the_shuffle(plan_of):
 def test_hot_key_of_the_reconciliation_is_split_over_tasks(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.shuffle.partitions", 40)
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     day = "DATE'2025-02-21' AS dt"
-    lines = spark.range(60_000, numPartitions=12).selectExpr(
-        "IF(id % 3 = 0, 0, id) AS code", day, "1L AS close", "sqrt(id) AS turnover", "id AS netvalue"
+    lines = spark.range(600_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS code", day, "1L AS close", "1D AS turnover", "1L AS netvalue"
     )
-    primary = spark.range(60_000).selectExpr("id AS code", day, *(f"1L AS {name}" for name in PRIMARY_VALUES))
+    primary = spark.range(600_000).selectExpr("id AS code", day, *(f"1L AS {name}" for name in PRIMARY_VALUES))
 
-    by_task = reconcile.match_closes(primary, lines).groupBy(F.spark_partition_id())
-    counts = by_task.agg(F.count("turnover"), F.expr("count_if(code = 0)"))
-    _, rows, hot_rows = zip(*counts.collect())
-    assert (sum(rows), sum(hot_rows)) == (60_000, 20_000) and max(hot_rows) < 5_000
-    assert "skew=true" in physical_plan(counts)
+    by_task = reconcile.match_closes(stage(primary), stage(lines)).groupBy(F.spark_partition_id())
+    _, rows, hot_rows = zip(*by_task.agg(F.count("turnover"), F.expr("count_if(code = 0)")).collect())
+    assert (sum(rows), sum(hot_rows)) == (600_000, 200_000) and max(hot_rows) < 50_000
