@@ -8,39 +8,29 @@ from pyspark.sql import functions as F
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.latest import latest_per_key
 from fundmill.plans import bars
-from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, PRIMARY_BAR
+from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, PRIMARY_BAR, PRIMARY_COLUMNS
 from fundmill.sources.arrow_ipc import scan_arrow
-from fundmill.sources.dated import DatedStore, distinct_days
-from fundmill.sources.versions import Progress
-from fundmill.workspace import side_by_side
+from fundmill.sources.stored import DatedTable, distinct_days
+from fundmill.workspace import side_by_side, stage
 
-REFRESH = "progress/primary_bars"
 
-
-def primary_store(outputs: Outputs) -> DatedStore:
-    return DatedStore(outputs.spark, outputs.path("primary_bars"), f"row_id bigint, {PRIMARY_BAR}")
+def primary_store(outputs: Outputs) -> DatedTable:
+    return outputs.daily_table("primary_bars", f"row_id bigint, {PRIMARY_BAR}")
 
 
 def refresh_primary_store(primary_bars: DataFrame, outputs: Outputs) -> DataFrame:
     """Merge delivered bars into the store by date, rewriting only the dates that they touch.
 
-    Returns the new bars of those dates, each with the `old_row_id` that it had before, if any. They are
-    saved before any date is swapped, so a run that stops half-way loses nothing: the next one finishes it.
+    Returns the new bars of those dates, each with the `old_row_id` that it had before, if any.
     """
-    store, saved = primary_store(outputs), outputs.table(f"{REFRESH}/bars")
-    progress = Progress(outputs.spark, outputs.path(REFRESH))
-    if progress.read().get("swapping"):
-        store.replace(saved.read(), distinct_days(saved.read()))
-
-    delivered = primary_bars.where(bars.HAS_KEY).select(store.schema.names)
+    store = primary_store(outputs)
+    delivered = primary_bars.where(bars.HAS_KEY).select("row_id", *PRIMARY_COLUMNS)
     days = distinct_days(delivered)
-    stored = store.read(days).withColumn("stored_row_id", F.col("row_id"))
+    stored = store.read_periods(days).withColumn("stored_row_id", F.col("row_id"))
     both = stored.unionByName(delivered, allowMissingColumns=True)
     merged = latest_per_key(both, BAR_KEY, ["row_id"], F.expr("max(stored_row_id) AS old_row_id"))
-    merged = saved.replace(merged.drop("stored_row_id"))
-    progress.record({"swapping": True})
-    store.replace(merged, days)
-    progress.record({"swapping": False})
+    merged = stage(merged.drop("stored_row_id"))
+    store.replace_periods(merged.select(delivered.columns), days)
     return merged
 
 
@@ -76,8 +66,7 @@ def upsert_vendor_bars(vendor_bars: DataFrame, outputs: Outputs) -> DataFrame:
         if vendor_bars.isEmpty():
             return table.read()
 
-    name = f"vendor_bars-{uuid.uuid4().hex}"
-    load = {"ids": f"progress/{name}", "first": first, "last": last}
+    load = {"ids": f"progress/vendor_bars-{uuid.uuid4().hex}", "first": first, "last": last}
     side_by_side(
         outputs.spark,
         lambda: vendor_bars.select("row_id").write.parquet(outputs.path(load["ids"])),

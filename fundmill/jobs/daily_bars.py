@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fundmill.jobs.outputs import Outputs
 from fundmill.plans import snapshots, universe
-from fundmill.sources.dated import DatedStore
 from fundmill.sources.landed import LandedTables
+from fundmill.sources.stored import DatedTable
 from fundmill.sources.versions import Progress
 from fundmill.workspace import checkpoint
 
@@ -23,8 +23,8 @@ class BlockedDayError(RuntimeError):
     """A response of the day failed, so its bars would be incomplete."""
 
 
-def bar_store(outputs: Outputs) -> DatedStore:
-    return DatedStore(outputs.spark, outputs.path("daily_bars"), snapshots.DAILY_BAR)
+def bar_store(outputs: Outputs) -> DatedTable:
+    return outputs.daily_table("daily_bars", snapshots.DAILY_BAR)
 
 
 def active_quotes(responses: DataFrame, days: Collection[date], tables: LandedTables) -> DataFrame:
@@ -37,7 +37,7 @@ def store_bars(answers: DataFrame, responses: DataFrame, days: Collection[date],
     """Replace `days` by the bars of their latest `answers`, and quarantine what was unusable under `name`."""
     bars, rejected = snapshots.quotes_to_bars(answers)
     skipped = snapshots.skipped_responses(responses)
-    outputs.store_and_set_aside(lambda: bar_store(outputs).replace(bars, days), name, rejected, skipped)
+    outputs.store_and_set_aside(lambda: bar_store(outputs).replace_periods(bars, days), name, rejected, skipped)
 
 
 def _store_days(tables: LandedTables, days: Collection[date], outputs: Outputs, name: str) -> None:
@@ -57,7 +57,7 @@ def build_daily_bars(tables: LandedTables, day: date, outputs: Outputs) -> DataF
     """Store one day's bars, replacing that date and no other. Nothing is written for a blocked day."""
     require_publishable(tables.snapshot_responses, day)
     _store_days(tables, [day], outputs, f"daily_bars-{day}")
-    return bar_store(outputs).read([day])
+    return bar_store(outputs).read_periods([day])
 
 
 def backfill_daily_bars(tables: LandedTables, outputs: Outputs, days_per_step: int = DAYS_PER_STEP) -> DataFrame:

@@ -10,7 +10,7 @@ from fundmill.plans import funds, universe
 from fundmill.plans.universe import ALL_FUNDS
 from fundmill.sources.exports import read_fund_export
 from fundmill.sources.landed import LandedTables
-from fundmill.sources.text_outputs import write_code_list, write_csv
+from fundmill.sources.text_outputs import read_csv, write_code_list, write_csv
 from fundmill.workspace import side_by_side
 
 
@@ -19,7 +19,7 @@ def build_master_from_export(export: str, day: date, outputs: Outputs, name: str
     export = read_fund_export(outputs.spark, export)
     master, rejected = funds.master_from_export(export, day, ("file", "line_order"))
     outputs.store_and_set_aside(lambda: write_csv(master, outputs.path(name)), name, rejected)
-    return master
+    return read_csv(outputs.spark, outputs.path(name))
 
 
 def _code_list_path(outputs: Outputs, day: date, sector: str) -> str:
@@ -37,7 +37,7 @@ def build_master_from_feed(tables: LandedTables, day: date, outputs: Outputs, se
         lambda: write_code_list(listed, _code_list_path(outputs, day, sector)),
         lambda: outputs.set_aside(name, rejected),
     )
-    return master
+    return read_csv(outputs.spark, outputs.path(name))
 
 
 def export_code_list(tables: LandedTables, day: date, outputs: Outputs, sector: str = ALL_FUNDS) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.operators.screening import stack_rejected
-from fundmill.sources.stored import MonthlyTable, StoredTable
+from fundmill.sources.stored import DatedTable, StoredTable
 from fundmill.workspace import scratch_folder, side_by_side
 
 Result = TypeVar("Result")
@@ -28,8 +28,12 @@ class Outputs:
     def table(self, name: str, schema: str | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema)
 
-    def monthly_table(self, name: str, schema: str | None = None) -> MonthlyTable:
-        return MonthlyTable(self.spark, self.path(name), schema)
+    def monthly_table(self, name: str, schema: str | None = None) -> DatedTable:
+        return DatedTable(self.spark, self.path(name), "month", schema)
+
+    def daily_table(self, name: str, schema: str) -> DatedTable:
+        """Bars by year and date, sorted by code."""
+        return DatedTable(self.spark, self.path(name), "day", schema, order=["code"])
 
     def report(self, name: str) -> StoredTable:
         return self.table(f"reports/{name}")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
 from fundmill.operators.patches import centred_ranks, returns_beside
 from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
+from fundmill.schemas import ddl_of
 from fundmill.tasks import Batches, type_of
 from fundmill.workspace import checkpoint
 
@@ -74,7 +75,7 @@ def with_cells(series: DataFrame, seed: int = 0) -> DataFrame:
             cells = _cells(sketches, ~np.isnan(returns), directions)
             yield strip.append_column("sketch", as_lists(sketches)).append_column("cells", as_lists(cells))
 
-    return series.mapInArrow(assign, f"{series.schema.toNullable().toDDL()}, sketch array<byte>, cells array<bigint>")
+    return series.mapInArrow(assign, f"{ddl_of(series)}, sketch array<byte>, cells array<bigint>")
 
 
 def _first_meeting(tile: Tile, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -87,7 +87,7 @@ def daily_bars(spark: SparkSession, folder: str, day: date = AS_OF) -> DataFrame
         return build_daily_bars(LandedTables(spark, folder), day, outputs)
     except BlockedDayError as error:
         logger.error("No bars were stored for %s", error)
-        return bar_store(outputs).read([day])
+        return bar_store(outputs).read_periods([day])
 
 
 DAILY_BARS_SQL = f"SELECT * FROM {sql.SNAPSHOT_BARS} WHERE dt = {sql.DAY} AND {sql.NOT_BLOCKED}"

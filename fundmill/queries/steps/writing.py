@@ -12,9 +12,9 @@ from fundmill.queries.defaults import AS_OF
 from fundmill.queries.funds import FUND_MASTER_FROM_EXPORT_SQL
 from fundmill.schemas import BAR_KEY, PRIMARY_COLUMNS
 from fundmill.sources import arrow_ipc, text_outputs
-from fundmill.sources.dated import distinct_days
 from fundmill.sources.landed import LandedTables
-from fundmill.workspace import scratch_folder
+from fundmill.sources.stored import distinct_days
+from fundmill.workspace import checkpoint, scratch_folder
 
 
 def write_arrow_ipc(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +29,9 @@ WRITE_ARROW_IPC_SQL = "SELECT * EXCLUDE (row_id, landed_at) FROM primary_bars"
 def write_daily_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of all quoted funds, active or not, written to one folder per date and read back."""
     responses = LandedTables(spark, folder).snapshot_responses
-    quotes = snapshots.unpack_quotes(responses)
+    answers = checkpoint(snapshots.latest_answers(snapshots.unpack_quotes(responses)))
     store = bar_store(Outputs(spark))
-    store.replace(snapshots.quotes_to_bars(snapshots.latest_answers(quotes)).accepted, distinct_days(responses))
+    store.replace_periods(snapshots.quotes_to_bars(answers).accepted, distinct_days(responses))
     return store.read()
 
 

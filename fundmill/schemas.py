@@ -1,5 +1,7 @@
 """Column lists and declared schemas of the landed tables and exchanged files."""
 
+from pyspark.sql import DataFrame
+
 PRICES = ("preclose", "open", "high", "low", "close")
 BAR_KEY = ("code", "dt")
 
@@ -9,6 +11,10 @@ PRIMARY_COLUMNS = (*BAR_KEY, *PRIMARY_VALUES)
 SNAPSHOT_NUMBERS = (*PRIMARY_VALUES, "netvalue", "float_unit")
 
 
+def ddl_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def typed(names: tuple[str, ...], data_type: str) -> str:
     """DDL for several columns of one type."""
     return ", ".join(f"{name} {data_type}" for name in names)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundmill.operators.ordering import sort_evenly
 from fundmill.operators.screening import Screened
-from fundmill.schemas import PRICES
+from fundmill.schemas import PRICES, ddl_of
 from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files
 from fundmill.sources.splits import SPLIT_BYTES, SPLIT_SCHEMA, file_splits
 from fundmill.sources.versions import current_version, new_version
@@ -203,5 +203,5 @@ def write_arrow(
         output.create(version.name)
         for number, file in enumerate(files):
             parent.move(f"{DRAFTS}/{file['name']}", f"{name}/{version.name}/part-{number:06d}.arrow")
-        version.manifest = {"schema": rows.schema.toNullable().toDDL()}
+        version.manifest = {"schema": ddl_of(rows)}
     return output.uri

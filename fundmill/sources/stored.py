@@ -1,18 +1,22 @@
-"""Parquet tables that are replaced in one step, as a whole or month by month."""
+"""Parquet tables that are replaced in one step: as a whole, or only some of their days or months."""
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundmill.functions.dates import month_of
+from fundmill.schemas import ddl_of
 from fundmill.sources.files import Folder
 from fundmill.sources.versions import current_version, new_version
 
-MONTH_FOLDER = "stored_month"
+ROWS_PER_SORTED_FILE = 500_000
+
+# Sees the written rows before they are published, and may raise.
+Check = Callable[[DataFrame], None]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -20,9 +24,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def distinct_months(rows: DataFrame) -> list[date]:
-    """The first days of the months of `dt`. The calendar bounds their number, not the size of the data."""
-    return sorted(row[0] for row in rows.select(month_of("dt")).distinct().collect())
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The sorted non-null values of `dt`. The calendar bounds their number, not the size of the data."""
+    return sorted(row.dt for row in rows.select("dt").dropna().distinct().collect())
 
 
 class StoredTable:
@@ -38,20 +42,18 @@ class StoredTable:
 
     def _manifest(self) -> dict[str, Any]:
         version = current_version(self.root)
-        return version.manifest if version else {}
+        return version.manifest if version else {"schema": self.schema, "parts": {}}
 
     def _read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
         manifest = self._manifest()
-        if not manifest and self.schema:
-            return empty_frame(self.spark, StructType.fromDDL(self.schema))
-        if not manifest:
+        if not manifest["schema"]:
             raise FileNotFoundError(f"No table has been published at {self.root.uri}")
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [f"{self.root.uri}/{folder}" for part, folder in manifest["parts"].items() if wanted(part)]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        if folders := [f"{self.root.uri}/{folder}" for part, folder in manifest["parts"].items() if wanted(part)]:
+            return self.spark.read.schema(manifest["schema"]).parquet(*folders)
+        return empty_frame(self.spark, StructType.fromDDL(manifest["schema"]))
 
     def exists(self) -> bool:
-        return bool(self._manifest())
+        return current_version(self.root) is not None
 
     def notes(self) -> dict[str, Any]:
         """What the last writer published together with the rows."""
@@ -61,75 +63,96 @@ class StoredTable:
         """The current version. The frame stays valid after later writes."""
         return self._read_parts(lambda part: True)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Publish `rows` as the new table and return it. `check` sees the written rows first and may raise."""
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
+        """Publish `rows` as the new table and return it."""
         with new_version(self.root) as version:
             rows.write.parquet(version.uri, partitionBy=list(partition_by), compression="zstd")
             written = self.spark.read.schema(rows.schema).parquet(version.uri)
             if check:
                 check(written)
-            version.manifest = {"schema": rows.schema.jsonValue(), "parts": {"all": version.name}}
+            version.manifest = {"schema": ddl_of(rows), "parts": {"all": version.name}}
         return written
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        """Add `rows` under the name `part`. Appending under the same name again replaces them."""
-        parts = self._manifest().get("parts", {})
-        with new_version(self.root) as version:
-            rows.write.parquet(version.uri, compression="zstd")
-            version.manifest = {"schema": rows.schema.jsonValue(), "parts": parts | {part: version.name}}
-
-    def replace_by_year(
-        self, rows: DataFrame, order: Sequence[str], check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def replace_by_year(self, rows: DataFrame, order: Sequence[str], check: Check | None = None) -> DataFrame:
         """Publish `rows` in one folder per year of `dt`, sorted by `order` within and across its files."""
         by_year = rows.withColumn("year", F.year("dt")).orderBy("year", *order)
         return self.replace(by_year, ["year"], check).drop("year")
 
+    def append(self, rows: DataFrame, part: str) -> None:
+        """Add `rows` under the name `part`. Appending under the same name again replaces them."""
+        parts = self._manifest()["parts"]
+        with new_version(self.root) as version:
+            rows.write.parquet(version.uri, compression="zstd")
+            version.manifest = {"schema": ddl_of(rows), "parts": parts | {part: version.name}}
 
-class MonthlyTable(StoredTable):
-    """A table kept by month of its non-null `dt`. A write leaves the files of other months in place."""
 
-    def months(self) -> list[date]:
-        return sorted(date.fromisoformat(part) for part in self._manifest().get("parts", {}))
+class DatedTable(StoredTable):
+    """A table kept by its non-null `dt` in folders such as `year=2025/day=2025-02-21`, each sorted by `order`.
 
-    def read_months(self, months: Collection[date]) -> DataFrame:
-        return self._read_parts(lambda part: date.fromisoformat(part) in months)
+    A period is a day or a month and goes by its first date. A write leaves the files of all other periods in
+    place. Unlike a dynamic partition overwrite, it swaps its periods all at once, and can empty one.
+    """
 
-    def replace_months(
-        self, rows: DataFrame, months: Collection[date], notes: dict[str, Any] | None = None
-    ) -> None:
-        """Make `rows` the whole content of `months`, in one step; a month without rows becomes empty."""
-        stored = self._manifest().get("parts", {})
-        parts = {part: folder for part, folder in stored.items() if date.fromisoformat(part) not in months}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: Literal["day", "month"],
+        schema: str | None = None,
+        order: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema)
+        self.period = period
+        self.order = order
+
+    def _period_start(self) -> Column:
+        return month_of("dt") if self.period == "month" else F.col("dt")
+
+    def _arrange(self, rows: DataFrame, periods: int) -> DataFrame:
+        """Give a small period one file, and spread a large one over many tasks."""
+        rows = rows.withColumns({"year": F.year("dt"), self.period: self._period_start()})
+        if not self.order:
+            return rows.hint("rebalance", self.period)
+        tasks = max(min(periods, self.spark.sparkContext.defaultParallelism), rows.count() // ROWS_PER_SORTED_FILE, 1)
+        ranged = rows.repartitionByRange(tasks, self.period, *self.order)
+        return ranged.sortWithinPartitions("year", self.period, *self.order)
+
+    def periods(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self._manifest()["parts"]))
+
+    def periods_of(self, rows: DataFrame) -> list[date]:
+        return distinct_days(rows.select(self._period_start().alias("dt")))
+
+    def read_periods(self, periods: Collection[date]) -> DataFrame:
+        """Read some periods without listing the folders of the others."""
+        return self._read_parts(set(map(str, periods)).__contains__)
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[date], notes: dict[str, Any] | None = None) -> None:
+        """Make `rows` the whole content of `periods`. A sorted table reads them more than once."""
+        replaced = set(map(str, periods))
+        parts = {part: folder for part, folder in self._manifest()["parts"].items() if part not in replaced}
         with new_version(self.root) as version:
-            # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            by_month = rows.withColumn(MONTH_FOLDER, month_of("dt")).hint("rebalance", MONTH_FOLDER)
-            by_month.write.parquet(version.uri, partitionBy=MONTH_FOLDER, compression="zstd")
-            for name in self.root.names(version.name):
-                if name.startswith(MONTH_FOLDER):
-                    parts[name.partition("=")[2]] = f"{version.name}/{name}"
-            version.manifest = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
+            arranged = self._arrange(rows, len(periods))
+            arranged.write.parquet(version.uri, partitionBy=["year", self.period], compression="zstd")
+            for year in {f"{version.name}/year={start.year}" for start in periods}:
+                parts |= {name.partition("=")[2]: f"{year}/{name}" for name in self.root.names(year)}
+            version.manifest = {"schema": ddl_of(rows), "parts": parts, "notes": notes}
 
     def merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        months: Collection[date] | None = None,
+        periods: Collection[date] | None = None,
         notes: dict[str, Any] | None = None,
     ) -> Collection[date]:
-        """Fold `updates` into the months that they touch, and return those months.
+        """Fold `updates` into the periods that they touch, and return those.
 
-        `combine` reduces stored and new rows together to one row per key. Pass `months` if they are
+        `combine` reduces stored and new rows together to one row per key. Pass `periods` if they are
         already known, to save a pass over the updates.
         """
-        if months is None:
-            months = distinct_months(updates)
+        if periods is None:
+            periods = self.periods_of(updates)
         if self.exists():
-            updates = self.read_months(months).unionByName(updates)
-        self.replace_months(combine(updates), months, notes)
-        return months
+            updates = self.read_periods(periods).unionByName(updates)
+        self.replace_periods(combine(updates), periods, notes)
+        return periods

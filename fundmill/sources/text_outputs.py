@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmill.schemas import ddl_of
 from fundmill.sources.exports import CSV_OPTIONS, TSV_OPTIONS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.versions import Version, current_version, new_version
@@ -29,7 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Publish `rows` as CSV with a header. Reading the parts in name order gives the order of `rows`."""
     with new_version(Folder(rows.sparkSession, path)) as version:
         rows.write.options(**CSV_OPTIONS, **KEEP_WHITE_SPACE).csv(version.uri)
-        version.manifest = {"schema": rows.schema.toNullable().toDDL()}
+        version.manifest = {"schema": ddl_of(rows)}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

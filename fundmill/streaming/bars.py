@@ -13,15 +13,16 @@ from fundmill.functions.numbers import is_positive
 from fundmill.jobs.daily_bars import active_quotes, bar_store, store_bars
 from fundmill.jobs.outputs import Outputs
 from fundmill.plans import bars, snapshots, trading
-from fundmill.sources.dated import distinct_days
 from fundmill.sources.landed import LandedTables
-from fundmill.streaming.stream import Stream, checkpointed, read_inbox
+from fundmill.sources.stored import distinct_days
+from fundmill.streaming.stream import Stream, checkpointed, read_inbox, stream_session
 
 
 def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Stream:
     """Keep the active funds' daily bars current as quote responses arrive.
 
-    A failed response is set aside and blocks nothing. Sector lists and fund records are read anew for each batch.
+    A failed response is set aside and blocks nothing. Sector lists and fund records are read anew for each
+    batch, so a day's list must have landed before its quotes.
     """
     answers = outputs.monthly_table("latest_answers")
 
@@ -29,7 +30,7 @@ def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Str
         days = distinct_days(responses)
         months = {day.replace(day=1) for day in days}
         answers.merge(active_quotes(responses, days, tables), snapshots.latest_answers, months)
-        touched = answers.read_months(months).where(F.col("dt").isin(days))
+        touched = answers.read_periods(months).where(F.col("dt").isin(days))
         store_bars(touched, responses, days, outputs, f"daily_bars-batch-{batch}")
 
     arrivals = read_inbox(outputs.spark, inbox, schemas.SNAPSHOT_RESPONSES)
@@ -40,12 +41,12 @@ def market_totals_stream(inbox: str, outputs: Outputs) -> Stream:
     """Keep daily market totals current as primary bars arrive. A correction replaces the bar's share in them."""
     arrivals = read_inbox(outputs.spark, inbox, schemas.PRIMARY_BARS)
     current = outputs.monthly_table("current_primary_bars")
-    totals = outputs.monthly_table("market_totals", trading.market_totals(arrivals).schema.toDDL())
+    totals = outputs.monthly_table("market_totals", schemas.ddl_of(trading.market_totals(arrivals)))
 
     def merge(delivered: DataFrame, batch: int) -> None:
         keyed = delivered.where(bars.HAS_KEY).select("row_id", *schemas.PRIMARY_COLUMNS)
         months = current.merge(keyed, bars.current_primary_bars)
-        totals.replace_months(trading.market_totals(current.read_months(months)), months)
+        totals.replace_periods(trading.market_totals(current.read_periods(months)), months)
 
     return Stream(checkpointed(arrivals, outputs, "market_totals").foreachBatch(merge), totals.read)
 
@@ -57,12 +58,12 @@ def latest_quotes_stream(inbox: str, outputs: Outputs) -> Stream:
         return F.max(F.when(is_positive(name), F.struct("dt", "row_id", F.col(name).alias("value")))).alias(name)
 
     board = (
-        bars.keyed_vendor_rows(read_inbox(outputs.spark, inbox, schemas.VENDOR_BARS))
+        bars.keyed_vendor_rows(read_inbox(stream_session(outputs.spark), inbox, schemas.VENDOR_BARS))
         .groupBy("code")
         .agg(latest("close"), latest("netvalue"), F.expr("count(*) AS rows_seen"))
         .select("code", "close.dt", "close.value", "netvalue.dt", "netvalue.value", "rows_seen")
         .toDF("code", "close_dt", "close", "nav_dt", "netvalue", "rows_seen")
     )
-    table = outputs.table("latest_quotes", board.schema.toDDL())
+    table = outputs.table("latest_quotes", schemas.ddl_of(board))
     writer = checkpointed(board, outputs, "latest_quotes").outputMode("complete")
     return Stream(writer.foreachBatch(lambda rows, batch: table.replace(rows)), table.read)

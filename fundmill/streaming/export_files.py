@@ -8,7 +8,7 @@ from fundmill.jobs.outputs import Outputs
 from fundmill.plans.reconcile import supplement_rows
 from fundmill.sources.exports import read_supplement_files
 from fundmill.sources.files import DataFile, list_data_files
-from fundmill.streaming.stream import Stream, checkpointed, inbox_reader, session_with
+from fundmill.streaming.stream import Stream, checkpointed, inbox_reader, stream_session
 
 # A long backlog is worked off in several batches, which also bounds the list of paths in each.
 FILES_PER_BATCH = 50_000
@@ -34,9 +34,6 @@ def export_files_stream(inbox: str, outputs: Outputs) -> Stream:
         name = f"supplement_rows-batch-{batch}"
         outputs.store_and_set_aside(lambda: table.append(rows.drop("line"), name), name, rejected, skipped_files)
 
-    # By default, Spark starts one task for each file of a batch merely to look up its size.
-    cores = str(spark.sparkContext.defaultParallelism)
-    session = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-    reader = inbox_reader(session, inbox).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = inbox_reader(stream_session(spark), inbox).option("maxFilesPerTrigger", FILES_PER_BATCH)
     arrivals = reader.load(inbox, "binaryFile", BINARY_FILE).select("path", "length")
     return Stream(checkpointed(arrivals, outputs, "export_files").foreachBatch(append), table.read)

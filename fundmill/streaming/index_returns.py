@@ -9,17 +9,17 @@ from fundmill.functions.numbers import is_finite
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.latest import latest_per_key
 from fundmill.plans.indices import QUOTE_KEY, current_quotes, keyed_quotes, own_returns
-from fundmill.sources.stored import MonthlyTable
+from fundmill.sources.stored import DatedTable
 from fundmill.streaming.stream import Stream, checkpointed, read_inbox
 
 RETURN_ROW = f"{schemas.INDEX_QUOTE}, previous_dt date, daily_return double"
 
 
-def _closes(quotes: MonthlyTable, months: list[date]) -> DataFrame:
-    return quotes.read_months(months).where(is_finite("close")).select(*QUOTE_KEY, "close")
+def _closes(quotes: DatedTable, months: list[date]) -> DataFrame:
+    return quotes.read_periods(months).where(is_finite("close")).select(*QUOTE_KEY, "close")
 
 
-def _last_closes(quotes: MonthlyTable, months: list[date], wanted: DataFrame) -> DataFrame:
+def _last_closes(quotes: DatedTable, months: list[date], wanted: DataFrame) -> DataFrame:
     """The last close within `months` of each `wanted` index. Mostly, only the last month has to be read."""
     closes = _closes(quotes, months[-1:])
     silent = wanted.join(closes.select("index_code").distinct(), "index_code", "left_anti")
@@ -40,12 +40,12 @@ def index_returns_stream(inbox: str, outputs: Outputs) -> Stream:
     def merge(arrived: DataFrame, batch: int) -> None:
         if not (touched := quotes.merge(keyed_quotes(arrived), current_quotes)):
             return
-        months = quotes.months()
+        months = quotes.periods()
         cut = months.index(min(touched))
         closes = _closes(quotes, months[cut:])
         starts = _last_closes(quotes, months[:cut], closes.select("index_code").distinct())
         renewed = own_returns(closes.unionByName(starts))
-        returns.replace_months(renewed.where(renewed["dt"] >= months[cut]), months[cut:])
+        returns.replace_periods(renewed.where(renewed["dt"] >= months[cut]), months[cut:])
 
     arrivals = read_inbox(outputs.spark, inbox, schemas.INDEX_QUOTES)
     return Stream(checkpointed(arrivals, outputs, "index_returns").foreachBatch(merge), returns.read)

@@ -11,7 +11,7 @@ from fundmill.jobs.outputs import Outputs
 from fundmill.operators.joins import ROWS_PER_SALT, hot_keys
 from fundmill.plans.bars import keyed_vendor_rows
 from fundmill.plans.reconcile import MATCH_KEY, supplement_rows
-from fundmill.streaming.stream import Stream, checkpointed, read_inbox, session_with
+from fundmill.streaming.stream import Stream, checkpointed, read_inbox, stream_session
 
 MAX_HOURS_APART = 1_440
 ALLOWED_DISORDER = "1 day"
@@ -46,8 +46,7 @@ def reconcile_stream(
     Rows must arrive in order of landing, give or take `ALLOWED_DISORDER`; a row leaves the state once no
     partner can come any more. `hot_funds` shapes that state and must stay the same for one output folder.
     """
-    # An inner join emits nothing when only the watermark moves, so clearing old state can wait for new rows.
-    spark = session_with(outputs.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    spark = stream_session(outputs.spark)
     vendor_rows = supplement_rows(read_inbox(spark, vendor_inbox, schemas.VENDOR_BARS)).accepted
     primary_rows = read_inbox(spark, primary_inbox, schemas.PRIMARY_BARS)
     shared = ("row_id", "landed_at", *MATCH_KEY)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fundmill import schemas
 from fundmill.functions.dates import utc_date, utc_hour
 from fundmill.jobs.outputs import Outputs
-from fundmill.sources.stored import distinct_months
 from fundmill.streaming.stream import Stream, checkpointed, read_inbox
 
 HOUR = ("dt", "hour_start", "request_kind")
@@ -44,13 +43,13 @@ def request_failures_stream(inbox: str, outputs: Outputs) -> Stream:
     """
     arrivals = _tallies(read_inbox(outputs.spark, inbox, schemas.SERIES_RESPONSES))
     tallies = outputs.monthly_table("request_tallies")
-    hours = outputs.monthly_table("request_failures", _by_hour(arrivals).schema.toDDL())
+    hours = outputs.monthly_table("request_failures", schemas.ddl_of(_by_hour(arrivals)))
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        months = distinct_months(arrived)
+        months = tallies.periods_of(arrived)
         if tallies.notes().get("batch") != batch:
             tallies.merge(arrived, _add_up, months, notes={"batch": batch})
-        hours.replace_months(_by_hour(tallies.read_months(months)), months)
+        hours.replace_periods(_by_hour(tallies.read_periods(months)), months)
 
     writer = checkpointed(arrivals, outputs, "request_failures").foreachBatch(merge)
     return Stream(writer, lambda: hours.read().drop("dt"))

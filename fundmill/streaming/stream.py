@@ -1,6 +1,6 @@
 """What all streaming jobs share: the inbox source, a checkpoint of their own, and two ways to run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,19 @@ class Stream:
         return self.writer.trigger(processingTime=interval).start()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with some settings changed for one stream, which leaves the caller's as it is."""
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with defaults that suit these streams. What the caller has set is kept."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        # State is not coalesced adaptively, and each of its partitions writes files in every batch.
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise Spark starts one task for each file of a batch, merely to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # No stream here emits rows when only the watermark moves, so clearing state can wait for new rows.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     session = spark.newSession()
-    for key, value in (spark.conf.getAll | dict(settings)).items():
+    for key, value in (defaults | spark.conf.getAll).items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
     return session

@@ -22,7 +22,8 @@ def spark() -> Iterator[SparkSession]:
         # Half an hour off the clock hours and with daylight saving: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[8]", settings)
+    # A task may fail once, so that retries can be tested.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from fundmill.jobs.indices import read_quote_files
@@ -64,6 +65,17 @@ def test_failed_write_leaves_the_old_output(spark, tmp_path):
     assert_same_rows(read_arrow(spark, path), [(0,), (1,), (2,)])
 
 
+def test_task_that_fails_after_writing_leaves_no_extra_rows(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(100_000, numPartitions=2).toDF("code").mapInArrow(fail_first_attempt, "code long")
+    written = pa.concat_tables(written_tables(write_arrow(rows, str(tmp_path), "bars")))
+    assert written["code"].to_pylist() == list(range(100_000))
+
+
 def test_files_are_not_broadcast_for_looking_as_small_as_their_names(spark, tmp_path):
     bars = read_arrow(spark, write_arrow(spark.range(3).toDF("code"), str(tmp_path), "bars"))
     assert "Broadcast" not in physical_plan(bars.join(spark.range(10**9).toDF("code"), "code"))

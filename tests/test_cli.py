@@ -8,8 +8,8 @@ from fundmill.queries.defaults import AS_OF, HISTORY_START
 from fundmill.schemas import PRIMARY_COLUMNS
 from fundmill.sources import landing
 from fundmill.sources.arrow_ipc import read_arrow, write_arrow
-from fundmill.sources.dated import distinct_days
 from fundmill.sources.landed import LandedTables
+from fundmill.sources.stored import distinct_days
 from fundmill.workspace import side_by_side
 from tests.comparison import assert_same_rows
 from tests.tables import ARCHIVE_SCHEMA, arrow_bytes

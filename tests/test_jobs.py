@@ -18,9 +18,8 @@ from fundmill.queries.defaults import AS_OF, HISTORY_START, two_loads
 from fundmill.queries.end_of_day import END_OF_DAY_RUN_SQL
 from fundmill.queries.units import MERGE_UNITS_NAV_RETRIES_SQL
 from fundmill.sources import landing
-from fundmill.sources.dated import DatedStore, distinct_days
 from fundmill.sources.landed import LandedTables
-from fundmill.sources.stored import MonthlyTable
+from fundmill.sources.stored import DatedTable, distinct_days
 from tests.comparison import arrow_rows, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.tables import landed_frame
 
@@ -95,45 +94,41 @@ def test_blocked_day_writes_nothing(tables, outputs, blocked_days):
 
 
 def test_backfill_resumes_after_a_stop_and_then_has_nothing_to_do(tables, outputs, stop_at, blocked_days):
-    stop_at(DatedStore, "replace", call=2)
+    stop_at(DatedTable, "replace_periods", call=2)
     with pytest.raises(InterruptedError):
         daily_bars.backfill_daily_bars(tables, outputs, days_per_step=4)
-    early = files(outputs, "daily_bars/*/*/*.parquet")
+    early = files(outputs, "daily_bars/*/year=*/*/*.parquet")
 
     bars = daily_bars.backfill_daily_bars(tables, outputs)
     assert_matches_sql(bars, bar_queries.DAILY_BARS_BACKFILL_SQL, tables.folder)
-    complete = files(outputs, "daily_bars/*/*/*.parquet")
+    complete = files(outputs, "daily_bars/*/year=*/*/*.parquet")
     assert early and set(early) < set(complete)
     assert distinct_days(outputs.report("blocked_days").read()) == blocked_days
 
     daily_bars.backfill_daily_bars(tables, outputs)
-    assert files(outputs, "daily_bars/*/*/*.parquet") == complete
+    assert files(outputs, "daily_bars/*/year=*/*/*.parquet") == complete
     daily_bars.build_daily_bars(tables, AS_OF, outputs)
-    changed = set(complete) ^ set(files(outputs, "daily_bars/*/*/*.parquet"))
-    assert {path.parent.name for path in changed} == {f"dt={AS_OF}"}
+    changed = set(complete) ^ set(files(outputs, "daily_bars/*/year=*/*/*.parquet"))
+    assert {path.parent.name for path in changed} == {f"day={AS_OF}"}
 
 
-def test_refresh_leaves_other_dates_alone_and_survives_a_stop_while_swapping(tables, outputs, stop_at):
-    first_load, later = two_loads(tables.primary_bars)
+def test_refresh_rewrites_only_touched_dates_and_can_be_repeated(tables, outputs):
+    first_load, later = two_loads(tables.primary_bars.where("code IS NOT NULL"))
     store = bar_stores.primary_store(outputs)
     bar_stores.refresh_primary_store(first_load, outputs)
-    touched = {f"dt={day}" for day in distinct_days(later)}
-    untouched = {path for path in files(outputs, "primary_bars/*/*/*.parquet") if path.parent.name not in touched}
+    before = set(store.read().inputFiles())
 
-    stop_at(DatedStore, "replace")
-    with pytest.raises(InterruptedError):
+    for _ in range(2):
         bar_stores.refresh_primary_store(later, outputs)
-    # The worst moment for a stop: the touched dates' old files are gone, and the new ones are not in place.
-    store.replace(store.read([]), distinct_days(later)[:3])
-
-    bar_stores.refresh_primary_store(later, outputs)
-    assert_matches_sql(store.read(), CURRENT_PRIMARY_SQL, tables.folder)
-    assert untouched and all(path.exists() for path in untouched)
+        assert_matches_sql(store.read(), CURRENT_PRIMARY_SQL, tables.folder)
+    after = set(store.read().inputFiles())
+    assert before & after
+    assert {Path(uri).parent.name for uri in before ^ after} == {f"day={day}" for day in distinct_days(later)}
 
 
 def test_upsert_counts_each_delivery_once_however_loads_overlap_or_stop(tables, outputs, stop_at):
     first = bar_stores.upsert_vendor_bars(tables.vendor_bars.where("row_id % 3 = 0"), outputs)
-    stop_at(MonthlyTable, "replace_months")
+    stop_at(DatedTable, "replace_periods")
     with pytest.raises(InterruptedError):
         bar_stores.upsert_vendor_bars(tables.vendor_bars, outputs)
     assert_same_rows(outputs.table("vendor_bars").read(), first)

@@ -3,9 +3,9 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from fundmill.sources.dated import DatedStore
 from fundmill.sources.files import Folder
 from fundmill.sources.text_outputs import write_code_list, write_code_lists
 from fundmill.workspace import scratch_folder, shared_folder
@@ -47,28 +47,26 @@ def test_appending_a_part_again_replaces_it(spark, outputs):
 def test_monthly_table_rewrites_only_touched_months(spark, outputs):
     table = outputs.monthly_table("bars")
     table.merge(spark.createDataFrame([(1, DECEMBER), (1, JANUARY)], SCHEMA), lambda rows: rows.distinct())
-    december_files = table.read_months([DECEMBER]).inputFiles()
+    december_files = table.read_periods([DECEMBER]).inputFiles()
 
     updates = spark.createDataFrame([(1, JANUARY), (2, JANUARY), (1, FEBRUARY)], SCHEMA)
     assert table.merge(updates, lambda rows: rows.distinct()) == [JANUARY, FEBRUARY]
     assert_same_rows(table.read(), [(1, DECEMBER), (1, JANUARY), (2, JANUARY), (1, FEBRUARY)])
-    assert table.read_months([DECEMBER]).inputFiles() == december_files
+    assert table.read_periods([DECEMBER]).inputFiles() == december_files
 
-    table.replace_months(updates.limit(0), [JANUARY])
-    assert table.months() == [DECEMBER, FEBRUARY]
+    table.replace_periods(updates.limit(0), [JANUARY])
+    assert table.periods() == [DECEMBER, FEBRUARY]
 
 
-def test_dated_store_replaces_the_given_dates_and_no_others(spark, tmp_path):
-    store = DatedStore(spark, str(tmp_path / "bars"), SCHEMA)
-    days = [DECEMBER, JANUARY, FEBRUARY]
-    store.replace(spark.createDataFrame([(code, day) for code in (3, 1, 2) for day in days], SCHEMA), days)
-    december = tmp_path / "bars/year=2024/dt=2024-12-01"
-    december_files = sorted(december.iterdir())
+def test_daily_table_replaces_the_given_dates_and_no_others(spark, outputs):
+    table, days = outputs.daily_table("bars", SCHEMA), [DECEMBER, JANUARY, FEBRUARY]
+    table.replace_periods(spark.createDataFrame([(code, day) for code in (3, 1, 2) for day in days], SCHEMA), days)
+    december_files = sorted(Path(outputs.root).glob("bars/*/year=2024/day=2024-12-01/*.parquet"))
+    assert pq.read_table(december_files)["code"].to_pylist() == [1, 2, 3]
 
-    store.replace(spark.createDataFrame([(9, JANUARY)], SCHEMA), [JANUARY, FEBRUARY])
-    assert_same_rows(store.read(), [(1, DECEMBER), (2, DECEMBER), (3, DECEMBER), (9, JANUARY)])
-    assert sorted(december.iterdir()) == december_files
-    assert [row.code for row in spark.read.parquet(str(december)).collect()] == [1, 2, 3]
+    table.replace_periods(spark.createDataFrame([(9, JANUARY)], SCHEMA), [JANUARY, FEBRUARY])
+    assert_same_rows(table.read(), [(1, DECEMBER), (2, DECEMBER), (3, DECEMBER), (9, JANUARY)])
+    assert sorted(table.read_periods([DECEMBER]).inputFiles()) == [f"file://{path}" for path in december_files]
 
 
 def test_code_lists_are_plain_json_and_stay_inside_their_folder(spark, tmp_path):

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from fundmill.functions.text import delivery_number
 from fundmill.jobs.outputs import Outputs
 from fundmill.queries import streams as stream_queries
-from fundmill.sources.dated import DatedStore
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.landing import land_files
-from fundmill.sources.stored import MonthlyTable, StoredTable
+from fundmill.sources.stored import DatedTable, StoredTable
 from fundmill.streaming import bars
 from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
@@ -58,7 +57,7 @@ def run_with_stop(inbox, stop_at):
 
 def test_daily_bars(tables, outputs, inbox, run_with_stop):
     stream = bars.daily_bars_stream(inbox, tables, outputs)
-    result = run_with_stop(stream, tables.snapshot_responses, DatedStore, "replace")
+    result = run_with_stop(stream, tables.snapshot_responses, DatedTable, "replace_periods", 2)
     assert_matches_sql(result, stream_queries.STREAM_DAILY_BARS_SQL, tables.folder)
     rejected = [row for batch in (0, 1) for row in outputs.quarantine(f"daily_bars-batch-{batch}").read().collect()]
     assert {row.reason for row in rejected} > {"failed", "uneven"}
@@ -66,7 +65,7 @@ def test_daily_bars(tables, outputs, inbox, run_with_stop):
 
 def test_market_totals(tables, outputs, inbox, run_with_stop):
     stream = bars.market_totals_stream(inbox, outputs)
-    result = run_with_stop(stream, tables.primary_bars, MonthlyTable, "replace_months", 2)
+    result = run_with_stop(stream, tables.primary_bars, DatedTable, "replace_periods", 2)
     assert_matches_sql(result, stream_queries.STREAM_MARKET_TOTALS_SQL, tables.folder)
 
 
@@ -76,13 +75,13 @@ def test_latest_quotes(tables, outputs, inbox, run_with_stop):
 
 
 def test_index_returns(tables, outputs, inbox, run_with_stop):
-    result = run_with_stop(index_returns_stream(inbox, outputs), tables.index_quotes, MonthlyTable, "replace_months", 2)
+    result = run_with_stop(index_returns_stream(inbox, outputs), tables.index_quotes, DatedTable, "replace_periods", 2)
     assert_matches_sql(result, stream_queries.STREAM_INDEX_RETURNS_SQL, tables.folder)
 
 
 def test_request_failures(tables, outputs, inbox, run_with_stop):
     stream = request_failures_stream(inbox, outputs)
-    result = run_with_stop(stream, tables.series_responses, MonthlyTable, "replace_months", 2)
+    result = run_with_stop(stream, tables.series_responses, DatedTable, "replace_periods", 2)
     assert_matches_sql(result, stream_queries.STREAM_REQUEST_FAILURES_SQL, tables.folder)
 
 
