@@ -10,16 +10,16 @@ from fundmill.operators.screening import split_flagged
 from fundmill.plans import bars, reconcile
 from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, PRIMARY_BAR
 from fundmill.sources.arrow_ipc import read_arrow, scan_arrow, write_arrow
-from fundmill.sources.exports import read_day_export, read_history_export, read_supplement_export
-from fundmill.workspace import stage
+from fundmill.sources.exports import read_day_export, read_history_export
+from fundmill.sources.supplement import read_supplement_export
 
 
 def _publish(
-    rows: DataFrame, outputs: Outputs, job: str, day: str, *rejected: DataFrame, compression: str | None = "zstd"
+    rows: DataFrame, outputs: Outputs, job: str, day: str, rejected: DataFrame, compression: str | None = "zstd"
 ) -> DataFrame:
     """Write sorted Arrow files as `JOB-DAY`, and the rejected input as the job's quarantine table."""
     write = partial(write_arrow, rows, outputs.root, f"{job}-{day}", BAR_KEY, compression)
-    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, job, *rejected))
+    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, job, rejected))
 
 
 def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
@@ -32,7 +32,7 @@ def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
 
 def build_history_bars(export: str, outputs: Outputs) -> DataFrame:
     """From 13-column history exports to fixed-point bars in Arrow files named by their latest date."""
-    history, rejected = bars.history_bars(stage(read_history_export(outputs.spark, export)))
+    history, rejected = bars.history_bars(read_history_export(outputs.spark, export), staged=True)
     return _publish(history, outputs, "history_bars", "until-{last_dt}", rejected)
 
 
@@ -46,10 +46,9 @@ def load_archive(archive: str, outputs: Outputs) -> DataFrame:
 
 def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
     """Add turnover and NAV from a folder of GBK exports to the primary bars in Arrow files."""
-    lines, skipped_files = read_supplement_export(outputs.spark, export)
-    supplement, rejected = reconcile.supplement_rows(lines)
+    supplement, rejected = reconcile.supplement_rows(read_supplement_export(outputs.spark, export), staged=True)
     reconciled = reconcile.reconciled_history(read_arrow(outputs.spark, primary, PRIMARY_BAR), supplement)
-    return _publish(reconciled, outputs, "reconciled_history", "until-{last_dt}", rejected, skipped_files)
+    return _publish(reconciled, outputs, "reconciled_history", "until-{last_dt}", rejected)
 
 
 def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.columns import first_label
+from fundmill.workspace import stage
 
 
 class Screened(NamedTuple):
@@ -32,8 +33,10 @@ def split_flagged(rows: DataFrame) -> Screened:
     return Screened(rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL"))
 
 
-def screen(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
-    return split_flagged(flag(rows, faults))
+def screen(rows: DataFrame, faults: Mapping[str, Column], staged: bool = False) -> Screened:
+    """Reject the rows with a fault. If `rows` are dear to compute, `staged` does that once for both sides."""
+    flagged = flag(rows, faults)
+    return split_flagged(stage(flagged) if staged else flagged)
 
 
 def stack_rejected(*rejected: DataFrame) -> DataFrame:

@@ -33,15 +33,15 @@ def offending_fields(fields: Sequence[str]) -> dict[str, Column]:
     return {"code": F.isnull(fund_number("code")), **overflows}
 
 
-def to_fixed_point(rows: DataFrame, fields: Sequence[str]) -> Screened:
+def to_fixed_point(rows: DataFrame, fields: Sequence[str], staged: bool = False) -> Screened:
     """Turn `code` into the fund's number and `fields` into fixed point, rejecting rows where that fails."""
-    accepted, rejected = screen(rows, {f"bad_{name}": bad for name, bad in offending_fields(fields).items()})
+    accepted, rejected = screen(rows, {f"bad_{name}": bad for name, bad in offending_fields(fields).items()}, staged)
     return Screened(accepted.withColumns({"code": fund_number("code"), **each(fixed_point, fields)}), rejected)
 
 
-def history_bars(lines: DataFrame) -> Screened:
+def history_bars(lines: DataFrame, staged: bool = False) -> Screened:
     """One fixed-point bar per line of the vendor's history, repeats included. Volume stays a double."""
-    bars, rejected = to_fixed_point(lines, FIXED_POINT_FIELDS)
+    bars, rejected = to_fixed_point(lines, FIXED_POINT_FIELDS, staged)
     activity = {
         "volume": zero_if_missing("volume"),
         "amount": F.coalesce("amount", F.lit(0)),

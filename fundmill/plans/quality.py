@@ -21,7 +21,7 @@ from fundmill.plans.bars import (
 from fundmill.plans.funds import record_per_fund
 from fundmill.plans.indices import QUOTE_KEY
 from fundmill.schemas import BAR_KEY
-from fundmill.sources.exports import parse_supplement, split_contents
+from fundmill.sources.supplement import parse_supplement, split_contents, split_lines
 
 # What a primary bar must not show, by the name of the rule.
 BAR_RULES = {
@@ -38,13 +38,13 @@ RESTATED_FIELDS = ("close", "netvalue")
 
 def export_file_audit(files: DataFrame) -> DataFrame:
     """For each supplement file's `content`: whether it has the needed columns and how much can be read."""
-    parsed = parse_supplement(split_contents(files))
+    parsed = parse_supplement(split_lines(split_contents(files)))
     fund = F.when(F.expr("reason IS NULL AND dt IS NOT NULL"), fund_number("code"))
     return (
         parsed.withColumn("fund", fund)
         .groupBy("file_id", "status")
         .agg(
-            F.expr("count_if(is_data) AS data_lines"),
+            F.expr("count(line_number) AS data_lines"),
             F.expr("count(fund) AS readable_lines"),
             F.expr("count(DISTINCT fund) AS funds"),
             F.expr("min(dt) FILTER (WHERE fund IS NOT NULL) AS first_dt"),

@@ -20,9 +20,9 @@ MATCH_KEY = ["code", "dt", "close"]
 COMPARED_FIELDS = (*PRICES, "volume", "amount")
 
 
-def supplement_rows(lines: DataFrame) -> Screened:
+def supplement_rows(lines: DataFrame, staged: bool = False) -> Screened:
     """The vendor's lines with `close` and `netvalue` in fixed point, ready to be matched."""
-    rows, rejected = to_fixed_point(lines, ("close", "netvalue"))
+    rows, rejected = to_fixed_point(lines, ("close", "netvalue"), staged)
     return Screened(rows.withColumn("turnover", nan_to_null("turnover")), rejected)
 
 

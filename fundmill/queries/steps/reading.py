@@ -12,15 +12,15 @@ from fundmill.plans.universe import ALL_FUNDS, NON_MONEY_FUNDS
 from fundmill.queries import sql
 from fundmill.queries.defaults import AS_OF, HISTORY_START
 from fundmill.queries.units import IN_RANGE, UNITS_HISTORY_SQL, UNITS_NAV_HISTORY_SQL
-from fundmill.sources import exports, landing
+from fundmill.sources import exports, landing, supplement
 from fundmill.sources.landed import LandedTables
-from fundmill.workspace import scratch_folder
+from fundmill.workspace import scratch_folder, stage
 
 
 def scan_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """The readable lines of the GBK supplement files, typed by each file's own header and not yet scaled."""
     files = landing.land_files(LandedTables(spark, folder).supplement_files, scratch_folder(spark), "csv")
-    lines = split_flagged(exports.read_supplement_export(spark, files).lines).accepted
+    lines = split_flagged(stage(supplement.read_supplement_export(spark, files))).accepted
     numbered = lines.withColumns({"file_id": delivery_number("file"), "code": fund_number("code")})
     return numbered.select("file_id", *exports.SUPPLEMENT_HEADERS)
 

@@ -14,6 +14,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Generated code is compiled once and then shared by all jobs and by every restart of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Index codes are ASCII, and loading the ICU case tables takes seconds in every new executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each column expression makes plans five times slower to build.

@@ -18,7 +18,7 @@ from fundmill.operators.ordering import sort_evenly
 from fundmill.operators.screening import Screened
 from fundmill.schemas import PRICES, ddl_of
 from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files
-from fundmill.sources.splits import SPLIT_BYTES, SPLIT_SCHEMA, file_splits
+from fundmill.sources.splits import SPLIT_SCHEMA, file_splits
 from fundmill.sources.versions import current_version, new_version
 from fundmill.tasks import Batches, arrow_schema, rows_in
 from fundmill.workspace import checkpoint
@@ -80,9 +80,7 @@ def arrow_columns(spark: SparkSession, path: str) -> list[str]:
         return pa.ipc.open_file(source).schema.names
 
 
-def read_arrow(
-    spark: SparkSession, path: str, schema: str | None = None, split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
+def read_arrow(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the columns in `schema` from a file, a folder of files or an output of `write_arrow`.
 
     An output of `write_arrow` knows its own schema. A damaged file fails the read.
@@ -98,10 +96,10 @@ def read_arrow(
         for split in rows_in(splits):
             yield from _decode(split, wanted)
 
-    return file_splits(spark, _files(spark, path), split_bytes).mapInArrow(decode, schema)
+    return file_splits(spark, _files(spark, path)).mapInArrow(decode, schema)
 
 
-def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int = SPLIT_BYTES) -> Screened:
+def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int | None = None) -> Screened:
     """Read files that may be damaged, adding `file`, `file_number` in name order, and `position` from 1.
 
     A first pass counts the records of every split and finds the damaged files. Those are rejected whole,
@@ -127,14 +125,14 @@ def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int = S
 
     of_file = Window.partitionBy("uri")
     inspected = checkpoint(file_splits(spark, _files(spark, path), split_bytes).mapInArrow(inspect, findings))
-    judged = inspected.withColumns(
+    numbered = inspected.withColumns(
         {
             "problem": F.min("problem").over(of_file),
             "first_position": F.sum("records").over(of_file.orderBy("part")) - F.col("records") + 1,
         }
     )
-    sound = judged.where("problem IS NULL AND records > 0").repartition(max(inspected.rdd.getNumPartitions(), 1))
-    damaged = judged.where("problem IS NOT NULL AND part = 0").selectExpr("file", "problem AS reason")
+    sound = numbered.where("problem IS NULL AND records > 0").repartition(inspected.rdd.getNumPartitions())
+    damaged = numbered.where("problem IS NOT NULL AND part = 0").selectExpr("file", "problem AS reason")
     return Screened(sound.mapInArrow(decode, f"file string, file_number bigint, position bigint, {schema}"), damaged)
 
 

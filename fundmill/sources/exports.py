@@ -1,25 +1,18 @@
-"""Readers for the vendor's four kinds of text export.
+"""Readers for the vendor's text exports that have one layout for all files.
 
 All cells are read as text and then parsed strictly, so that a footer or a damaged line is set aside with
 its reason and neither fails the job nor turns into nulls unnoticed.
 """
 
-import io
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import BinaryIO, NamedTuple
+from collections.abc import Callable, Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fundmill.functions.columns import ColumnOrName, as_column, first_label
+from fundmill.functions.columns import first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
 from fundmill.schemas import HISTORY_NUMBERS
-from fundmill.sources.files import DataFile, arrow_location, list_data_files
-from fundmill.sources.splits import SPLIT_BYTES, count_parts, file_splits
-from fundmill.tasks import Batches, rows_in
-from fundmill.workspace import stage
 
 EXPORT_ENCODING = "GBK"
 
@@ -61,16 +54,10 @@ TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t", "multiLine": True, "nullValue": "\uff
 # No byte of a two-byte GBK character is a comma, quote, line break or digit. Lines can thus be split as
 # single bytes, which needs no GBK decoder and cannot fail on damaged text.
 SINGLE_BYTES = "ISO-8859-1"
-CSV_CELL = r',((?:"[^"]*+(?:"|\z))*+[^,]*+)'
 
 Parser = Callable[[str], Column]
 
 
-class ExportScan(NamedTuple):
-    lines: DataFrame
-    skipped_files: DataFrame
-
-
 def parse_cells(cells: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     """Type the named text columns. `reason` names the first cell that held text and gave no value.
 
@@ -89,7 +76,7 @@ def _with_origin(cells: DataFrame, separator: str) -> DataFrame:
     return cells.withColumns({"file": F.col("_metadata.file_name"), "line": line})
 
 
-def _as_single_bytes(text: str) -> str:
+def as_single_bytes(text: str) -> str:
     return text.encode(EXPORT_ENCODING).decode(SINGLE_BYTES)
 
 
@@ -100,7 +87,7 @@ def _text_schema(headers: Iterable[str]) -> StructType:
 
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     """Read 13-column price histories by position, whatever their encoding. `name` is dropped."""
-    schema = _text_schema([*map(_as_single_bytes, HISTORY_HEADERS.values()), "unused"])
+    schema = _text_schema([*map(as_single_bytes, HISTORY_HEADERS.values()), "unused"])
     cells = spark.read.options(**CSV_OPTIONS).csv(path, schema, encoding=SINGLE_BYTES).toDF(*HISTORY_HEADERS, "unused")
     parsers = {"dt": iso_date, **dict.fromkeys(HISTORY_NUMBERS, decimal_number)}
     return parse_cells(_with_origin(cells.drop("name", "unused"), ","), parsers)
@@ -122,96 +109,3 @@ def read_fund_export(spark: SparkSession, path: str) -> DataFrame:
     located = _with_origin(cells, "\t").withColumn("line_order", F.monotonically_increasing_id())
     parsers = {"mer": decimal_number, "cer": decimal_number, "listdate": iso_date, "maturitydate": iso_date}
     return parse_cells(located, parsers)
-
-
-def _split_cells(line: ColumnOrName) -> Column:
-    """The cells of a CSV line, quotes still in place. Most lines have none and take the quick way."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def _cell_text(cell: Column) -> Column:
-    unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
-    return F.nullif(F.when(cell.startswith('"'), unquoted).otherwise(cell), F.lit(""))
-
-
-def _layout(header: ColumnOrName) -> Column:
-    """Where each supplement column stands in a header line, from 1; null unless all are there."""
-    names = F.transform(_split_cells(header), _cell_text)
-    wanted = map(_as_single_bytes, SUPPLEMENT_HEADERS.values())
-    places = F.array(*(F.array_position(names, text) for text in wanted)).cast("array<int>")
-    return F.when(F.array_min(places) > 0, places)
-
-
-def parse_supplement(files: DataFrame) -> DataFrame:
-    """Type the lines of each `content`, finding the five supplement columns by its own first line.
-
-    Gives one row per non-empty line after the first, marked `is_data`, and at least one row per content.
-    `status` is `ok`, or else `empty` or `missing_column`, in which case all values are null.
-    """
-    split = files.withColumn("lines", F.split(F.decode("content", SINGLE_BYTES), r"\r?\n|\r\z"))
-    body = F.array_remove(F.slice("lines", 2, F.array_size("lines")), "")
-    described = split.withColumns({"layout": _layout(F.get("lines", 0)), "is_empty": F.length("content") == 0})
-    lines = described.withColumn("line", F.explode_outer(body))
-    picked = {
-        name: _cell_text(F.try_element_at("cells", F.get("layout", number)))
-        for number, name in enumerate(SUPPLEMENT_HEADERS)
-    }
-    status = "CASE WHEN layout IS NOT NULL THEN 'ok' WHEN is_empty THEN 'empty' ELSE 'missing_column' END"
-    cells = (
-        lines.withColumn("cells", _split_cells("line"))
-        .withColumns({**picked, "is_data": F.isnotnull("line"), "status": F.expr(status)})
-        .drop("content", "is_empty", "lines", "layout", "cells")
-    )
-    return parse_cells(cells, {"dt": iso_date, **dict.fromkeys(("close", "turnover", "netvalue"), decimal_number)})
-
-
-def _part_under_header(file: BinaryIO, size: int, part: int, parts: int) -> bytes:
-    """A part as a small file of its own: the header line, then the lines that start in its byte range."""
-    start, end = size * part // parts, size * (part + 1) // parts
-    header = file.readline()
-    file.seek(start)
-    file.readline()
-    return header + file.read(end - file.tell()) + file.readline() if file.tell() <= end else header
-
-
-def _read_splits(splits: Batches) -> Batches:
-    for split in rows_in(splits):
-        system, location = arrow_location(split["uri"])
-        with io.BufferedReader(system.open_input_file(location)) as file:
-            content = _part_under_header(file, split["size"], split["part"], split["parts"])
-        yield pa.record_batch({"file": [split["file"]], "content": [content]})
-
-
-def split_contents(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Cut each `file_id`'s `content` into parts that repeat its header, and deal them out over the cluster."""
-
-    def cut(batches: Batches) -> Batches:
-        for file in rows_in(batches):
-            size = len(file["content"])
-            parts = count_parts(size, split_bytes)
-            for part in range(parts):
-                content = _part_under_header(io.BytesIO(file["content"]), size, part, parts)
-                yield pa.record_batch({"file_id": [file["file_id"]], "part": [part], "content": [content]})
-
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    pieces = files.select("file_id", "content").mapInArrow(cut, "file_id bigint, part bigint, content binary")
-    return pieces.repartition(tasks, "file_id", "part").drop("part")
-
-
-def read_supplement_files(spark: SparkSession, files: Sequence[DataFile], split_bytes: int = SPLIT_BYTES) -> ExportScan:
-    """Read close, turnover and NAV from GBK files that differ in column order, each by its own header.
-
-    Spark's CSV source would apply one header to all files. Here every split brings its file's header
-    along, so that a large file is still read by many tasks and no line is shuffled. Files are read once.
-    """
-    pieces = file_splits(spark, files, split_bytes).mapInArrow(_read_splits, "file string, content binary")
-    lines = stage(parse_supplement(pieces))
-    skipped = lines.where("status != 'ok'").selectExpr("file", "status AS reason").distinct()
-    return ExportScan(lines.where("status = 'ok' AND is_data").drop("status", "is_data"), skipped)
-
-
-def read_supplement_export(spark: SparkSession, path: str) -> ExportScan:
-    """`read_supplement_files` for a file or all files of a folder."""
-    return read_supplement_files(spark, list_data_files(spark, path))

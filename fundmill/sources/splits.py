@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.sources.files import DataFile
 
-SPLIT_BYTES = 8 * 2**20
 MIN_TASK_BYTES, MAX_TASK_BYTES = 2**20, 128 * 2**20
 
 # Opening a file takes about as long as reading this many bytes.
@@ -16,18 +15,21 @@ FILE_OPEN_BYTES = 2**14
 SPLIT_SCHEMA = "uri string, file string, size bigint, file_number bigint, part bigint, parts bigint"
 
 
-def count_parts(size: int, split_bytes: int) -> int:
-    return size // split_bytes + 1
+def count_parts(size: float, part_bytes: float) -> int:
+    return max(math.ceil(size / part_bytes), 1)
 
 
-def file_splits(spark: SparkSession, files: Sequence[DataFile], split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per `part` of a file's `parts`, dealt out over enough partitions to keep all cores busy."""
+def file_splits(spark: SparkSession, files: Sequence[DataFile], split_bytes: int | None = None) -> DataFrame:
+    """One row per `part` of a file's `parts`, dealt out over enough partitions to keep all cores busy.
+
+    A part has at most `split_bytes`, by default the share of one task.
+    """
+    work = sum(file.size + FILE_OPEN_BYTES for file in files)
+    task_bytes = min(max(work / spark.sparkContext.defaultParallelism, MIN_TASK_BYTES), MAX_TASK_BYTES)
     splits = []
     for number, file in enumerate(files):
-        parts = count_parts(file.size, split_bytes)
+        parts = count_parts(file.size, split_bytes or task_bytes)
         splits += [(*file, number, part, parts) for part in range(parts)]
-    work = sum(file.size + FILE_OPEN_BYTES for file in files)
-    task_bytes = min(max(work / spark.sparkContext.defaultParallelism, MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(min(math.ceil(work / task_bytes), len(splits)), 1)
     dealt = [split for task in range(tasks) for split in splits[task::tasks]]
     # Spark would take whatever is read from a local list to be as small as the list, and broadcast it.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from fundmill.jobs.outputs import Outputs
 from fundmill.plans.reconcile import supplement_rows
-from fundmill.sources.exports import read_supplement_files
 from fundmill.sources.files import DataFile, list_data_files
+from fundmill.sources.supplement import read_supplement_files
 from fundmill.streaming.stream import Stream, checkpointed, inbox_reader, stream_session
 
 # A long backlog is worked off in several batches, which also bounds the list of paths in each.
@@ -29,10 +29,9 @@ def export_files_stream(inbox: str, outputs: Outputs) -> Stream:
         files = [DataFile(uri, posixpath.basename(uri), size) for uri, size in arrived.collect()]
         # Spark passes over files without any bytes. They are reported with each batch while they stay empty.
         files += [file for file in list_data_files(spark, inbox, recursive=True) if file.size == 0]
-        lines, skipped_files = read_supplement_files(spark, files)
-        rows, rejected = supplement_rows(lines)
+        rows, rejected = supplement_rows(read_supplement_files(spark, files), staged=True)
         name = f"supplement_rows-batch-{batch}"
-        outputs.store_and_set_aside(lambda: table.append(rows.drop("line"), name), name, rejected, skipped_files)
+        outputs.store_and_set_aside(lambda: table.append(rows.drop("line"), name), name, rejected)
 
     reader = inbox_reader(stream_session(spark), inbox).option("maxFilesPerTrigger", FILES_PER_BATCH)
     arrivals = reader.load(inbox, "binaryFile", BINARY_FILE).select("path", "length")

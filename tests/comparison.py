@@ -46,6 +46,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave out NaN, from which this optimizer concludes that a column has none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()

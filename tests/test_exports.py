@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
-from fundmill.sources import exports
+from fundmill.operators.screening import split_flagged
+from fundmill.queries.quality import export_file_audit
+from fundmill.sources import exports, supplement
 from fundmill.sources.files import list_data_files
+from tests import brute_force
 from tests.comparison import assert_same_rows
 
 DAY = date(2025, 2, 7)
@@ -39,20 +42,26 @@ def test_each_supplement_file_is_read_by_its_own_header(spark, tmp_path):
     write(tmp_path / "b", '单位净值(元),"日期",换手率(%),收盘价(元),代码', '6,2025-02-07,5,"4",2')
     write(tmp_path / "short", "代码,日期,收盘价(元)", "3,2025-02-07,7", "3,2025-02-10,7")
     write(tmp_path / "empty")
-    lines, skipped = exports.read_supplement_export(spark, str(tmp_path))
+    lines, skipped = split_flagged(supplement.read_supplement_export(spark, str(tmp_path)))
     assert_same_rows(lines.select(*exports.SUPPLEMENT_HEADERS), [("1", DAY, 1.0, 2.0, 3.0), ("2", DAY, 4.0, 5.0, 6.0)])
-    assert_same_rows(skipped, [("short", "missing_column"), ("empty", "empty")])
+    assert_same_rows(skipped.select("file", "reason"), [("short", "missing_column"), ("empty", "empty")])
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 100])
-def test_every_line_of_a_split_file_is_read_exactly_once(spark, tmp_path, split_bytes):
+def test_every_line_of_a_split_file_is_read_exactly_once(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(supplement, "PIECE_BYTES", 30)
     codes = ["7" * length for length in range(1, 25)]
     text = "\n".join([",".join(exports.SUPPLEMENT_HEADERS.values()), *codes])
     (tmp_path / "large.csv").write_bytes(text.encode("gbk"))
-    lines = exports.read_supplement_files(spark, list_data_files(spark, str(tmp_path)), split_bytes).lines
+    lines = supplement.read_supplement_files(spark, list_data_files(spark, str(tmp_path)), split_bytes)
     assert_same_rows(lines.select("code"), [(code,) for code in codes])
 
 
+def test_audit_adds_up_the_pieces_of_large_files(spark, hostile_folder, monkeypatch):
+    monkeypatch.setattr(supplement, "PIECE_BYTES", 500)
+    assert_same_rows(export_file_audit(spark, hostile_folder), brute_force.export_file_audit(hostile_folder))
+
+
 def test_day_export_keeps_turnover_as_text_and_tolerates_a_footer(spark, tmp_path):
     path = write(tmp_path / "day.tsv", "a\tb\tc\td\te", "510050.OF\t示例\t2.675\t1,234.56\t", "来源", encoding="utf-8")
     assert_same_rows(
