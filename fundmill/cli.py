@@ -52,6 +52,7 @@ def _options() -> dict[str, dict]:
         "day": {"type": date.fromisoformat, "default": date.today(), "help": "target date (default: today)"},
         "start": {"type": date.fromisoformat, "required": True, "help": "first date of the history"},
         "end": {"type": date.fromisoformat, "default": date.today(), "help": "last date (default: today)"},
+        "codes": {"nargs": "*", "default": [], "help": "text codes of the funds (default: all)"},
         "sector": {"default": ALL_FUNDS, "help": "sector id (default: %(default)s)"},
         "name": {"default": "fund_master", "help": "name of the output (default: %(default)s)"},
         "kind": {"choices": REQUEST_FIELDS, "default": "units_nav", "help": "kind of request (default: %(default)s)"},
@@ -86,7 +87,7 @@ JOBS = {
     "backfill-bars": Command("the daily bars of all unfinished dates", ["tables"], daily_bars.backfill_daily_bars),
     "units-history": Command(
         "history of units, with or without NAV",
-        ["tables", "kind", "start", "end"],
+        ["tables", "kind", "start", "end", "codes"],
         lambda tables, **request: units.build_history(tables.series_responses, **request),
     ),
     "retry-lists": Command(

@@ -1,5 +1,6 @@
 """Jobs that keep the histories of units outstanding and net asset value."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,15 @@ from fundmill.sources.text_outputs import write_code_lists
 from fundmill.workspace import side_by_side
 
 
-def build_history(responses: DataFrame, kind: str, start: date, end: date, outputs: Outputs) -> DataFrame:
-    """Store one kind of history sorted by fund and day, and list the codes that failed, if any did."""
+def build_history(
+    responses: DataFrame, kind: str, start: date, end: date, outputs: Outputs, codes: Collection[str] = ()
+) -> DataFrame:
+    """Store one kind of history sorted by fund and day, and list the codes that failed, if any did.
+
+    With `codes`, such as `510050.OF`, only the responses for those are used.
+    """
+    if codes:
+        responses = responses.where(F.col("code").isin(list(codes)))
     rows, rejected, failed_codes = units.history(responses, kind, start, end)
     name = f"{kind}_history-{start}-{end}"
     failed = failed_codes.withColumn("list_name", F.lit(name))

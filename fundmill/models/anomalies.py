@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundmill.functions.columns import any_of
 from fundmill.functions.numbers import SCALE, finite_or_null
 from fundmill.plans.bars import current_primary_bars, current_vendor_bars
+from fundmill.plans.performance import factor_in_force
 from fundmill.plans.quality import BAR_RULES
 from fundmill.schemas import BAR_KEY
 
@@ -18,24 +19,25 @@ SUSPECT_SCORE = 10.0
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
-# The measures whose normal range is learned, with the least spread assumed for a fund that hardly moves.
-MIN_SPREADS = {"move": 0.002, "size": 0.25, "trade_price": 0.002}
+# The measures whose normal range is learned, with the least spread assumed where a fund shows hardly any.
+MIN_SPREADS = {"move": 0.003, "size": 0.25, "trade_price": 0.002, "close_gap": 0.0001, "volume_gap": 0.02}
 
 # Each signal is a deviation in units of the fund's own spread.
 SIGNALS = {
     "price_spike": "spike / move_spread",
     "unusual_volume": "(size - size_centre) / size_spread",
-    "amount_off_price": "(trade_price - trade_price_centre) / trade_price_spread",
-    "vendor_close_differs": "close_gap / move_spread",
-    "vendor_volume_differs": "volume_gap / size_spread",
+    "amount_off_price": "greatest(abs(trade_price - trade_price_centre) - day_range, 0) / trade_price_spread",
+    "vendor_close_differs": "(close_gap - close_gap_centre) / close_gap_spread",
+    "vendor_volume_differs": "(volume_gap - volume_gap_centre) / volume_gap_spread",
 }
 
 
 def bar_measures(primary_bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
-    """The current primary bars that break no rule, with the measures on which they are judged.
+    """The current primary bars that break no rule, with the measures on which they are scored.
 
-    `spike` compares a close with the median of the five around it. A split or a lasting move shifts that
-    median too, so only a price that does not last stands out.
+    `spike` compares an adjusted close with the median of the five around it. A lasting move shifts that
+    median too, so only a price that does not last stands out. `trade_price` compares the mean price paid
+    with the close, which the `day_range` may explain. The two gaps are to the vendor's figures.
     """
     breaks_rule = F.coalesce(any_of(F.expr(rule) for rule in BAR_RULES.values()), F.lit(False))
     vendor = current_vendor_bars(vendor_bars).selectExpr(*BAR_KEY, "close AS vendor_close", "volume AS vendor_volume")
@@ -44,15 +46,17 @@ def bar_measures(primary_bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
         current_primary_bars(primary_bars)
         .where(~breaks_rule)
         .join(vendor, list(BAR_KEY), "left")
-        .withColumn("nearby", F.sort_array(F.collect_list("close").over(by_date.rowsBetween(-2, 2))))
+        .withColumn("level", F.ln("close") + F.ln(factor_in_force()))
+        .withColumn("nearby", F.sort_array(F.collect_list("level").over(by_date.rowsBetween(-2, 2))))
         .select(
             *BAR_KEY,
             "close",
             "volume",
-            (F.ln("close") - F.ln(F.lag("close").over(by_date))).alias("move"),
-            F.expr("ln(close) - ln(nearby[size(nearby) DIV 2]) AS spike"),
+            (F.col("level") - F.lag("level").over(by_date)).alias("move"),
+            F.expr("level - nearby[size(nearby) DIV 2] AS spike"),
             F.expr("ln(volume) AS size"),
             F.expr("ln(amount) - ln(volume) - ln(close) AS trade_price"),
+            F.expr("coalesce(ln(high) - ln(low), 0) AS day_range"),
             finite_or_null(F.expr(f"ln(close) - ln(vendor_close * {SCALE})")).alias("close_gap"),
             finite_or_null(F.expr("log1p(volume) - log1p(vendor_volume)")).alias("volume_gap"),
         )

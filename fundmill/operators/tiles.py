@@ -150,13 +150,16 @@ def compare_within(
         series = series.withColumn("blocks", F.lit(blocks))
         tasks = blocks * (blocks + 1) // 2
 
-    copies = series.withColumn("block", _block_of(F.col("blocks"))).selectExpr(
-        "*", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    tiled = copies.selectExpr(
-        "* EXCEPT (blocks, block, other)",
-        "greatest(block, other) * (greatest(block, other) + 1) DIV 2 + least(block, other) AS tile",
-        "CASE WHEN block < other THEN 'left' WHEN block > other THEN 'right' ELSE 'both' END AS side",
+    # Tiles of a block with itself are half the work, so they are numbered last and fill the cores' tails.
+    tiled = (
+        series.withColumn("block", _block_of(F.col("blocks")))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("row", F.expr("IF(block = other, blocks, greatest(block, other))"))
+        .selectExpr(
+            "* EXCEPT (blocks, block, other, row)",
+            "row * (row - 1) DIV 2 + least(block, other) AS tile",
+            "CASE WHEN block < other THEN 'left' WHEN block > other THEN 'right' ELSE 'both' END AS side",
+        )
     )
     return _visit(tiled, by, tasks, visitor, schema)
 

@@ -1,6 +1,6 @@
 """How funds perform, alone and against indices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.functions.numbers import SCALE, is_positive
@@ -17,15 +17,21 @@ from fundmill.plans.units import current_units
 from fundmill.schemas import BAR_KEY
 
 
+def factor_in_force() -> Column:
+    """Window: a bar's `adjfactor` if it is usable, else the fund's latest earlier usable one, else 1."""
+    so_far = Window.partitionBy("code").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    usable = F.when(is_positive("adjfactor"), F.col("adjfactor"))
+    return F.coalesce(F.last(usable, ignorenulls=True).over(so_far), F.lit(1.0))
+
+
 def adjusted_returns(primary_bars: DataFrame) -> DataFrame:
     """Each fund's price made comparable across payouts and splits, with its daily return and drawdown."""
     by_date = Window.partitionBy("code").orderBy("dt")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    known_factor = F.last(F.when(is_positive("adjfactor"), F.col("adjfactor")), ignorenulls=True).over(so_far)
     return (
         current_primary_bars(primary_bars)
         .where("close > 0")
-        .withColumn("factor", F.coalesce(known_factor, F.lit(1.0)))
+        .withColumn("factor", factor_in_force())
         .withColumn("adjusted_close", F.col("close") * F.col("factor") / SCALE)
         .withColumns({"previous": F.lag("adjusted_close").over(by_date), "peak": F.max("adjusted_close").over(so_far)})
         .select(

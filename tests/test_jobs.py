@@ -161,6 +161,7 @@ def test_history_is_sorted_and_lists_failed_codes_only_if_there_are_any(spark, o
     responses = landed_frame(spark, "series_responses", rows)
     history = rows_of(units.build_history(responses, "units", HISTORY_START, AS_OF, outputs))
     assert history == [(code, *point) for code in (1, 2) for point in [(HISTORY_START, 1.0), (AS_OF, 2.0)]]
+    assert rows_of(units.build_history(responses, "units", HISTORY_START, AS_OF, outputs, ["000002.OF"])) == history[2:]
     assert units.build_history(responses, "units_nav", HISTORY_START, AS_OF, outputs).isEmpty()
     assert json_files(outputs, "failed_codes/*") == {f"units_nav_history-{HISTORY_START}-{AS_OF}": ["a", "b"]}
 

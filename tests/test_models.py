@@ -112,6 +112,8 @@ def test_planted_errors_are_suspect_and_a_split_is_not(spark, tmp_path):
         (0, 79): (("close", "amount"), 0.1, "price_spike"),
         (1, 20): (("volume", "amount"), 10_000, "unusual_volume"),
         (1, 30): (("amount",), 2, "amount_off_price"),
+        (3, 5): (("volume", "amount"), 3, "vendor_volume_differs"),
+        (3, 6): (("close", "amount"), 1.003, "vendor_close_differs"),
         **{(2, day): (("close", "amount"), 1.5, "vendor_close_differs") for day in range(50, 55)},
     }
     for key, (fields, factor, _) in planted.items():

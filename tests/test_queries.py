@@ -13,7 +13,7 @@ from tests.plans import assert_scalable
 
 QUERIES = named_queries()
 
-# These have no single right result. They are judged in `test_estimates` and `test_models`.
+# These have no single right result. They are tested in `test_estimates` and `test_models`.
 INEXACT = {
     "approx_correlated_pairs",
     "approx_premium_quantiles",
