@@ -45,7 +45,10 @@ def load_archive(archive: str, outputs: Outputs) -> DataFrame:
 
 
 def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
-    """Add turnover and NAV from a folder of GBK exports to the primary bars in Arrow files."""
+    """Add turnover and NAV from a folder of GBK exports to the primary bars in Arrow files.
+
+    A damaged primary file fails the job, since the result would look complete without its bars.
+    """
     supplement, rejected = reconcile.supplement_rows(read_supplement_export(outputs.spark, export), staged=True)
     reconciled = reconcile.reconciled_history(read_arrow(outputs.spark, primary, PRIMARY_BAR), supplement)
     return _publish(reconciled, outputs, "reconciled_history", "until-{last_dt}", rejected)

@@ -70,12 +70,16 @@ def backfill_daily_bars(tables: LandedTables, outputs: Outputs, days_per_step: i
         F.expr("count(*) AS responses"), F.expr("count_if(error_code != 0) AS failed")
     )
     landed = sorted(by_day.collect())
-    outputs.report("blocked_days").replace(by_day.where("failed > 0"))
-    if blocked := [str(day.dt) for day in landed if day.failed]:
-        logger.warning("Failed responses block the bars of %s", ", ".join(blocked))
-
     progress = Progress(outputs.spark, outputs.path("progress/daily_bars"))
     built = progress.read()
+
+    blocked = {str(day.dt): day.failed for day in landed if day.failed}
+    if blocked:
+        logger.warning("Failed responses block the bars of %s", ", ".join(blocked))
+    if blocked != built.get("blocked"):
+        outputs.report("blocked_days").replace(by_day.where("failed > 0").select("dt", "failed"))
+        progress.record({"blocked": blocked})
+
     pending = [day for day in landed if not day.failed and built.get(str(day.dt)) != day.responses]
     for start in range(0, len(pending), days_per_step):
         step = pending[start : start + days_per_step]

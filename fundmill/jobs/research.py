@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 
 def store_reconcile_breaks(tables: LandedTables, outputs: Outputs) -> DataFrame:
+    """Store the fund days that reconciliation loses, as a table for someone to work through."""
     breaks = reconcile.reconcile_breaks(tables.vendor_bars, tables.primary_bars)
     return outputs.report("reconcile_breaks").replace(breaks)
 
@@ -28,6 +29,7 @@ def quarantine_vendor_bars(tables: LandedTables, outputs: Outputs) -> DataFrame:
 
 
 def store_fund_day_panel(tables: LandedTables, outputs: Outputs) -> DataFrame:
+    """Store the research table by year, sorted by fund and day."""
     panel = performance.fund_day_panel(
         tables.primary_bars, tables.fund_feed, tables.series_responses, tables.index_quotes
     )

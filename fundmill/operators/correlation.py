@@ -16,6 +16,7 @@ from fundmill.operators.patches import Coefficients, Patch, row_pearson
 from fundmill.operators.tiles import Tile, Visitor, compare_between, compare_within
 from fundmill.tasks import type_of
 
+# Above this on both coefficients, two series count as nearly identical.
 NEAR_IDENTICAL = 0.91
 
 # The screen lets through pairs this close to the threshold, far more than its rounding error.

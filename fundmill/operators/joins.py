@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A cell of the grid joins about this many rows of each side, unless that would make far more cells than tasks.
 ROWS_PER_SALT = 2_000
 MAX_SALTS_PER_TASK = 8
 

@@ -84,6 +84,7 @@ def fold_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def last_trade_date(bars: DataFrame) -> date | None:
+    """The latest date of any fund, whatever the order of the rows."""
     return bars.agg(F.max("dt")).first()[0]
 
 

@@ -41,10 +41,12 @@ def feed_records(fund_feed: DataFrame) -> DataFrame:
 
 
 def has_unreadable_maturity() -> Column:
+    """For `feed_records`: there is a maturity text, even an empty one, and it is no date."""
     return is_unreadable("maturity_text", "maturitydate")
 
 
 def is_listed(day: date | Column) -> Column:
+    """Listed by `day`, with a date that is no placeholder."""
     return has_real_listing("listdate") & is_listed_by("listdate", day)
 
 
@@ -112,6 +114,7 @@ def cheapest_per(funds: DataFrame, group: str) -> DataFrame:
 
 
 def cheapest_fund_per_index(fund_feed: DataFrame, day: date) -> DataFrame:
+    """For each tracked index, the cheapest non-money-market fund that is live on `day`."""
     cheapest = cheapest_per(priced_live_funds(fund_feed, day).where(is_not_money_market("type")), "tracking")
     return cheapest.select("tracking", "code", "name", "fees", "listdate", "candidates", "highest_fees")
 

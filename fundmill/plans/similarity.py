@@ -36,6 +36,7 @@ def related_groups(index_quotes: DataFrame, threshold: float = NEAR_IDENTICAL) -
 
 
 def linked_indices(links: DataFrame) -> DataFrame:
+    """The distinct codes at either end of a link."""
     return links.selectExpr("explode(array(first, second)) AS index_code").distinct()
 
 

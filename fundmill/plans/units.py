@@ -75,7 +75,7 @@ def requests_to_retry(responses: DataFrame) -> DataFrame:
 def answered_values(responses: DataFrame) -> DataFrame:
     """Per fund, day and response, each usable field as a struct of its place in `ANSWER_ORDER` and `value`.
 
-    The two lists of a response are judged separately, so a missing NAV list does not cost the units.
+    The two lists of a response count separately, so a missing NAV list does not cost the units.
     """
 
     def if_even(name: str) -> Column:

@@ -65,7 +65,7 @@ def active_by_list_date(members: DataFrame, fund_feed: DataFrame, sector: str =
 def active_history(
     members: DataFrame, fund_feed: DataFrame, calendar: TradingCalendar, sector: str = ALL_FUNDS
 ) -> DataFrame:
-    """The active universe of every trading day, judged by the list that was in force then."""
+    """The active universe of every trading day, going by the list that was in force then."""
     lists = _sector_lists(members, sector)
     last_day = F.coalesce(calendar.days_before("next_dt"), F.lit(len(calendar)))
     in_force = (

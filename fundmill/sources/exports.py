@@ -61,7 +61,8 @@ Parser = Callable[[str], Column]
 def parse_cells(cells: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     """Type the named text columns. `reason` names the first cell that held text and gave no value.
 
-    The text of the `line` is kept only in that case, for whoever has to repair it.
+    The `line` is kept only in that case, for whoever has to repair it. From a GBK file, it has one
+    character per byte.
     """
     parsed = cells.select("*", *(parse(name).alias(f"parsed_{name}") for name, parse in parsers.items()))
     reason = first_label({f"unreadable_{name}": is_unreadable(name, f"parsed_{name}") for name in parsers})

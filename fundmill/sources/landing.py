@@ -70,6 +70,7 @@ def _land_tab_separated(rows: DataFrame, headers: Mapping[str, str], path: str)
 
 
 def land_day_export(day_export: DataFrame, path: str) -> str:
+    """Write the one-day export as tab-separated text with a header."""
     return _land_tab_separated(day_export, DAY_HEADERS, path)
 
 

@@ -45,7 +45,7 @@ def stream_session(spark: SparkSession) -> SparkSession:
 
 
 def inbox_reader(spark: SparkSession, inbox: str) -> DataStreamReader:
-    """A reader for the files in `inbox` and its subfolders. The inbox may still be empty or absent."""
+    """A reader for the files in `inbox` and its subfolders, which must appear whole. The inbox may still be absent."""
     Folder(spark, inbox).create()
     return spark.readStream.option("recursiveFileLookup", True)
 

@@ -105,8 +105,9 @@ def test_backfill_resumes_after_a_stop_and_then_has_nothing_to_do(tables, output
     assert early and set(early) < set(complete)
     assert distinct_days(outputs.report("blocked_days").read()) == blocked_days
 
+    everything = files(outputs, "**/*")
     daily_bars.backfill_daily_bars(tables, outputs)
-    assert files(outputs, "daily_bars/*/year=*/*/*.parquet") == complete
+    assert files(outputs, "**/*") == everything
     daily_bars.build_daily_bars(tables, AS_OF, outputs)
     changed = set(complete) ^ set(files(outputs, "daily_bars/*/year=*/*/*.parquet"))
     assert {path.parent.name for path in changed} == {f"day={AS_OF}"}

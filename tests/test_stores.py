@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundmill.sources.files import Folder
-from fundmill.sources.text_outputs import write_code_list, write_code_lists
+from fundmill.sources.text_outputs import read_code_lists, write_code_list, write_code_lists
 from fundmill.workspace import scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 
@@ -75,6 +75,7 @@ def test_code_lists_are_plain_json_and_stay_inside_their_folder(spark, tmp_path)
     write_code_lists(codes, str(tmp_path / "lists"))
     files = {path.name: json.loads(path.read_text()) for path in tmp_path.glob("lists/v000001/*[ab].json")}
     assert files == {"a.json": ["000300.SH", "510050.OF", 'x"\n'], "%2E%2E%2Fb.json": ["1"]}
+    assert_same_rows(read_code_lists(spark, str(tmp_path / "lists")).drop("position"), set(rows))
 
     write_code_list(codes.limit(0), str(tmp_path / "none"))
     assert json.loads((tmp_path / "none/v000001/codes.json").read_text()) == []

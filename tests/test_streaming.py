@@ -125,3 +125,29 @@ def test_feeds_match_up_to_sixty_days_apart_and_hot_funds_match_once(spark, outp
     matches = replay_rows(reconcile_stream(*feeds, outputs, hot_funds=[2]), feeds)
     hot_pairs = [(bar, line) for bar in range(2, 12) for line in range(5, 35)]
     assert_same_rows(matches.select("primary_row_id", "vendor_row_id"), [(1, 2), (1, 3), *hot_pairs])
+
+
+def test_match_forgets_rows_once_no_partner_can_come(spark, outputs):
+    inboxes = {"vendor_bars": outputs.path("vendor"), "primary_bars": outputs.path("primary")}
+    rows = {"vendor_bars": {"code": "000001.SH", "close": 1.0}, "primary_bars": {"code": 1, "close": 10_000}}
+    stream = reconcile_stream(*inboxes.values(), outputs)
+    for quarter in range(4):
+        for table, inbox in inboxes.items():
+            row = rows[table] | {"dt": DAY, "landed_at": LANDED + timedelta(90 * quarter)}
+            landed_frame(spark, table, [row]).write.parquet(inbox, mode="append")
+        query = stream.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert stream.result().count() == 4
+    assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
+
+
+def test_stream_can_be_read_while_it_keeps_running(tables, outputs, inbox):
+    tables.vendor_bars.write.parquet(inbox)
+    stream = bars.latest_quotes_stream(inbox, outputs)
+    query = stream.start("1 second")
+    try:
+        query.processAllAvailable()
+        assert_matches_sql(stream.result(), stream_queries.STREAM_LATEST_QUOTES_SQL, tables.folder)
+        assert query.isActive
+    finally:
+        query.stop()
