@@ -16,6 +16,9 @@ from fundmill.plans.similarity import MIN_RETURNS
 from fundmill.plans.units import current_units
 from fundmill.schemas import BAR_KEY
 
+# No fund pays out a third of its value at once, so a factor that rises this much means a split.
+MIN_SPLIT_RATIO = 1.5
+
 
 def factor_in_force() -> Column:
     """Window: a bar's `adjfactor` if it is usable, else the fund's latest earlier usable one, else 1."""
@@ -44,6 +47,30 @@ def adjusted_returns(primary_bars: DataFrame) -> DataFrame:
     )
 
 
+def corporate_actions(primary_bars: DataFrame) -> DataFrame:
+    """Each change of a fund's adjustment factor, as a `payout`, a `split` or a `merger` of units.
+
+    A payout lowers the price by what is paid, so its size per unit follows from the ratio of the factors.
+    """
+    by_date = Window.partitionBy("code").orderBy("dt")
+    kind = f"IF(factor_ratio < 1, 'merger', IF(factor_ratio < {MIN_SPLIT_RATIO}, 'payout', 'split'))"
+    return (
+        current_primary_bars(primary_bars)
+        .where((F.col("close") > 0) & is_positive("adjfactor"))
+        .withColumn("before", F.lag(F.struct("dt", "close", "adjfactor")).over(by_date))
+        .where("adjfactor != before.adjfactor")
+        .withColumn("factor_ratio", F.expr("adjfactor / before.adjfactor"))
+        .withColumn("kind", F.expr(kind))
+        .selectExpr(
+            *BAR_KEY,
+            "before.dt AS previous_dt",
+            "kind",
+            "factor_ratio",
+            f"IF(kind = 'payout', before.close * (1 - 1 / factor_ratio) / {SCALE}, NULL) AS payout_per_unit",
+        )
+    )
+
+
 def fund_values(primary_bars: DataFrame) -> DataFrame:
     """The adjusted `value` of each current bar that has both a close and a factor of its own."""
     values = current_primary_bars(primary_bars).where("close > 0").selectExpr(*BAR_KEY, "close * adjfactor AS value")

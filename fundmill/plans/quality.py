@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.functions.columns import any_of, each, first_label, true_labels
+from fundmill.functions.dates import utc_date
 from fundmill.functions.funds import has_real_listing
 from fundmill.functions.numbers import is_finite, is_positive, nan_to_null
 from fundmill.functions.statistics import varies
@@ -20,7 +21,7 @@ from fundmill.plans.bars import (
 )
 from fundmill.plans.funds import record_per_fund
 from fundmill.plans.indices import QUOTE_KEY
-from fundmill.schemas import BAR_KEY
+from fundmill.schemas import BAR_KEY, PRIMARY_VALUES
 from fundmill.sources.supplement import parse_supplement, split_contents, split_lines
 
 # What a primary bar must not show, by the name of the rule.
@@ -104,6 +105,40 @@ def duplicate_key_report(vendor_bars: DataFrame, primary_bars: DataFrame, index_
     )
 
 
+def archive_conflicts(archive: DataFrame, primary_bars: DataFrame) -> DataFrame:
+    """Each field in which an archive record differs from the current landed bar, which would replace it."""
+
+    def as_record(bars: DataFrame, name: str, *others: str) -> DataFrame:
+        return bars.select(*others, *BAR_KEY, F.struct(*PRIMARY_VALUES).alias(name))
+
+    landed = as_record(current_primary_bars(primary_bars), "landed")
+    fields = ", ".join(
+        f"'{name}', archived.{name} <=> landed.{name}, double(archived.{name}), double(landed.{name})"
+        for name in PRIMARY_VALUES
+    )
+    return (
+        as_record(archive, "archived", "file", "position")
+        .join(landed, list(BAR_KEY))
+        .selectExpr("*", f"stack({len(PRIMARY_VALUES)}, {fields}) AS (field, same, archived_value, landed_value)")
+        .where("NOT same")
+        .select("file", "position", *BAR_KEY, "field", "archived_value", "landed_value")
+    )
+
+
+def _by_feed(vendor_bars: DataFrame, primary_bars: DataFrame) -> DataFrame:
+    vendor = keyed_vendor_rows(vendor_bars).selectExpr("'vendor' AS feed", *BAR_KEY, "landed_at")
+    return vendor.unionByName(primary_bars.where(HAS_KEY).selectExpr("'primary' AS feed", *BAR_KEY, "landed_at"))
+
+
+def delivery_delays(vendor_bars: DataFrame, primary_bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """For each feed, how many fund days first arrived each number of trading days after their date."""
+    first_arrivals = (
+        _by_feed(vendor_bars, primary_bars).groupBy("feed", *BAR_KEY).agg(utc_date(F.min("landed_at")).alias("arrived"))
+    )
+    days_late = calendar.days_through("arrived") - calendar.days_through("dt")
+    return first_arrivals.groupBy("feed", days_late.alias("days_late")).agg(F.count("*").alias("fund_days"))
+
+
 def rule_violations(primary_bars: DataFrame) -> DataFrame:
     """One row per delivered bar and rule in `BAR_RULES` that it breaks."""
     broken = {rule: F.expr(condition) for rule, condition in BAR_RULES.items()}
@@ -117,9 +152,7 @@ def _fund_days(primary_bars: DataFrame) -> DataFrame:
 
 def last_trade_dates(vendor_bars: DataFrame, primary_bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """How far each fund's history reaches in each feed, and how many trading days it lags that feed."""
-    vendor = keyed_vendor_rows(vendor_bars).selectExpr("'vendor' AS feed", *BAR_KEY)
-    primary = primary_bars.where(HAS_KEY).selectExpr("'primary' AS feed", *BAR_KEY)
-    funds = vendor.unionByName(primary).groupBy("feed", "code").agg(F.max("dt").alias("last_dt"))
+    funds = _by_feed(vendor_bars, primary_bars).groupBy("feed", "code").agg(F.max("dt").alias("last_dt"))
     two_feeds = funds.groupBy("feed").agg(F.max("last_dt").alias("feed_last_dt"))
     behind = calendar.days_through("feed_last_dt") - calendar.days_through("last_dt")
     return funds.join(F.broadcast(two_feeds), "feed").withColumn("days_behind", behind)

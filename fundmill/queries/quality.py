@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.jobs import research
+from fundmill.functions.text import delivery_number
+from fundmill.jobs import bar_files, research
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.calendar import TradingCalendar
 from fundmill.plans import quality, snapshots, universe
 from fundmill.plans.bars import FIXED_POINT_FIELDS
 from fundmill.queries import sql
 from fundmill.sources.landed import LandedTables
+from fundmill.sources.landing import land_files
 
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +63,33 @@ DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def archive_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the primary feed's archive and its landed bars overlap and disagree, field by field."""
+    tables, outputs = LandedTables(spark, folder), Outputs(spark)
+    archive = bar_files.load_archive(land_files(tables.arrow_files, outputs.path("inbox"), "arrow"), outputs)
+    conflicts = quality.archive_conflicts(archive, tables.primary_bars)
+    return conflicts.withColumn("file", delivery_number("file")).withColumnRenamed("file", "file_id")
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trading days late each feed first delivers a fund day, to decide how long a date stays open."""
+    tables = LandedTables(spark, folder)
+    return quality.delivery_delays(tables.vendor_bars, tables.primary_bars, TradingCalendar(tables.trading_days))
+
+
+DELIVERY_DELAYS_SQL = f"""
+    WITH arrivals AS (
+        SELECT feed, dt AS day, timezone('UTC', min(landed_at))::DATE AS arrived
+        FROM (SELECT 'vendor' AS feed, code, dt, landed_at FROM {sql.VENDOR_ROWS}
+              UNION ALL SELECT 'primary', code, dt, landed_at FROM {sql.PRIMARY_ROWS})
+        GROUP BY feed, code, dt)
+    SELECT feed, days_late, count(*) AS fund_days
+    FROM (SELECT feed, (SELECT count(*) FROM trading_days WHERE dt <= arrived)
+                       - (SELECT count(*) FROM trading_days WHERE dt <= day) AS days_late
+          FROM arrivals)
+    GROUP BY ALL"""
+
+
 def bar_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The primary bars whose prices or trading activity contradict each other."""
     return quality.rule_violations(LandedTables(spark, folder).primary_bars)

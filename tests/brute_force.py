@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fundmill.queries import sql
-from fundmill.schemas import PRIMARY_COLUMNS
+from fundmill.schemas import PRIMARY_COLUMNS, PRIMARY_VALUES
 from fundmill.sources.exports import SUPPLEMENT_HEADERS
 from tests.comparison import arrow_rows, run_sql
 
@@ -128,6 +128,14 @@ def consolidate_bar_history(folder: str) -> Iterator[tuple]:
     yield from {bar[:2]: bar for bar in archived + current if None not in bar[:2]}.values()
 
 
+def archive_conflicts(folder: str) -> Iterator[tuple]:
+    landed = {bar[:2]: bar[2:] for bar in consolidate_bar_history(folder) if bar[-1] == "current"}
+    for record in scan_arrow_ipc(folder):
+        for field, *values in zip(PRIMARY_VALUES, record[4:], landed.get(record[2:4], ())):
+            if values[0] != values[1]:
+                yield *record[:4], field, *(None if value is None else float(value) for value in values)
+
+
 def distinct_index_selection(folder: str) -> Iterator[tuple]:
     links = set(arrow_rows(run_sql(f"SELECT a, b FROM {sql.both_ways(sql.LINKS)}", folder)))
     lengths = run_sql(f"SELECT index_code, count(*) FROM {sql.CLOSES} GROUP BY 1 ORDER BY 2 DESC, 1", folder)
