@@ -40,6 +40,7 @@ def _options() -> dict[str, dict]:
     def path(text: str) -> dict:
         return {"required": True, "metavar": "PATH", "help": text}
 
+    hot_funds = {"type": int, "nargs": "*", "default": [], "help": "funds whose days this feed repeats very often"}
     return {
         "tables": path("folder of landed tables"),
         "export": path("the vendor's export: a file or a folder of files"),
@@ -58,7 +59,8 @@ def _options() -> dict[str, dict]:
         "kind": {"choices": REQUEST_FIELDS, "default": "units_nav", "help": "kind of request (default: %(default)s)"},
         "mode": {"choices": RECONCILE_MODES, "default": "single", "help": "one day or all (default: %(default)s)"},
         "threshold": {"type": float, "default": NEAR_IDENTICAL, "help": "for both correlations (default: %(default)s)"},
-        "hot_funds": {"type": int, "nargs": "*", "default": [], "help": "funds whose days are repeated very often"},
+        "hot_in_vendor": hot_funds,
+        "hot_in_primary": hot_funds,
         "query": {"required": True, "choices": named_queries(), "metavar": "NAME", "help": "see the command `queries`"},
     }
 
@@ -144,7 +146,9 @@ STREAMS = {
     "stream-totals": Command("keep the daily market totals", ["inbox"], bar_streams.market_totals_stream),
     "stream-returns": Command("keep the daily index returns", ["inbox"], index_returns_stream),
     "stream-failures": Command("count failed requests by hour", ["inbox"], request_failures_stream),
-    "stream-reconcile": Command("match both feeds", ["vendor_inbox", "primary_inbox", "hot_funds"], reconcile_stream),
+    "stream-reconcile": Command(
+        "match both feeds", ["vendor_inbox", "primary_inbox", "hot_in_vendor", "hot_in_primary"], reconcile_stream
+    ),
 }
 
 

@@ -36,7 +36,7 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The two feeds matched on code, date and close as their rows arrive, whichever comes first."""
     tables, outputs = LandedTables(spark, folder), Outputs(spark)
     feeds = {outputs.path("inbox/vendor"): tables.vendor_bars, outputs.path("inbox/primary"): tables.primary_bars}
-    return replay_rows(reconcile_stream(*feeds, outputs, find_hot_funds(*feeds.values())), feeds)
+    return replay_rows(reconcile_stream(*feeds, outputs, *find_hot_funds(*feeds.values())), feeds)
 
 
 STREAM_RECONCILE_SQL = f"""

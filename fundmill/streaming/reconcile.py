@@ -1,8 +1,9 @@
 """Match the two feeds as their rows arrive, whichever comes first."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill import schemas
@@ -16,22 +17,29 @@ from fundmill.streaming.stream import Stream, checkpointed, read_inbox, stream_s
 MAX_HOURS_APART = 1_440
 ALLOWED_DISORDER = "1 day"
 
-# A hot fund's rows are matched in a square grid of tasks with this many rows and columns.
-GRID = 8
+# A hot fund is matched in this many cells: a line of them if it is hot in one feed, a square if in both.
+CELLS_PER_HOT_FUND = 64
 
 
-def find_hot_funds(vendor_bars: DataFrame, primary_bars: DataFrame, min_rows: int = ROWS_PER_SALT) -> list[int]:
-    """From landed rows, a bounded list of the funds that repeat a day more than `min_rows` times."""
-    hot = hot_keys(keyed_vendor_rows(vendor_bars), primary_bars, schemas.BAR_KEY, min_rows)
-    return sorted({row.code for row in hot.collect()})
+def find_hot_funds(
+    vendor_bars: DataFrame, primary_bars: DataFrame, min_rows: int = ROWS_PER_SALT
+) -> tuple[list[int], list[int]]:
+    """For the landed rows of each feed, a bounded list of the funds that repeat a day over `min_rows` times."""
+    hot = hot_keys(keyed_vendor_rows(vendor_bars), primary_bars, schemas.BAR_KEY, min_rows).collect()
+    return tuple(sorted({key.code for key in hot if key[f"{side}_salts"] > 1}) for side in ("left", "right"))
 
 
-def _side(rows: DataFrame, feed: str, own_axis: str, other_axis: str, hot_funds: Collection[int]) -> DataFrame:
-    """One feed, ready to be joined. A hot fund's row goes to one grid line, and meets each partner once there."""
-    lines = F.when(F.col("code").isin(list(hot_funds)), GRID).otherwise(1)
+def _salts(hot_here: Collection[int], hot_there: Collection[int]) -> Column:
+    """Over how many salts one feed spreads the rows of a fund."""
+    here, there = (F.col("code").isin(list(funds)) for funds in (hot_here, hot_there))
+    return F.when(here & there, math.isqrt(CELLS_PER_HOT_FUND)).when(here, CELLS_PER_HOT_FUND).otherwise(1)
+
+
+def _side(rows: DataFrame, feed: str, other: str, salts: Mapping[str, Column]) -> DataFrame:
+    """One feed, ready to be joined. A row gets one salt of its own and each of the other feed's."""
     return (
-        rows.withColumn(own_axis, F.pmod(F.hash("row_id"), lines))
-        .withColumn(other_axis, F.explode(F.sequence(F.lit(0), lines - 1)))
+        rows.withColumn(f"{feed}_salt", F.pmod(F.hash("row_id"), salts[feed]))
+        .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), salts[other] - 1)))
         .withColumnsRenamed({"row_id": f"{feed}_row_id", "landed_at": f"{feed}_landed_at"})
         .withWatermark(f"{feed}_landed_at", ALLOWED_DISORDER)
         .alias(feed)
@@ -39,24 +47,30 @@ def _side(rows: DataFrame, feed: str, own_axis: str, other_axis: str, hot_funds:
 
 
 def reconcile_stream(
-    vendor_inbox: str, primary_inbox: str, outputs: Outputs, hot_funds: Collection[int] = ()
+    vendor_inbox: str,
+    primary_inbox: str,
+    outputs: Outputs,
+    hot_in_vendor: Collection[int] = (),
+    hot_in_primary: Collection[int] = (),
 ) -> Stream:
     """Append each pair of rows that are equal in code, date and close and landed at most 60 days apart.
 
     Rows must arrive in order of landing, give or take `ALLOWED_DISORDER`; a row leaves the state once no
-    partner can come any more. `hot_funds` shapes that state and must stay the same for one output folder.
+    partner can come any more. The lists of hot funds spread their work and do not change the result, but
+    they shape that state and must stay the same for one output folder.
     """
     spark = stream_session(outputs.spark)
     vendor_rows = supplement_rows(read_inbox(spark, vendor_inbox, schemas.VENDOR_BARS)).accepted
     primary_rows = read_inbox(spark, primary_inbox, schemas.PRIMARY_BARS)
+    salts = {"vendor": _salts(hot_in_vendor, hot_in_primary), "primary": _salts(hot_in_primary, hot_in_vendor)}
     shared = ("row_id", "landed_at", *MATCH_KEY)
-    vendor = _side(vendor_rows.select(*shared, "turnover", "netvalue"), "vendor", "x", "y", hot_funds)
-    primary = _side(primary_rows.select(*shared, "volume"), "primary", "y", "x", hot_funds)
+    vendor = _side(vendor_rows.select(*shared, "turnover", "netvalue"), "vendor", "primary", salts)
+    primary = _side(primary_rows.select(*shared, "volume"), "primary", "vendor", salts)
 
     # Made from hours alone, this interval is not stretched by daylight saving time.
     apart = f"make_interval(0, 0, 0, 0, {MAX_HOURS_APART})"
     conditions = [
-        *(f"primary.{name} = vendor.{name}" for name in (*MATCH_KEY, "x", "y")),
+        *(f"primary.{name} = vendor.{name}" for name in (*MATCH_KEY, "vendor_salt", "primary_salt")),
         f"vendor_landed_at >= primary_landed_at - {apart}",
         f"vendor_landed_at <= primary_landed_at + {apart}",
     ]

@@ -110,7 +110,8 @@ def test_withdrawn_close_repairs_a_return_months_later(spark, outputs, inbox):
     assert_same_rows(deliver(("A", 4, None)), [(1, None, None), (9, 1, 2.0)])
 
 
-def test_feeds_match_up_to_sixty_days_apart_and_hot_funds_match_once(spark, outputs):
+@pytest.mark.parametrize(("min_rows", "hot"), [(20, ([2], [])), (5, ([2], [2]))])
+def test_feeds_match_up_to_sixty_days_apart_and_hot_funds_match_once(spark, outputs, min_rows, hot):
     limit, instant = timedelta(hours=1440), timedelta(microseconds=1)
     delays = [-limit - instant, -limit, limit, limit + instant]
     vendor = [{"code": "000001.SH", "landed_at": LANDED + delay} for delay in delays] + [{"code": "000002.SH"}] * 30
@@ -120,9 +121,9 @@ def test_feeds_match_up_to_sixty_days_apart_and_hot_funds_match_once(spark, outp
         outputs.path("vendor"): landed_frame(spark, "vendor_bars", [row | raw for row in vendor]),
         outputs.path("primary"): landed_frame(spark, "primary_bars", [row | fixed for row in primary]),
     }
-    assert find_hot_funds(*feeds.values(), min_rows=20) == [2]
+    assert find_hot_funds(*feeds.values(), min_rows) == hot
 
-    matches = replay_rows(reconcile_stream(*feeds, outputs, hot_funds=[2]), feeds)
+    matches = replay_rows(reconcile_stream(*feeds, outputs, *hot), feeds)
     hot_pairs = [(bar, line) for bar in range(2, 12) for line in range(5, 35)]
     assert_same_rows(matches.select("primary_row_id", "vendor_row_id"), [(1, 2), (1, 3), *hot_pairs])
 
