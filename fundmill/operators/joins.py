@@ -40,7 +40,7 @@ def join_repeated(
 ) -> DataFrame:
     """Exactly the rows of `left.join(right, key)`, with the work of each hot key spread over a grid of tasks.
 
-    Adaptive execution judges skew by input bytes. It overlooks a key whose rows are small but multiply.
+    Adaptive execution measures skew in input bytes. It overlooks a key whose rows are small but multiply.
     Both sides should be scans, whose rows a retried task numbers, and so salts, in the same way.
     """
     hot = hot_keys(left, right, key, rows_per_salt).toArrow()
