@@ -30,17 +30,17 @@ PIECES = (
 )
 
 
-def _shards(batches: Batches, shard_bytes: int) -> Iterator[pa.Table]:
+def _shards(batches: Batches, shard_bytes: int) -> Batches:
     held, size = [], 0
     for batch in batches:
         for rows in cut_by_bytes(batch["text"], math.ceil(shard_bytes / 4)):
             held.append(batch[rows])
             size += held[-1].nbytes
             if size >= shard_bytes:
-                yield pa.Table.from_batches(held)
+                yield pa.concat_batches(held)
                 held, size = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.concat_batches(held)
 
 
 def _fill_windows(index: InvertedIndex, sizes: list[int], window: int, filled: int) -> Iterator[int]:
@@ -94,13 +94,11 @@ def pack_by_retrieval(
     def pack(batches: Batches) -> Batches:
         position, first_sequence = 0, TaskContext.get().partitionId() * SEQUENCE_IDS_PER_TASK
         for shard in _shards(batches, shard_bytes):
-            ids = pa.concat_arrays([encoder.value.encode(texts).to_arrow() for texts in shard["text"].chunks])
-            sizes = Ragged.from_arrow(ids, ID_TYPE).sizes.tolist()
-            index = InvertedIndex(shard["text"].combine_chunks(), statistics.value)
-            order = list(_fill_windows(index, sizes, window, position % window))
-            doc_ids = shard["doc_id"].combine_chunks().take(order)
-            yield _cut(doc_ids, Ragged.from_arrow(ids.take(order), ID_TYPE), window, position, first_sequence)
-            position += sum(sizes)
+            ids, index = encoder.value.encode(shard["text"]), InvertedIndex(shard["text"], statistics.value)
+            order = list(_fill_windows(index, ids.sizes.tolist(), window, position % window))
+            ordered = Ragged.from_arrow(ids.to_arrow().take(order), ID_TYPE)
+            yield _cut(shard["doc_id"].take(order), ordered, window, position, first_sequence)
+            position += len(ids.values)
 
     shards = math.ceil((corpus.text_bytes + corpus.documents + 1) / shard_bytes)
     tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,10 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, rows: list[list[int]], dtype: str) -> "Ragged":
+        return cls(np.fromiter(chain.from_iterable(rows), dtype), bounds_of(np.fromiter(map(len, rows), np.int64)))
+
     def to_arrow(self) -> pa.BinaryArray:
         offsets = (self.bounds * self.values.itemsize).astype(np.int64)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]

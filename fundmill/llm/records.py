@@ -34,7 +34,7 @@ PAYLOAD_OF_RECORD = slice(12, -4)
 PAYLOAD_HEADER = "<q?B"
 
 FILE_BYTES = 256 * 2**20
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 4 * 2**20
 
 FILES = "name string, task int, tokens_before bigint, tokens bigint"
 ENTRIES = "name string, offset bigint, size bigint, start bigint"

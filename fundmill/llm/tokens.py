@@ -1,29 +1,33 @@
 """Token ids of whole texts, by a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 import string
-import struct
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fundmill.llm.ragged import Ragged
-from fundmill.llm.words import is_among
+from fundmill.llm.words import Words, is_among
 
 END_ID = 1
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# About 60 MB in each worker process.
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_LENGTH = 40
+# Each worker process remembers the ids of over a million words, and then starts afresh.
+MEMO_SLOTS = 2**22
+MAX_MEMO_BYTES = 48 * 2**20
 
-# Shows whether a tokenizer lets tokens or markers depend on what lies beyond the end of a word.
-PROBE = "It's one of the\n\nbest, e.g.  in New York.com,\tat 1,000.5 é \u00a0 Σ. (x)... don't\n stop ,\r\n "
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+
+# Shows whether a tokenizer looks beyond the end of a word, or cuts or respells a word other than letter by letter.
+PROBE = f"It's one of the\n\nbest, e.g.  in NewYork.com,\tat 1,000.5   Σ.\nÉ (x)...\nstop ,\r\n {LATIN_LETTERS} "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -32,23 +36,45 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:
-    """Where texts end, a space or line break follows a visible character, or a stop or comma follows a letter."""
+    """Where texts end, a space or line break follows a visible character, or a stop or comma follows a letter.
+
+    A single line break before a letter is cut off as well.
+    """
     data = texts.values
-    visible = (data > 0x20) & (data < 0x7F)
+    visible, letter = (data > 0x20) & (data < 0x7F), is_among(data, string.ascii_letters.encode())
     # The last bytes of U+00C0 to U+07FF, among which there is no white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & is_among(data[1:], b" \n")
-    cuts[1:-1] |= is_among(data[:-1], string.ascii_letters.encode()) & is_among(data[1:], b".,")
+    cuts[1:-1] = visible[:-1] & is_among(data[1:], b" \n") | letter[:-1] & is_among(data[1:], b".,")
+    cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
 
 
+class _Memo:
+    """The answers for earlier words. A hash picks the one entry that may be a word's, and the spelling decides."""
+
+    def __init__(self) -> None:
+        self.entries = pa.record_batch({"word": [b""], "answer": [b""]})
+        self._entry_of_slot = np.zeros(MEMO_SLOTS, np.int32)
+
+    def answers(self, words: pa.Array, hashes: np.ndarray, ask: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        slots = hashes.view(np.int64) & (MEMO_SLOTS - 1)
+        entries = self._entry_of_slot[slots]
+        missing = np.flatnonzero(pc.not_equal(self.entries["word"].take(entries), words))
+        in_free_slots, new = missing[entries[missing] == 0], words.take(missing).dictionary_encode()
+        entries[missing] = len(self.entries) + new.indices.to_numpy()
+        learnt = pa.record_batch({"word": new.dictionary, "answer": ask(new.dictionary)})
+        self.entries = pa.concat_batches([self.entries, learnt])
+        self._entry_of_slot[slots[in_free_slots]] = entries[in_free_slots]
+        return self.entries["answer"].take(entries)
+
+
 class Encoder:
-    """Gives exactly the tokenizer's ids, without added special tokens, and then `end_id`.
+    """Gives the tokenizer's ids for a text, without added special tokens, and then `end_id`.
 
-    Most tokenizers never merge across the end of a word. Those are asked once per distinct word, which is several
-    times as fast. Any other tokenizer is given whole texts.
+    Most tokenizers never merge across the end of a word. Those are asked once per distinct word, and a word of Latin
+    letters goes straight to their model, which is several times as fast. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int = END_ID):
@@ -57,35 +83,43 @@ class Encoder:
         self.tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *self.tokenizer.get_vocab().values())
-        self._known: dict[str, bytes] = {}
-        self.by_word = self._encode_words(pa.array([PROBE])).values.tobytes() == self._ask([PROBE])[0]
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def _look_up(self, words: list[str]) -> pa.BinaryArray:
-        found = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(missing, self._ask([words[number] for number in missing])):
-            found[number] = ids
-        learnt = ((words[number], found[number]) for number in missing if len(words[number]) <= MAX_REMEMBERED_LENGTH)
-        self._known.update(islice(learnt, MAX_REMEMBERED_WORDS - len(self._known)))
-        return pa.array(found, pa.binary())
-
-    def _encode_words(self, texts: pa.Array) -> Ragged:
+        self._spelling = {ord(letter): self._spell(letter) for letter in LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spell(" a")[:-1]
+        self._memo: _Memo | None = None
+
+        added, probe = self.tokenizer.get_added_tokens_decoder().values(), pa.array([PROBE])
+        stay_whole = all(re.fullmatch(r"[^\w\s.,][^\s.,]*", token.content) and not token.rstrip for token in added)
+        self.by_word = stay_whole and self._by_words(probe, _Memo()).to_arrow() == self._by_texts(probe).to_arrow()
+
+    def _spell(self, text: str) -> str:
+        """`text` as it reaches the tokenizer's model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        tokenize, is_plain = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spelling))] if is_plain(word) else self._ids_of(word)
+            for word in np.asarray(words.view(pa.string()))
+        ]
+        return Ragged.from_lists(ids, ID_TYPE).to_arrow()
+
+    def _by_texts(self, texts: pa.Array) -> Ragged:
+        return Ragged.from_lists([self._ids_of(text) for text in texts.to_pylist()], ID_TYPE)
+
+    def _by_words(self, texts: pa.Array, memo: _Memo) -> Ragged:
         raw = Ragged.from_arrow(texts)
         cuts = _word_ends(raw)
-        words = Ragged(raw.values, cuts).to_arrow().dictionary_encode()
-        distinct = self._look_up(words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_arrow(distinct.take(words.indices), ID_TYPE)
-        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, raw.bounds)])
+        hashes = Words(raw, cuts[:-1], cuts[1:], np.searchsorted(cuts, raw.bounds)).hashes()
+        ids = Ragged.from_arrow(memo.answers(Ragged(raw.values, cuts).to_arrow(), hashes.values, self._ask), ID_TYPE)
+        return Ragged(ids.values, ids.bounds[hashes.bounds])
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self.by_word:
-            ids = self._encode_words(texts)
-        else:
-            ids = Ragged.from_arrow(pa.array(self._ask(texts.to_pylist()), pa.binary()), ID_TYPE)
+        if self._memo is None or self._memo.entries.nbytes > MAX_MEMO_BYTES:
+            self._memo = _Memo()
+        ids = self._by_words(texts, self._memo) if self.by_word else self._by_texts(texts)
         return Ragged(np.insert(ids.values, ids.bounds[1:], self.end_id), ids.bounds + np.arange(len(ids.bounds)))
