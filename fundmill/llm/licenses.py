@@ -55,15 +55,17 @@ def _banded_windows(texts: DataFrame, step: int, bands: int) -> DataFrame:
         first = F.least(F.col("window") + place, last)
         return F.shiftrightunsigned(F.xxhash64(*(F.get("words", first + word) for word in range(SHINGLE_WORDS))), 33)
 
-    def factor(row: int) -> Column:
-        drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(band), F.lit(row)), 32).bitwiseOR(1) for band in range(bands))
-        return F.get(F.array(*drawn), "band")
+    def settings(band: int) -> str:
+        factors = (f"xxhash64({band}, {row}) & {2**32 - 1} | 1 AS factor{row}" for row in range(MAX_BAND_ROWS))
+        return f"struct({band} AS band, {', '.join(factors)})"
 
+    shingles = {f"shingle{place}": shingle(place) for place in range(WINDOW_SHINGLES)}
+    # This always holds. Unless the bands depend on the shingles, generated code hashes those anew for every band.
+    is_hashed = F.least(*shingles) >= 0
     return (
         texts.withColumn("window", F.explode(starts))
-        .withColumns({f"shingle{place}": shingle(place) for place in range(WINDOW_SHINGLES)})
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumns({f"factor{row}": factor(row) for row in range(MAX_BAND_ROWS)})
+        .withColumns(shingles)
+        .select("*", F.inline(F.when(is_hashed, F.expr(f"array({', '.join(map(settings, range(bands)))})"))))
         .withColumn("bucket", _minimum(0) * bands + F.col("band"))
     )
 
