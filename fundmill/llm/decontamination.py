@@ -8,20 +8,21 @@ The corpus is never shuffled.
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.llm.frames import Shared, doc_id, over_texts, spare_name, whole_text
+from fundmill.llm.frames import Shared, doc_id, over_texts, spare_name, whole_text, with_new_texts
 from fundmill.llm.ragged import Ragged
 from fundmill.llm.spans import replace_spans
 from fundmill.llm.suffix_automaton import ROOT, SuffixAutomaton
 from fundmill.llm.words import NON_ALPHANUMERIC, Words, split_words
-from fundmill.tasks import arrow_schema
 from fundmill.workspace import checkpoint
 
 WINDOW_WORDS = 10
@@ -35,11 +36,28 @@ AUTOMATON_TEXT_BYTES = 2 * 2**20
 CUT_MARKER = "[…]"
 
 OVERLAP = (
-    "struct<n_words: bigint, longest_match: bigint, item_ids: array<string>, "
-    "spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>>"
+    "struct<n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>, "
+    "spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>, cleaned: string>"
 )
 
 
+@dataclass
+class _Hits:
+    """The windows in one text: their word ranges, their items, and the longest match that holds one."""
+
+    ranges: list[tuple[int, int]] = field(default_factory=list)
+    items: set[str] = field(default_factory=set)
+    longest: int = 0
+
+    def runs(self) -> list[tuple[int, int]]:
+        merged = []
+        for first, end in sorted(self.ranges):
+            if merged and first <= merged[-1][1]:
+                first, end = merged[-1][0], max(end, merged.pop()[1])
+            merged.append((first, end))
+        return merged
+
+
 class _Matcher:
     """The automaton of some items. `windows[state][length]` names the items that have this stretch as a window."""
 
@@ -48,7 +66,6 @@ class _Matcher:
         encoded = words.to_arrow().dictionary_encode()
         sequences = Ragged(encoded.indices.to_numpy().astype(np.int64), words.bounds)
         self.window_words, self.vocabulary = window_words, encoded.dictionary
-        self.result_type = arrow_schema(f"overlap {OVERLAP}").field(0).type
         self.automaton = SuffixAutomaton(sequence.tolist() for sequence in sequences)
         self.known_pairs = pc.unique(self._pairs(sequences.values))
 
@@ -83,64 +100,64 @@ class _Matcher:
         firsts, ends = stretches.bounds[long], stretches.bounds[long + 1]
         return zip((np.searchsorted(symbols.bounds, firsts, side="right") - 1).tolist(), firsts.tolist(), ends.tolist())
 
-    def _match(self, symbols: np.ndarray, stretches: Iterator[tuple]) -> tuple[list[tuple[int, int]], set, int]:
-        """The merged word ranges of all windows in one text, their items, and the longest match."""
-        merged, seen, longest = [], set(), 0
+    def _match(self, symbols: np.ndarray, stretches: Iterator[tuple], base: int) -> _Hits:
+        """Stream the `stretches` of the text that begins with word `base` through the automaton."""
+        hits, seen = _Hits(), set()
         for _, first, last in stretches:
             matches = self.automaton.longest_matches(symbols[first:last].tolist())
-            for end, (state, matched) in enumerate(matches, first + 1):
+            for end, (state, matched) in enumerate(matches, first - base + 1):
                 while (state := self.nearest[state]) != ROOT:
                     for size in (size for size in self.windows[state] if size <= matched):
                         seen.add((state, size))
-                        longest = max(longest, matched if matched >= self.window_words else size)
-                        start = end - size
-                        while merged and merged[-1][1] >= start:
-                            start = min(start, merged.pop()[0])
-                        merged.append((start, end))
+                        hits.ranges.append((end - size, end))
+                        hits.longest = max(hits.longest, matched if matched >= self.window_words else size)
                     state = self.automaton.links[state]
-        return merged, set().union(*(self.windows[state][size] for state, size in seen)) - {None}, longest
+        hits.items = set().union(*(self.windows[state][size] for state, size in seen)) - {None}
+        return hits
 
-    def scan(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, NON_ALPHANUMERIC)
+    def hits_by_row(self, words: Words) -> dict[int, _Hits]:
         known = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(len(self.vocabulary))
         symbols = Ragged(known.to_numpy().astype(np.int64), words.bounds)
-        overlaps = [(count, 0, (), ()) for count in symbols.sizes.tolist()]
-        for row, stretches in groupby(self._stretches(symbols), lambda stretch: stretch[0]):
-            merged, items, longest = self._match(symbols.values, stretches)
-            overlaps[row] = overlaps[row][0], longest, sorted(items), _locate(words, row, merged)
-        return pa.array(overlaps, self.result_type)
+        by_row = groupby(self._stretches(symbols), lambda stretch: stretch[0])
+        return {row: self._match(symbols.values, stretches, int(words.bounds[row])) for row, stretches in by_row}
 
 
-def _locate(words: Words, row: int, merged: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Turn word ranges within a batch into words and code points within the text `row`."""
-    edges = [edge for first, end in merged for edge in (words.starts[first], words.ends[end - 1])]
+def _locate(words: Words, row: int, runs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Add the code points at which each run of words of the text `row` starts and ends."""
+    starts, ends = words.starts[words.bounds[row] :], words.ends[words.bounds[row] :]
+    edges = [edge for first, end in runs for edge in (starts[first], ends[end - 1])]
     parts = (words.texts.values[start:end] for start, end in pairwise([words.texts.bounds[row], *edges]))
-    positions, base = accumulate(len(part.tobytes().decode()) for part in parts), int(words.bounds[row])
-    return [(first - base, end - base, next(positions), next(positions)) for first, end in merged]
-
+    positions = accumulate(len(part.tobytes().decode()) for part in parts)
+    return [(first, end, next(positions), next(positions)) for first, end in runs]
 
-def _combined(one: Column, other: Column) -> Column:
-    return F.struct(
-        one["n_words"].alias("n_words"),
-        F.greatest(one["longest_match"], other["longest_match"]).alias("longest_match"),
-        F.array_sort(F.array_union(one["item_ids"], other["item_ids"])).alias("item_ids"),
-        F.array_sort(F.concat(one["spans"], other["spans"])).alias("spans"),
-    )
 
+def _overlaps(matcher: Shared, cut: bool, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+    """An `OVERLAP` for each text, which includes what `earlier` automata have found."""
+    words = split_words(texts, NON_ALPHANUMERIC)
+    found = matcher.value.hits_by_row(words)
+    for row in np.flatnonzero(pc.struct_field(earlier, "n_hit").fill_null(0)).tolist():
+        hits, known = found.setdefault(row, _Hits()), earlier[row].as_py()
+        hits.ranges += [(span["first_word"], span["end_word"]) for span in known["spans"]]
+        hits.items.update(known["item_ids"])
+        hits.longest = max(hits.longest, known["longest_match"])
 
-def _words_hit(spans: Column) -> Column:
-    """The number of words in any of the sorted `spans`."""
-
-    def add(seen: Column, span: Column) -> Column:
-        end = F.greatest(seen["end"], span["end_word"])
-        words = seen["words"] + end - F.greatest(seen["end"], span["first_word"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    return F.aggregate(spans, F.expr("named_struct('words', 0L, 'end', 0L)"), add)["words"]
+    overlaps = [(count, 0, 0, (), (), None) for count in np.diff(words.bounds).tolist()]
+    for row, hits in found.items():
+        spans = _locate(words, row, hits.runs())
+        cleaned = replace_spans(texts[row].as_py(), [(*span[2:], CUT_MARKER) for span in spans]) if cut else None
+        n_hit = sum(end - first for first, end, _, _ in spans)
+        overlaps[row] = overlaps[row][0], n_hit, hits.longest, sorted(hits.items), spans, cleaned
+    return pa.array(overlaps, earlier.type)
 
 
 def _with_overlap(
-    docs: DataFrame, name: str, benchmark: DataFrame, window_words: int, item_coverage: float, automaton_bytes: int
+    docs: DataFrame,
+    name: str,
+    benchmark: DataFrame,
+    window_words: int,
+    item_coverage: float,
+    automaton_bytes: int,
+    cut: bool,
 ) -> DataFrame:
     """Add the column `name`. A benchmark too large for one automaton is hashed into parts, with one pass each."""
     if window_words < 1 or not 0 < item_coverage <= 1:
@@ -148,17 +165,12 @@ def _with_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / automaton_bytes)
 
-    def overlap_with(part: int) -> Column:
+    docs = docs.withColumn(name, F.lit(None).cast(OVERLAP))
+    for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        matcher = Shared(docs.sparkSession, _Matcher(own, window_words, item_coverage))
-        # Otherwise a filter on the result would be pushed below it, and every text be scanned twice.
-        return over_texts(lambda texts: matcher.value.scan(texts), OVERLAP, once=True)
-
-    docs = docs.withColumn(name, overlap_with(0))
-    for part in range(1, parts):
-        further = spare_name()
-        docs = checkpoint(docs).withColumn(further, overlap_with(part))
-        docs = docs.withColumn(name, _combined(F.col(name), F.col(further))).drop(further)
+        scan = partial(_overlaps, Shared(docs.sparkSession, _Matcher(own, window_words, item_coverage)), cut)
+        # Without `once`, a filter on the result would be pushed below it, and every text be scanned twice.
+        docs = (checkpoint(docs) if part else docs).withColumn(name, over_texts(scan, OVERLAP, F.col(name), once=True))
     return docs
 
 
@@ -169,19 +181,19 @@ def find_contamination(
     item_coverage: float = ITEM_COVERAGE,
     automaton_bytes: int = AUTOMATON_TEXT_BYTES,
 ) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_words`, `longest_match`, the sorted `item_ids` as strings, `spans` and `n_hit`.
+    """Per row of `docs`: `doc_id`, `n_words`, `n_hit`, `longest_match`, the sorted `item_ids` as strings, and `spans`.
 
     A window is `window_words` consecutive words of an item of `benchmark` (`item_id`, `text`), or fewer if those
     already are the share `item_coverage` of the item. Every word inside an occurrence of a window is hit. A span gives
-    a run of such words, in words and in code points; spans overlap only if the benchmark needed several automata.
+    a run of such words, in words and in code points.
 
     Repeated rows and rows without a `doc_id` each give a row. A null or empty text has no words, in either table.
     An item without an id hits words but is not listed, and a repeated id is listed once. An empty benchmark hits
     nothing, and an empty corpus gives no rows. The time is linear in the length of a text.
     """
     rows = docs.select(doc_id(), "text")
-    found = _with_overlap(rows, "overlap", benchmark, window_words, item_coverage, automaton_bytes)
-    return found.select("doc_id", "overlap.*", _words_hit(F.col("overlap.spans")).alias("n_hit"))
+    found = _with_overlap(rows, "overlap", benchmark, window_words, item_coverage, automaton_bytes, cut=False)
+    return found.select("doc_id", "overlap.*").drop("cleaned")
 
 
 def remove_contamination(
@@ -197,6 +209,7 @@ def remove_contamination(
     A document goes altogether if more than `max_hit_share` of its words are hit.
     """
     name = spare_name()
-    found, overlap = _with_overlap(docs, name, benchmark, window_words, item_coverage, automaton_bytes), F.col(name)
-    kept = found.where(_words_hit(overlap["spans"]) <= max_hit_share * overlap["n_words"])
-    return replace_spans(kept, overlap["spans"], lambda span: CUT_MARKER).drop(name)
+    found = _with_overlap(docs, name, benchmark, window_words, item_coverage, automaton_bytes, cut=True)
+    overlap = F.col(name)
+    kept = found.where(overlap["n_hit"] <= max_hit_share * overlap["n_words"])
+    return with_new_texts(kept, overlap["cleaned"]).drop(name)

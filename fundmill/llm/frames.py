@@ -49,17 +49,27 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, once: bool = False) -> Column:
-    """The result of `compute` for each whole text. No other column leaves the JVM.
+def over_texts(compute: Callable[..., pa.Array], result_type: str, *further: Column, once: bool = False) -> Column:
+    """The result of `compute` for each whole text and any `further` columns. No other column leaves the JVM.
 
     With `once`, the optimizer may neither move nor repeat the computation.
     """
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in cut_by_bytes(texts, SLICE_BYTES)])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        slices = cut_by_bytes(columns[0], SLICE_BYTES)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices])
 
     function = F.arrow_udf(in_slices, result_type)
-    return (function.asNondeterministic() if once else function)(whole_text())
+    return (function.asNondeterministic() if once else function)(whole_text(), *further)
+
+
+def with_new_texts(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Replace `text` wherever `new_text` is not null, and with it `n_chars` if there is such a column."""
+    name = spare_name()
+    updates = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        updates["n_chars"] = F.coalesce(F.length(name).try_cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(name, new_text).withColumns(updates).drop(name)
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:

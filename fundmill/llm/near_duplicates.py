@@ -68,7 +68,7 @@ def _links_to_pivots(members: DataFrame, profiles: DataFrame, minhash: MinHash)
 
     pairs = members.select(F.col("doc_id").alias("high"), F.col("pivot").alias("low")).distinct()
     likely = _at_both_ends(pairs, profiles, "signature").where(agree("high_signature", "low_signature"))
-    with_sets = _at_both_ends(likely.select("high", "low"), profiles, "shingles")
+    with_sets = _at_both_ends(stage(likely.select("high", "low")), profiles, "shingles")
     return with_sets.where(are_linked("high_shingles", "low_shingles")).select("high", "low")
 
 

@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterator
 from itertools import cycle
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from fundmill.llm.frames import doc_id
-from fundmill.llm.spans import find_spans, replace_spans
+from fundmill.llm.frames import doc_id, with_new_texts
+from fundmill.llm.spans import replace_spans, search_texts
 
 MIN_SCORE = 0.5
 
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+IN_EVERY_SPAN = "[0-9@]"
+
 CONTEXT_BEFORE, CONTEXT_AFTER = 48, 24
 SUPPORT, DOUBT = 0.3, 0.2
 
@@ -151,11 +154,6 @@ def personal_spans(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, i
     return sorted((span for span in confirmed if span[3] >= min_score), key=lambda span: span[1])
 
 
-def _spans(min_score: float) -> Column:
-    fields = "kind: string, start: bigint, end: bigint, score: double"
-    return find_spans(lambda text: personal_spans(text, min_score), fields, hint="[0-9@]")
-
-
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """`doc_id` and the `spans` of its whole text: `kind`, `start`, `end` and a `score` from `min_score` to 1.
 
@@ -163,9 +161,15 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     Every row gives one row, also if it is repeated or has no `doc_id`, so an empty table gives none. A null or empty
     text has no spans. The time is linear in the length of a text, and nothing is shuffled.
     """
-    return docs.select(doc_id(), _spans(min_score).alias("spans"))
+    spans = search_texts(lambda text: personal_spans(text, min_score), SPANS, IN_EVERY_SPAN)
+    return docs.select(doc_id(), spans.alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """All rows and columns of `docs`, with a marker such as `<EMAIL>` for each span. A null text stays null."""
-    return replace_spans(docs, _spans(min_score), lambda span: f"<{span['kind'].upper()}>")
+
+    def redacted(text: str) -> str | None:
+        spans = personal_spans(text, min_score)
+        return replace_spans(text, [(start, end, f"<{kind.upper()}>") for kind, start, end, _ in spans])
+
+    return with_new_texts(docs, search_texts(redacted, "string", IN_EVERY_SPAN))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.frames import doc_id, per_key
-from fundmill.llm.spans import find_spans
+from fundmill.llm.spans import search_texts
 from fundmill.workspace import stage
 
 EXAMPLE_OWNERS = 3
@@ -43,7 +43,7 @@ RULES = (
     Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]{40,})"),
 )
 
-CANDIDATE = "kind: string, start: bigint, end: bigint, secret_hash: binary, looks_real: boolean"
+CANDIDATES = "array<struct<kind: string, start: bigint, end: bigint, secret_hash: binary, looks_real: boolean>>"
 
 
 def _looks_real(value: str) -> bool:
@@ -88,7 +88,7 @@ def scan_secrets(
     `doc_id`, so an empty table gives none. Repeats add nothing to the counts. All null owners count as one owner, and
     an owner's null repositories as one repository. A null or empty text has no spans.
     """
-    candidates = find_spans(secret_candidates, CANDIDATE, hint="|".join(rule.pattern for rule in RULES))
+    candidates = search_texts(secret_candidates, CANDIDATES, hint="|".join(rule.pattern for rule in RULES))
     holder = F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")
     # Once stored, the row numbers stay the same whichever later task is retried.
     numbered = docs.select(doc_id(), *holder, candidates.alias("found"), F.monotonically_increasing_id().alias("row"))

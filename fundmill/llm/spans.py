@@ -1,27 +1,26 @@
 """Stretches of a text. Positions count code points from 0, and the `end` is not part of a span."""
 
 from collections.abc import Callable, Iterable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from fundmill.llm.frames import over_texts, spare_name, whole_text
+from fundmill.llm.frames import over_texts
 from fundmill.tasks import arrow_schema
 
 
-def find_spans(search: Callable[[str], list[tuple]], fields: str, hint: str) -> Column:
-    """The array of spans that `search` finds in each text.
+def search_texts(search: Callable[[str], Any], result_type: str, hint: str) -> Column:
+    """The result of `search` for each text.
 
-    Every text with a span must match the RE2 pattern `hint`. The others never become Python strings.
+    A text that does not match the RE2 pattern `hint` is not decoded, and gets the result of an empty one.
     """
-    result_type = f"array<struct<{fields}>>"
-    arrow_type = arrow_schema(f"spans {result_type}").field(0).type
+    arrow_type = arrow_schema(f"result {result_type}").field(0).type
 
     def search_batch(texts: pa.Array) -> pa.Array:
-        found = [()] * len(texts)
+        found = [search("")] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, hint)).tolist():
             found[row] = search(texts[row].as_py())
         return pa.array(found, arrow_type)
@@ -29,29 +28,14 @@ def find_spans(search: Callable[[str], list[tuple]], fields: str, hint: str) ->
     return over_texts(search_batch, result_type)
 
 
-def _replaced(text: str, spans: Iterable[dict], marker: Callable[[dict], str]) -> str:
-    parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += text[done : span["start"]], marker(span)
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
-
-
-def replace_spans(docs: DataFrame, spans: Column, marker: Callable[[dict], str]) -> DataFrame:
-    """Put the `marker` of each span in its place, and update `n_chars` if there is such a column.
+def replace_spans(text: str, spans: Iterable[tuple[int, int, str]]) -> str | None:
+    """Replace each span, given as start, end and marker, by its marker. Without any span, the result is null.
 
-    Overlapping spans go as one, under the marker of the first. A row without spans stays exactly as it is.
+    Overlapping spans go as one, under the marker of the first.
     """
-
-    def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array([text and _replaced(text, own, marker) for text, own in rows], pa.string())
-
-    found, new_text = spare_name(), spare_name()
-    affected = F.when(F.size(found) > 0, whole_text())
-    rewritten = docs.withColumn(found, spans).withColumn(new_text, F.arrow_udf(rewrite, "string")(affected, found))
-    updates = {"text": F.coalesce(new_text, "text")}
-    if "n_chars" in docs.columns:
-        updates["n_chars"] = F.coalesce(F.length(new_text).try_cast(docs.schema["n_chars"].dataType), "n_chars")
-    return rewritten.withColumns(updates).drop(found, new_text)
+    parts, done = [], 0
+    for start, end, marker in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= done:
+            parts += text[done:start], marker
+        done = max(done, end)
+    return "".join([*parts, text[done:]]) if parts else None
