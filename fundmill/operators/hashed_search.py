@@ -1,13 +1,18 @@
 """Find nearly all linked pairs while comparing only a small share of the pairs.
 
-1. Hash. The calendar is cut into periods. In each, a series' ranked returns form a vector, which joins the
-   cells of the few random directions that it follows best (spherical locality-sensitive hashing; Andoni
-   et al., "Practical and Optimal LSH for Angular Distance", 2015). Strongly correlated series almost
-   surely share a cell in some period.
-2. Sift. Only a sketch of one byte per date goes to the cells, which name the series that resemble another.
-3. Verify. Only those series are sent whole to their cell, and compared exactly.
+1. Place. Two series can correlate only where their spans overlap, however briefly. Each overlap is trimmed to a window
+   on a grid that is as fine as the overlap is short, so a series has to appear in few windows to meet all others.
+2. Hash. In a window, a series' ranked returns form a vector, which joins the cells of the few random directions that
+   it follows best. A direction is made of two halves, so many directions need few products (Becker et al., "New
+   Directions in Nearest Neighbor Searching", 2016). Strongly correlated series almost surely share a cell.
+3. Sift. Only a sketch of the vector goes to the cells, which name the series that resemble another.
+4. Verify. Only those series are sent whole to their cell, and compared exactly.
+
+Dates are numbered through the calendar of all quoted dates. A span or a window is a pair of such numbers.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,101 +22,144 @@ from pyspark.sql import functions as F
 
 from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
 from fundmill.operators.patches import centred_ranks, returns_beside
-from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
-from fundmill.schemas import ddl_of
+from fundmill.operators.tiles import Tile, as_lists, compare_within, dense_strips
 from fundmill.tasks import Batches, type_of
 from fundmill.workspace import checkpoint
 
-PERIODS = 6
-CELLS_PER_PERIOD = 3
-NO_CELL = -1
+CELLS_PER_TABLE = 3
 
-# The number of directions grows with the number of series, so that a cell keeps about this many.
-SERIES_PER_CELL = 64
-MIN_DIRECTIONS, MAX_DIRECTIONS = 128, 16_384
+# The number of directions grows with the number of series, so that each meets about this many in a window.
+PARTNERS_PER_WINDOW = 1_100
+MIN_DIRECTIONS = 16
 
-# A date is left out of the vectors if it has fewer quotes than this share of the busiest date's.
-MIN_DATE_SHARE = 0.1
+# A longer window adds up several dates in each step, which also hides most of what gaps do to the returns.
+MAX_STEPS = 64
 
-# Hashing is reliable for a series that fills this share of this many periods. With a fifth of their dates
-# missing, borderline pairs would share no cell in about one case of six.
-FULL_PERIOD_SHARE = 0.9
-MIN_FULL_PERIODS = 2
+# The overlaps of this many dates or more are searched.
+MIN_OVERLAP = 16
 
-# Sketches ignore how gaps lengthen a partner's returns, so they may understate a correlation by this much.
+# A gap this many times as long as a series' usual step ends a span.
+HOLE_STEPS = 8
+
+# A sketch leaves out the ends of an overlap and guesses within gaps. It may understate a correlation by this much,
+# and by the sampling error of its steps.
 SKETCH_SLACK = 0.2
 
 
-def _directions(dates: int, count: int, seed: int) -> np.ndarray:
-    """Random directions as columns. Each has unit length in every period, or long ones would fill their cells."""
-    periods = np.array_split(np.random.default_rng(seed).standard_normal((dates, count), np.float32), PERIODS)
-    return np.vstack([period / np.linalg.norm(period, axis=0) for period in periods])
+def _spans(closes: np.ndarray) -> list[tuple[int, int]]:
+    """The whole span of a series, and then its stretches between long holes if it has any."""
+    dates = np.flatnonzero(~np.isnan(closes))
+    holes = np.flatnonzero(np.diff(dates) > HOLE_STEPS * np.median(np.diff(dates)))
+    stretches = [dates, *np.split(dates, holes + 1)] if holes.size else [dates]
+    return [(int(own[0]), int(own[-1])) for own in stretches if own[-1] - own[0] >= MIN_OVERLAP]
+
+
+def _windows(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For spans in rows, the window in which they meet, or zeros. It covers at least three fifths of their overlap."""
+    start, end = np.maximum(one[:, 0], other[:, 0]), np.minimum(one[:, 1], other[:, 1])
+    grid = 2 ** np.log2(np.maximum(end - start, MIN_OVERLAP) // 4).astype(int)
+    return np.column_stack([start + -start % grid, end - end % grid]) * (end - start >= MIN_OVERLAP)[:, None]
+
+
+def _sketches(closes: np.ndarray) -> np.ndarray:
+    """The ranked returns of each row, in steps of one byte. A return over a gap is shared out over its dates."""
+    known, dates = ~np.isnan(closes), np.arange(closes.shape[1])
+    before = np.maximum.accumulate(np.where(known, dates, 0), axis=1)[:, :-1]
+    after = np.minimum.accumulate(np.where(known, dates, dates[-1])[:, ::-1], axis=1)[:, ::-1][:, 1:]
+    daily = np.take_along_axis(centred_ranks(returns_beside(closes, closes)), after, axis=1) / (after - before)
+    count = min(dates[-1], MAX_STEPS)
+    steps = np.add.reduceat(daily, np.arange(count) * dates[-1] // count, axis=1)
+    return np.rint(127 * steps / np.maximum(np.abs(steps).max(axis=1, keepdims=True), 1e-9)).astype(np.int8)
+
 
+def _cells(sketches: np.ndarray, tables: int, side: int, seed: int) -> np.ndarray:
+    """For each sketch, its best few of `side * side` directions in each table."""
+    random, best, closeness = np.random.default_rng(seed), [], []
+    for half in (sketches[:, ::2], sketches[:, 1::2]):
+        directions = random.standard_normal((half.shape[1], tables * side), np.float32)
+        products = (half @ (directions / np.linalg.norm(directions, axis=0))).reshape(-1, side)
+        best.append(np.argsort(products, axis=1)[:, -CELLS_PER_TABLE:])
+        closeness.append(np.take_along_axis(products, best[-1], axis=1))
+    combined = (best[0][:, :, None] * side + best[1][:, None]).reshape(len(products), -1)
+    order = np.argsort((closeness[0][:, :, None] + closeness[1][:, None]).reshape(len(products), -1), axis=1)
+    chosen = np.take_along_axis(combined, order[:, -CELLS_PER_TABLE:], axis=1).reshape(len(sketches), -1)
+    return chosen + np.repeat(np.arange(tables) * side**2, CELLS_PER_TABLE)
 
-def _cells(sketches: np.ndarray, known: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Each series' cell numbers, period by period. A series too sparse to hash gets none at all."""
-    cells, full_periods = [], np.zeros(len(sketches), int)
-    for period, dates in enumerate(np.array_split(np.arange(sketches.shape[1]), PERIODS)):
-        closeness = sketches[:, dates] @ directions[dates]
-        nearest = np.argpartition(closeness, -CELLS_PER_PERIOD, axis=1)[:, -CELLS_PER_PERIOD:]
-        has_vector = sketches[:, dates].any(axis=1, keepdims=True)
-        cells.append(np.where(has_vector, period * directions.shape[1] + nearest, NO_CELL))
-        full_periods += known[:, dates].sum(axis=1) > FULL_PERIOD_SHARE * len(dates)
-    return np.where(full_periods[:, None] >= MIN_FULL_PERIODS, np.hstack(cells), NO_CELL)
+
+def _distinct_spans(series: DataFrame, days: np.ndarray) -> np.ndarray:
+    """The calendar bounds their number, not the number of series."""
+
+    def find(batches: Batches) -> Batches:
+        found = {span for _, closes in dense_strips(batches, days) for row in closes for span in _spans(row)}
+        yield pa.record_batch(list(np.array(list(found), np.int64).reshape(-1, 2).T), names=["start", "end"])
+
+    spans = series.mapInArrow(find, "start bigint, end bigint").distinct().toArrow()
+    return np.column_stack(spans.columns)
 
 
 def with_cells(series: DataFrame, seed: int = 0) -> DataFrame:
-    """Add the `sketch` of ranked returns and the list of `cells` to packed series."""
+    """One row per packed series and `window`, with its `key`, `sketch`, `cells` and the `span` around the window."""
     quotes_by_day = dict(series.select(F.explode("days").alias("day")).groupBy("day").count().collect())
-    busiest = max(quotes_by_day.values(), default=0)
-    days = np.array(sorted(day for day, quotes in quotes_by_day.items() if quotes >= MIN_DATE_SHARE * busiest))
-    direction_count = min(max(busiest * CELLS_PER_PERIOD // SERIES_PER_CELL, MIN_DIRECTIONS), MAX_DIRECTIONS)
+    days, busiest = np.array(sorted(quotes_by_day)), max(quotes_by_day.values(), default=0)
+    side = math.isqrt(MIN_DIRECTIONS)
+    # Finer cells part more true pairs, which more tables make up for.
+    while busiest * (tables := math.ceil(1.5 * math.log2(side))) * (CELLS_PER_TABLE / side) ** 2 > PARTNERS_PER_WINDOW:
+        side += 1
+    all_spans = _distinct_spans(series, days)
 
     def assign(batches: Batches) -> Batches:
-        directions = _directions(len(days), direction_count, seed)
+        windows_of = {}
         for strip, closes in dense_strips(batches, days):
-            returns = returns_beside(closes, closes)
-            sketches = np.rint(centred_ranks(returns) * 254 / len(days)).astype(np.int8)
-            cells = _cells(sketches, ~np.isnan(returns), directions)
-            yield strip.append_column("sketch", as_lists(sketches)).append_column("cells", as_lists(cells))
-
-    return series.mapInArrow(assign, f"{ddl_of(series)}, sketch array<byte>, cells array<bigint>")
+            members = defaultdict(dict)
+            for row, span in ((row, span) for row, own in enumerate(closes) for span in _spans(own)):
+                if span not in windows_of:
+                    windows_of[span] = np.unique(_windows(np.array([span]), all_spans), axis=0)
+                for start, end in windows_of[span].tolist():
+                    members[start, end][row] = span
+            members.pop((0, 0), None)
+            for (start, end), spans in members.items():
+                with np.errstate(all="ignore"):
+                    sketches = _sketches(closes[list(spans), start : end + 1])
+                cells = _cells(sketches, tables, side, seed) + (start * len(days) + end) * tables * side**2
+                lists = {"window": [(start, end)] * len(spans), "span": list(spans.values()), "cells": cells}
+                columns = {name: as_lists(np.array(rows)) for name, rows in (lists | {"sketch": sketches}).items()}
+                yield pa.record_batch({"key": strip["key"].take(list(spans)), **columns}).filter(sketches.any(axis=1))
+
+    lists = "window array<bigint>, span array<bigint>, cells array<bigint>, sketch array<byte>"
+    return series.mapInArrow(assign, f"key {type_of(series, 'key')}, {lists}")
 
 
 def _first_meeting(tile: Tile, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether this is the lowest cell that each pair shares, so that no pair is ranked or emitted twice."""
-    cells = tile.matrix("cells")
-    series, places = np.nonzero((cells != NO_CELL) & (cells < tile.series["cell"][0].as_py()))
+    """Whether this is each pair's own window, and the lowest cell that it shares there."""
+    cells, spans = tile.matrix("cells"), tile.matrix("span")
+    series, places = np.nonzero(cells < tile.series["cell"][0].as_py())
     lower_cells, numbers = np.unique(cells[series, places], return_inverse=True)
     member = np.zeros((len(cells), len(lower_cells)), np.float32)
     member[series, numbers] = 1
     (rows, row_of_pair), (columns, column_of_pair) = (np.unique(side, return_inverse=True) for side in (a, b))
-    return (member[rows] @ member[columns].T)[row_of_pair, column_of_pair] == 0
+    is_lowest = (member[rows] @ member[columns].T)[row_of_pair, column_of_pair] == 0
+    return is_lowest & (_windows(spans[a], spans[b]) == tile.matrix("window")[0]).all(axis=1)
 
 
-def _promising_members(series: DataFrame, threshold: float) -> DataFrame:
-    """The `key` and `cell` of each series that first meets a similar sketch in that cell."""
+def _promising_members(placed: DataFrame, threshold: float) -> DataFrame:
+    """Each series with each `cell` in which it first meets a similar sketch."""
+    members = placed.withColumn("cell", F.explode("cells"))
+    carried = members.drop("sketch").schema
 
     def visit(tile: Tile) -> Iterator[dict[str, pa.Array]]:
         sketches = tile.matrix("values").astype(np.float32)
-        promising = np.zeros(len(sketches), bool)
+        sketches /= np.linalg.norm(sketches, axis=1, keepdims=True)
+        least, promising = threshold - SKETCH_SLACK - sketches.shape[1] ** -0.5, np.zeros(len(sketches), bool)
         for left, right in tile.strip_pairs():
-            x, y = sketches[left], sketches[right]
-            similarity = x @ y.T / np.sqrt((x * x) @ (y != 0).T * ((x != 0) @ (y * y).T))
-            rows, columns = np.nonzero((similarity > threshold - SKETCH_SLACK) & (left[:, None] != right))
+            rows, columns = np.nonzero((sketches[left] @ sketches[right].T > least) & (left[:, None] != right))
             if len(rows):
                 first = _first_meeting(tile, left[rows], right[columns])
                 promising[left[rows[first]]] = promising[right[columns[first]]] = True
-        yield {name: tile.take(name, np.flatnonzero(promising)) for name in ("key", "cell")}
-
-    sketches = series.selectExpr("key", "sketch AS values", "cells", f"explode(array_remove(cells, {NO_CELL})) AS cell")
-    return compare_within(sketches, visit, f"key {type_of(series, 'key')}, cell bigint", by=["cell"]).distinct()
-
+        if promising.any():
+            yield {name: tile.take(name, np.flatnonzero(promising)) for name in carried.names}
 
-def _counted_once(tile: Tile, sparse: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Sparse series stand on both sides of their tiles, so two of them count in one order only."""
-    other_is_hashed = np.asarray(tile.take("hashed", other))
-    return other_is_hashed | (np.asarray(tile.take("key", sparse)) < np.asarray(tile.take("key", other)))
+    sketches = members.withColumnRenamed("sketch", "values")
+    return compare_within(sketches, visit, carried.toDDL(), by=["cell"]).distinct()
 
 
 def probable_linked_pairs(
@@ -119,17 +167,12 @@ def probable_linked_pairs(
 ) -> DataFrame:
     """Like `linked_pairs`, but a few pairs may be missed. All that are found are true, with exact figures.
 
-    Series too short or too sparse to hash are compared with every other. The pairs at risk are those of
-    two long series that overlap only briefly.
+    Every series is hashed, however short or gappy, and every date counts, however few series have it.
     """
+    if min_observations < MIN_OVERLAP:
+        raise ValueError(f"Hashing needs pairs with at least {MIN_OVERLAP} returns. Use `linked_pairs` for fewer.")
     series = checkpoint(series.where(F.size("days") > min_observations))
-    series = checkpoint(with_cells(series, seed).withColumn("hashed", F.array_max("cells") != NO_CELL))
-    schema = pair_schema(series)
-
-    in_cells = series.drop("sketch").join(_promising_members(series, threshold), "key")
-    visit_cell = link_visitor(threshold, min_observations, keep=_first_meeting)
-    visit_sparse = link_visitor(threshold, min_observations, keep=_counted_once)
-    whole = series.drop("sketch", "cells")
-    return compare_within(in_cells, visit_cell, schema, by=["cell"]).unionByName(
-        compare_between(whole.where("NOT hashed"), whole, visit_sparse, schema)
-    )
+    in_cells = series.join(_promising_members(with_cells(series, seed), threshold), "key")
+    visit = link_visitor(threshold, min_observations, keep=_first_meeting)
+    # Series with holes have several spans, and so may meet in several windows.
+    return compare_within(in_cells, visit, pair_schema(series), by=["cell"]).dropDuplicates(["first", "second"])

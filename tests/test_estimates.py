@@ -48,14 +48,35 @@ def test_hashed_search_finds_gappy_pairs_among_very_many_cells(spark, monkeypatc
     assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
 
 
-def test_hashed_search_compares_a_shrinking_share_of_the_pairs(spark):
+@pytest.mark.parametrize("overlap", [21, 30, 60])
+def test_hashed_search_finds_pairs_that_overlap_briefly(spark, overlap):
+    closes = random_walks(families=150, members=2, days=280, noise=0.2, gaps=0)
+    for pair in range(150):
+        start = 30 + 13 * (pair % 12)
+        closes[2 * pair, start + overlap :] = closes[2 * pair + 1, :start] = np.nan
+    series = packed(spark, closes)
+    assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
+
+
+def test_hashed_search_finds_pairs_on_thinly_quoted_dates_and_beside_long_holes(spark):
+    crowd = random_walks(families=400, members=1, days=280, noise=3, gaps=0)
+    crowd[:, :60] = crowd[:, ::7] = np.nan
+    closes = random_walks(families=30, members=2, days=280, noise=0.15, gaps=0)
+    closes[:20, 60:] = closes[20:40, np.arange(280) % 7 > 0] = closes[40::2, 150:279] = closes[41::2, :120] = np.nan
+    series = packed(spark, np.vstack([closes, crowd]))
+    assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
+
+
+@pytest.mark.parametrize("gaps", [0, 0.15])
+def test_hashed_search_compares_a_shrinking_share_of_the_pairs(spark, gaps):
     def compared_share(count):
-        cells = with_cells(packed(spark, random_walks(count, members=1, days=90, noise=0, gaps=0)))
+        cells = with_cells(packed(spark, random_walks(count, members=1, days=90, noise=0, gaps=gaps)))
         sizes = cells.selectExpr("explode(cells) AS cell").groupBy("cell").count()
         return sizes.selectExpr("sum(count * (count - 1))").first()[0] / count**2
 
     # Both sizes are past the point from which the number of directions grows with the number of series.
-    assert compared_share(12_000) < min(0.3 * compared_share(3_000), 0.11)
+    # Gaps at the ends make the spans ragged, which adds a few windows.
+    assert compared_share(12_000) < (0.45 * compared_share(3_000) if gaps else min(0.3 * compared_share(3_000), 0.11))
 
 
 def test_premium_quantiles_lie_within_half_a_percent_in_rank(spark, folder):
