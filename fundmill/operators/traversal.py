@@ -11,12 +11,39 @@ from collections import defaultdict, deque
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.operators.components import EDGES_PER_TASK, connected_components
 from fundmill.tasks import type_of
-from fundmill.workspace import stage
+from fundmill.workspace import scratch_folder, stage
+
+
+class _Steps:
+    """What a walk has settled so far. Each step adds a folder, and none is written twice."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._count = spark, scratch_folder(spark), 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        self._count += 1
+        rows.write.parquet(f"{self._folder}/{self._count}")
+        return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{self._count}")
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(self._folder, recursiveFileLookup=True)
+
+
+class _OpenLists:
+    """The neighbour lists that a walk still needs. They are written anew whenever half of them have been settled."""
+
+    def __init__(self, lists: DataFrame):
+        self.rows = lists.select("vertex", "neighbours")
+        self.vertices = lists.select("vertex").distinct().count()
+
+    def shrink(self, remaining: int, vertices: Callable[[], DataFrame], how: str) -> None:
+        if 2 * remaining <= self.vertices:
+            self.rows, self.vertices = stage(self.rows.join(vertices(), "vertex", how)), remaining
 
 
 def _with_components(lists: DataFrame, edges_per_task: int) -> DataFrame:
@@ -63,13 +90,15 @@ def _hops_in_task(component: pa.Table) -> pa.Table:
 
 
 def _hops_by_joins(lists: DataFrame) -> DataFrame:
-    reached = stage(lists.selectExpr("centre AS vertex", "0L AS hops").distinct())
-    depth = 0
-    while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():
-        depth += 1
-        seen = _sent_to_neighbours(lists, frontier.selectExpr("vertex", "hops + 1 AS hops"), "hops")
-        reached = stage(reached.unionByName(seen).groupBy("vertex").agg(F.min("hops").alias("hops")))
-    return reached
+    """Each step stores only the new frontier. Its neighbours lie in it, in the one before it or in the next."""
+    reached, open_lists = _Steps(lists.sparkSession), _OpenLists(lists)
+    before = frontier = reached.add(lists.selectExpr("centre AS vertex", "0L AS hops").distinct())
+    unreached = open_lists.vertices
+    while unreached := unreached - frontier.count():
+        seen = _sent_to_neighbours(open_lists.rows, frontier.selectExpr("vertex", "hops + 1 AS hops"), "hops")
+        open_lists.shrink(unreached, reached.read, "left_anti")
+        before, frontier = frontier, reached.add(seen.join(before.union(frontier), "vertex", "left_anti"))
+    return reached.read()
 
 
 def hops_from_centre(lists: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -98,14 +127,15 @@ def _substitutes_in_task(component: pa.Table) -> pa.Table:
 def _substitutes_by_joins(lists: DataFrame) -> DataFrame:
     """In each step, keep the vertices that come before all their undecided neighbours, and drop those neighbours."""
     undecided = stage(lists.selectExpr("vertex", "struct(-weight AS lightness, vertex) AS place").distinct())
-    kept = undecided.limit(0)
-    while not undecided.isEmpty():
-        rivals = _sent_to_neighbours(lists, undecided, "place").toDF("vertex", "rival")
-        leading = undecided.join(rivals, "vertex", "left").where("rival IS NULL OR place < rival").drop("rival")
-        kept = stage(kept.unionByName(leading).hint("rebalance"))
-        beaten = _sent_to_neighbours(lists, kept, "place")
-        undecided = stage(undecided.join(kept.unionByName(beaten), "vertex", "left_anti"))
-    return _sent_to_neighbours(lists, kept, "place").selectExpr("vertex", "place.vertex AS substitute")
+    kept, open_lists = _Steps(lists.sparkSession), _OpenLists(lists)
+    while remaining := undecided.count():
+        open_lists.shrink(remaining, lambda: undecided, "left_semi")
+        rivals = _sent_to_neighbours(open_lists.rows, undecided, "place").toDF("vertex", "rival")
+        contested = undecided.join(rivals, "vertex", "left")
+        leading = kept.add(contested.where("rival IS NULL OR place < rival").drop("rival"))
+        beaten = _sent_to_neighbours(open_lists.rows, leading, "place")
+        undecided = stage(undecided.join(leading.unionByName(beaten), "vertex", "left_anti"))
+    return _sent_to_neighbours(lists, kept.read(), "place").selectExpr("vertex", "place.vertex AS substitute")
 
 
 def greedy_substitutes(vertices: DataFrame, lists: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -9,6 +9,8 @@ from fundmill.operators import components
 from fundmill.operators.components import connected_components, with_group_size
 from fundmill.operators.traversal import greedy_substitutes, hops_from_centre
 from tests.comparison import assert_same_rows
+from tests.series import as_quotes, random_walks
+from tests.test_queries import check_query
 
 # A hub with a tail and a shortcut, a clique, a short chain and a single edge.
 EDGES = [(9, spoke) for spoke in range(3, 9)] + [(3, 2), (2, 1), (1, 0), (0, 10), (4, 2)]
@@ -96,3 +98,12 @@ def test_substitutes_follow_the_greedy_order(spark, edges_per_task):
         expected.append((vertex, weights[vertex], substitute))
     vertices = spark.createDataFrame(weights.items(), "vertex long, weight long")
     assert_same_rows(greedy_substitutes(vertices, lists_of(spark, EDGES), edges_per_task), expected)
+
+
+@pytest.mark.parametrize("name", ["related_groups", "group_chain_depth", "distinct_index_selection"])
+def test_group_queries_give_the_same_rows_by_joins(spark, tmp_path, monkeypatch, name):
+    for operator in (connected_components, hops_from_centre, greedy_substitutes):
+        monkeypatch.setattr(operator, "__defaults__", (*operator.__defaults__[:-1], 3))
+    closes = random_walks(families=4, members=8, days=60, noise=0.3, gaps=0.02)
+    as_quotes(spark, closes).write.parquet(str(tmp_path / "index_quotes.parquet"))
+    check_query(spark, name, str(tmp_path))
