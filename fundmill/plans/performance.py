@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundmill.functions.columns import first_label
 from fundmill.functions.numbers import SCALE, is_positive
 from fundmill.functions.statistics import pearson, relative_change
 from fundmill.functions.text import fund_number
@@ -19,6 +20,9 @@ from fundmill.schemas import BAR_KEY
 # No fund pays out a third of its value at once, so a factor that rises this much means a split.
 MIN_SPLIT_RATIO = 1.5
 
+# The smallest usual split gives 11 units for 10, so a rise clearly below that is a payout.
+MAX_PAYOUT_RATIO = 1.09
+
 
 def factor_in_force() -> Column:
     """Window: a bar's `adjfactor` if it is usable, else the fund's latest earlier usable one, else 1."""
@@ -47,20 +51,24 @@ def adjusted_returns(primary_bars: DataFrame) -> DataFrame:
     )
 
 
-def corporate_actions(primary_bars: DataFrame) -> DataFrame:
+def corporate_actions(
+    primary_bars: DataFrame, max_payout_ratio: float = MAX_PAYOUT_RATIO, min_split_ratio: float = MIN_SPLIT_RATIO
+) -> DataFrame:
     """Each change of a fund's adjustment factor, as a `payout`, a `split` or a `merger` of units.
 
     A payout lowers the price by what is paid, so its size per unit follows from the ratio of the factors.
+    Between the two limits, a large payout looks just like a small split. Such a change is `doubtful` and gets no size.
     """
     by_date = Window.partitionBy("code").orderBy("dt")
-    kind = f"IF(factor_ratio < 1, 'merger', IF(factor_ratio < {MIN_SPLIT_RATIO}, 'payout', 'split'))"
+    ratio = F.col("factor_ratio")
+    kind = first_label({"merger": ratio < 1, "payout": ratio <= max_payout_ratio, "split": ratio >= min_split_ratio})
     return (
         current_primary_bars(primary_bars)
         .where((F.col("close") > 0) & is_positive("adjfactor"))
         .withColumn("before", F.lag(F.struct("dt", "close", "adjfactor")).over(by_date))
         .where("adjfactor != before.adjfactor")
         .withColumn("factor_ratio", F.expr("adjfactor / before.adjfactor"))
-        .withColumn("kind", F.expr(kind))
+        .withColumn("kind", kind.otherwise("doubtful"))
         .selectExpr(
             *BAR_KEY,
             "before.dt AS previous_dt",

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.functions.statistics import pearson
 from fundmill.operators import components, correlation
 from fundmill.operators.correlation import NEAR_IDENTICAL
-from fundmill.operators.returns import aligned_returns, with_mean_ranks
+from fundmill.operators.returns import aligned_returns, pair_coefficients, with_mean_ranks
 from fundmill.plans import similarity
 from fundmill.plans.indices import current_closes
 from fundmill.queries import sql
@@ -59,46 +58,40 @@ def pair_average_ranks(spark: SparkSession, folder: str) -> DataFrame:
 PAIR_AVERAGE_RANKS_SQL = f"SELECT code, tracking, dt, x_rank AS index_rank, y_rank AS fund_rank FROM {sql.FUND_RETURNS}"
 
 
-def above_both_thresholds(spark: SparkSession, folder: str, threshold: float = NEAR_IDENTICAL) -> DataFrame:
-    """The funds that are nearly identical to their own index by both correlations."""
-    return (
-        _ranked_returns(spark, folder)
-        .groupBy(*FUND_AND_INDEX)
-        .agg(
-            F.count("*").alias("observations"),
-            pearson("x_return", "y_return").alias("pearson"),
-            pearson("x_rank", "y_rank").alias("spearman"),
-        )
-        .where((F.col("pearson") > threshold) & (F.col("spearman") > threshold))
-    )
-
+def _coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return pair_coefficients(_ranked_returns(spark, folder), FUND_AND_INDEX)
 
-ABOVE_BOTH_THRESHOLDS_SQL = f"""
-    SELECT * FROM {sql.coefficients(sql.FUND_RETURNS, "code, tracking")} WHERE pearson > 0.91 AND spearman > 0.91"""
 
-
-def _index_series(spark: SparkSession, folder: str) -> DataFrame:
-    return similarity.index_series(LandedTables(spark, folder).index_quotes)
+FUND_COEFFICIENTS = sql.coefficients(sql.FUND_RETURNS, "code, tracking")
 
 
 def pair_pearson(spark: SparkSession, folder: str) -> DataFrame:
-    """The Pearson correlation of the returns of every pair of indices."""
-    return correlation.all_pearson(_index_series(spark, folder))
+    """The Pearson correlation of the returns of each fund and its index."""
+    return _coefficients(spark, folder).drop("spearman")
 
 
-PAIR_PEARSON_SQL = f"SELECT * EXCLUDE (spearman) FROM {sql.CORRELATIONS}"
+PAIR_PEARSON_SQL = f"SELECT * EXCLUDE (spearman) FROM {FUND_COEFFICIENTS}"
 
 
 def pair_spearman(spark: SparkSession, folder: str) -> DataFrame:
-    """The Spearman correlation of the returns of every pair of indices."""
-    return correlation.all_correlations(_index_series(spark, folder)).drop("pearson")
+    """The Spearman correlation of the returns of each fund and its index."""
+    return _coefficients(spark, folder).drop("pearson")
+
+
+PAIR_SPEARMAN_SQL = f"SELECT * EXCLUDE (pearson) FROM {FUND_COEFFICIENTS}"
+
+
+def above_both_thresholds(spark: SparkSession, folder: str, threshold: float = NEAR_IDENTICAL) -> DataFrame:
+    """The funds that are nearly identical to their own index by both correlations."""
+    return _coefficients(spark, folder).where((F.col("pearson") > threshold) & (F.col("spearman") > threshold))
 
 
-PAIR_SPEARMAN_SQL = f"SELECT * EXCLUDE (pearson) FROM {sql.CORRELATIONS}"
+ABOVE_BOTH_THRESHOLDS_SQL = f"SELECT * FROM {FUND_COEFFICIENTS} WHERE pearson > 0.91 AND spearman > 0.91"
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation.spanning_links(_index_series(spark, folder), [NEAR_IDENTICAL])
+    series = similarity.index_series(LandedTables(spark, folder).index_quotes)
+    return correlation.spanning_links(series, [NEAR_IDENTICAL])
 
 
 def correlated_members(spark: SparkSession, folder: str) -> DataFrame:
