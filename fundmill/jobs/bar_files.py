@@ -1,25 +1,26 @@
 """Jobs that turn delivered files into bars and combine the two feeds."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.functions.text import fund_number
 from fundmill.jobs.outputs import Outputs
-from fundmill.operators.screening import split_flagged
+from fundmill.operators.screening import screen, split_flagged
 from fundmill.plans import bars, reconcile
-from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, PRIMARY_BAR
-from fundmill.sources.arrow_ipc import read_arrow, scan_arrow, write_arrow
+from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, HISTORY_BAR, PRIMARY_BAR
+from fundmill.sources.arrow_ipc import latest_date, read_arrow, scan_arrow, write_arrow
 from fundmill.sources.exports import read_day_export, read_history_export
 from fundmill.sources.supplement import read_supplement_export
+from fundmill.workspace import side_by_side, stage
 
 
-def _publish(
-    rows: DataFrame, outputs: Outputs, job: str, day: str, rejected: DataFrame, compression: str | None = "zstd"
-) -> DataFrame:
-    """Write sorted Arrow files as `JOB-DAY`, and the rejected input as the job's quarantine table."""
-    write = partial(write_arrow, rows, outputs.root, f"{job}-{day}", BAR_KEY, compression)
-    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, job, rejected))
+def _publish_history(stored: DataFrame, outputs: Outputs, job: str, rejected: DataFrame) -> str:
+    """Write sorted Arrow files as `JOB-until-DATE`, and the rejected input as the job's quarantine table."""
+    write = partial(write_arrow, stored, outputs.root, f"{job}-until-{{last_dt}}", BAR_KEY, from_storage=True)
+    return outputs.store_and_set_aside(write, job, rejected)
 
 
 def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
@@ -30,10 +31,23 @@ def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
     return readable.drop("line")
 
 
-def build_history_bars(export: str, outputs: Outputs) -> DataFrame:
+def load_supplement_lines(export: str, outputs: Outputs) -> DataFrame:
+    """The typed, unscaled lines of GBK supplement files that name a fund and a day. All others are set aside."""
+    faults = {"bad_code": F.isnull(fund_number("code")), "no_date": F.isnull("dt")}
+    readable, unreadable = screen(read_supplement_export(outputs.spark, export), faults, staged=True)
+    outputs.set_aside("supplement_lines", unreadable)
+    return readable.drop("line")
+
+
+def write_history_bars(export: str, outputs: Outputs) -> str:
     """From 13-column history exports to fixed-point bars in Arrow files named by their latest date."""
     history, rejected = bars.history_bars(read_history_export(outputs.spark, export), staged=True)
-    return _publish(history, outputs, "history_bars", "until-{last_dt}", rejected)
+    return _publish_history(history, outputs, "history_bars", rejected)
+
+
+def build_history_bars(export: str, outputs: Outputs) -> DataFrame:
+    """The bars that `write_history_bars` publishes."""
+    return read_arrow(outputs.spark, write_history_bars(export, outputs))
 
 
 def load_archive(archive: str, outputs: Outputs) -> DataFrame:
@@ -49,22 +63,41 @@ def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
 
     A damaged primary file fails the job, since the result would look complete without its bars.
     """
-    supplement, rejected = reconcile.supplement_rows(read_supplement_export(outputs.spark, export), staged=True)
-    reconciled = reconcile.reconciled_history(read_arrow(outputs.spark, primary, PRIMARY_BAR), supplement)
-    return _publish(reconciled, outputs, "reconciled_history", "until-{last_dt}", rejected)
+    (supplement, rejected), primary_bars = side_by_side(
+        outputs.spark,
+        lambda: reconcile.supplement_rows(read_supplement_export(outputs.spark, export), staged=True),
+        lambda: stage(read_arrow(outputs.spark, primary, PRIMARY_BAR)),
+    )
+    reconciled = stage(reconcile.reconciled_history(primary_bars, supplement))
+    return read_arrow(outputs.spark, _publish_history(reconciled, outputs, "reconciled_history", rejected))
 
 
 def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
     """Add turnover and NAV from the undated one-day export to the latest day of the primary bars."""
-    day = bars.last_trade_date(read_arrow(outputs.spark, primary, "dt date"))
+    day = latest_date(outputs.spark, primary)
     supplement, rejected = reconcile.day_supplement_rows(read_day_export(outputs.spark, export), day)
-    day_bars = read_arrow(outputs.spark, primary, PRIMARY_BAR).where(F.col("dt") == day)
-    reconciled = reconcile.match_closes(day_bars, supplement)
-    return _publish(reconciled, outputs, "reconciled_day", str(day or "undated"), rejected, compression=None)
+    name = f"reconciled_day-{day or 'undated'}"
+
+    def write() -> str:
+        day_bars = stage(read_arrow(outputs.spark, primary, PRIMARY_BAR, day))
+        return write_arrow(reconcile.match_closes(day_bars, supplement), outputs.root, name, BAR_KEY, compression=None)
+
+    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, name, rejected))
 
 
 def merge_feed_histories(vendor_bars: DataFrame, primary_bars: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the vendor's fixed-point history joined to the primary bars, with the fields of both."""
+    """Store the vendor's landed history in fixed point, joined to the primary bars, with the fields of both."""
     history, rejected = bars.history_bars(vendor_bars)
-    merged = reconcile.merged_histories(history, primary_bars)
-    return _publish(merged, outputs, "merged_bars", "until-{last_dt}", rejected)
+    merged = stage(reconcile.merged_histories(history, primary_bars))
+    return read_arrow(outputs.spark, _publish_history(merged, outputs, "merged_bars", rejected))
+
+
+def merge_arrow_histories(vendor: str, primary: str, day: date, outputs: Outputs) -> DataFrame:
+    """The same join from the Arrow files of both feeds, through `day` and named by it. A damaged file fails the job."""
+
+    def decoded(path: str, schema: str) -> DataFrame:
+        return stage(read_arrow(outputs.spark, path, schema).where(F.col("dt") <= day))
+
+    feeds = side_by_side(outputs.spark, partial(decoded, vendor, HISTORY_BAR), partial(decoded, primary, PRIMARY_BAR))
+    path = write_arrow(reconcile.merged_histories(*feeds), outputs.root, f"merged_bars-{day}", BAR_KEY)
+    return read_arrow(outputs.spark, path)

@@ -10,7 +10,7 @@ from fundmill.plans import indices, quality, similarity
 from fundmill.plans.indices import QUOTE_KEY
 from fundmill.sources.arrow_ipc import arrow_columns, read_arrow, scan_arrow, write_arrow
 from fundmill.sources.landed import LandedTables
-from fundmill.workspace import side_by_side
+from fundmill.workspace import side_by_side, stage
 
 GROUP_SCHEMA = "index_code string, group_id string, group_size bigint"
 
@@ -38,7 +38,7 @@ def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
     columns = arrow_columns(spark, path)
     schema = f"{'index_code' if 'index_code' in columns else 'index'} string, dt date, close double"
     if "row_id" in columns:
-        quotes = read_arrow(spark, path, f"row_id bigint, {schema}")
+        quotes = stage(read_arrow(spark, path, f"row_id bigint, {schema}"))
     else:
         records, damaged_files = scan_arrow(spark, path, schema)
         if damaged := damaged_files.first():

@@ -1,5 +1,6 @@
 """Order-dependent results over groups of any size, without a window that sends a group to one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,6 +13,8 @@ from fundmill.workspace import checkpoint
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 IDS_PER_PARTITION = 2**33
 
+MIN_SORTED_ROWS, MAX_SORTED_ROWS = 25_000, 2_000_000
+
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Like `orderBy`, which would put all copies of a hot key into one partition.
@@ -21,6 +24,18 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
 
 
+def sort_by_rows(stored: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """Sort `count` rows into partitions with equal numbers of rows, even where one file holds all copies of a key.
+
+    Adaptive execution goes by compressed bytes, of which copies have next to none. The rows must come straight from
+    storage, so that a retried task numbers them in the same way.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / MAX_SORTED_ROWS), min(count // MIN_SORTED_ROWS, cores), 1)
+    ranged = stored.withColumn("_number", F.monotonically_increasing_id()).repartitionByRange(tasks, *order, "_number")
+    return ranged.sortWithinPartitions(*order).drop("_number")
+
+
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort `rows` and put a `position` from 1 in front. Rows that are equal in `order` may swap.
 

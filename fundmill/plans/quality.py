@@ -22,7 +22,8 @@ from fundmill.plans.bars import (
 from fundmill.plans.funds import record_per_fund
 from fundmill.plans.indices import QUOTE_KEY
 from fundmill.schemas import BAR_KEY, PRIMARY_VALUES
-from fundmill.sources.supplement import parse_supplement, split_contents, split_lines
+from fundmill.sources.csv_lines import split_contents
+from fundmill.sources.supplement import parse_supplement, split_lines
 
 # What a primary bar must not show, by the name of the rule.
 BAR_RULES = {

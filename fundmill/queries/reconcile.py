@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.jobs import bar_files, research
 from fundmill.jobs.outputs import Outputs
-from fundmill.plans.bars import last_trade_date
 from fundmill.plans.reconcile import agreement_by_day
 from fundmill.queries import sql
 from fundmill.schemas import PRICES, PRIMARY_COLUMNS
@@ -14,13 +13,17 @@ from fundmill.sources.landing import land_day_export, land_files
 from fundmill.workspace import side_by_side
 
 
+def _land_primary(primary_bars: DataFrame, outputs: Outputs) -> str:
+    return write_arrow(primary_bars.select(*PRIMARY_COLUMNS), outputs.path("inbox"), "primary", from_storage=True)
+
+
 def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
     """The primary bars with turnover and NAV from the vendor's GBK files, wherever the closes agree."""
     tables, outputs = LandedTables(spark, folder), Outputs(spark)
     export, primary = side_by_side(
         spark,
         lambda: land_files(tables.supplement_files, outputs.path("inbox/vendor"), "csv"),
-        lambda: write_arrow(tables.primary_bars.select(*PRIMARY_COLUMNS), outputs.path("inbox"), "primary"),
+        lambda: _land_primary(tables.primary_bars, outputs),
     )
     return bar_files.reconcile_history(export, primary, outputs)
 
@@ -28,11 +31,10 @@ def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_day(spark: SparkSession, folder: str) -> DataFrame:
     """The primary feed's latest day with turnover and NAV from the vendor's undated one-day export."""
     tables, outputs = LandedTables(spark, folder), Outputs(spark)
-    bars = tables.primary_bars.select(*PRIMARY_COLUMNS)
     export, primary = side_by_side(
         spark,
         lambda: land_day_export(tables.day_export, outputs.path("inbox/vendor")),
-        lambda: write_arrow(bars.where(bars["dt"] == last_trade_date(bars)), outputs.path("inbox"), "primary"),
+        lambda: _land_primary(tables.primary_bars, outputs),
     )
     return bar_files.reconcile_day(export, primary, outputs)
 

@@ -1,10 +1,12 @@
 """What each conversion of a column makes of the landed values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.functions import funds, numbers, text
-from fundmill.functions.columns import each
+from fundmill.functions.columns import any_of, each
 from fundmill.plans import bars, reconcile, snapshots
 from fundmill.plans.funds import feed_records, has_unreadable_maturity
 from fundmill.queries import sql
@@ -91,26 +93,31 @@ def numeric_code(spark: SparkSession, folder: str) -> DataFrame:
 NUMERIC_CODE_SQL = f"SELECT row_id, code, {sql.NUMBER} AS number FROM vendor_bars"
 
 
+def _where_it_fits(rows: DataFrame, fields: Sequence[str], end: float) -> DataFrame:
+    overflows = any_of(numbers.fixed_point_overflows(name, end) for name in fields)
+    fitting = rows.where(~overflows.eqNullSafe(True))
+    return fitting.withColumns(each(numbers.fixed_point, fields)).select("row_id", *fields)
+
+
 def fixed_point_price(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor's prices and NAV in fixed point, for the lines on which they fit 32 bits."""
-    fields = (*PRICES, "netvalue")
-    return bars.to_fixed_point(LandedTables(spark, folder).vendor_bars, fields).accepted.select("row_id", *fields)
+    return _where_it_fits(LandedTables(spark, folder).vendor_bars, (*PRICES, "netvalue"), numbers.END_32)
 
 
 FIXED_POINT_PRICE_SQL = f"""
     SELECT row_id, {sql.each(sql.fixed, (*PRICES, "netvalue"))} FROM vendor_bars
-    WHERE {sql.NUMBER} IS NOT NULL AND {sql.fit(*PRICES, "netvalue")}"""
+    WHERE {sql.fit(*PRICES, "netvalue")}"""
 
 
 def fixed_point_amount(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor's money traded in fixed point with blanks as 0, for the lines on which it fits 63 bits."""
     filled = LandedTables(spark, folder).vendor_bars.withColumn("amount", numbers.zero_if_missing("amount"))
-    return bars.to_fixed_point(filled, ["amount"]).accepted.select("row_id", "amount")
+    return _where_it_fits(filled, ["amount"], numbers.END_64)
 
 
 FIXED_POINT_AMOUNT_SQL = f"""
     SELECT row_id, coalesce({sql.fixed("amount")}, 0) AS amount FROM vendor_bars
-    WHERE {sql.NUMBER} IS NOT NULL AND {sql.fit("amount")}"""
+    WHERE {sql.fit("amount")}"""
 
 
 def unsigned_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,24 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.functions.text import delivery_number, fund_number
+from fundmill.functions.text import delivery_number
+from fundmill.jobs.bar_files import load_supplement_lines
+from fundmill.jobs.outputs import Outputs
 from fundmill.operators.screening import split_flagged
 from fundmill.plans import snapshots, units, universe
 from fundmill.plans.universe import ALL_FUNDS, NON_MONEY_FUNDS
 from fundmill.queries import sql
 from fundmill.queries.defaults import AS_OF, HISTORY_START
 from fundmill.queries.units import IN_RANGE, UNITS_HISTORY_SQL, UNITS_NAV_HISTORY_SQL
-from fundmill.sources import exports, landing, supplement
+from fundmill.sources import exports, landing
 from fundmill.sources.landed import LandedTables
-from fundmill.workspace import scratch_folder, stage
+from fundmill.workspace import scratch_folder
 
 
 def scan_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """The readable lines of the GBK supplement files, typed by each file's own header and not yet scaled."""
-    files = landing.land_files(LandedTables(spark, folder).supplement_files, scratch_folder(spark), "csv")
-    lines = split_flagged(stage(supplement.read_supplement_export(spark, files))).accepted
-    numbered = lines.withColumns({"file_id": delivery_number("file"), "code": fund_number("code")})
-    return numbered.select("file_id", *exports.SUPPLEMENT_HEADERS)
+    outputs = Outputs(spark)
+    export = landing.land_files(LandedTables(spark, folder).supplement_files, outputs.path("inbox"), "csv")
+    lines = load_supplement_lines(export, outputs)
+    return lines.select(delivery_number("file").alias("file_id"), *exports.SUPPLEMENT_HEADERS)
 
 
 def scan_snapshot_tsv(spark: SparkSession, folder: str) -> DataFrame:

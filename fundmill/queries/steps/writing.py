@@ -20,7 +20,8 @@ from fundmill.workspace import checkpoint, scratch_folder
 def write_arrow_ipc(spark: SparkSession, folder: str) -> DataFrame:
     """The primary bars, written to sorted and compressed Arrow files with unsigned integers and read back."""
     primary = LandedTables(spark, folder).primary_bars.select(*PRIMARY_COLUMNS)
-    return arrow_ipc.read_arrow(spark, arrow_ipc.write_arrow(primary, scratch_folder(spark), "bars", BAR_KEY))
+    path = arrow_ipc.write_arrow(primary, scratch_folder(spark), "bars", BAR_KEY, from_storage=True)
+    return arrow_ipc.read_arrow(spark, path)
 
 
 WRITE_ARROW_IPC_SQL = "SELECT * EXCLUDE (row_id, landed_at) FROM primary_bars"

@@ -20,6 +20,10 @@ def typed(names: tuple[str, ...], data_type: str) -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
+HISTORY_BAR = (
+    f"code bigint, dt date, {typed(PRICES, 'bigint')}, volume double, amount bigint, turnover double, netvalue bigint"
+)
+
 PRIMARY_BAR = (
     f"code bigint, dt date, {typed(PRICES, 'bigint')}, volume bigint, amount bigint, "
     "trades_count bigint, adjfactor double"

@@ -3,25 +3,27 @@
 Files hold unsigned integers, which Spark lacks: reading widens them and writing narrows them again.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
-from itertools import groupby
+import posixpath
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fundmill.operators.ordering import sort_evenly
+from fundmill.operators.ordering import sort_by_rows
 from fundmill.operators.screening import Screened
 from fundmill.schemas import PRICES, ddl_of
-from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files
-from fundmill.sources.splits import SPLIT_SCHEMA, file_splits
+from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files, whole_file
+from fundmill.sources.splits import file_splits
 from fundmill.sources.versions import current_version, new_version
-from fundmill.tasks import Batches, arrow_schema, rows_in
-from fundmill.workspace import checkpoint
+from fundmill.tasks import Batches, arrow_schema, rows_in, runs_in
+from fundmill.workspace import stage
 
 # How the integer columns of a bar are stored in exchanged files.
 UNSIGNED_TYPES = {
@@ -30,47 +32,63 @@ UNSIGNED_TYPES = {
 }
 
 ROWS_PER_TRANSFER = 65_536
-DRAFTS = "_drafts"
 
 
-def _files(spark: SparkSession, path: str) -> list[DataFile]:
+def largest_value(data_type: pa.DataType) -> int:
+    """The most that both an unsigned type and a bigint can hold."""
+    return 2 ** min(data_type.bit_width, 63) - 1
+
+
+def _files(spark: SparkSession, path: str, day: date | None = None) -> list[DataFile]:
+    """The files at `path`. A published output lists its own, and knows which of them can hold `day`."""
     version = current_version(Folder(spark, path))
-    return list_data_files(spark, version.uri if version else path)
+    if version is None or "files" not in version.manifest:
+        return list_data_files(spark, version.uri if version else path)
+    return [
+        DataFile(f"{version.uri}/{file['name']}", file["name"], file["size"])
+        for file in version.manifest["files"]
+        if day is None or (file["first_dt"] and file["first_dt"] <= str(day) <= file["last_dt"])
+    ]
+
 
+def _decode(split: dict, schema: pa.Schema, day: date | None = None) -> Batches:
+    """The split's share of the file's records, as `schema`.
 
-def _decode(split: dict, schema: pa.Schema) -> Batches:
-    """The split's share of the file's record batches, as `schema`. Other columns are not decompressed."""
+    Other columns are not decompressed, and of a record batch without `day` only the dates are.
+    """
     system, location = arrow_location(split["uri"])
     with system.open_input_file(location) as source:
         names = pa.ipc.open_file(source).schema.names
-        if missing := [name for name in schema.names if name not in names]:
-            raise pa.ArrowInvalid(f"{split['file']} lacks the columns {missing}")
-        wanted = pa.ipc.IpcReadOptions(included_fields=[names.index(name) for name in schema.names])
-        reader = pa.ipc.open_file(source, options=wanted)
+
+        def reader_of(columns: list[str]) -> pa.RecordBatchFileReader:
+            if missing := [name for name in columns if name not in names]:
+                raise pa.ArrowInvalid(f"{split['file']} lacks the columns {missing}")
+            return pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=[*map(names.index, columns)]))
+
+        reader, dates = reader_of(schema.names), day and reader_of(["dt"])
         count, part, parts = reader.num_record_batches, split["part"], split["parts"]
         for number in range(count * part // parts, count * (part + 1) // parts):
+            on_day = day and pc.equal(dates.get_batch(number)["dt"].cast(pa.date32()), day)
+            if day and not on_day.true_count:
+                continue
             batch = reader.get_batch(number).select(schema.names)
             batch.validate(full=True)
+            batch = batch.filter(on_day) if day else batch
             for start in range(0, batch.num_rows, ROWS_PER_TRANSFER):
                 yield batch.slice(start, ROWS_PER_TRANSFER).cast(schema)
 
 
-def _inspect(split: dict, schema: pa.Schema) -> dict:
-    """Count the split's records, or say what is wrong with its content."""
-    for _ in range(2):
-        try:
-            return {**split, "records": sum(batch.num_rows for batch in _decode(split, schema))}
-        except MemoryError:
-            raise
-        except (pa.ArrowException, OSError) as error:
-            problem = str(error)
-        # Damaged content and failing storage raise the same errors. Reading the bare bytes fails the
-        # task if the storage is at fault, so that Spark retries it and no sound file is set aside.
-        system, location = arrow_location(split["uri"])
-        with system.open_input_stream(location, compression=None) as source:
-            while source.read(2**20):
-                pass
-    return {**split, "records": 0, "problem": problem}
+def _is_damaged(split: dict, schema: pa.Schema) -> bool:
+    """Damaged content and failing storage raise the same errors. Damage persists while the bare bytes can be read."""
+    system, location = arrow_location(split["uri"])
+    with system.open_input_stream(location, compression=None) as source:
+        while source.read(2**20):
+            pass
+    try:
+        sum(map(len, _decode(split, schema)))
+    except (pa.ArrowException, OSError) as error:
+        return not isinstance(error, MemoryError)
+    return False
 
 
 def arrow_columns(spark: SparkSession, path: str) -> list[str]:
@@ -80,10 +98,11 @@ def arrow_columns(spark: SparkSession, path: str) -> list[str]:
         return pa.ipc.open_file(source).schema.names
 
 
-def read_arrow(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_arrow(spark: SparkSession, path: str, schema: str | None = None, day: date | None = None) -> DataFrame:
     """Read the columns in `schema` from a file, a folder of files or an output of `write_arrow`.
 
-    An output of `write_arrow` knows its own schema. A damaged file fails the read.
+    An output of `write_arrow` knows its own schema. With `day`, only the records with that `dt` are read. A damaged
+    file fails the read. Each action decodes the files again, so `stage` a result that is used more than once.
     """
     if schema is None:
         version = current_version(Folder(spark, path))
@@ -94,75 +113,83 @@ def read_arrow(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
     def decode(splits: Batches) -> Batches:
         for split in rows_in(splits):
-            yield from _decode(split, wanted)
+            yield from _decode(split, wanted, day)
 
-    return file_splits(spark, _files(spark, path)).mapInArrow(decode, schema)
+    return file_splits(spark, _files(spark, path, day)).mapInArrow(decode, schema)
 
 
-def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int | None = None) -> Screened:
-    """Read files that may be damaged, adding `file`, `file_number` in name order, and `position` from 1.
+def latest_date(spark: SparkSession, path: str) -> date | None:
+    """The highest `dt` at `path`, from the manifest if there is one and otherwise from that column alone."""
+    version = current_version(Folder(spark, path))
+    if version is None or "files" not in version.manifest:
+        return read_arrow(spark, path, "dt date").agg(F.max("dt")).first()[0]
+    dates = filter(None, (file["last_dt"] for file in version.manifest["files"]))
+    return max(map(date.fromisoformat, dates), default=None)
 
-    A first pass counts the records of every split and finds the damaged files. Those are rejected whole,
-    and the other splits learn where their numbering starts, so the records themselves are never shuffled.
-    """
-    wanted = arrow_schema(schema)
-    findings = f"{SPLIT_SCHEMA}, records bigint, problem string"
-    findings_schema = arrow_schema(findings)
 
-    def inspect(splits: Batches) -> Batches:
-        for batch in splits:
-            rows = [_inspect(split, wanted) for split in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, findings_schema)
+def scan_files(spark: SparkSession, files: Sequence[DataFile], schema: str, split_bytes: int | None = None) -> Screened:
+    """Read files that may be damaged, adding `file`, `file_number` in the given order, and `position` from 1.
+
+    Each split is decoded once into shared storage, and closes with a row that counts its records or names its damage.
+    From those rows, damaged files are rejected whole, and the other splits learn where their numbering starts.
+    """
+    decoded_ddl = f"file string, file_number long, part long, position long, records long, problem string, {schema}"
+    wanted, decoded_schema = arrow_schema(schema), arrow_schema(decoded_ddl)
 
     def decode(splits: Batches) -> Batches:
         for split in rows_in(splits):
-            position = split["first_position"]
-            for batch in _decode(split, wanted):
-                origin = {name: pa.repeat(split[name], batch.num_rows) for name in ("file", "file_number")}
-                positions = np.arange(position, position + batch.num_rows)
-                position += batch.num_rows
-                yield pa.record_batch({**origin, "position": positions, **dict(zip(batch.schema.names, batch.columns))})
-
-    of_file = Window.partitionBy("uri")
-    inspected = checkpoint(file_splits(spark, _files(spark, path), split_bytes).mapInArrow(inspect, findings))
-    numbered = inspected.withColumns(
-        {
-            "problem": F.min("problem").over(of_file),
-            "first_position": F.sum("records").over(of_file.orderBy("part")) - F.col("records") + 1,
-        }
+            records, problem = 0, None
+            origin = pa.RecordBatch.from_pylist([split], decoded_schema)
+            try:
+                for batch in _decode(split, wanted):
+                    own = dict(zip(wanted.names, batch.columns), position=records + 1 + np.arange(len(batch)))
+                    shared = origin.drop_columns(list(own)).take(np.zeros(len(batch), int))
+                    yield pa.record_batch(own | dict(zip(shared.schema.names, shared.columns)), schema=decoded_schema)
+                    records += len(batch)
+            except (pa.ArrowException, OSError) as error:
+                if not _is_damaged(split, wanted):
+                    raise
+                problem = str(error)
+            yield pa.RecordBatch.from_pylist([split | {"records": records, "problem": problem}], decoded_schema)
+
+    decoded = stage(file_splits(spark, files, split_bytes).mapInArrow(decode, decoded_ddl))
+    of_file = Window.partitionBy("file_number")
+    closings = decoded.where("records IS NOT NULL").select(
+        "file",
+        "file_number",
+        "part",
+        F.min("problem").over(of_file).alias("reason"),
+        (F.sum("records").over(of_file.orderBy("part")) - F.col("records")).alias("earlier"),
+    )
+    sound = closings.where("reason IS NULL").select("file_number", "part", "earlier")
+    records = decoded.where("position IS NOT NULL").join(sound, ["file_number", "part"])
+    return Screened(
+        records.select("file", "file_number", F.expr("earlier + position AS position"), *wanted.names),
+        closings.where("reason IS NOT NULL AND part = 0").select("file", "reason"),
     )
-    sound = numbered.where("problem IS NULL AND records > 0").repartition(inspected.rdd.getNumPartitions())
-    damaged = numbered.where("problem IS NOT NULL AND part = 0").selectExpr("file", "problem AS reason")
-    return Screened(sound.mapInArrow(decode, f"file string, file_number bigint, position bigint, {schema}"), damaged)
 
 
-def _narrow(batch: pa.RecordBatch, types: Mapping[str, pa.DataType]) -> pa.RecordBatch:
-    """Give columns their unsigned types. One with a value that would not fit stays signed."""
+def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int | None = None) -> Screened:
+    """`scan_files` for a file, or for the files of a folder in name order."""
+    return scan_files(spark, _files(spark, path), schema, split_bytes)
 
-    def narrowed(name: str) -> pa.Array:
-        column = batch.column(name)
-        try:
-            return column.cast(types[name]) if name in types and pa.types.is_integer(column.type) else column
-        except pa.ArrowInvalid:
-            return column
 
-    return pa.record_batch({name: narrowed(name) for name in batch.schema.names})
+def _encode(uri: str, schema: pa.Schema, batches: Batches, codec: str | None) -> dict:
+    """Write one file, and report its size and the range of its dates."""
+    dates = set()
+    with whole_file(uri) as sink:
+        with pa.ipc.new_file(sink, schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer:
+            for batch in filter(len, batches):
+                writer.write_batch(batch.cast(schema))
+                if "dt" in schema.names:
+                    dates.update(str(day) for day in pc.min_max(batch["dt"]).as_py().values() if day)
+        size = sink.tell()
+    return {"size": size, "first_dt": min(dates, default=None), "last_dt": max(dates, default=None)}
 
 
-def _encode(folder: str, schema: pa.Schema, batches: Batches, codec: str | None) -> dict:
-    """Write one uniquely named file, and report its name and latest date."""
-    name = f"{uuid.uuid4().hex}.arrow"
-    system, location = arrow_location(f"{folder}/{name}")
-    latest = []
-    with (
-        system.open_output_stream(location, compression=None) as sink,
-        pa.ipc.new_file(sink, schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer,
-    ):
-        for batch in batches:
-            writer.write_batch(batch)
-            if "dt" in schema.names:
-                latest.append(pc.max(batch.column("dt")).as_py())
-    return {"name": name, "last_dt": max(filter(None, latest), default=None)}
+def _file_schema(rows: DataFrame, types: Mapping[str, pa.DataType]) -> pa.Schema:
+    fields = to_arrow_schema(rows.schema)
+    return pa.schema({f.name: types.get(f.name, f.type) if pa.types.is_integer(f.type) else f.type for f in fields})
 
 
 def write_arrow(
@@ -172,34 +199,62 @@ def write_arrow(
     order: Sequence[str] = (),
     compression: str | None = "zstd",
     types: Mapping[str, pa.DataType] = UNSIGNED_TYPES,
+    from_storage: bool = False,
 ) -> str:
     """Publish `rows` as numbered Arrow files under `folder/name`, replacing an earlier output of that name.
 
-    `{last_dt}` in the name stands for the latest `dt` written, or `undated`. Every task attempt writes a
-    draft of its own, and only the drafts of successful attempts are published. Returns the output's path.
+    `{last_dt}` in the name stands for the latest `dt`, or `undated`. All files have one schema, in which a column stays
+    signed only if one of its values needs that. The manifest lists the types, and each file with its dates. `rows` are
+    read several times, so they are staged unless they come `from_storage` without a shuffle. Returns the path.
     """
-    parent = Folder(rows.sparkSession, folder)
-    parent.create(DRAFTS)
-    drafts = f"{parent.uri}/{DRAFTS}"
-    report = "name string, last_dt date"
+    rows = rows if from_storage else stage(rows)
+    unsigned = [field.name for field in _file_schema(rows, types) if pa.types.is_unsigned_integer(field.type)]
+    count, last_dt, *misfits = rows.selectExpr(
+        "count(*)",
+        "max(dt)" if "dt" in rows.columns else "NULL",
+        *(f"bool_or({column} < 0 OR {column} > {largest_value(types[column])})" for column in unsigned),
+    ).first()
+    schema = _file_schema(rows, {column: types[column] for column, misfit in zip(unsigned, misfits) if not misfit})
+
+    output = Folder(rows.sparkSession, f"{folder}/{name.replace('{last_dt}', str(last_dt or 'undated'))}")
+    report = "name string, size bigint, first_dt string, last_dt string"
     report_schema = arrow_schema(report)
+    with new_version(output) as version:
+        output.create(version.name)
+        uri = version.uri
 
-    def encode(batches: Batches) -> Batches:
-        narrowed = (_narrow(batch, types) for batch in batches)
-        for schema, alike in groupby(narrowed, key=lambda batch: batch.schema):
-            yield pa.RecordBatch.from_pylist([_encode(drafts, schema, alike, compression)], report_schema)
+        def write_part(number: int, batches: Batches) -> dict:
+            file = f"part-{number:06d}.arrow"
+            return {"name": file} | _encode(f"{uri}/{file}", schema, batches, compression)
 
-    files = (sort_evenly(rows, order) if order else rows).mapInArrow(encode, report).collect()
-    if not files:
-        nothing = _narrow(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)), types)
-        files = [_encode(drafts, nothing.schema, iter(()), compression)]
+        def write_task(batches: Batches) -> Batches:
+            if (first := next(batches, None)) is not None:
+                written = write_part(TaskContext.get().partitionId(), chain([first], batches))
+                yield pa.RecordBatch.from_pylist([written], report_schema)
 
-    last_dt = max(filter(None, (file["last_dt"] for file in files)), default="undated")
-    name = name.replace("{last_dt}", str(last_dt))
-    output = Folder(rows.sparkSession, f"{parent.uri}/{name}")
-    with new_version(output) as version:
-        output.create(version.name)
-        for number, file in enumerate(files):
-            parent.move(f"{DRAFTS}/{file['name']}", f"{name}/{version.name}/part-{number:06d}.arrow")
-        version.manifest = {"schema": ddl_of(rows)}
+        arranged = sort_by_rows(rows, order, count) if order else rows
+        files = arranged.mapInArrow(write_task, report).toArrow().to_pylist() or [write_part(0, iter(()))]
+        version.manifest = {"schema": ddl_of(rows), "types": {f.name: str(f.type) for f in schema}, "files": files}
     return output.uri
+
+
+def write_day_files(bars: DataFrame, days: Collection[date], folder: str, pattern: str) -> dict[date, DataFile]:
+    """Write the `bars` of each of `days` as one unsigned, uncompressed file sorted by `code`, even if there are none.
+
+    A file is named by `pattern.format(day=day)` below `folder`, and takes the place of an earlier one in a single step.
+    """
+    spark, schema = bars.sparkSession, _file_schema(bars, UNSIGNED_TYPES)
+    root, names = Folder(spark, folder), {day: pattern.format(day=day) for day in days}
+    uris = {day: f"{root.uri}/{name}" for day, name in names.items()}
+    for parent in set(map(posixpath.dirname, names.values())):
+        root.create(parent)
+
+    def write(batches: Batches) -> Batches:
+        for day, run in runs_in(batches, "dt"):
+            records = (batch.filter(batch["code"].is_valid()) for batch in run)
+            yield pa.record_batch({"dt": [day], "size": [_encode(uris[day], schema, records, None)["size"]]})
+
+    # A row without a code brings each day to a task, also a day without bars.
+    rows = bars.unionByName(spark.createDataFrame([(day,) for day in days], "dt date"), allowMissingColumns=True)
+    sizes = rows.repartition("dt").sortWithinPartitions("dt", "code").mapInArrow(write, "dt date, size bigint")
+    return {day: DataFile(uris[day], names[day], size) for day, size in sorted(sizes.collect())}

@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fundmill.functions.columns import first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
 from fundmill.schemas import HISTORY_NUMBERS
+from fundmill.sources.csv_lines import SINGLE_BYTES, cell_text, read_pieces, split_cells, with_header
+from fundmill.sources.files import list_data_files
 
 EXPORT_ENCODING = "GBK"
 
@@ -51,10 +53,6 @@ CSV_OPTIONS = {"header": True, "escape": '"'}
 # holds keeps a quoted empty cell apart from an absent one.
 TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t", "multiLine": True, "nullValue": "\uffff"}
 
-# No byte of a two-byte GBK character is a comma, quote, line break or digit. Lines can thus be split as
-# single bytes, which needs no GBK decoder and cannot fail on damaged text.
-SINGLE_BYTES = "ISO-8859-1"
-
 Parser = Callable[[str], Column]
 
 
@@ -87,11 +85,17 @@ def _text_schema(headers: Iterable[str]) -> StructType:
 
 
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read 13-column price histories by position, whatever their encoding. `name` is dropped."""
-    schema = _text_schema([*map(as_single_bytes, HISTORY_HEADERS.values()), "unused"])
-    cells = spark.read.options(**CSV_OPTIONS).csv(path, schema, encoding=SINGLE_BYTES).toDF(*HISTORY_HEADERS, "unused")
+    """Read 13-column price histories by position, whatever their encoding. `name` is dropped.
+
+    The first line of each file is skipped whatever it holds, and so are empty lines. Every other line gives a row.
+    """
+    pieces = with_header(read_pieces(spark, list_data_files(spark, path)))
+    # For a plain `explode`, Spark would split each piece once more just to see that it has lines.
+    lines = pieces.select("file", F.explode_outer("lines").alias("line")).dropna()
+    cells = lines.withColumn("cells", F.transform(split_cells("line"), cell_text))
+    picked = (F.get("cells", place).alias(name) for place, name in enumerate(HISTORY_HEADERS) if name != "name")
     parsers = {"dt": iso_date, **dict.fromkeys(HISTORY_NUMBERS, decimal_number)}
-    return parse_cells(_with_origin(cells.drop("name", "unused"), ","), parsers)
+    return parse_cells(cells.select(*picked, "file", "line"), parsers)
 
 
 def read_day_export(spark: SparkSession, path: str) -> DataFrame:

@@ -70,11 +70,12 @@ def draft_name() -> str:
 
 
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The PyArrow file system and path for a URI as `Folder.uri` spells it."""
-    scheme, _, rest = uri.partition(":")
+    """The PyArrow file system and path for a URI as `Folder.uri` spells it, with nothing escaped."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
     if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        return arrow_fs.LocalFileSystem(), path
+    system, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, posixpath.join(root, path.lstrip("/"))
 
 
 def list_data_files(spark: SparkSession, path: str, recursive: bool = False) -> list[DataFile]:

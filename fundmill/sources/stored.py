@@ -63,6 +63,10 @@ class StoredTable:
         """The current version. The frame stays valid after later writes."""
         return self._read_parts(lambda part: True)
 
+    def read_parts(self, names: Collection[str]) -> DataFrame:
+        """Read some parts without listing the folders of the others."""
+        return self._read_parts(set(names).__contains__)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
         """Publish `rows` as the new table and return it."""
         with new_version(self.root) as version:
@@ -78,12 +82,12 @@ class StoredTable:
         by_year = rows.withColumn("year", F.year("dt")).orderBy("year", *order)
         return self.replace(by_year, ["year"], check).drop("year")
 
-    def append(self, rows: DataFrame, part: str) -> None:
+    def append(self, rows: DataFrame, part: str, notes: dict[str, Any] | None = None) -> None:
         """Add `rows` under the name `part`. Appending under the same name again replaces them."""
         parts = self._manifest()["parts"]
         with new_version(self.root) as version:
             rows.write.parquet(version.uri, compression="zstd")
-            version.manifest = {"schema": ddl_of(rows), "parts": parts | {part: version.name}}
+            version.manifest = {"schema": ddl_of(rows), "parts": parts | {part: version.name}, "notes": notes}
 
 
 class DatedTable(StoredTable):
@@ -124,8 +128,7 @@ class DatedTable(StoredTable):
         return distinct_days(rows.select(self._period_start().alias("dt")))
 
     def read_periods(self, periods: Collection[date]) -> DataFrame:
-        """Read some periods without listing the folders of the others."""
-        return self._read_parts(set(map(str, periods)).__contains__)
+        return self.read_parts([str(start) for start in periods])
 
     def replace_periods(self, rows: DataFrame, periods: Collection[date], notes: dict[str, Any] | None = None) -> None:
         """Make `rows` the whole content of `periods`. A sorted table reads them more than once."""

@@ -1,42 +1,20 @@
 """The reader for the vendor's GBK files of close, turnover and NAV, whose column order differs from file to file."""
 
-import io
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.functions.columns import ColumnOrName, as_column
+from fundmill.functions.columns import ColumnOrName
 from fundmill.functions.text import decimal_number, iso_date
-from fundmill.sources.exports import SINGLE_BYTES, SUPPLEMENT_HEADERS, as_single_bytes, parse_cells
-from fundmill.sources.files import DataFile, arrow_location, list_data_files
-from fundmill.sources.splits import count_parts, file_splits
-from fundmill.tasks import Batches, rows_in
-
-# A comma and then one cell: quoted stretches, the last of which may be cut off, and any plain text.
-CSV_CELL = r',((?:"[^"]*+(?:"|\z))*+[^,]*+)'
-
-# Text is handed to Spark for parsing in pieces of at most about this size.
-PIECE_BYTES = 2**21
-
-
-def _split_cells(line: ColumnOrName) -> Column:
-    """The cells of a CSV line, quotes still in place. Most lines have none and take the quick way."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def _cell_text(cell: Column) -> Column:
-    unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
-    return F.nullif(F.when(cell.startswith('"'), unquoted).otherwise(cell), F.lit(""))
+from fundmill.sources.csv_lines import cell_text, read_pieces, split_cells, with_header
+from fundmill.sources.exports import SUPPLEMENT_HEADERS, as_single_bytes, parse_cells
+from fundmill.sources.files import DataFile, list_data_files
 
 
 def _layout(header: ColumnOrName) -> Column:
     """Where each supplement column stands in a header line, from 1; null unless all are there."""
-    names = F.transform(_split_cells(header), _cell_text)
+    names = F.transform(split_cells(header), cell_text)
     wanted = map(as_single_bytes, SUPPLEMENT_HEADERS.values())
     places = F.array(*(F.array_position(names, text) for text in wanted)).cast("array<int>")
     return F.when(F.array_min(places) > 0, places)
@@ -48,70 +26,36 @@ def split_lines(files: DataFrame) -> DataFrame:
     A content without such lines keeps one row, with nulls. `status` is `ok` if the header gives a `layout`
     of all five supplement columns, and otherwise `empty` or `missing_column`.
     """
-    status = "CASE WHEN layout IS NOT NULL THEN 'ok' WHEN length(content) = 0 THEN 'empty' ELSE 'missing_column' END"
-    body = F.array_remove(F.slice("lines", 2, F.array_size("lines")), "")
+    status = "CASE WHEN layout IS NOT NULL THEN 'ok' WHEN bytes = 0 THEN 'empty' ELSE 'missing_column' END"
     return (
-        files.withColumn("lines", F.split(F.decode("content", SINGLE_BYTES), r"\r?\n|\r\z"))
-        .withColumn("layout", _layout(F.get("lines", 0)))
+        with_header(files.withColumn("bytes", F.length("content")))
+        .withColumn("layout", _layout("header"))
         .withColumn("status", F.expr(status))
-        .select("*", F.posexplode_outer(body).alias("line_number", "line"))
-        .drop("content", "lines")
+        .select("*", F.posexplode_outer("lines").alias("line_number", "line"))
+        .drop("bytes", "header", "lines")
     )
 
 
 def parse_supplement(lines: DataFrame) -> DataFrame:
     """Pick and type the supplement columns of `split_lines`. Without a layout, all of them are null."""
     picked = {
-        name: _cell_text(F.try_element_at("cells", F.get("layout", number)))
+        name: cell_text(F.try_element_at("cells", F.get("layout", number)))
         for number, name in enumerate(SUPPLEMENT_HEADERS)
     }
-    cells = lines.withColumn("cells", _split_cells("line")).withColumns(picked).drop("layout", "cells")
+    cells = lines.withColumn("cells", split_cells("line")).withColumns(picked).drop("layout", "cells")
     return parse_cells(cells, {"dt": iso_date, **dict.fromkeys(("close", "turnover", "netvalue"), decimal_number)})
 
 
-def _pieces(file: BinaryIO, size: int, part: int = 0, parts: int = 1) -> Iterator[bytes]:
-    """A part of a file as small files of their own: the header line, then the lines that start in a byte range."""
-    header = file.readline()
-    count = count_parts(size / parts, PIECE_BYTES)
-    for piece in range(part * count, (part + 1) * count):
-        start, end = (size * edge // (parts * count) for edge in (piece, piece + 1))
-        file.seek(start)
-        file.readline()
-        yield header + file.read(end - file.tell()) + file.readline() if file.tell() <= end else header
-
-
-def _read_splits(splits: Batches) -> Batches:
-    for split in rows_in(splits):
-        system, location = arrow_location(split["uri"])
-        with io.BufferedReader(system.open_input_file(location)) as file:
-            for content in _pieces(file, split["size"], split["part"], split["parts"]):
-                yield pa.record_batch({"file": [split["file"]], "content": [content]})
-
-
-def _cut_contents(files: Batches) -> Batches:
-    for file in rows_in(files):
-        for piece, content in enumerate(_pieces(io.BytesIO(file["content"]), len(file["content"]))):
-            yield pa.record_batch({"file_id": [file["file_id"]], "piece": [piece], "content": [content]})
-
-
-def split_contents(files: DataFrame) -> DataFrame:
-    """Cut each `file_id`'s `content` into pieces that repeat its header, and deal them out over the cluster."""
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    pieces = files.select("file_id", "content").mapInArrow(_cut_contents, "file_id long, piece long, content binary")
-    return pieces.repartition(tasks, "file_id", "piece").drop("piece")
-
-
 def read_supplement_files(spark: SparkSession, files: Sequence[DataFile], split_bytes: int | None = None) -> DataFrame:
     """Read close, turnover and NAV from GBK files that differ in column order, each by its own header.
 
-    Spark's CSV source would apply one header to all files. Here every split brings its file's header
-    along, so that a large file is still read by many tasks and no line is shuffled. A file that is empty or
-    lacks a column gives no lines, but a row whose `reason` says so.
+    `line_order` rises through each `file`. A file that is empty or lacks a column gives no lines, but a row whose
+    `reason` says so.
     """
-    pieces = file_splits(spark, files, split_bytes).mapInArrow(_read_splits, "file string, content binary")
-    lines = split_lines(pieces).where("IF(status = 'ok', line IS NOT NULL, coalesce(line_number, 0) = 0)")
-    parsed = parse_supplement(lines).withColumn("reason", F.expr("IF(status = 'ok', reason, status)"))
-    return parsed.drop("status", "line_number")
+    lines = split_lines(read_pieces(spark, files, split_bytes))
+    reported = lines.where("IF(status = 'ok', line IS NOT NULL, piece = 0 AND coalesce(line_number, 0) = 0)")
+    added = {"reason": F.expr("IF(status = 'ok', reason, status)"), "line_order": F.expr("(piece << 32) + line_number")}
+    return parse_supplement(reported).withColumns(added).drop("status", "piece", "line_number")
 
 
 def read_supplement_export(spark: SparkSession, path: str) -> DataFrame:

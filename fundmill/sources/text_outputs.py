@@ -1,19 +1,19 @@
 """Results for readers without Spark: CSV tables and JSON lists of codes."""
 
-import json
 import re
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmill.schemas import ddl_of
 from fundmill.sources.exports import CSV_OPTIONS, TSV_OPTIONS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.versions import Version, current_version, new_version
-from fundmill.tasks import Batches, for_each_partition, rows_in
+from fundmill.tasks import Batches, for_each_partition, runs_in
+from fundmill.workspace import stage
 
 # Spark's CSV writer trims values unless it is told not to.
 KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -56,16 +56,17 @@ def write_code_lists(codes: DataFrame, path: str, required: str | None = None) -
         folder = version.uri
 
         def write(batches: Batches) -> None:
-            for name, members in groupby(rows_in(batches), itemgetter("list_name")):
+            for name, run in runs_in(batches, "list_name"):
                 with whole_file(f"{folder}/{_file_name(name)}") as stream:
-                    opening = "["
-                    for member in members:
-                        stream.write(f"{opening}\n  {json.dumps(member['code'])}".encode())
-                        opening = ","
+                    for number, batch in enumerate(run):
+                        entries = pa.ListArray.from_arrays([0, len(batch)], batch["entry"].cast(pa.string()))
+                        stream.write(b",\n" if number else b"[\n")
+                        stream.write(pc.binary_join(entries, ",\n")[0].as_buffer())
                     stream.write(b"\n]\n")
 
         lists = codes.select("list_name", "code").distinct().repartition("list_name")
-        for_each_partition(lists.sortWithinPartitions("list_name", "code"), write)
+        entry = F.regexp_replace(F.to_json(F.array("code")), r"(?s)^\[(.*)\]\z", "  $1").alias("entry")
+        for_each_partition(lists.sortWithinPartitions("list_name", "code").select("list_name", entry), write)
         if required and not root.has(f"{version.name}/{_file_name(required)}"):
             root.write_text(f"{version.name}/{_file_name(required)}", "[]\n")
 
@@ -76,11 +77,15 @@ def write_code_list(codes: DataFrame, path: str) -> None:
 
 
 def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Read back published lists as `list_name`, `position` from 1, and `code`."""
-    files = spark.read.text(_published(spark, path).uri, wholetext=True)
+    """Read back published lists as `list_name`, `position` from 1, and `code`. Many tasks share a long file."""
     # Spark reports file names as in a URI, so the escapes of `_file_name` are themselves escaped.
-    entries = files.select(
-        F.url_decode(F.url_decode(F.substring_index("_metadata.file_name", ".", 1))).alias("list_name"),
-        F.posexplode(F.from_json("value", "array<string>")).alias("offset", "code"),
-    )
-    return entries.selectExpr("list_name", "offset + 1L AS position", "code")
+    name = F.url_decode(F.url_decode(F.substring_index("_metadata.file_name", ".", 1))).alias("list_name")
+    code = F.from_json(F.format_string("[%s]", F.rtrim("value", F.lit(","))), "array<string>")[0].alias("code")
+    lines = spark.read.text(_published(spark, path).uri).where(F.col("value").startswith(" "))
+    entries = stage(lines.select(name, "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"), code))
+
+    block = ["list_name", "file_block_start"]
+    through_block = F.sum("count").over(Window.partitionBy("list_name").orderBy("file_block_start"))
+    blocks = entries.groupBy(block).agg(F.count("*").alias("count"), F.max("id").alias("last_id"))
+    shifts = blocks.select(*block, (through_block - F.col("last_id")).alias("shift"))
+    return entries.join(shifts, block).selectExpr("list_name", "id + shift AS position", "code")

@@ -1,8 +1,11 @@
 """Small helpers for the functions that run inside tasks on Arrow batches."""
 
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,16 @@ def rows_in(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def runs_in(batches: Batches, column: str) -> Iterator[tuple[Any, Batches]]:
+    """Each value of a sorted `column` with its rows, which stream through however many they are."""
+    slices = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch[column]).run_ends.to_pylist()])
+    )
+    return groupby(slices, lambda rows: rows[column][0].as_py())
+
+
 def for_each_partition(rows: DataFrame, action: Callable[[Batches], None]) -> None:
     """Like `DataFrame.foreachPartition`, without pickling each row. A task may run more than once."""
 

@@ -12,6 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fundmill.queries import sql
+from fundmill.queries.bars import DAILY_BARS_BACKFILL_SQL, HISTORY_BARS_SQL
+from fundmill.queries.defaults import AS_OF
+from fundmill.queries.funds import FUND_CODE_LIST_SQL
 from fundmill.schemas import PRIMARY_COLUMNS, PRIMARY_VALUES
 from fundmill.sources.exports import SUPPLEMENT_HEADERS
 from tests.comparison import arrow_rows, run_sql
@@ -61,7 +64,7 @@ def _typed_supplement(header: list[str], lines: list[dict[int, str]]) -> Iterato
     for cells in lines:
         try:
             code, day, *numbers = (cells.get(header.index(name)) for name in SUPPLEMENT_HEADERS.values())
-            yield _fund(code), _date(day), *map(_number, numbers)
+            yield None if _fund(code) is None else code, _date(day), *map(_number, numbers)
         except ValueError:
             continue
 
@@ -76,16 +79,20 @@ def scan_csv_positional(folder: str) -> Iterator[tuple]:
                 continue
 
 
-def scan_csv_by_header(folder: str) -> Iterator[tuple]:
+def _supplement_lines(folder: str) -> Iterator[tuple]:
     for file, header, lines in _csv_files(folder, "supplement"):
         yield from ((file["file_id"], *line) for line in _typed_supplement(header, lines))
 
 
+def scan_csv_by_header(folder: str) -> Iterator[tuple]:
+    return (line for line in _supplement_lines(folder) if None not in line[:3])
+
+
 def stream_export_files(folder: str) -> Iterator[tuple]:
-    for file_id, fund, day, close, turnover, netvalue in scan_csv_by_header(folder):
+    for file_id, code, day, close, turnover, netvalue in _supplement_lines(folder):
         try:
-            if fund is not None:
-                yield file_id, fund, day, _fixed(close), turnover, _fixed(netvalue)
+            if code is not None:
+                yield file_id, _fund(code), day, _fixed(close), turnover, _fixed(netvalue)
         except ValueError:
             continue
 
@@ -105,7 +112,7 @@ def export_file_audit(folder: str) -> Iterator[tuple]:
         complete = set(SUPPLEMENT_HEADERS.values()) <= set(header)
         status = "ok" if complete else "missing_column" if file["content"] else "empty"
         readable = [line[:2] for line in _typed_supplement(header, lines) if None not in line[:2]]
-        funds, days = {fund for fund, _ in readable}, [day for _, day in readable]
+        funds, days = {_fund(code) for code, _ in readable}, [day for _, day in readable]
         span = min(days, default=None), max(days, default=None)
         yield file["file_id"], status, len(lines), len(readable), len(funds), *span
 
@@ -145,3 +152,30 @@ def distinct_index_selection(folder: str) -> Iterator[tuple]:
         if substitute == code:
             kept.append(code)
         yield code, closes, substitute == code, substitute
+
+
+def history_build_run(folder: str) -> Iterator[tuple]:
+    listed, primary = {_fund(code) for _, code in arrow_rows(run_sql(FUND_CODE_LIST_SQL, folder))}, {}
+    for code, day, *prices, close, volume, amount, trades, factor, _ in consolidate_bar_history(folder):
+        narrow = [value or 0 for value in (*prices, close, trades)]
+        if code in listed and day <= AS_OF and min(*narrow, volume or 0, amount or 0) >= 0 and max(narrow) < 2**32:
+            primary[code, day, close] = (*prices, volume, amount, trades, factor)
+    for bar in arrow_rows(run_sql(HISTORY_BARS_SQL, folder)):
+        if added := primary.get((*bar[:2], bar[6])):
+            yield bar + added
+
+
+def splice_bar_history(folder: str) -> Iterator[tuple]:
+    def hundredfold_over(volume: int | None, divisor: float | None) -> float | None:
+        return volume * 100.0 / divisor if (volume or 0) > 0 and 0 < (divisor or 0) < math.inf else None
+
+    lines = {line[1:4]: line[4:] for line in sorted(stream_export_files(folder), key=lambda line: line[0])}
+    bars = {}
+    for bar in arrow_rows(run_sql(f"SELECT {', '.join(PRIMARY_COLUMNS)} FROM {sql.PRIMARY_BARS}", folder)):
+        if line := lines.get((*bar[:2], bar[6])):
+            volume, (turnover, netvalue) = bar[7], line
+            units = hundredfold_over(volume, turnover)
+            bars[bar[:2]] = (*bar, 0.0 if volume == 0 else turnover, netvalue, units, "history")
+    for *bar, netvalue, units in arrow_rows(run_sql(DAILY_BARS_BACKFILL_SQL, folder)):
+        bars[bar[0], bar[1]] = (*bar, hundredfold_over(bar[7], units) if bar[7] else 0.0, netvalue, units, "daily")
+    yield from bars.values()

@@ -7,9 +7,11 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from fundmill.jobs.indices import read_quote_files
+from fundmill.operators import ordering
 from fundmill.plans.indices import current_closes
 from fundmill.sources import splits
-from fundmill.sources.arrow_ipc import read_arrow, scan_arrow, write_arrow
+from fundmill.sources.arrow_ipc import latest_date, read_arrow, scan_arrow, write_arrow
+from fundmill.sources.files import arrow_location
 from tests.comparison import arrow_rows, assert_same_rows
 from tests.plans import physical_plan
 from tests.tables import arrow_bytes
@@ -22,8 +24,8 @@ def written_tables(path: str, version: int = 1) -> list[pa.Table]:
     return [pa.ipc.open_file(file).read_all() for file in sorted(files)]
 
 
-def test_written_files_are_sorted_unsigned_and_named_by_their_latest_date(spark, tmp_path, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_written_files_are_sorted_unsigned_and_named_by_their_latest_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SORTED_ROWS", 10)
     rows = [(code, date(2025, 2, 28 - code % 20), 2**32 - 1, 0.5, 2**63 - 1) for code in range(99, 0, -1)]
     path = write_arrow(spark.createDataFrame(rows, BARS), str(tmp_path), "bars-{last_dt}", ["code"])
 
@@ -44,9 +46,34 @@ def test_zstd_is_applied_on_request(spark, tmp_path):
     assert packed * 20 < plain
 
 
-def test_value_outside_the_unsigned_range_is_kept(spark, tmp_path):
+def test_value_outside_the_unsigned_range_keeps_its_column_signed_in_all_files(spark, tmp_path):
     rows = [(1, None, -5, None, 0), (2, None, 2**32, None, None)]
-    assert_same_rows(read_arrow(spark, write_arrow(spark.createDataFrame(rows, BARS), str(tmp_path), "bars")), rows)
+    rows += [(code, None, 1, None, 1) for code in range(9)]
+    path = write_arrow(spark.createDataFrame(rows, BARS), str(tmp_path), "bars")
+    assert_same_rows(read_arrow(spark, path), rows)
+    types = [table.schema.types for table in written_tables(path)]
+    assert types == max(len(types), 2) * [[pa.uint32(), pa.date32(), pa.int64(), pa.float64(), pa.uint64()]]
+
+
+@pytest.mark.parametrize("name", ["990484.SH (1).csv", "a#1.csv", "100%.csv", "a%20b?.csv", "行情.csv"])
+def test_ordinary_names_resolve_off_the_local_disk(name):
+    system, location = arrow_location(f"mock:///inbox/{name}")
+    assert (system.type_name, location) == ("mock", f"inbox/{name}")
+
+
+def test_one_day_is_read_without_opening_the_files_of_other_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SORTED_ROWS", 10)
+    rows = [(code, date(2025, 2, 1 + code % 20), 1, 0.5, 1) for code in range(100)]
+    path = write_arrow(spark.createDataFrame(rows, BARS), str(tmp_path), "bars", ["dt"])
+    # Made-up damage to the file with the earliest dates.
+    min(tmp_path.glob("bars/*/*.arrow")).write_bytes(b"unreadable")
+    assert_same_rows(read_arrow(spark, path, day=latest_date(spark, path)), rows[19::20])
+
+
+def test_copies_of_one_key_fill_even_files(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("IF(id % 10 = 0, id, 7) AS code")
+    sizes = [len(table) for table in written_tables(write_arrow(rows, str(tmp_path), "bars", ["code"]))]
+    assert sum(sizes) == 200_000 and max(sizes) < 70_000
 
 
 def test_rerun_replaces_the_output_even_with_nothing(spark, tmp_path):
@@ -72,7 +99,7 @@ def test_task_that_fails_after_writing_leaves_no_extra_rows(spark, tmp_path):
             raise OSError("executor lost")
 
     rows = spark.range(100_000, numPartitions=2).toDF("code").mapInArrow(fail_first_attempt, "code long")
-    written = pa.concat_tables(written_tables(write_arrow(rows, str(tmp_path), "bars")))
+    written = pa.concat_tables(written_tables(write_arrow(rows, str(tmp_path), "bars", from_storage=True)))
     assert written["code"].to_pylist() == list(range(100_000))
 
 

@@ -4,12 +4,15 @@ from datetime import date
 
 import pytest
 
+from fundmill.jobs.bar_files import load_history_lines, load_supplement_lines
 from fundmill.operators.screening import split_flagged
 from fundmill.queries.quality import export_file_audit
-from fundmill.sources import exports, supplement
+from fundmill.queries.steps.conversions import fixed_point_amount, fixed_point_price
+from fundmill.sources import csv_lines, exports, supplement
 from fundmill.sources.files import list_data_files
 from tests import brute_force
 from tests.comparison import assert_same_rows
+from tests.tables import write_tables
 
 DAY = date(2025, 2, 7)
 
@@ -37,6 +40,31 @@ def test_history_is_read_by_position_whatever_its_header(spark, tmp_path):
     assert rejected.reason == "unreadable_close" and ",--," in rejected.line
 
 
+def test_history_skips_only_first_and_empty_lines(outputs, tmp_path):
+    bars = ["510050.SH,示例,2025-02-07,1", '510051.SH,"示\r例",2025-02-07,2']
+    lines = load_history_lines(write(tmp_path / "示例 (1)#%20.csv", "", *bars, "  ", "", "510052.SH,,--"), outputs)
+    expected = [("510050.SH", DAY, 1.0), ("510051.SH", DAY, 2.0), ("  ", None, None)]
+    assert_same_rows(lines.select("code", "dt", "preclose"), expected)
+    rejected = outputs.quarantine("history_lines").read()
+    assert_same_rows(rejected.select("file", "line"), [("示例 (1)#%20.csv", "510052.SH,,--")])
+
+
+def test_supplement_lines_keep_their_text_code_and_add_up_with_their_quarantine(outputs, tmp_path):
+    header = ",".join(exports.SUPPLEMENT_HEADERS.values())
+    body = ["010050.SZ,2025-02-07,1", ",,,,", "来源", "510050.SH,,1", "510050.SH,2025-02-07,--"]
+    lines = load_supplement_lines(write(tmp_path / "a.csv", header, *body), outputs)
+    assert_same_rows(lines.select(*exports.SUPPLEMENT_HEADERS), [("010050.SZ", DAY, 1.0, None, None)])
+    reasons = [row.reason for row in outputs.quarantine("supplement_lines").read().orderBy("line_order").collect()]
+    assert reasons == ["bad_code", "bad_code", "no_date", "unreadable_close"]
+
+
+def test_scaling_looks_at_the_numbers_of_a_line_and_not_at_its_code(spark, tmp_path):
+    lines = [{"code": "来源", "close": 1.5, "amount": 2.0}, {"code": "510050.SH", "close": -1.0}, {"amount": 1e15}]
+    folder = write_tables(tmp_path, vendor_bars=lines)
+    assert_same_rows(fixed_point_price(spark, folder).select("row_id", "close"), [(1, 15_000), (3, None)])
+    assert_same_rows(fixed_point_amount(spark, folder), [(1, 20_000), (2, 0)])
+
+
 def test_each_supplement_file_is_read_by_its_own_header(spark, tmp_path):
     write(tmp_path / "a", "代码,简称,日期,收盘价(元),换手率(%),单位净值(元),", '1,"示,例",2025-02-07,1,2,3,')
     write(tmp_path / "b", '单位净值(元),"日期",换手率(%),收盘价(元),代码', '6,2025-02-07,5,"4",2')
@@ -49,16 +77,16 @@ def test_each_supplement_file_is_read_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 100])
 def test_every_line_of_a_split_file_is_read_exactly_once(spark, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr(supplement, "PIECE_BYTES", 30)
+    monkeypatch.setattr(csv_lines, "PIECE_BYTES", 30)
     codes = ["7" * length for length in range(1, 25)]
     text = "\n".join([",".join(exports.SUPPLEMENT_HEADERS.values()), *codes])
     (tmp_path / "large.csv").write_bytes(text.encode("gbk"))
     lines = supplement.read_supplement_files(spark, list_data_files(spark, str(tmp_path)), split_bytes)
-    assert_same_rows(lines.select("code"), [(code,) for code in codes])
+    assert [line.code for line in lines.orderBy("line_order").collect()] == codes
 
 
 def test_audit_adds_up_the_pieces_of_large_files(spark, hostile_folder, monkeypatch):
-    monkeypatch.setattr(supplement, "PIECE_BYTES", 500)
+    monkeypatch.setattr(csv_lines, "PIECE_BYTES", 500)
     assert_same_rows(export_file_audit(spark, hostile_folder), brute_force.export_file_audit(hostile_folder))
 
 

@@ -81,6 +81,15 @@ def test_code_lists_are_plain_json_and_stay_inside_their_folder(spark, tmp_path)
     assert json.loads((tmp_path / "none/v000001/codes.json").read_text()) == []
 
 
+def test_a_long_code_list_is_written_in_batches_and_read_in_parts(spark, tmp_path, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    set_conf("spark.sql.files.maxPartitionBytes", 500)
+    write_code_lists(spark.range(600).selectExpr("string(id % 2) list_name", "lpad(id, 6, '0') code"), str(tmp_path))
+    assert json.loads((tmp_path / "v000001/1.json").read_text()) == [f"{code:06d}" for code in range(1, 600, 2)]
+    expected = [(str(code % 2), code // 2 + 1, f"{code:06d}") for code in range(600)]
+    assert_same_rows(read_code_lists(spark, str(tmp_path)), expected)
+
+
 def session_on(master: str, setting: str | None) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
