@@ -8,7 +8,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fundmill.jobs import bar_files, bar_stores, daily_bars, end_of_day, funds, indices, research, units
+from fundmill.jobs import (
+    bar_files,
+    bar_stores,
+    daily_bars,
+    day_files,
+    end_of_day,
+    funds,
+    histories,
+    indices,
+    research,
+    units,
+)
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.correlation import NEAR_IDENTICAL
 from fundmill.plans.units import REQUEST_FIELDS
@@ -19,7 +30,7 @@ from fundmill.sources.landed import LandedTables
 from fundmill.streaming import bars as bar_streams
 from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
-from fundmill.streaming.reconcile import reconcile_stream
+from fundmill.streaming.reconcile import MAX_HOURS_APART, reconcile_stream
 from fundmill.streaming.request_failures import request_failures_stream
 from fundmill.streaming.stream import Stream
 
@@ -40,10 +51,10 @@ def _options() -> dict[str, dict]:
     def path(text: str) -> dict:
         return {"required": True, "metavar": "PATH", "help": text}
 
-    hot_funds = {"type": int, "nargs": "*", "default": [], "help": "funds whose days this feed repeats very often"}
     return {
         "tables": path("folder of landed tables"),
         "export": path("the vendor's export: a file or a folder of files"),
+        "vendor": path("the vendor's history as `history-bars` writes it"),
         "primary": path("the primary feed's Arrow file or folder"),
         "archive": path("folder of the primary feed's archived Arrow files"),
         "quotes": path("Arrow file or folder with index code, date and close"),
@@ -51,6 +62,7 @@ def _options() -> dict[str, dict]:
         "vendor_inbox": path("folder in which the vendor's rows arrive"),
         "primary_inbox": path("folder in which the primary feed's rows arrive"),
         "day": {"type": date.fromisoformat, "default": date.today(), "help": "target date (default: today)"},
+        "only": {"type": date.fromisoformat, "help": "one date (default: all that have landed)"},
         "start": {"type": date.fromisoformat, "required": True, "help": "first date of the history"},
         "end": {"type": date.fromisoformat, "default": date.today(), "help": "last date (default: today)"},
         "codes": {"nargs": "*", "default": [], "help": "text codes of the funds (default: all)"},
@@ -59,8 +71,7 @@ def _options() -> dict[str, dict]:
         "kind": {"choices": REQUEST_FIELDS, "default": "units_nav", "help": "kind of request (default: %(default)s)"},
         "mode": {"choices": RECONCILE_MODES, "default": "single", "help": "one day or all (default: %(default)s)"},
         "threshold": {"type": float, "default": NEAR_IDENTICAL, "help": "for both correlations (default: %(default)s)"},
-        "hot_in_vendor": hot_funds,
-        "hot_in_primary": hot_funds,
+        "max_hours_apart": {"type": int, "default": MAX_HOURS_APART, "help": "between landings (default: %(default)s)"},
         "query": {"required": True, "choices": named_queries(), "metavar": "NAME", "help": "see the command `queries`"},
     }
 
@@ -73,7 +84,16 @@ JOBS = {
         lambda mode, **inputs: RECONCILE_MODES[mode](**inputs),
     ),
     "merge-feeds": Command(
-        "join both feeds' histories, keeping all fields",
+        "join both feeds' Arrow histories", ["vendor", "primary", "day"], bar_files.merge_arrow_histories
+    ),
+    "build-history": Command(
+        "convert both feeds' histories and join them", ["export", "archive", "tables", "day"], histories.build_history
+    ),
+    "splice-history": Command(
+        "continue the reconciled history with daily bars", ["export", "tables"], histories.splice_history
+    ),
+    "merge-landed-feeds": Command(
+        "join both feeds' landed tables, keeping all fields",
         ["tables"],
         lambda tables, outputs: bar_files.merge_feed_histories(tables.vendor_bars, tables.primary_bars, outputs),
     ),
@@ -87,6 +107,7 @@ JOBS = {
     "active-universe": Command("the funds active on a date", ["tables", "day", "sector"], funds.build_active_universe),
     "daily-bars": Command("one day's bars of the active funds", ["tables", "day"], daily_bars.build_daily_bars),
     "backfill-bars": Command("the daily bars of all unfinished dates", ["tables"], daily_bars.backfill_daily_bars),
+    "day-files": Command("one unsigned Arrow file of bars per day", ["tables", "only"], day_files.publish_day_files),
     "units-history": Command(
         "history of units, with or without NAV",
         ["tables", "kind", "start", "end", "codes"],
@@ -147,7 +168,7 @@ STREAMS = {
     "stream-returns": Command("keep the daily index returns", ["inbox"], index_returns_stream),
     "stream-failures": Command("count failed requests by hour", ["inbox"], request_failures_stream),
     "stream-reconcile": Command(
-        "match both feeds", ["vendor_inbox", "primary_inbox", "hot_in_vendor", "hot_in_primary"], reconcile_stream
+        "match both feeds", ["vendor_inbox", "primary_inbox", "max_hours_apart"], reconcile_stream
     ),
 }
 
@@ -193,7 +214,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.start(arguments.every).awaitTermination()
         else:
             result.catch_up()
-    elif arguments.command == "end-of-day":
+    elif arguments.command == "end-of-day" or (arguments.command == "day-files" and arguments.only):
         result.show(truncate=False)
-        return int(not result.where(result["status"] == end_of_day.FAILED).isEmpty())
+        return int(not result.where(result["status"].isin(end_of_day.FAILED, day_files.BLOCKED)).isEmpty())
     return 0

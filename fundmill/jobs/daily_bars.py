@@ -46,6 +46,10 @@ def _store_days(tables: LandedTables, days: Collection[date], outputs: Outputs,
     store_bars(answers, responses, days, outputs, name)
 
 
+def responses_by_day(responses: DataFrame) -> DataFrame:
+    return responses.groupBy("dt").agg(F.expr("count(*) AS responses"), F.expr("count_if(error_code != 0) AS failed"))
+
+
 def require_publishable(responses: DataFrame, day: date) -> None:
     """Raise `BlockedDayError` if any of the day's responses failed."""
     failed = responses.where((F.col("dt") == day) & (F.col("error_code") != 0))
@@ -64,11 +68,9 @@ def backfill_daily_bars(tables: LandedTables, outputs: Outputs, days_per_step: i
     """Store the bars of every landed date that is not blocked, and report the blocked ones.
 
     Progress is recorded after each step. A later run builds only the dates that are unfinished or have
-    received further responses.
+    received further responses. The result leaves out a blocked date even if an earlier run had stored it.
     """
-    by_day = tables.snapshot_responses.groupBy("dt").agg(
-        F.expr("count(*) AS responses"), F.expr("count_if(error_code != 0) AS failed")
-    )
+    by_day = responses_by_day(tables.snapshot_responses)
     landed = sorted(by_day.collect())
     progress = Progress(outputs.spark, outputs.path("progress/daily_bars"))
     built = progress.read()
@@ -85,4 +87,5 @@ def backfill_daily_bars(tables: LandedTables, outputs: Outputs, days_per_step: i
         step = pending[start : start + days_per_step]
         _store_days(tables, [day.dt for day in step], outputs, f"daily_bars-{step[0].dt}-{step[-1].dt}")
         progress.record({str(day.dt): day.responses for day in step})
-    return bar_store(outputs).read()
+    store = bar_store(outputs)
+    return store.read_periods([day for day in store.periods() if str(day) not in blocked])

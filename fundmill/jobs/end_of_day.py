@@ -18,6 +18,9 @@ logger = logging.getLogger(__name__)
 
 DONE, FAILED = "done", "failed"
 
+# These jobs must run again for another `start`.
+USING_START = {"units_nav_history"}
+
 
 def _jobs(tables: LandedTables, start: date, day: date, outputs: Outputs) -> dict[str, Callable[[], DataFrame]]:
     return {
@@ -46,10 +49,14 @@ def run_end_of_day(tables: LandedTables, start: date, day: date, outputs: Output
             logger.error("%s failed: %s", name, error)
         finally:
             with one_writer:
-                progress.record({name: outcome})
+                progress.record({name: outcome | {"start": str(start)}})
 
     jobs = _jobs(tables, start, day, outputs)
-    done = {name for name, outcome in progress.read().items() if outcome["status"] == DONE}
+    done = {
+        name
+        for name, outcome in progress.read().items()
+        if outcome["status"] == DONE and (name not in USING_START or outcome.get("start") == str(start))
+    }
     side_by_side(outputs.spark, *(partial(run, name, job) for name, job in jobs.items() if name not in done))
 
     outcomes = progress.read()

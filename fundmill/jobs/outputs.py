@@ -1,6 +1,6 @@
 """The folder into which jobs write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,9 @@ class Outputs:
     def monthly_table(self, name: str, schema: str | None = None) -> DatedTable:
         return DatedTable(self.spark, self.path(name), "month", schema)
 
-    def daily_table(self, name: str, schema: str) -> DatedTable:
-        """Bars by year and date, sorted by code."""
-        return DatedTable(self.spark, self.path(name), "day", schema, order=["code"])
+    def daily_table(self, name: str, schema: str | None = None, order: Sequence[str] = ("code",)) -> DatedTable:
+        """Rows by year and date, each date sorted by `order`."""
+        return DatedTable(self.spark, self.path(name), "day", schema, order)
 
     def report(self, name: str) -> StoredTable:
         return self.table(f"reports/{name}")

@@ -11,7 +11,7 @@ from fundmill.operators.ordering import sort_evenly
 from fundmill.plans import units
 from fundmill.schemas import BAR_KEY
 from fundmill.sources.text_outputs import write_code_lists
-from fundmill.workspace import side_by_side
+from fundmill.workspace import checkpoint, side_by_side
 
 
 def build_history(
@@ -23,16 +23,21 @@ def build_history(
     """
     if codes:
         responses = responses.where(F.col("code").isin(list(codes)))
-    rows, rejected, failed_codes = units.history(responses, kind, start, end)
+    rows, rejected, failed_codes = units.history(responses, kind, start, end, staged=True)
     name = f"{kind}_history-{start}-{end}"
     failed = failed_codes.withColumn("list_name", F.lit(name))
-    stored, *_ = side_by_side(
+
+    def store() -> DataFrame:
+        ordered = checkpoint(sort_evenly(rows, BAR_KEY))
+        outputs.table(name).replace(ordered)
+        return ordered
+
+    return side_by_side(
         outputs.spark,
-        lambda: outputs.table(name).replace(sort_evenly(rows, BAR_KEY)),
+        store,
         lambda: write_code_lists(failed, outputs.path(f"failed_codes/{name}")),
         lambda: outputs.set_aside(name, rejected),
-    )
-    return sort_evenly(stored, BAR_KEY)
+    )[0]
 
 
 def list_retries(responses: DataFrame, outputs: Outputs) -> DataFrame:

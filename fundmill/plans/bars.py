@@ -39,7 +39,7 @@ def to_fixed_point(rows: DataFrame, fields: Sequence[str], staged: bool = False)
     return Screened(accepted.withColumns({"code": fund_number("code"), **each(fixed_point, fields)}), rejected)
 
 
-def history_bars(lines: DataFrame, staged: bool = False) -> Screened:
+def history_bars(lines: DataFrame, staged: bool = False, carry: Sequence[str] = ()) -> Screened:
     """One fixed-point bar per line of the vendor's history, repeats included. Volume stays a double."""
     bars, rejected = to_fixed_point(lines, FIXED_POINT_FIELDS, staged)
     activity = {
@@ -47,7 +47,7 @@ def history_bars(lines: DataFrame, staged: bool = False) -> Screened:
         "amount": F.coalesce("amount", F.lit(0)),
         "turnover": nan_to_null("turnover"),
     }
-    return Screened(bars.withColumns(activity).select(*BAR_KEY, *HISTORY_NUMBERS), rejected)
+    return Screened(bars.withColumns(activity).select(*BAR_KEY, *HISTORY_NUMBERS, *carry), rejected)
 
 
 def keyed_vendor_rows(vendor_bars: DataFrame) -> DataFrame:

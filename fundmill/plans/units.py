@@ -45,14 +45,14 @@ def unpack_series(responses: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return _entries(sound, fields).withColumns(each(nan_to_null, fields))
 
 
-def history(responses: DataFrame, kind: str, start: date, end: date) -> History:
+def history(responses: DataFrame, kind: str, start: date, end: date, staged: bool = False) -> History:
     """Every delivered day from `start` through `end` for one kind of request, with NAV in fixed point."""
     fields = REQUEST_FIELDS[kind]
     succeeded, failed = split_by_status(responses.where(F.col("request_kind") == kind))
     faults = {"bad_code": F.isnull(fund_number("code")), "uneven": ~lists_are_even(["times", *fields])}
     sound, unsound = screen(succeeded, faults)
     in_range = unpack_series(sound, fields).where(F.col("dt").between(start, end))
-    rows, bad_entries = to_fixed_point(in_range, [name for name in fields if name == "netvalue"])
+    rows, bad_entries = to_fixed_point(in_range, [name for name in fields if name == "netvalue"], staged)
     rejected = stack_rejected(bad_entries, unsound.select("response_id", "code", "reason"))
     return History(rows.select(*BAR_KEY, *fields), rejected, failed.select("code").distinct())
 

@@ -150,10 +150,11 @@ def bars_of(quotes: str) -> str:
 
 SNAPSHOT_BARS = bars_of(f"(SELECT * FROM {SNAPSHOT_QUOTES} SEMI JOIN {ACTIVE_BY_DAY} USING (dt, code))")
 
-HISTORY_BARS = f"""(
-    SELECT {NUMBER} AS code, dt, {each(fixed, PRICES)}, coalesce({known("volume")}, 0) AS volume,
+NUMBERED_HISTORY_BARS = f"""(
+    SELECT row_id, {NUMBER} AS code, dt, {each(fixed, PRICES)}, coalesce({known("volume")}, 0) AS volume,
            coalesce({fixed("amount")}, 0) AS amount, {known("turnover")} AS turnover, {fixed("netvalue")} AS netvalue
     FROM vendor_bars WHERE {NUMBER} IS NOT NULL AND {fit(*PRICES, "amount", "netvalue")})"""
+HISTORY_BARS = f"(SELECT * EXCLUDE (row_id) FROM {NUMBERED_HISTORY_BARS})"
 VENDOR_SUPPLEMENT = f"""(
     SELECT row_id, landed_at, {NUMBER} AS code, dt, {each(fixed, ("close", "netvalue"))},
            {known("turnover")} AS turnover

@@ -9,7 +9,7 @@ from fundmill.sources.landed import LandedTables
 from fundmill.streaming import bars
 from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
-from fundmill.streaming.reconcile import find_hot_funds, reconcile_stream
+from fundmill.streaming.reconcile import reconcile_stream
 from fundmill.streaming.replay import replay_files, replay_rows
 from fundmill.streaming.request_failures import request_failures_stream
 
@@ -36,7 +36,7 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The two feeds matched on code, date and close as their rows arrive, whichever comes first."""
     tables, outputs = LandedTables(spark, folder), Outputs(spark)
     feeds = {outputs.path("inbox/vendor"): tables.vendor_bars, outputs.path("inbox/primary"): tables.primary_bars}
-    return replay_rows(reconcile_stream(*feeds, outputs, *find_hot_funds(*feeds.values())), feeds)
+    return replay_rows(reconcile_stream(*feeds, outputs), feeds)
 
 
 STREAM_RECONCILE_SQL = f"""

@@ -1,7 +1,7 @@
 """Streams of bars and quotes.
 
-Nothing is ever too late for these jobs. So what they must remember per fund and day lives in monthly
-tables and not in executor state, and a batch rewrites only the months that it touches. Each step is an
+Nothing is ever too late for these jobs. So what they must remember per fund and day lives in tables
+kept by day and not in executor state, and a batch rewrites only the days that it touches. Each step is an
 idempotent merge or replacement, which makes it safe for Spark to run a batch again after a stop.
 """
 
@@ -24,14 +24,12 @@ def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Str
     A failed response is set aside and blocks nothing. Sector lists and fund records are read anew for each
     batch, so a day's list must have landed before its quotes.
     """
-    answers = outputs.monthly_table("latest_answers")
+    answers = outputs.daily_table("latest_answers", order=())
 
     def merge(responses: DataFrame, batch: int) -> None:
         days = distinct_days(responses)
-        months = {day.replace(day=1) for day in days}
-        answers.merge(active_quotes(responses, days, tables), snapshots.latest_answers, months)
-        touched = answers.read_periods(months).where(F.col("dt").isin(days))
-        store_bars(touched, responses, days, outputs, f"daily_bars-batch-{batch}")
+        answers.merge(active_quotes(responses, days, tables), snapshots.latest_answers, days)
+        store_bars(answers.read_periods(days), responses, days, outputs, f"daily_bars-batch-{batch}")
 
     arrivals = read_inbox(outputs.spark, inbox, schemas.SNAPSHOT_RESPONSES)
     return Stream(checkpointed(arrivals, outputs, "daily_bars").foreachBatch(merge), bar_store(outputs).read)
@@ -40,13 +38,14 @@ def daily_bars_stream(inbox: str, tables: LandedTables, outputs: Outputs) -> Str
 def market_totals_stream(inbox: str, outputs: Outputs) -> Stream:
     """Keep daily market totals current as primary bars arrive. A correction replaces the bar's share in them."""
     arrivals = read_inbox(outputs.spark, inbox, schemas.PRIMARY_BARS)
-    current = outputs.monthly_table("current_primary_bars")
-    totals = outputs.monthly_table("market_totals", schemas.ddl_of(trading.market_totals(arrivals)))
+    current = outputs.daily_table("current_primary_bars", order=())
+    totals = outputs.table("market_totals", schemas.ddl_of(trading.market_totals(arrivals)))
 
     def merge(delivered: DataFrame, batch: int) -> None:
         keyed = delivered.where(bars.HAS_KEY).select("row_id", *schemas.PRIMARY_COLUMNS)
-        months = current.merge(keyed, bars.current_primary_bars)
-        totals.replace_periods(trading.market_totals(current.read_periods(months)), months)
+        days = current.merge(keyed, bars.current_primary_bars)
+        untouched = totals.read().where(~F.col("dt").isin(days))
+        totals.replace(untouched.unionByName(trading.market_totals(current.read_periods(days))).hint("rebalance"))
 
     return Stream(checkpointed(arrivals, outputs, "market_totals").foreachBatch(merge), totals.read)
 

@@ -21,18 +21,21 @@ def export_files_stream(inbox: str, outputs: Outputs) -> Stream:
     """Append the fixed-point close, turnover and NAV rows of each new file, with the name of the `file`.
 
     The stream itself carries only paths, so that a large file can still be read by many tasks. A batch is
-    appended under its number, and running it again after a stop replaces it.
+    appended under its number, and running it again after a stop replaces it. Spark passes over files without
+    any bytes, so those are looked for and quarantined once at each start.
     """
     spark, table = outputs.spark, outputs.table("supplement_rows", SUPPLEMENT_ROW)
 
     def append(arrived: DataFrame, batch: int) -> None:
         files = [DataFile(uri, posixpath.basename(uri), size) for uri, size in arrived.collect()]
-        # Spark passes over files without any bytes. They are reported with each batch while they stay empty.
-        files += [file for file in list_data_files(spark, inbox, recursive=True) if file.size == 0]
         rows, rejected = supplement_rows(read_supplement_files(spark, files), staged=True)
         name = f"supplement_rows-batch-{batch}"
-        outputs.store_and_set_aside(lambda: table.append(rows.drop("line"), name), name, rejected)
+        outputs.store_and_set_aside(lambda: table.append(rows.drop("line", "line_order"), name), name, rejected)
+
+    def report_empty_files() -> None:
+        empty = [(file.name, "empty") for file in list_data_files(spark, inbox, recursive=True) if file.size == 0]
+        outputs.quarantine("supplement_rows-empty").replace(spark.createDataFrame(empty, "file string, reason string"))
 
     reader = inbox_reader(stream_session(spark), inbox).option("maxFilesPerTrigger", FILES_PER_BATCH)
     arrivals = reader.load(inbox, "binaryFile", BINARY_FILE).select("path", "length")
-    return Stream(checkpointed(arrivals, outputs, "export_files").foreachBatch(append), table.read)
+    return Stream(checkpointed(arrivals, outputs, "export_files").foreachBatch(append), table.read, report_empty_files)

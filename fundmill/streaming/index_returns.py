@@ -1,51 +1,69 @@
 """Keep daily index returns current as quotes arrive in any order."""
 
+from bisect import bisect
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundmill import schemas
 from fundmill.functions.numbers import is_finite
 from fundmill.jobs.outputs import Outputs
-from fundmill.operators.latest import latest_per_key
 from fundmill.plans.indices import QUOTE_KEY, current_quotes, keyed_quotes, own_returns
-from fundmill.sources.stored import DatedTable
+from fundmill.sources.stored import DatedTable, distinct_days
 from fundmill.streaming.stream import Stream, checkpointed, read_inbox
+from fundmill.workspace import stage
 
 RETURN_ROW = f"{schemas.INDEX_QUOTE}, previous_dt date, daily_return double"
 
+# Nearly every index has a close within this many stored days before and after a quote.
+NEARBY_DAYS = 5
 
-def _closes(quotes: DatedTable, months: list[date]) -> DataFrame:
-    return quotes.read_periods(months).where(is_finite("close")).select(*QUOTE_KEY, "close")
 
+def _closes_around(quotes: DatedTable, touched: DataFrame, days: list[date]) -> DataFrame:
+    """The closes of the `touched` indices, from one before their first touched date to one after their last.
 
-def _last_closes(quotes: DatedTable, months: list[date], wanted: DataFrame) -> DataFrame:
-    """The last close within `months` of each `wanted` index. Mostly, only the last month has to be read."""
-    closes = _closes(quotes, months[-1:])
-    silent = wanted.join(closes.select("index_code").distinct(), "index_code", "left_anti")
-    if len(months) > 1 and not silent.isEmpty():
-        closes = closes.unionByName(_closes(quotes, months[:-1]).join(silent, "index_code", "left_semi"))
-    return latest_per_key(closes, ["index_code"], ["dt"])
+    The days far from the batch are read only for an index that has no such close nearby.
+    """
+
+    def closes_on(some: list[date], indices: DataFrame) -> DataFrame:
+        return quotes.read_periods(some).where(is_finite("close")).drop("row_id").join(indices, "index_code")
+
+    stored = quotes.periods()
+    start, end = max(stored.index(days[0]) - NEARBY_DAYS, 0), bisect(stored, days[-1]) + NEARBY_DAYS
+    closes = nearby = closes_on(stored[start:end], touched)
+    for far, beyond in ((stored[:start], "dt < array_min(dates)"), (stored[end:], "dt > array_max(dates)")):
+        silent = touched.join(nearby.where(beyond).select("index_code"), "index_code", "left_anti")
+        if far and not silent.isEmpty():
+            closes = closes.unionByName(closes_on(far, silent))
+    return closes
+
+
+def renewed_returns(quotes: DatedTable, arrived: DataFrame, days: list[date]) -> DataFrame:
+    """The rows whose step from the previous close starts on, ends on or passes a date of the `arrived` quotes."""
+    touched = stage(arrived.groupBy("index_code").agg(F.collect_set("dt").alias("dates")))
+    affected = "exists(dates, day -> day <= dt AND (previous_dt IS NULL OR day >= previous_dt))"
+    return stage(own_returns(_closes_around(quotes, touched, days)).where(affected).drop("dates"))
 
 
 def index_returns_stream(inbox: str, outputs: Outputs) -> Stream:
     """Keep each close with its return against the close before it.
 
-    A late, corrected or withdrawn quote also changes the row after it, however far ahead that is. So each
-    batch renews the returns from its earliest month on, and leaves all earlier months as they are.
+    A late, corrected or withdrawn quote also changes the row after it, however far ahead that is. A batch computes
+    just those rows anew, and rewrites just the days that hold them.
     """
-    quotes = outputs.monthly_table("current_index_quotes")
-    returns = outputs.monthly_table("index_returns", RETURN_ROW)
+    quotes = outputs.daily_table("current_index_quotes", order=())
+    returns = outputs.daily_table("index_returns", RETURN_ROW, order=())
 
-    def merge(arrived: DataFrame, batch: int) -> None:
-        if not (touched := quotes.merge(keyed_quotes(arrived), current_quotes)):
+    def merge(delivered: DataFrame, batch: int) -> None:
+        arrived = keyed_quotes(delivered)
+        if not (days := quotes.merge(arrived, current_quotes)):
             return
-        months = quotes.periods()
-        cut = months.index(min(touched))
-        closes = _closes(quotes, months[cut:])
-        starts = _last_closes(quotes, months[:cut], closes.select("index_code").distinct())
-        renewed = own_returns(closes.unionByName(starts))
-        returns.replace_periods(renewed.where(renewed["dt"] >= months[cut]), months[cut:])
+        renewed = renewed_returns(quotes, arrived, days)
+        changed_days = {*days, *distinct_days(renewed)}
+        outdated = arrived.select(*QUOTE_KEY).union(renewed.select(*QUOTE_KEY)).distinct()
+        kept = returns.read_periods(changed_days).join(outdated, list(QUOTE_KEY), "left_anti")
+        returns.replace_periods(kept.unionByName(renewed), changed_days)
 
     arrivals = read_inbox(outputs.spark, inbox, schemas.INDEX_QUOTES)
     return Stream(checkpointed(arrivals, outputs, "index_returns").foreachBatch(merge), returns.read)

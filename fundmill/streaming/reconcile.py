@@ -1,87 +1,79 @@
-"""Match the two feeds as their rows arrive, whichever comes first."""
+"""Match the two feeds as their rows arrive, whichever comes first.
 
-import math
-from collections.abc import Collection, Mapping
+A join of two streams would drop rows that arrive behind its watermark, and would have to know its hot keys before it
+starts. So the rows of each batch are stored instead, and joined as tables with the batches that can hold a partner.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill import schemas
 from fundmill.functions.numbers import zero_if_idle
 from fundmill.jobs.outputs import Outputs
-from fundmill.operators.joins import ROWS_PER_SALT, hot_keys
-from fundmill.plans.bars import keyed_vendor_rows
+from fundmill.operators.joins import join_repeated
 from fundmill.plans.reconcile import MATCH_KEY, supplement_rows
-from fundmill.streaming.stream import Stream, checkpointed, read_inbox, stream_session
+from fundmill.streaming.stream import Stream, checkpointed, read_inbox
 
 MAX_HOURS_APART = 1_440
-ALLOWED_DISORDER = "1 day"
 
-# A hot fund is matched in this many cells: a line of them if it is hot in one feed, a square if in both.
-CELLS_PER_HOT_FUND = 64
+MATCHED_BAR = (
+    "primary_row_id bigint, vendor_row_id bigint, code bigint, dt date, close bigint, volume bigint, "
+    "turnover double, netvalue bigint"
+)
 
+# What each feed adds to a match.
+FEED_VALUES = {"primary": ("volume",), "vendor": ("turnover", "netvalue")}
 
-def find_hot_funds(
-    vendor_bars: DataFrame, primary_bars: DataFrame, min_rows: int = ROWS_PER_SALT
-) -> tuple[list[int], list[int]]:
-    """For the landed rows of each feed, a bounded list of the funds that repeat a day over `min_rows` times."""
-    hot = hot_keys(keyed_vendor_rows(vendor_bars), primary_bars, schemas.BAR_KEY, min_rows).collect()
-    return tuple(sorted({key.code for key in hot if key[f"{side}_salts"] > 1}) for side in ("left", "right"))
 
+def _tagged(rows: DataFrame, feed: str) -> DataFrame:
+    origin = (f"'{feed}' AS feed", "row_id", "unix_micros(landed_at) AS landed")
+    return rows.dropna(subset=MATCH_KEY).selectExpr(*origin, *MATCH_KEY, *FEED_VALUES[feed])
 
-def _salts(hot_here: Collection[int], hot_there: Collection[int]) -> Column:
-    """Over how many salts one feed spreads the rows of a fund."""
-    here, there = (F.col("code").isin(list(funds)) for funds in (hot_here, hot_there))
-    return F.when(here & there, math.isqrt(CELLS_PER_HOT_FUND)).when(here, CELLS_PER_HOT_FUND).otherwise(1)
 
+def _side(rows: DataFrame, feed: str) -> DataFrame:
+    own = rows.where(F.col("feed") == feed)
+    return own.selectExpr(f"row_id AS {feed}_row_id", f"landed AS {feed}_landed", *MATCH_KEY, *FEED_VALUES[feed])
 
-def _side(rows: DataFrame, feed: str, other: str, salts: Mapping[str, Column]) -> DataFrame:
-    """One feed, ready to be joined. A row gets one salt of its own and each of the other feed's."""
-    return (
-        rows.withColumn(f"{feed}_salt", F.pmod(F.hash("row_id"), salts[feed]))
-        .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), salts[other] - 1)))
-        .withColumnsRenamed({"row_id": f"{feed}_row_id", "landed_at": f"{feed}_landed_at"})
-        .withWatermark(f"{feed}_landed_at", ALLOWED_DISORDER)
-        .alias(feed)
-    )
+
+def _matches(with_primary: DataFrame, with_vendor: DataFrame, microseconds_apart: int) -> DataFrame:
+    pairs = join_repeated(_side(with_primary, "primary"), _side(with_vendor, "vendor"), MATCH_KEY)
+    turnover = zero_if_idle("turnover", "volume").alias("turnover")
+    near = pairs.where(F.abs(F.col("primary_landed") - F.col("vendor_landed")) <= microseconds_apart)
+    return near.select("primary_row_id", "vendor_row_id", *MATCH_KEY, "volume", turnover, "netvalue")
 
 
 def reconcile_stream(
-    vendor_inbox: str,
-    primary_inbox: str,
-    outputs: Outputs,
-    hot_in_vendor: Collection[int] = (),
-    hot_in_primary: Collection[int] = (),
+    vendor_inbox: str, primary_inbox: str, outputs: Outputs, max_hours_apart: int = MAX_HOURS_APART
 ) -> Stream:
-    """Append each pair of rows that are equal in code, date and close and landed at most 60 days apart.
+    """Append each pair of rows that are equal in code, date and close and landed at most `max_hours_apart`.
 
-    Rows must arrive in order of landing, give or take `ALLOWED_DISORDER`; a row leaves the state once no
-    partner can come any more. The lists of hot funds spread their work and do not change the result, but
-    they shape that state and must stay the same for one output folder.
+    Rows may arrive in any order and none is too late. A batch reads only the earlier batches that overlap it both in
+    dates and in landing times, and running it again after a stop replaces what it had stored.
     """
-    spark = stream_session(outputs.spark)
-    vendor_rows = supplement_rows(read_inbox(spark, vendor_inbox, schemas.VENDOR_BARS)).accepted
-    primary_rows = read_inbox(spark, primary_inbox, schemas.PRIMARY_BARS)
-    salts = {"vendor": _salts(hot_in_vendor, hot_in_primary), "primary": _salts(hot_in_primary, hot_in_vendor)}
-    shared = ("row_id", "landed_at", *MATCH_KEY)
-    vendor = _side(vendor_rows.select(*shared, "turnover", "netvalue"), "vendor", "primary", salts)
-    primary = _side(primary_rows.select(*shared, "volume"), "primary", "vendor", salts)
-
-    # Made from hours alone, this interval is not stretched by daylight saving time.
-    apart = f"make_interval(0, 0, 0, 0, {MAX_HOURS_APART})"
-    conditions = [
-        *(f"primary.{name} = vendor.{name}" for name in (*MATCH_KEY, "vendor_salt", "primary_salt")),
-        f"vendor_landed_at >= primary_landed_at - {apart}",
-        f"vendor_landed_at <= primary_landed_at + {apart}",
-    ]
-    matches = primary.join(vendor, F.expr(" AND ".join(conditions))).select(
-        "primary_row_id",
-        "vendor_row_id",
-        *(f"primary.{name}" for name in MATCH_KEY),
-        "volume",
-        zero_if_idle("turnover", "volume").alias("turnover"),
-        "netvalue",
-    )
-    path = outputs.path("matched_bars")
-    writer = checkpointed(matches, outputs, "reconcile").format("parquet").option("path", path)
-    return Stream(writer, lambda: outputs.spark.read.schema(matches.schema).parquet(path))
+    spark, apart = outputs.spark, max_hours_apart * 3_600 * 10**6
+    seen, matched = outputs.table("feed_rows"), outputs.table("matched_bars", MATCHED_BAR)
+
+    def match(arrived: DataFrame, batch: int) -> None:
+        name = f"batch-{batch}"
+        bounds = ("min(landed) first", "max(landed) last", "unix_date(min(dt)) first_dt", "unix_date(max(dt)) last_dt")
+        own = arrived.selectExpr(*bounds).first().asDict()
+        if own["first"] is None:
+            return
+        extents = {part: extent for part, extent in seen.notes().items() if part != name}
+        seen.append(arrived, name, notes=extents | {name: own})
+        in_reach = {
+            part
+            for part, other in extents.items()
+            if other["first"] - apart <= own["last"] and own["first"] <= other["last"] + apart
+            if other["first_dt"] <= own["last_dt"] and own["first_dt"] <= other["last_dt"]
+        }
+        new = seen.read_parts({name})
+        dates = (F.date_from_unix_date(F.lit(own[end])) for end in ("first_dt", "last_dt"))
+        earlier = seen.read_parts(in_reach).where(F.col("dt").between(*dates))
+        matches = _matches(new, new.unionByName(earlier), apart)
+        matched.append(matches.unionByName(_matches(earlier, new, apart)) if in_reach else matches, name)
+
+    vendor = _tagged(supplement_rows(read_inbox(spark, vendor_inbox, schemas.VENDOR_BARS)).accepted, "vendor")
+    primary = _tagged(read_inbox(spark, primary_inbox, schemas.PRIMARY_BARS), "primary")
+    arrivals = vendor.unionByName(primary, allowMissingColumns=True)
+    return Stream(checkpointed(arrivals, outputs, "reconcile").foreachBatch(match), matched.read)

@@ -42,14 +42,14 @@ def request_failures_stream(inbox: str, outputs: Outputs) -> Stream:
     twice. No watermark is needed, and no response is ever dropped as late.
     """
     arrivals = _tallies(read_inbox(outputs.spark, inbox, schemas.SERIES_RESPONSES))
-    tallies = outputs.monthly_table("request_tallies")
-    hours = outputs.monthly_table("request_failures", schemas.ddl_of(_by_hour(arrivals)))
+    tallies = outputs.daily_table("request_tallies", order=())
+    hours = outputs.daily_table("request_failures", schemas.ddl_of(_by_hour(arrivals)), order=())
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        months = tallies.periods_of(arrived)
+        days = tallies.periods_of(arrived)
         if tallies.notes().get("batch") != batch:
-            tallies.merge(arrived, _add_up, months, notes={"batch": batch})
-        hours.replace_periods(_by_hour(tallies.read_periods(months)), months)
+            tallies.merge(arrived, _add_up, days, notes={"batch": batch})
+        hours.replace_periods(_by_hour(tallies.read_periods(days)), days)
 
     writer = checkpointed(arrivals, outputs, "request_failures").foreachBatch(merge)
     return Stream(writer, lambda: hours.read().drop("dt"))

@@ -16,13 +16,16 @@ class Stream:
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    before_start: Callable[[], object] = lambda: None
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
+        self.before_start()
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, and look for new input at every `interval`, such as `"1 minute"`."""
+        self.before_start()
         return self.writer.trigger(processingTime=interval).start()
 
 
@@ -47,7 +50,8 @@ def stream_session(spark: SparkSession) -> SparkSession:
 def inbox_reader(spark: SparkSession, inbox: str) -> DataStreamReader:
     """A reader for the files in `inbox` and its subfolders, which must appear whole. The inbox may still be absent."""
     Folder(spark, inbox).create()
-    return spark.readStream.option("recursiveFileLookup", True)
+    # Moving or copying a file often keeps its old time, and by default Spark skips files that seem a week late.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Look at physical plans."""
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -17,3 +20,17 @@ def assert_scalable(frame: DataFrame) -> None:
     plan = physical_plan(frame)
     assert not [name for name in UNSCALABLE_OPERATORS if name in plan], plan
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
+def check_every_stored_frame(patch: pytest.MonkeyPatch) -> None:
+    """Apply `assert_scalable` to all that is written or checkpointed, of which a query's result shows only the scan."""
+
+    def checked(store: Callable) -> Callable:
+        def check_and_store(source: DataFrame | DataFrameWriter, *args, **kwargs):
+            assert_scalable(source if isinstance(source, DataFrame) else source._df)
+            return store(source, *args, **kwargs)
+
+        return check_and_store
+
+    for owner, name in [(DataFrameWriter, "parquet"), (DataFrameWriter, "csv"), (ClassicDataFrame, "checkpoint")]:
+        patch.setattr(owner, name, checked(getattr(owner, name)))

@@ -4,6 +4,8 @@ import pyarrow as pa
 import pytest
 
 from fundmill import cli
+from fundmill.jobs.bar_files import write_history_bars
+from fundmill.jobs.outputs import Outputs
 from fundmill.queries.defaults import AS_OF, HISTORY_START
 from fundmill.schemas import PRIMARY_COLUMNS
 from fundmill.sources import landing
@@ -23,10 +25,13 @@ def test_every_command_runs(spark, hostile_folder, tmp_path):
     tables, inputs = LandedTables(spark, hostile_folder), str(tmp_path / "inputs")
     exports = {
         "history-bars": landing.land_history_export(tables.vendor_bars, f"{inputs}/history"),
+        "splice-history": landing.land_files(tables.supplement_files, f"{inputs}/supplement", "csv"),
         "reconcile": landing.land_day_export(tables.day_export, f"{inputs}/day"),
         "master-from-export": landing.land_fund_export(tables.fund_export, f"{inputs}/funds"),
     }
+    exports["build-history"] = exports["history-bars"]
     values = {
+        "vendor": write_history_bars(exports["history-bars"], Outputs(spark, inputs)),
         "tables": hostile_folder,
         "primary": write_arrow(tables.primary_bars.select(*PRIMARY_COLUMNS), inputs, "primary"),
         "quotes": write_arrow(tables.index_quotes, inputs, "quotes"),
@@ -64,6 +69,18 @@ def test_only_the_history_mode_of_reconcile_clears_idle_turnover(spark, tmp_path
         assert_same_rows(stored.select("code", "turnover", "netvalue"), [(510050, turnover, 26741)])
 
 
+def test_the_output_of_history_bars_feeds_merge_feeds(spark, tmp_path):
+    days = [date(2025, 2, 7), date(2025, 2, 10)]
+    bars = [{"code": 510050, "dt": day, "close": 26750, "trades_count": 9} for day in days]
+    (tmp_path / "primary.ipc").write_bytes(arrow_bytes(pa.Table.from_pylist(bars, ARCHIVE_SCHEMA)))
+    (tmp_path / "export").write_text("\n".join(["header", *(f"510050.SH,,{day},,,,,2.675,,,1.5" for day in days)]))
+    run("history-bars", export=tmp_path / "export", output=tmp_path)
+    vendor = tmp_path / f"history_bars-until-{days[1]}"
+    run("merge-feeds", vendor=vendor, primary=tmp_path / "primary.ipc", day=days[0], output=tmp_path)
+    merged = read_arrow(spark, str(tmp_path / f"merged_bars-{days[0]}"))
+    assert_same_rows(merged.select("dt", "turnover", "trades_count"), [(days[0], 1.5, 9)])
+
+
 @pytest.mark.parametrize(("command", "options"), [("daily-bars", {}), ("end-of-day", {"start": HISTORY_START})])
 def test_blocked_day_gives_a_failing_exit_status(spark, hostile_folder, tmp_path, command, options):
     day = distinct_days(LandedTables(spark, hostile_folder).snapshot_responses.where("error_code != 0"))[0]

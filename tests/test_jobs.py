@@ -5,23 +5,29 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundmill.jobs import bar_files, bar_stores, daily_bars, end_of_day, funds, indices, research, units
+from fundmill.jobs.day_files import publish_day_files
+from fundmill.jobs.histories import add_to_spliced_history
+from fundmill.plans.histories import SPLICED_BAR
 from fundmill.plans.indices import close_columns
+from fundmill.plans.performance import corporate_actions
 from fundmill.queries import bars as bar_queries
 from fundmill.queries import funds as fund_queries
 from fundmill.queries import similarity as similarity_queries
 from fundmill.queries import sql
+from fundmill.queries.catalog import named_queries
 from fundmill.queries.defaults import AS_OF, HISTORY_START, two_loads
 from fundmill.queries.end_of_day import END_OF_DAY_RUN_SQL
 from fundmill.queries.units import MERGE_UNITS_NAV_RETRIES_SQL
-from fundmill.sources import landing
+from fundmill.sources import arrow_ipc, landing
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.stored import DatedTable, distinct_days
 from tests.comparison import arrow_rows, assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.tables import landed_frame
+from tests.tables import landed_frame, write_tables
 
 CURRENT_PRIMARY_SQL = f"SELECT * EXCLUDE (landed_at) FROM {sql.PRIMARY_BARS}"
 
@@ -218,3 +224,80 @@ def test_quarantined_vendor_rows_keep_their_raw_values(tables, outputs):
     offences = research.quarantine_vendor_bars(tables, outputs)
     raw = tables.vendor_bars.join(offences, "row_id", "left_semi")
     assert_same_rows(outputs.quarantine("vendor_bars").read().drop("fields"), raw)
+
+
+@pytest.mark.parametrize(
+    "name", ["reconcile_history", "reconcile_day", "scan_arrow_ipc", "consolidate_bar_history", "correlated_pairs"]
+)
+def test_each_arrow_input_is_decoded_once(spark, hostile_folder, monkeypatch, tmp_path, name):
+    decode, log = arrow_ipc._decode, tmp_path / "decoded"
+
+    def logged(split, *options):
+        yield from decode(split, *options)
+        with log.open("a") as lines:
+            lines.write(f"{split['uri']} {split['part']}\n")
+
+    monkeypatch.setattr(arrow_ipc, "_decode", logged)
+    named_queries()[name].run(spark, hostile_folder).collect()
+    inputs = [line for line in log.read_text().splitlines() if "/inbox/" in line]
+    assert len(inputs) == len(set(inputs)) > 0
+
+
+def test_end_of_day_builds_the_history_again_for_another_start(tables, outputs):
+    end_of_day.run_end_of_day(tables, AS_OF, AS_OF, outputs)
+    report = end_of_day.run_end_of_day(tables, HISTORY_START, AS_OF, outputs)
+    assert_matches_sql(report, END_OF_DAY_RUN_SQL, tables.folder)
+    assert len(files(outputs, "units_nav_history-*")) == 2 and len(files(outputs, "daily_bars/v*")) == 1
+
+
+def test_backfill_leaves_out_a_day_that_a_late_failure_blocks(tables, outputs, monkeypatch):
+    assert AS_OF in distinct_days(daily_bars.backfill_daily_bars(tables, outputs))
+    failure = landed_frame(tables.spark, "snapshot_responses", [{"response_id": 10**6, "dt": AS_OF, "error_code": 5}])
+    monkeypatch.setitem(vars(tables), "snapshot_responses", tables.snapshot_responses.union(failure))
+    expected = f"{bar_queries.DAILY_BARS_BACKFILL_SQL} AND dt <> {sql.DAY}"
+    assert_matches_sql(daily_bars.backfill_daily_bars(tables, outputs), expected, tables.folder)
+
+
+def test_each_reconciled_day_keeps_its_own_quarantine(spark, outputs, tmp_path):
+    days = [date(2025, 2, 20), date(2025, 2, 21)]
+    for day in days:
+        (tmp_path / "export").write_text(f"header\nfooter of {day}\t\t1")
+        primary = arrow_ipc.write_arrow(landed_frame(spark, "primary_bars", [{"dt": day}]), str(tmp_path), "primary")
+        bar_files.reconcile_day(str(tmp_path / "export"), primary, outputs)
+    rejected = [outputs.quarantine(f"reconciled_day-{day}").read().first().code for day in days]
+    assert rejected == [f"footer of {day}" for day in days]
+
+
+def test_a_small_split_is_not_taken_for_a_payout(spark):
+    factors = [1.0, 1.0, 1.25, 2.5, 1.0, 1.0625]
+    rows = [{"code": 1, "dt": date(2025, 2, 1 + n), "close": 17_000, "adjfactor": f} for n, f in enumerate(factors)]
+    bars = landed_frame(spark, "primary_bars", rows)
+    expected = [(1.25, "doubtful", None), (2.0, "split", None), (0.4, "merger", None), (1.0625, "payout", 0.1)]
+    assert_same_rows(corporate_actions(bars).select("factor_ratio", "kind", "payout_per_unit"), expected)
+    assert corporate_actions(bars, min_split_ratio=1.2).where("kind = 'split'").count() == 2
+
+
+def test_day_files_open_in_plain_arrow_and_a_rerun_replaces_one(tables, outputs, tmp_path, blocked_days):
+    report = {row.dt: row for row in publish_day_files(tables, outputs).collect()}
+    written = {file: file.read_bytes() for file in files(outputs, "20*/*")}
+    assert len(written) == len(report) - len(blocked_days)
+    path = Path(outputs.path(report[AS_OF].path))
+    bars = pa.ipc.open_file(written[path]).read_all()
+    assert arrow_rows(bars) == sorted(arrow_rows(run_sql(bar_queries.DAILY_BARS_SQL, tables.folder)))
+    assert [str(bars[name].type) for name in ("code", "netvalue", "volume")] == ["uint32", "uint32", "uint64"]
+
+    without_quotes = write_tables(tmp_path / "tables", snapshot_responses=[{"dt": AS_OF}, {"dt": date(2025, 2, 20)}])
+    assert publish_day_files(LandedTables(tables.spark, without_quotes), outputs, AS_OF).first().bars == 0
+    assert pa.ipc.open_file(path).read_all() == bars.slice(0, 0)
+    assert [file for file in files(outputs, "20*/*") if file.read_bytes() != written[file]] == [path]
+
+
+def test_daily_bars_win_in_the_spliced_history_whenever_they_are_added(spark, outputs):
+    def add(origin, closes):
+        rows = [(code, AS_OF, *[None] * 4, close, *[None] * 7, origin) for code, close in closes.items()]
+        stored = add_to_spliced_history(spark.createDataFrame(rows, SPLICED_BAR), outputs)
+        return sorted(rows_of(stored.select("code", "close", "origin")))
+
+    add("daily", {1: 5})
+    assert add("history", {1: 7, 2: 7}) == add("daily", {1: 5}) == [(1, 5, "daily"), (2, 7, "history")]
+    assert add("daily", {1: None}) == [(1, None, "daily"), (2, 7, "history")]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from fundmill.queries.catalog import named_queries
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, check_every_stored_frame
 
 QUERIES = named_queries()
 
@@ -39,14 +39,16 @@ def check_query(spark: SparkSession, name: str, folder: str) -> None:
 def checks(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """All selected checks, running a few at a time: on small tables, a single query leaves most cores idle."""
     selected = (item.callspec.params for item in request.session.items if item.function is test_query_result)
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            check_query, spark, case["name"], request.getfixturevalue(f"{case['tables']}_folder")
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        check_every_stored_frame(patch)
+        pool = ThreadPoolExecutor(6)
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                check_query, spark, case["name"], request.getfixturevalue(f"{case['tables']}_folder")
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - INEXACT))

@@ -1,5 +1,7 @@
 """Streams give their batch result when rows come out of order and a batch is stopped half-way."""
 
+import os
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,10 +15,10 @@ from fundmill.queries import streams as stream_queries
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.landing import land_files
 from fundmill.sources.stored import DatedTable, StoredTable
-from fundmill.streaming import bars
+from fundmill.streaming import bars, index_returns
 from fundmill.streaming.export_files import export_files_stream
 from fundmill.streaming.index_returns import index_returns_stream
-from fundmill.streaming.reconcile import find_hot_funds, reconcile_stream
+from fundmill.streaming.reconcile import reconcile_stream
 from fundmill.streaming.replay import replay_rows
 from fundmill.streaming.request_failures import request_failures_stream
 from tests import brute_force
@@ -38,13 +40,19 @@ def inbox(tmp_path):
 
 @pytest.fixture
 def run_with_stop(inbox, stop_at):
-    """Deliver a table in two arbitrary halves. The second batch stops at the given call and is then resumed."""
+    """Deliver a table in two arbitrary halves. The second batch stops at the given call and is then resumed.
+
+    Its files are dated 30 days back, as if they had been moved in from an archive.
+    """
 
     def run(stream, rows, *stop, deliver=lambda half: half.write.parquet(inbox, mode="append")):
         in_first_half = F.hash(rows.columns[0]) > 0
         deliver(rows.where(in_first_half))
         stream.catch_up()
+        earlier, month_ago = set(Path(inbox).iterdir()), time.time() - timedelta(30).total_seconds()
         deliver(rows.where(~in_first_half))
+        for file in set(Path(inbox).iterdir()) - earlier:
+            os.utime(file, (month_ago, month_ago))
         stop_at(*stop)
         with pytest.raises(StreamingQueryException, match="stopped before"):
             stream.catch_up()
@@ -55,6 +63,16 @@ def run_with_stop(inbox, stop_at):
     return run
 
 
+def arrive(spark, stream, inbox, table, rows):
+    landed_frame(spark, table, rows).write.parquet(inbox, mode="append")
+    stream.catch_up()
+
+
+def days_of_second_write(outputs, name):
+    folders = Path(outputs.path(name)).glob("v000002/year=*/day=*")
+    return {date.fromisoformat(folder.name.removeprefix("day=")) for folder in folders}
+
+
 def test_daily_bars(tables, outputs, inbox, run_with_stop):
     stream = bars.daily_bars_stream(inbox, tables, outputs)
     result = run_with_stop(stream, tables.snapshot_responses, DatedTable, "replace_periods", 2)
@@ -90,7 +108,8 @@ def test_export_files(tables, outputs, inbox, run_with_stop):
     files = tables.supplement_files
     result = run_with_stop(stream, files, Outputs, "set_aside", deliver=lambda half: land_files(half, inbox, "csv"))
     assert_same_rows(result.withColumn("file", delivery_number("file")), brute_force.stream_export_files(tables.folder))
-    reasons = {row.reason for row in outputs.quarantine("supplement_rows-batch-1").read().collect()}
+    quarantines = (outputs.quarantine(f"supplement_rows-{part}").read() for part in ("batch-1", "empty"))
+    reasons = {row.reason for rejected in quarantines for row in rejected.collect()}
     assert reasons >= {"empty", "missing_column", "bad_code", "unreadable_dt"}
 
 
@@ -110,36 +129,61 @@ def test_withdrawn_close_repairs_a_return_months_later(spark, outputs, inbox):
     assert_same_rows(deliver(("A", 4, None)), [(1, None, None), (9, 1, 2.0)])
 
 
-@pytest.mark.parametrize(("min_rows", "hot"), [(20, ([2], [])), (5, ([2], [2]))])
-def test_feeds_match_up_to_sixty_days_apart_and_hot_funds_match_once(spark, outputs, min_rows, hot):
+def test_a_late_quote_renews_two_returns_and_rewrites_their_days(spark, outputs, inbox, monkeypatch):
+    days, stream = [DAY + timedelta(step) for step in range(20)], index_returns_stream(inbox, outputs)
+    quotes = [{"index_code": code, "dt": day, "close": 1.0} for code in "BC" for day in days]
+    quotes += [{"index_code": "A", "dt": days[0], "close": 1.0}, {"index_code": "A", "dt": days[19], "close": 3.0}]
+    arrive(spark, stream, inbox, "index_quotes", quotes)
+
+    renewed, renew = [], index_returns.renewed_returns
+    monkeypatch.setattr(index_returns, "renewed_returns", lambda *batch: renewed.append(renew(*batch)) or renewed[-1])
+    arrive(spark, stream, inbox, "index_quotes", [{"row_id": 99, "index_code": "A", "dt": days[9], "close": 2.0}])
+    assert_same_rows(*renewed, [("A", days[9], 2.0, days[0], 1.0), ("A", days[19], 3.0, days[9], 0.5)])
+    assert days_of_second_write(outputs, "index_returns") == {days[9], days[19]}
+    assert stream.result().count() == 43
+
+
+def test_a_late_bar_rewrites_one_day(spark, outputs, inbox):
+    days, stream = [DAY + timedelta(step) for step in range(4)], bars.market_totals_stream(inbox, outputs)
+    arrive(spark, stream, inbox, "primary_bars", [{"code": 1, "dt": day} for day in days])
+    arrive(spark, stream, inbox, "primary_bars", [{"row_id": 99, "code": 2, "dt": days[1]}])
+    assert days_of_second_write(outputs, "current_primary_bars") == {days[1]}
+    assert_same_rows(stream.result().select("dt", "funds"), zip(days, [1, 2, 1, 1]))
+
+
+def test_feeds_match_up_to_sixty_days_apart_and_hot_keys_match_once(spark, outputs):
     limit, instant = timedelta(hours=1440), timedelta(microseconds=1)
     delays = [-limit - instant, -limit, limit, limit + instant]
-    vendor = [{"code": "000001.SH", "landed_at": LANDED + delay} for delay in delays] + [{"code": "000002.SH"}] * 30
-    primary = [{"code": 1, "landed_at": LANDED}] + [{"code": 2}] * 10
+    vendor = [{"code": "000001.SH", "landed_at": LANDED + delay} for delay in delays] + [{"code": "000002.SH"}] * 6_000
+    primary = [{"code": 1, "landed_at": LANDED}] + [{"code": 2}] * 3
     raw, fixed = {"dt": DAY, "close": 1.0}, {"dt": DAY, "close": 10_000}
     feeds = {
         outputs.path("vendor"): landed_frame(spark, "vendor_bars", [row | raw for row in vendor]),
         outputs.path("primary"): landed_frame(spark, "primary_bars", [row | fixed for row in primary]),
     }
-    assert find_hot_funds(*feeds.values(), min_rows) == hot
-
-    matches = replay_rows(reconcile_stream(*feeds, outputs, *hot), feeds)
-    hot_pairs = [(bar, line) for bar in range(2, 12) for line in range(5, 35)]
+    matches = replay_rows(reconcile_stream(*feeds, outputs), feeds)
+    hot_pairs = [(bar, line) for bar in range(2, 5) for line in range(5, 6_005)]
     assert_same_rows(matches.select("primary_row_id", "vendor_row_id"), [(1, 2), (1, 3), *hot_pairs])
+    assert matches.where("code = 2").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_row_far_out_of_order_matches_and_reads_only_the_batches_in_reach(spark, outputs, monkeypatch):
+    vendor, primary = outputs.path("vendor"), outputs.path("primary")
+    stream = reconcile_stream(vendor, primary, outputs)
+    for day, landed in [(DAY, LANDED), (DAY, LANDED + timedelta(200)), (DAY + timedelta(1), LANDED)]:
+        arrive(spark, stream, primary, "primary_bars", [{"code": 1, "dt": day, "close": 10_000, "landed_at": landed}])
+
+    read, read_parts = set(), StoredTable.read_parts
+    monkeypatch.setattr(StoredTable, "read_parts", lambda table, names: read.update(names) or read_parts(table, names))
+    arrive(spark, stream, vendor, "vendor_bars", [{"code": "000001.SH", "dt": DAY, "close": 1.0}])
+    assert stream.result().count() == 1 and read == {"batch-0", "batch-3"}
 
 
-def test_match_forgets_rows_once_no_partner_can_come(spark, outputs):
-    inboxes = {"vendor_bars": outputs.path("vendor"), "primary_bars": outputs.path("primary")}
-    rows = {"vendor_bars": {"code": "000001.SH", "close": 1.0}, "primary_bars": {"code": 1, "close": 10_000}}
-    stream = reconcile_stream(*inboxes.values(), outputs)
-    for quarter in range(4):
-        for table, inbox in inboxes.items():
-            row = rows[table] | {"dt": DAY, "landed_at": LANDED + timedelta(90 * quarter)}
-            landed_frame(spark, table, [row]).write.parquet(inbox, mode="append")
-        query = stream.writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    assert stream.result().count() == 4
-    assert query.lastProgress["stateOperators"][0]["numRowsRemoved"] == 2
+def test_reconcile(tables, outputs, inbox, run_with_stop):
+    tables.primary_bars.write.parquet(outputs.path("primary"))
+    stream = reconcile_stream(inbox, outputs.path("primary"), outputs)
+    result = run_with_stop(stream, tables.vendor_bars, StoredTable, "append", 2)
+    assert_matches_sql(result, stream_queries.STREAM_RECONCILE_SQL, tables.folder)
 
 
 def test_stream_can_be_read_while_it_keeps_running(tables, outputs, inbox):
