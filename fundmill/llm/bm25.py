@@ -18,6 +18,9 @@ TERMS = 2**20
 
 K1, B = 1.2, 0.75
 
+# A term in more than this share of a shard's documents gets a weight for each of them, which is quicker to add up.
+DENSE_SHARE = 0.08
+
 
 def count_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The distinct terms of each text, and how often each occurs in it."""
@@ -71,14 +74,24 @@ class InvertedIndex:
         holders = terms.owners
         relative_length = Ragged(counts, terms.bounds).reduce(np.add) * statistics.documents / max(statistics.words, 1)
         saturation = counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length)[holders])
-
-        by_term = np.argsort(terms.values)
-        local_terms = np.empty_like(by_term)
-        local_terms[by_term] = np.cumsum(np.diff(terms.values[by_term], prepend=-1) > 0) - 1
-        self._queries = list(Ragged(local_terms, terms.bounds))
-        self._bounds = bounds_of(np.bincount(local_terms))
-        self._holders = holders[by_term]
-        self._weights = (statistics.idf(terms.values) * saturation)[by_term]
+        weights = statistics.idf(terms.values) * saturation
+
+        holders_of_term = np.bincount(terms.values)
+        dense_terms = np.flatnonzero(holders_of_term > DENSE_SHARE * len(texts))
+        is_dense = np.isin(terms.values, dense_terms, kind="table")
+        dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense)
+        rows = np.searchsorted(dense_terms, terms.values[dense])
+        self._dense = np.zeros((len(dense_terms), len(texts)))
+        self._dense[rows, holders[dense]] = weights[dense]
+        self._dense_queries = list(Ragged(rows, np.searchsorted(dense, terms.bounds)))
+
+        holders_of_term[dense_terms] = 0
+        sparse_terms = terms.values[sparse].astype(np.int64)
+        by_term = np.sort(sparse_terms << 32 | sparse) & (2**32 - 1)
+        self._holders, self._weights = holders[by_term], weights[by_term]
+        self._bounds = bounds_of(holders_of_term[holders_of_term > 0])
+        lists = (np.cumsum(holders_of_term > 0) - 1)[sparse_terms]
+        self._queries = list(Ragged(lists, np.searchsorted(sparse, terms.bounds)))
 
         self._is_unused = np.ones(len(texts), bool)
         self.unused = self._indexed = len(texts)
@@ -104,7 +117,7 @@ class InvertedIndex:
         starts = self._bounds[query]
         postings = ranges(starts, self._bounds[query + 1] - starts)
         sums = np.bincount(self._holders[postings], self._weights[postings], len(self._is_unused))
-        return np.where(self._is_unused, sums, -1.0)
+        return np.where(self._is_unused, sums + self._dense[self._dense_queries[seed]].sum(axis=0), -1.0)
 
     def take_neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents by falling score, ties to the earlier one."""

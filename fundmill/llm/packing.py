@@ -14,15 +14,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.llm.bm25 import InvertedIndex, corpus_statistics
+from fundmill.llm.bm25 import TERMS, InvertedIndex, corpus_statistics
 from fundmill.llm.frames import Shared, doc_id, over_texts, whole_text
-from fundmill.llm.ragged import Ragged, cut_by_bytes
+from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes
 from fundmill.llm.tokens import END_ID, ID_TYPE, Encoder
 from fundmill.tasks import Batches
 
 WINDOW = 2048
 SHARD_BYTES = 4 * 2**20
 SHARDS_PER_TASK = 8
+SAMPLED_PER_TASK = 300
 SEQUENCE_IDS_PER_TASK = 2**32
 
 PIECES = (
@@ -30,6 +31,28 @@ PIECES = (
 )
 
 
+def _by_keyword(docs: DataFrame, statistics: Shared, tasks: int, sample_share: float) -> DataFrame:
+    """Sort all documents by keyword into `tasks` ranges of about equal bytes, which cut through a frequent keyword.
+
+    A sample places the bounds. `repartitionByRange` would compute every keyword twice for that, and count rows.
+    """
+    keyword = over_texts(lambda texts: pa.array(statistics.value.keywords(texts)), "bigint").alias("keyword")
+    sampled = docs.sample(sample_share, seed=0).select(keyword, (F.octet_length(whole_text()) + 1).alias("bytes"))
+    keywords, sizes = map(np.asarray, sampled.groupBy("keyword").sum("bytes").toArrow().columns)
+    bounds = Shared(docs.sparkSession, bounds_of(np.bincount(keywords, sizes, TERMS)) * tasks / (sizes.sum() + 1))
+
+    def place(texts: pa.Array, draws: pa.Array) -> pa.Array:
+        own, edges = statistics.value.keywords(texts), bounds.value
+        task = edges[own] + draws.to_numpy() * (edges[own + 1] - edges[own])
+        return pa.record_batch({"task": task.astype(np.int32), "keyword": own}).to_struct_array()
+
+    # The partition parts even the repeats of one row, and is the same when a task is retried.
+    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), 2**32) / 2**32)
+    placed = drawn.withColumn("place", over_texts(place, "struct<task: int, keyword: bigint>", F.col("draw")))
+    dealt = placed.select("doc_id", "text", "place.*").repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("keyword", "doc_id", "text").select("doc_id", whole_text())
+
+
 def _shards(batches: Batches, shard_bytes: int) -> Batches:
     held, size = [], 0
     for batch in batches:
@@ -102,11 +125,8 @@ def pack_by_retrieval(
 
     shards = math.ceil((corpus.text_bytes + corpus.documents + 1) / shard_bytes)
     tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
-    keyword = over_texts(lambda texts: pa.array(statistics.value.keywords(texts)), "bigint")
-    keyed = docs.select(doc_id(), whole_text(), keyword.alias("keyword"), F.spark_partition_id().alias("origin"))
-    # Ranges cut through a frequent keyword, and by their origin even through the repeats of one row.
-    ranged = keyed.repartitionByRange(tasks, "keyword", "doc_id", "origin")
-    return ranged.sortWithinPartitions("keyword", "doc_id", "text").select("doc_id", "text").mapInArrow(pack, PIECES)
+    sample_share = min(SAMPLED_PER_TASK * tasks / max(corpus.documents, 1), 1.0)
+    return _by_keyword(docs.select(doc_id(), "text"), statistics, tasks, sample_share).mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

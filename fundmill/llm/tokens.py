@@ -20,14 +20,18 @@ END_ID = 1
 ID_TYPE = "<u4"
 
 # Each worker process remembers the ids of over a million words, and then starts afresh.
-MEMO_SLOTS = 2**22
+MEMO_SLOTS = 2**23
 MAX_MEMO_BYTES = 48 * 2**20
 
 LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?#$%&*"
 PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
 
 # Shows whether a tokenizer looks beyond the end of a word, or cuts or respells a word other than letter by letter.
-PROBE = f"It's one of the\n\nbest, e.g.  in NewYork.com,\tat 1,000.5   Σ.\nÉ (x)...\nstop ,\r\n {LATIN_LETTERS} "
+PROBE = (
+    f"It's one of the\n\nbest, e.g.  in NewYork.com,\tat 1,000.5 \u00a0 Σ.\nÉ (x)...\nstop ,\r\n {LATIN_LETTERS} "
+    + "".join(f"é{mark}and{mark}{mark} " for mark in MARKS)
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,17 +40,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:
-    """Where texts end, a space or line break follows a visible character, or a stop or comma follows a letter.
+    """Where texts end, a space or line break follows a visible character, or one of `MARKS` follows a Latin letter.
 
-    A single line break before a letter is cut off as well.
+    A single line break before an ASCII letter is cut off as well.
     """
     data = texts.values
-    visible, letter = (data > 0x20) & (data < 0x7F), is_among(data, string.ascii_letters.encode())
-    # The last bytes of U+00C0 to U+07FF, among which there is no white space.
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    # The last bytes of U+00C0 to U+07FF, among which there is no white space, and of the letters up to U+00FF.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != "×".encode()[1]) & (data[1:] != "÷".encode()[1])
+    is_break = data == ord("\n")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & is_among(data[1:], b" \n") | letter[:-1] & is_among(data[1:], b".,")
-    cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
+    cuts[1:-1] = visible[:-1] & (is_break | (data == ord(" ")))[1:] | letter[:-1] & is_among(data[1:], MARKS.encode())
+    cuts[2:-1] |= visible[:-2] & is_break[1:-1] & letter[2:]
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
 
@@ -88,7 +94,8 @@ class Encoder:
         self._memo: _Memo | None = None
 
         added, probe = self.tokenizer.get_added_tokens_decoder().values(), pa.array([PROBE])
-        stay_whole = all(re.fullmatch(r"[^\w\s.,][^\s.,]*", token.content) and not token.rstrip for token in added)
+        uncut = re.compile(rf"[^\w\s{MARKS}][^\s{MARKS}]*")
+        stay_whole = all(uncut.fullmatch(token.content) and not token.rstrip for token in added)
         self.by_word = stay_whole and self._by_words(probe, _Memo()).to_arrow() == self._by_texts(probe).to_arrow()
 
     def _spell(self, text: str) -> str:

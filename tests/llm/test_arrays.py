@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from fundmill.llm.tokens import Encoder, tokenizer_path
 from fundmill.llm.words import NON_ALPHANUMERIC, split_words
 
-FRAGMENTS = [*"aZs1 \n\t\r.,'é× \u0085 　́\x00\x1cΣİ中😀", "'s", "the", "abcdefgh", "<|endoftext|>"]
+FRAGMENTS = [*"aZs1 \n\t\r.,!#'éÿ÷× \u0085 　́\x00\x1cΣİ中😀", "'s", "the", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
 
 
