@@ -83,7 +83,7 @@ def test_daily_bars(tables, outputs, inbox, run_with_stop):
 
 def test_market_totals(tables, outputs, inbox, run_with_stop):
     stream = bars.market_totals_stream(inbox, outputs)
-    result = run_with_stop(stream, tables.primary_bars, DatedTable, "replace_periods", 2)
+    result = run_with_stop(stream, tables.primary_bars, StoredTable, "replace")
     assert_matches_sql(result, stream_queries.STREAM_MARKET_TOTALS_SQL, tables.folder)
 
 
@@ -154,15 +154,16 @@ def test_a_late_bar_rewrites_one_day(spark, outputs, inbox):
 def test_feeds_match_up_to_sixty_days_apart_and_hot_keys_match_once(spark, outputs):
     limit, instant = timedelta(hours=1440), timedelta(microseconds=1)
     delays = [-limit - instant, -limit, limit, limit + instant]
-    vendor = [{"code": "000001.SH", "landed_at": LANDED + delay} for delay in delays] + [{"code": "000002.SH"}] * 6_000
-    primary = [{"code": 1, "landed_at": LANDED}] + [{"code": 2}] * 3
+    vendor = [{"code": "000001.SH", "landed_at": LANDED + delay} for delay in delays]
+    vendor += [{"code": "000002.SH"}] * 20_000
+    primary = [{"code": 1, "landed_at": LANDED}] + [{"code": 2}] * 2
     raw, fixed = {"dt": DAY, "close": 1.0}, {"dt": DAY, "close": 10_000}
     feeds = {
         outputs.path("vendor"): landed_frame(spark, "vendor_bars", [row | raw for row in vendor]),
         outputs.path("primary"): landed_frame(spark, "primary_bars", [row | fixed for row in primary]),
     }
     matches = replay_rows(reconcile_stream(*feeds, outputs), feeds)
-    hot_pairs = [(bar, line) for bar in range(2, 5) for line in range(5, 6_005)]
+    hot_pairs = [(bar, line) for bar in range(2, 4) for line in range(5, 20_005)]
     assert_same_rows(matches.select("primary_row_id", "vendor_row_id"), [(1, 2), (1, 3), *hot_pairs])
     assert matches.where("code = 2").select(F.input_file_name()).distinct().count() > 1
 
