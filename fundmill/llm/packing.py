@@ -122,6 +122,9 @@ def pack_by_retrieval(
             ordered = Ragged.from_arrow(ids.to_arrow().take(order), ID_TYPE)
             yield _cut(shard["doc_id"].take(order), ordered, window, position, first_sequence)
             position += len(ids.values)
+            # Otherwise this shard's index and buffers would stay in memory while the next one's are built.
+            del ids, index, ordered
+            pa.default_memory_pool().release_unused()
 
     shards = math.ceil((corpus.text_bytes + corpus.documents + 1) / shard_bytes)
     tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
