@@ -66,35 +66,49 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(totals[:TERMS], *totals[TERMS:].tolist())
 
 
+def _weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of one text after the other, their BM25 weights, and how many each text has."""
+    terms, counts = count_terms(texts)
+    relative_length = Ragged(counts, terms.bounds).reduce(np.add) * statistics.documents / max(statistics.words, 1)
+    saturation = counts * (K1 + 1) / (counts + np.repeat(K1 * (1 - B + B * relative_length), terms.sizes))
+    return terms.values, statistics.idf(terms.values) * saturation, terms.sizes
+
+
 class InvertedIndex:
     """The postings of one shard's documents. Each document is handed out once, and is used from then on."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        terms, counts = count_terms(texts)
-        holders = terms.owners
-        relative_length = Ragged(counts, terms.bounds).reduce(np.add) * statistics.documents / max(statistics.words, 1)
-        saturation = counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length)[holders])
-        weights = statistics.idf(terms.values) * saturation
-
-        holders_of_term = np.bincount(terms.values)
-        dense_terms = np.flatnonzero(holders_of_term > DENSE_SHARE * len(texts))
-        is_dense = np.isin(terms.values, dense_terms, kind="table")
-        dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense)
-        rows = np.searchsorted(dense_terms, terms.values[dense])
-        self._dense = np.zeros((len(dense_terms), len(texts)))
-        self._dense[rows, holders[dense]] = weights[dense]
-        self._dense_queries = list(Ragged(rows, np.searchsorted(dense, terms.bounds)))
-
-        holders_of_term[dense_terms] = 0
-        sparse_terms = terms.values[sparse].astype(np.int64)
-        by_term = np.sort(sparse_terms << 32 | sparse) & (2**32 - 1)
-        self._holders, self._weights = holders[by_term], weights[by_term]
-        self._bounds = bounds_of(holders_of_term[holders_of_term > 0])
-        lists = (np.cumsum(holders_of_term > 0) - 1)[sparse_terms]
-        self._queries = list(Ragged(lists, np.searchsorted(sparse, terms.bounds)))
-
+        weighed = (_weigh(texts[rows], statistics) for rows in cut_by_bytes(texts, SLICE_BYTES))
+        terms, weights, sizes = map(np.concatenate, zip(*weighed))
+        holders, bounds = np.repeat(np.arange(len(texts), dtype=np.int32), sizes), bounds_of(sizes)
+
+        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
+        lengths = np.diff(np.flatnonzero(np.diff(by_term >> 32, prepend=-1, append=TERMS)))
+        by_term &= 2**32 - 1
+
+        def lists(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+            """The postings of the `chosen` terms, the number of each one's list, and the lists of each document."""
+            postings = by_term[np.repeat(chosen, lengths)]
+            numbers = np.repeat(np.arange(chosen.sum(), dtype=np.int32), lengths[chosen])
+            by_document = np.full(len(terms), -1, np.int32)
+            by_document[postings] = numbers
+            listed = np.flatnonzero(by_document >= 0)
+            return postings, numbers, list(Ragged(by_document[listed], np.searchsorted(listed, bounds)))
+
+        # A term with one holder needs no list: only that document could ask for it, and a seed is used already.
+        is_dense = lengths > max(DENSE_SHARE * len(texts), 1)
+        is_sparse = (lengths > 1) & ~is_dense
+
+        postings, rows, self._dense_queries = lists(is_dense)
+        self._dense = np.zeros((is_dense.sum(), len(texts)))
+        self._dense[rows, holders[postings]] = weights[postings]
+
+        postings, _, self._queries = lists(is_sparse)
+        self._holders, self._weights, self._bounds = holders[postings], weights[postings], bounds_of(lengths[is_sparse])
+
+        self._columns = np.arange(len(texts))
         self._is_unused = np.ones(len(texts), bool)
-        self.unused = self._indexed = len(texts)
+        self.unused = len(texts)
 
     def _use(self, document: int) -> int:
         self._is_unused[document] = False
@@ -102,22 +116,26 @@ class InvertedIndex:
         return document
 
     def _drop_used_postings(self) -> None:
-        kept = np.flatnonzero(self._is_unused[self._holders])
-        self._holders, self._weights = self._holders[kept], self._weights[kept]
-        self._bounds, self._indexed = np.searchsorted(kept, self._bounds), self.unused
+        kept = self._is_unused.take(self._holders)
+        self._holders, self._weights = self._holders.compress(kept), self._weights.compress(kept)
+        self._bounds = bounds_of(kept)[self._bounds]
+        kept = self._is_unused[self._columns]
+        self._columns, self._dense = self._columns[kept], self._dense.compress(kept, axis=1)
 
     def take_first(self) -> int:
         return self._use(int(self._is_unused.argmax()))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of each unused document for all distinct terms of `seed`, and -1 for the used ones."""
-        if 3 * self.unused < 2 * self._indexed:
+        """The BM25 score of each unused document for all distinct terms of the used `seed`, and -1 for the others."""
+        if 3 * self.unused < 2 * len(self._columns):
             self._drop_used_postings()
         query = self._queries[seed]
-        starts = self._bounds[query]
-        postings = ranges(starts, self._bounds[query + 1] - starts)
-        sums = np.bincount(self._holders[postings], self._weights[postings], len(self._is_unused))
-        return np.where(self._is_unused, sums + self._dense[self._dense_queries[seed]].sum(axis=0), -1.0)
+        starts = self._bounds.take(query)
+        postings = ranges(starts, self._bounds.take(query + 1) - starts)
+        scores = np.zeros(len(self._is_unused))
+        scores[self._columns] = self._dense.take(self._dense_queries[seed], axis=0).sum(axis=0)
+        np.add.at(scores, self._holders.take(postings), self._weights.take(postings))
+        return np.where(self._is_unused, scores, -1.0)
 
     def take_neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents by falling score, ties to the earlier one."""
