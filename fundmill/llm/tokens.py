@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fundmill.llm.ragged import Ragged
+from fundmill.llm.ragged import Ragged, bounds_of
 from fundmill.llm.words import Words, is_among
 
 END_ID = 1
@@ -25,7 +25,7 @@ MAX_MEMO_BYTES = 48 * 2**20
 
 LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 MARKS = ".,;:!?#$%&*"
-PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+PLAIN_WORD = f"^ ?[{LATIN_LETTERS}]+$"
 
 # Shows whether a tokenizer looks beyond the end of a word, or cuts or respells a word other than letter by letter.
 PROBE = (
@@ -89,8 +89,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *self.tokenizer.get_vocab().values())
-        self._spelling = {ord(letter): self._spell(letter) for letter in LATIN_LETTERS}
-        self._spelling[ord(" ")] = self._spell(" a")[:-1]
+        spelling = {letter: self._spell(letter) for letter in LATIN_LETTERS} | {" ": self._spell(" a")[:-1]}
+        self._spelling = pa.array([spelling.get(chr(code), "") for code in range(256)])
         self._memo: _Memo | None = None
 
         added, probe = self.tokenizer.get_added_tokens_decoder().values(), pa.array([PROBE])
@@ -107,13 +107,21 @@ class Encoder:
     def _ids_of(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _spell_plain(self, words: pa.Array) -> np.ndarray:
+        """`_spell` for many words that match `PLAIN_WORD`."""
+        letters = Ragged.from_arrow(words).values.tobytes().decode().encode("latin-1")
+        spelled = Ragged.from_arrow(self._spelling.take(np.frombuffer(letters, np.uint8)))
+        bounds = spelled.bounds[bounds_of(pc.utf8_length(words).to_numpy())]
+        return np.asarray(Ragged(spelled.values, bounds).to_arrow().view(pa.string()))
+
     def _ask(self, words: pa.Array) -> pa.Array:
-        tokenize, is_plain = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch
-        ids = [
-            [token.id for token in tokenize(word.translate(self._spelling))] if is_plain(word) else self._ids_of(word)
-            for word in np.asarray(words.view(pa.string()))
-        ]
-        return Ragged.from_lists(ids, ID_TYPE).to_arrow()
+        words = words.view(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        tokenized = map(self.tokenizer.model.tokenize, self._spell_plain(words.take(plain)))
+        ids = [[token.id for token in tokens] for tokens in tokenized]
+        ids += map(self._ids_of, np.asarray(words.take(other)))
+        return Ragged.from_lists(ids, ID_TYPE).to_arrow().take(np.argsort(np.append(plain, other), kind="stable"))
 
     def _by_texts(self, texts: pa.Array) -> Ragged:
         return Ragged.from_lists([self._ids_of(text) for text in texts.to_pylist()], ID_TYPE)
