@@ -4,11 +4,13 @@ The members of a MinHash bucket are never paired with each other in a join:
 
 1. Documents with equal shingle sets fold into the first of them.
 2. Each member of a bucket is compared with the bucket's first member. This is linear, and connects most near copies.
-3. The members that are still in different components are compared in tiles of bounded size, which return only the
+3. A crowded bucket is thinned to the members that have enough in common with other components for a link. Each of
+   them is compared with its smallest possible partner, which connects the texts that a common passage links.
+4. The members that are still in different components are compared in tiles of bounded size, which return only the
    links that join components. A bucket's largest component is not compared with itself.
 
 Every comparison checks the signatures first and then the full sets. So no link is false, and every pair that shares
-a bucket is either compared or already connected.
+a bucket is compared, already connected, or proven to be too far apart.
 """
 
 from collections.abc import Iterator
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.llm.crowds import able_to_link
 from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, whole_text
 from fundmill.llm.minhash import SHINGLE_TYPE, SKETCH, MinHash, count_shared
 from fundmill.llm.ragged import Ragged
@@ -31,6 +34,9 @@ from fundmill.workspace import stage
 BLOCK_SHINGLES = 1_000_000
 SHINGLES_PER_DOCUMENT = 1_000
 
+# Up to this many members of a bucket are quicker to compare than to thin out. The groups do not depend on it.
+CROWD_SIZE = 200
+
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each `doc_id` that has the same set as an earlier one, with the first of those as `original`."""
@@ -66,19 +72,41 @@ def _links_to_pivots(members: DataFrame, profiles: DataFrame, minhash: MinHash)
         shared = np.concatenate([count_shared(own, [partner]) for own, partner in zip(ones, others)])
         return pa.array(minhash.is_link(shared, ones.sizes + others.sizes))
 
-    pairs = members.select(F.col("doc_id").alias("high"), F.col("pivot").alias("low")).distinct()
+    pairs = members.select(F.greatest("doc_id", "pivot").alias("high"), F.least("doc_id", "pivot").alias("low"))
+    pairs = pairs.where("high > low").distinct()
     likely = _at_both_ends(pairs, profiles, "signature").where(agree("high_signature", "low_signature"))
     with_sets = _at_both_ends(stage(likely.select("high", "low")), profiles, "shingles")
     return with_sets.where(are_linked("high_shingles", "low_shingles")).select("high", "low")
 
 
+def _with_components(members: DataFrame, stars: DataFrame) -> DataFrame:
+    labelled = members.join(stars.toDF("doc_id", "component"), "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _thin_crowds(
+    members: DataFrame, stars: DataFrame, profiles: DataFrame, minhash: MinHash, crowd_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members that remain to be compared, and the stars with the links that were found on the way."""
+    is_crowded = F.col("size") > crowd_size
+    crowded = _with_components(members.where(is_crowded), stars)
+    buckets = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("divided"))
+    divided = stage(buckets.where("divided").select("bucket"))
+    if divided.isEmpty():
+        return members.where(~is_crowded), stars
+    crowd = filter_by_keys(crowded, "bucket", divided, "semi").select("doc_id", "component", "n_shingles").distinct()
+    able = stage(able_to_link(crowd.join(profiles, "doc_id"), minhash))
+    thinned = filter_by_keys(members.where(is_crowded), "doc_id", able.select("doc_id"), "semi")
+    links = _links_to_pivots(able, profiles, minhash)
+    return members.where(~is_crowded).unionByName(thinned), to_stars(stars.union(links))
+
+
 def _in_tiles(members: DataFrame, stars: DataFrame, block_shingles: int) -> DataFrame:
     """Spread each bucket with several components over a grid: its stray members down, and all its members across.
 
     Strays are the members outside the largest component. A stray `probes` the tiles of its row.
     """
-    labelled = members.where("size > 2").join(stars.toDF("doc_id", "root"), "doc_id", "left")
-    labelled = labelled.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(root, doc_id) AS component")
+    labelled = _with_components(members, stars)
     weights = labelled.groupBy("bucket", "component").agg(
         F.sum(F.col("n_shingles") + SHINGLES_PER_DOCUMENT).alias("weight")
     )
@@ -131,7 +159,7 @@ def _links_in_tiles(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) ->
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Per `doc_id`: its `n_shingles`, the smallest `component_id` that links lead to, and whether it is `kept`.
 
@@ -155,6 +183,7 @@ def near_duplicate_groups(
     profiles = stage(candidates.select("doc_id", signature.alias("signature"), shingles.alias("shingles")))
 
     stars = to_stars(_links_to_pivots(members, profiles, minhash))
+    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash, crowd_size)
     stars = to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
 
     originals = sketches.join(copies, "doc_id", "left").withColumn("high", F.coalesce("original", "doc_id"))

@@ -1,11 +1,14 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fundmill.llm import frames
+from fundmill.llm import near_duplicates as grouping
+from fundmill.llm.crowds import able_to_link
 from fundmill.llm.minhash import MinHash
 from fundmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fundmill.llm.queries import near_duplicates
@@ -45,8 +48,8 @@ def test_sample_matches_all_pairs(spark, sample_folder):
     assert_same_rows(near_duplicates(spark, sample_folder), expected)
 
 
-@pytest.mark.parametrize("block_shingles, broadcast_rows", [(1_000_000, 1_000_000), (12_000, 0)])
-def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shingles, broadcast_rows):
+@pytest.mark.parametrize("block_shingles, crowd_size, broadcast_rows", [(1_000_000, 999, 1_000_000), (12_000, 2, 0)])
+def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shingles, crowd_size, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(0)
 
@@ -62,7 +65,36 @@ def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shin
     texts = [*crowd, *(edited(text, 3) for text in crowd[:50]), *twins, *chain, *[prose(9, 50)] * 200]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), block_shingles=block_shingles), plain_groups(rows))
+    groups = near_duplicate_groups(documents(spark, rows), block_shingles=block_shingles, crowd_size=crowd_size)
+    assert_same_rows(groups, plain_groups(rows))
+
+
+def test_pages_around_one_notice_are_not_compared_with_each_other(spark, monkeypatch):
+    compare, compared = grouping._links_in_tiles, []
+
+    def counting(tiles, *further):
+        compared.append(tiles.count())
+        return compare(tiles, *further)
+
+    monkeypatch.setattr(grouping, "_links_in_tiles", counting)
+    rows = [(key, f"{numbered(0, 104)} {prose(key, 40 - key % 31)}") for key in range(400)]
+    expected = plain_groups(rows)
+    assert 100 < sum(kept for _, _, _, kept in expected) < 300
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), crowd_size=10), expected)
+    assert sum(compared) < len(rows)
+
+
+def test_thinning_keeps_both_ends_of_every_link_between_components(spark):
+    draw, sets = random.Random(2), {}
+    for key in range(600):
+        common = draw.sample(range(100 * (key // 6), 100 * (key // 6) + 12), draw.randint(8, 12))
+        sets[key] = {*common, *(draw.getrandbits(64) for _ in range(draw.randint(0, 3)))}
+    rows = [(key, key // 2, len(own), np.array(sorted(own), "<u8").tobytes()) for key, own in sets.items()]
+    crowd = table(spark, rows, "doc_id bigint, component bigint, n_shingles bigint, shingles binary")
+    across = ((one, other) for one, other in combinations(sets, 2) if one // 2 != other // 2)
+    ends = {key for a, b in across if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) for key in (a, b)}
+    able = {row.doc_id for row in able_to_link(crowd, MinHash()).collect()}
+    assert ends and ends <= able < sets.keys()
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
