@@ -3,6 +3,9 @@
 Each write goes to a new folder `ROOT/v000001`, `ROOT/v000002`, ... and takes effect when its
 `_manifest.json` appears. Readers use the highest version with a manifest, so a stopped job leaves the
 old result or the new one and never a mixture. Nothing is deleted. Each root has one writer at a time.
+
+A stream adds a version with every batch. So from the hundredth on, each is first entered in a tree of empty folders
+such as `ROOT/_versions/1/123/12345`, in which three short listings find the highest.
 """
 
 import json
@@ -18,6 +21,9 @@ from fundmill.sources.files import Folder
 
 MANIFEST = "_manifest.json"
 
+TREE = "_versions"
+FAN_OUT = 100
+
 
 @dataclass
 class Version:
@@ -26,8 +32,15 @@ class Version:
     manifest: dict[str, Any] = field(default_factory=dict)
 
 
-def _version_numbers(root: Folder) -> list[int]:
-    return sorted(int(name[1:]) for name in root.names() if re.fullmatch(r"v[0-9]{6,}", name))
+def _leaves(root: Folder, folder: str, depth: int) -> Iterator[int]:
+    for number in sorted(map(int, filter(str.isdecimal, root.names(folder))), reverse=True):
+        yield from _leaves(root, f"{folder}/{number}", depth - 1) if depth else [number]
+
+
+def _version_numbers(root: Folder) -> Iterator[int]:
+    """The versions that have been begun, highest first. The root is listed only once the tree is used up."""
+    yield from _leaves(root, TREE, depth=2)
+    yield from sorted((int(name[1:]) for name in root.names() if re.fullmatch(r"v[0-9]{6,}", name)), reverse=True)
 
 
 def _version(root: Folder, number: int) -> Version:
@@ -36,7 +49,7 @@ def _version(root: Folder, number: int) -> Version:
 
 
 def current_version(root: Folder) -> Version | None:
-    for number in reversed(_version_numbers(root)):
+    for number in _version_numbers(root):
         version = _version(root, number)
         if root.has(f"{version.name}/{MANIFEST}"):
             version.manifest = json.loads(root.read_text(f"{version.name}/{MANIFEST}"))
@@ -47,7 +60,10 @@ def current_version(root: Folder) -> Version | None:
 @contextmanager
 def new_version(root: Folder) -> Iterator[Version]:
     """Yield the next version to write into, and publish it unless the block raises."""
-    version = _version(root, max(_version_numbers(root), default=0) + 1)
+    number = next(_version_numbers(root), 0) + 1
+    if number >= FAN_OUT:
+        root.create(f"{TREE}/{number // FAN_OUT**2}/{number // FAN_OUT}/{number}")
+    version = _version(root, number)
     yield version
     root.write_text(f"{version.name}/{MANIFEST}", json.dumps(version.manifest))
 

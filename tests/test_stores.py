@@ -8,6 +8,7 @@ import pytest
 
 from fundmill.sources.files import Folder
 from fundmill.sources.text_outputs import read_code_lists, write_code_list, write_code_lists
+from fundmill.sources.versions import Progress
 from fundmill.workspace import scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 
@@ -28,6 +29,27 @@ def test_table_shows_its_old_version_until_the_new_one_is_published(spark, outpu
     assert (first.count(), table.read().count()) == (2, 7)
 
 
+def test_the_current_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch, stop_at):
+    for number in range(1, 298):
+        (tmp_path / f"v{number:06d}").mkdir()
+    progress, names, listed = Progress(spark, str(tmp_path)), Folder.names, []
+    progress.record({"first": 298})
+
+    def counting(*arguments):
+        listed.append(names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(Folder, "names", counting)
+    progress.record({"last": 299})
+    stop_at(Folder, "write_text")
+    with pytest.raises(InterruptedError):
+        progress.record({"last": 300})
+    assert progress.read() == {"first": 298, "last": 299}
+    progress.record({"last": 301})
+    assert progress.read() == {"first": 298, "last": 301}
+    assert (tmp_path / "v000301").exists() and max(map(len, listed)) <= 2
+
+
 def test_failed_check_publishes_nothing(spark, outputs):
     def refuse(written):
         raise ValueError(written.count())
