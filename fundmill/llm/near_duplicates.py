@@ -4,8 +4,8 @@ The members of a MinHash bucket are never paired with each other in a join:
 
 1. Documents with equal shingle sets fold into the first of them.
 2. Each member of a bucket is compared with the bucket's first member. This is linear, and connects most near copies.
-3. A crowded bucket is thinned to the members that have enough in common with other components for a link. Each of
-   them is compared with its smallest possible partner, which connects the texts that a common passage links.
+3. Buckets with several components are thinned to the members that have enough in common with others for a link. Each
+   of those is compared with its smallest possible partner, which connects the texts that a common passage links.
 4. The members that are still in different components are compared in tiles of bounded size, which return only the
    links that join components. A bucket's largest component is not compared with itself.
 
@@ -34,9 +34,6 @@ from fundmill.workspace import stage
 BLOCK_SHINGLES = 1_000_000
 SHINGLES_PER_DOCUMENT = 1_000
 
-# Up to this many members of a bucket are quicker to compare than to thin out. The groups do not depend on it.
-CROWD_SIZE = 200
-
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each `doc_id` that has the same set as an earlier one, with the first of those as `original`."""
@@ -85,20 +82,19 @@ def _with_components(members: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _thin_crowds(
-    members: DataFrame, stars: DataFrame, profiles: DataFrame, minhash: MinHash, crowd_size: int
+    members: DataFrame, stars: DataFrame, profiles: DataFrame, minhash: MinHash
 ) -> tuple[DataFrame, DataFrame]:
-    """The members that remain to be compared, and the stars with the links that were found on the way."""
-    is_crowded = F.col("size") > crowd_size
-    crowded = _with_components(members.where(is_crowded), stars)
-    buckets = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("divided"))
-    divided = stage(buckets.where("divided").select("bucket"))
-    if divided.isEmpty():
-        return members.where(~is_crowded), stars
-    crowd = filter_by_keys(crowded, "bucket", divided, "semi").select("doc_id", "component", "n_shingles").distinct()
-    able = stage(able_to_link(crowd.join(profiles, "doc_id"), minhash))
-    thinned = filter_by_keys(members.where(is_crowded), "doc_id", able.select("doc_id"), "semi")
-    links = _links_to_pivots(able, profiles, minhash)
-    return members.where(~is_crowded).unionByName(thinned), to_stars(stars.union(links))
+    """The members that remain to be compared, and the stars with the links that were found on the way.
+
+    This handles a document's set once, where the tiles need a copy of it for each of its buckets.
+    """
+    labelled = _with_components(members, stars)
+    buckets = per_key(labelled, "bucket", (F.min("component") < F.max("component")).alias("divided"))
+    divided = stage(labelled.join(buckets.where("divided"), "bucket", "semi"))
+    crowd = divided.select("doc_id", "component", "n_shingles").distinct().join(profiles, "doc_id")
+    able = stage(able_to_link(crowd, minhash))
+    thinned = filter_by_keys(divided.drop("component"), "doc_id", able.select("doc_id"), "semi")
+    return thinned, to_stars(stars.union(_links_to_pivots(able, profiles, minhash)))
 
 
 def _in_tiles(members: DataFrame, stars: DataFrame, block_shingles: int) -> DataFrame:
@@ -159,7 +155,7 @@ def _links_in_tiles(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) ->
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES, crowd_size: int = CROWD_SIZE
+    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Per `doc_id`: its `n_shingles`, the smallest `component_id` that links lead to, and whether it is `kept`.
 
@@ -183,7 +179,7 @@ def near_duplicate_groups(
     profiles = stage(candidates.select("doc_id", signature.alias("signature"), shingles.alias("shingles")))
 
     stars = to_stars(_links_to_pivots(members, profiles, minhash))
-    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash, crowd_size)
+    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)
     stars = to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
 
     originals = sketches.join(copies, "doc_id", "left").withColumn("high", F.coalesce("original", "doc_id"))

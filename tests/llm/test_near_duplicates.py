@@ -48,8 +48,8 @@ def test_sample_matches_all_pairs(spark, sample_folder):
     assert_same_rows(near_duplicates(spark, sample_folder), expected)
 
 
-@pytest.mark.parametrize("block_shingles, crowd_size, broadcast_rows", [(1_000_000, 999, 1_000_000), (12_000, 2, 0)])
-def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shingles, crowd_size, broadcast_rows):
+@pytest.mark.parametrize("block_shingles, broadcast_rows", [(1_000_000, 1_000_000), (12_000, 0)])
+def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shingles, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(0)
 
@@ -65,8 +65,7 @@ def test_crowds_around_the_threshold_lose_no_link(spark, monkeypatch, block_shin
     texts = [*crowd, *(edited(text, 3) for text in crowd[:50]), *twins, *chain, *[prose(9, 50)] * 200]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    groups = near_duplicate_groups(documents(spark, rows), block_shingles=block_shingles, crowd_size=crowd_size)
-    assert_same_rows(groups, plain_groups(rows))
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), block_shingles=block_shingles), plain_groups(rows))
 
 
 def test_pages_around_one_notice_are_not_compared_with_each_other(spark, monkeypatch):
@@ -80,7 +79,7 @@ def test_pages_around_one_notice_are_not_compared_with_each_other(spark, monkeyp
     rows = [(key, f"{numbered(0, 104)} {prose(key, 40 - key % 31)}") for key in range(400)]
     expected = plain_groups(rows)
     assert 100 < sum(kept for _, _, _, kept in expected) < 300
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), crowd_size=10), expected)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
     assert sum(compared) < len(rows)
 
 
