@@ -39,13 +39,6 @@ class CorpusStatistics:
         holders = self.documents_with_term[terms]
         return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
 
-    def keywords(self, texts: pa.Array) -> np.ndarray:
-        """Each text's term with the highest product of count and IDF, preferring those that another text has too."""
-        terms, counts = count_terms(texts)
-        salience = counts * self.idf(terms.values) * (self.documents_with_term[terms.values] > 1)
-        ranked = (salience * 1024).astype(np.int64) * TERMS + terms.values
-        return Ragged(ranked, terms.bounds).reduce(np.maximum) % TERMS
-
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count over all documents. Each task adds up its own rows first, so frequent words cause no skew."""
@@ -74,13 +67,19 @@ def _weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[np.ndarray, n
     return terms.values, statistics.idf(terms.values) * saturation, terms.sizes
 
 
+def weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
+    """The distinct terms of each text, and their BM25 weights."""
+    weighed = (_weigh(texts[rows], statistics) for rows in cut_by_bytes(texts, SLICE_BYTES))
+    terms, weights, sizes = map(np.concatenate, zip(*weighed))
+    return Ragged(terms, bounds_of(sizes)), weights
+
+
 class InvertedIndex:
     """The postings of one shard's documents. Each document is handed out once, and is used from then on."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        weighed = (_weigh(texts[rows], statistics) for rows in cut_by_bytes(texts, SLICE_BYTES))
-        terms, weights, sizes = map(np.concatenate, zip(*weighed))
-        holders, bounds = np.repeat(np.arange(len(texts), dtype=np.int32), sizes), bounds_of(sizes)
+        by_text, weights = weigh(texts, statistics)
+        terms, holders, bounds = by_text.values, by_text.owners.astype(np.int32), by_text.bounds
 
         by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
         lengths = np.diff(np.flatnonzero(np.diff(by_term >> 32, prepend=-1, append=TERMS)))

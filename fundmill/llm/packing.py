@@ -1,8 +1,8 @@
 """Pack documents into training sequences so that the documents of a sequence are lexically related.
 
-This follows structured packing by retrieval (Staniszewski et al., 2023). Which documents are still unused is state
-that changes with every choice, so the BM25 index is sharded by document and each shard serves its own seeds. Sorting
-the corpus by keyword first brings related documents into the same shard. Scores use whole-corpus statistics.
+This follows structured packing by retrieval (Staniszewski et al., 2023). Each window gives the seed of the next, so
+windows form chains, and many chains grow side by side. In a pass, the seeds of all chains ask every shard of the BM25
+index, and then take their best unused documents in turn. Every seed thus chooses from the whole corpus.
 """
 
 import math
@@ -14,43 +14,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.llm.bm25 import TERMS, InvertedIndex, corpus_statistics
-from fundmill.llm.frames import Shared, doc_id, over_texts, whole_text
+from fundmill.llm.bm25 import InvertedIndex, corpus_statistics, weigh
+from fundmill.llm.frames import Shared, broadcast_if_small, doc_id, whole_text
 from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes
+from fundmill.llm.retrieval import POSTINGS, best_unused, invert
 from fundmill.llm.tokens import END_ID, ID_TYPE, Encoder
-from fundmill.tasks import Batches
+from fundmill.tasks import Batches, arrow_schema, runs_in
+from fundmill.workspace import stage
 
 WINDOW = 2048
 SHARD_BYTES = 4 * 2**20
 SHARDS_PER_TASK = 8
-SAMPLED_PER_TASK = 300
 SEQUENCE_IDS_PER_TASK = 2**32
 
-PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-)
-
+# Longer chains take more passes, and leave fewer short sequences.
+WINDOWS_PER_CHAIN = 64
 
-def _by_keyword(docs: DataFrame, statistics: Shared, tasks: int, sample_share: float) -> DataFrame:
-    """Sort all documents by keyword into `tasks` ranges of about equal bytes, which cut through a frequent keyword.
+# These two bound the matrix of scores that a task holds. A larger corpus has longer chains and more shards.
+MAX_CHAINS = 2_048
+MAX_SHARD_ROWS = 2_048
 
-    A sample places the bounds. `repartitionByRange` would compute every keyword twice for that, and count rows.
-    """
-    keyword = over_texts(lambda texts: pa.array(statistics.value.keywords(texts)), "bigint").alias("keyword")
-    sampled = docs.sample(sample_share, seed=0).select(keyword, (F.octet_length(whole_text()) + 1).alias("bytes"))
-    keywords, sizes = map(np.asarray, sampled.groupBy("keyword").sum("bytes").toArrow().columns)
-    bounds = Shared(docs.sparkSession, bounds_of(np.bincount(keywords, sizes, TERMS)) * tasks / (sizes.sum() + 1))
-
-    def place(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        own, edges = statistics.value.keywords(texts), bounds.value
-        task = edges[own] + draws.to_numpy() * (edges[own + 1] - edges[own])
-        return pa.record_batch({"task": task.astype(np.int32), "keyword": own}).to_struct_array()
+# A seed is sent about this many hits at first. If other seeds take them all, it asks again in the next pass.
+HITS_PER_SEED = 512
+MAX_HITS_PER_PASS = 2**22
 
-    # The partition parts even the repeats of one row, and is the same when a task is retried.
-    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), 2**32) / 2**32)
-    placed = drawn.withColumn("place", over_texts(place, "struct<task: int, keyword: bigint>", F.col("draw")))
-    dealt = placed.select("doc_id", "text", "place.*").repartitionById(tasks, "task")
-    return dealt.sortWithinPartitions("keyword", "doc_id", "text").select("doc_id", whole_text())
+INDEXED = f"part int, row bigint, doc_id bigint, tokens bigint, ids binary, terms binary, postings {POSTINGS}"
+PIECES = (
+    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+)
 
 
 def _shards(batches: Batches, shard_bytes: int) -> Batches:
@@ -66,9 +57,9 @@ def _shards(batches: Batches, shard_bytes: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _fill_windows(index: InvertedIndex, sizes: list[int], window: int, filled: int) -> Iterator[int]:
-    """The documents in the order in which they enter the windows, of which the first already holds `filled` ids."""
-    seed = None
+def _fill_windows(index: InvertedIndex, sizes: list[int], window: int) -> Iterator[int]:
+    """The documents in the order in which they enter the windows."""
+    seed, filled = None, 0
     while index.unused:
         for document in [index.take_first()] if seed is None else index.take_neighbours(seed):
             yield document
@@ -97,39 +88,145 @@ def _cut(doc_ids: pa.Array, ids: Ragged, window: int, position: int, first_seque
     )
 
 
+def _pack_one_shard(texts: DataFrame, statistics: Shared, encoder: Shared, window: int) -> DataFrame:
+    """A corpus that one task can index needs no passes, and forms a single chain."""
+
+    def pack(batches: Batches) -> Batches:
+        if held := list(batches):
+            shard = pa.concat_batches(held)
+            ids, index = encoder.value.encode(shard["text"]), InvertedIndex(shard["text"], statistics.value)
+            order = list(_fill_windows(index, ids.sizes.tolist(), window))
+            ordered = Ragged.from_arrow(ids.to_arrow().take(order), ID_TYPE)
+            yield _cut(shard["doc_id"].take(order), ordered, window, 0, 0)
+
+    return texts.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
+
+
+def _stored_id_type(encoder: Shared) -> np.dtype:
+    return np.min_scalar_type(encoder.value.largest_id)
+
+
+def _indexed(texts: DataFrame, statistics: Shared, encoder: Shared, shard_bytes: int) -> DataFrame:
+    """The stored documents, each with a `number` from 0 on. The first one of a shard carries the shard's `postings`."""
+    fields = arrow_schema(INDEXED)
+
+    def index(batches: Batches) -> Batches:
+        part, row = TaskContext.get().partitionId(), 0
+        for held in _shards(batches, shard_bytes):
+            for shard in (held.slice(start, MAX_SHARD_ROWS) for start in range(0, len(held), MAX_SHARD_ROWS)):
+                ids, (terms, weights) = encoder.value.encode(shard["text"]), weigh(shard["text"], statistics.value)
+                ids = Ragged(ids.values.astype(_stored_id_type(encoder)), ids.bounds)
+                names = [np.full(len(shard), part, np.int32), row + np.arange(len(shard)), shard["doc_id"]]
+                postings = pa.array([invert(terms, weights), *[None] * (len(shard) - 1)], fields.field("postings").type)
+                yield pa.record_batch([*names, ids.sizes, ids.to_arrow(), terms.to_arrow(), postings], schema=fields)
+                row += len(shard)
+            pa.default_memory_pool().release_unused()
+
+    # Small row groups let the tasks of a pass share the shards evenly.
+    stored = stage(texts.mapInArrow(index, INDEXED), {"compression": "zstd", "parquet.block.size": SHARD_BYTES})
+    parts, counts = map(np.asarray, stored.groupBy("part").count().toArrow().columns)
+    firsts = bounds_of(np.bincount(parts, counts).astype(np.int64))
+    return stored.withColumn("number", F.lit(firsts)[F.col("part")] + F.col("row"))
+
+
+class _Chains:
+    """Which chain each document has joined and at which position, and the seed of each chain's open window."""
+
+    def __init__(self, sizes: np.ndarray, count: int, window: int):
+        self._sizes, self._window, self._lengths = sizes, window, np.zeros(count, np.int64)
+        self.seeds = np.zeros(count, np.int64)
+        self.is_unused = np.ones(len(sizes), bool)
+        self.chain_of, self.position_of = np.zeros(len(sizes), np.int32), np.zeros(len(sizes), np.int64)
+
+    def _append(self, chain: int, documents: np.ndarray) -> None:
+        positions = self._lengths[chain] + bounds_of(self._sizes[documents])
+        self.is_unused[documents], self.chain_of[documents], self.position_of[documents] = False, chain, positions[:-1]
+        self._lengths[chain] = positions[-1]
+
+    def open_windows(self) -> bool:
+        """Seed each chain that has no open window with the first unused document, and tell whether any are left."""
+        for chain in range(len(self.seeds)):
+            while self._lengths[chain] % self._window == 0 and self.is_unused.any():
+                self.seeds[chain] = self.is_unused.argmax()
+                self._append(chain, self.seeds[[chain]])
+        return bool(self.is_unused.any())
+
+    def fill(self, chain: int, ranking: np.ndarray) -> bool:
+        """Take the unused documents of `ranking` until the chain's window is full, and tell whether they sufficed."""
+        free, room = ranking[self.is_unused[ranking]], -self._lengths[chain] % self._window
+        last = np.searchsorted(np.cumsum(self._sizes[free]), room)
+        self._append(chain, free[: last + 1])
+        if last < len(free):
+            self.seeds[chain] = free[last]
+        return bool(last < len(free))
+
+
+def _queries(indexed: DataFrame, seeds: np.ndarray) -> Ragged:
+    found = indexed.where(f"number IN ({', '.join(map(str, seeds))})").select("number", "terms").toArrow()
+    terms = found.sort_by("number")["terms"].take(np.argsort(np.argsort(seeds)))
+    return Ragged.from_arrow(terms.combine_chunks(), "i4")
+
+
+def _places(indexed: DataFrame, window: int, min_chains: int) -> DataFrame:
+    """The `chain` of each document `number`, and the `position` of its first id there."""
+    spark = indexed.sparkSession
+    sizes = indexed.select("number", "tokens").toArrow().sort_by("number")["tokens"].to_numpy()
+    count = min(max(int(sizes.sum()) // (window * WINDOWS_PER_CHAIN), min_chains), MAX_CHAINS)
+    chains = _Chains(sizes, min(count, math.ceil(sizes.sum() / window)), window)
+
+    shards = indexed.where(F.col("postings").isNotNull()).select("number", "postings")
+    shards = shards.coalesce(spark.sparkContext.defaultParallelism)
+    tasks = shards.rdd.getNumPartitions()
+    depth = math.ceil(HITS_PER_SEED / tasks)
+    while chains.open_windows():
+        rankings = best_unused(shards, _queries(indexed, chains.seeds), chains.is_unused, depth)
+        filled = [chains.fill(chain, ranking) for chain, ranking in enumerate(rankings)]
+        if np.mean(filled) < 0.9 and 2 * depth * tasks * len(filled) <= MAX_HITS_PER_PASS:
+            depth *= 2
+    places = {"number": np.arange(len(sizes)), "chain": chains.chain_of, "position": chains.position_of}
+    return stage(spark.createDataFrame(pa.table(places)))
+
+
 def pack_by_retrieval(
     docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """One row per piece: `length` `ids` of a document from `start` on, at `offset` in the sequence `sequence_id`.
 
-    A window opens with a seed and takes the seed's best unused neighbours until it is full. The neighbour that
-    overflows is cut, and its rest is the next seed. So only the last sequence of each task is short. Every one of a
-    document's `doc_tokens` ids, which end with `end_id`, lies in exactly one piece. Sequence ids have gaps.
+    A window opens with a seed and takes the seed's best unused neighbours in the whole corpus until it is full. The
+    neighbour that overflows is cut, and its rest is the next seed. So only the last sequence of each chain is short.
+    Every one of a document's `doc_tokens` ids, which end with `end_id`, lies in exactly one piece. Sequence ids have
+    gaps.
 
     Every row is packed, also if it is repeated or has no `doc_id`. A null or empty text is `end_id` alone, and a long
-    one spans many sequences. Equal scores go by keyword and then `doc_id`. An empty table gives no pieces.
-    A task holds about `shard_bytes` of text at a time.
+    one spans many sequences. An empty table gives no pieces. First seeds and equal scores go by `doc_id` in a corpus
+    of one shard, and by where the rows are stored in a larger one.
+
+    A task indexes about `shard_bytes` of text at a time, and the calling process keeps a few numbers per document.
+    Every seed scores every unused document, so the arithmetic is quadratic in the size of the corpus.
     """
     spark = docs.sparkSession
     corpus = corpus_statistics(docs)
     statistics, encoder = Shared(spark, corpus), Shared(spark, Encoder(tokenizer_file, end_id))
-
-    def pack(batches: Batches) -> Batches:
-        position, first_sequence = 0, TaskContext.get().partitionId() * SEQUENCE_IDS_PER_TASK
-        for shard in _shards(batches, shard_bytes):
-            ids, index = encoder.value.encode(shard["text"]), InvertedIndex(shard["text"], statistics.value)
-            order = list(_fill_windows(index, ids.sizes.tolist(), window, position % window))
-            ordered = Ragged.from_arrow(ids.to_arrow().take(order), ID_TYPE)
-            yield _cut(shard["doc_id"].take(order), ordered, window, position, first_sequence)
-            position += len(ids.values)
-            # Otherwise this shard's index and buffers would stay in memory while the next one's are built.
-            del ids, index, ordered
-            pa.default_memory_pool().release_unused()
-
+    texts = docs.select(doc_id(), whole_text())
     shards = math.ceil((corpus.text_bytes + corpus.documents + 1) / shard_bytes)
-    tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, spark.sparkContext.defaultParallelism))
-    sample_share = min(SAMPLED_PER_TASK * tasks / max(corpus.documents, 1), 1.0)
-    return _by_keyword(docs.select(doc_id(), "text"), statistics, tasks, sample_share).mapInArrow(pack, PIECES)
+    if shards == 1:
+        return _pack_one_shard(texts, statistics, encoder, window)
+
+    def cut(batches: Batches) -> Batches:
+        for chain, run in runs_in(batches, "chain"):
+            for rows in (batch[part] for batch in run for part in cut_by_bytes(batch["ids"], shard_bytes)):
+                stored = Ragged.from_arrow(rows["ids"], _stored_id_type(encoder))
+                ids = Ragged(stored.values.astype(ID_TYPE), stored.bounds)
+                yield _cut(rows["doc_id"], ids, window, rows["position"][0].as_py(), chain * SEQUENCE_IDS_PER_TASK)
+
+    cores = min(shards, spark.sparkContext.defaultParallelism)
+    # A small corpus may lie in fewer row groups than there are cores.
+    dealt = texts.repartition(cores) if shards <= cores * SHARDS_PER_TASK else texts
+    indexed = _indexed(dealt, statistics, encoder, shard_bytes)
+    places = broadcast_if_small(_places(indexed, window, cores))
+    placed = indexed.select("number", "doc_id", "ids").join(places, "number")
+    tasks = max(math.ceil(shards / SHARDS_PER_TASK), cores)
+    return placed.repartitionById(tasks, "chain").sortWithinPartitions("chain", "position").mapInArrow(cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

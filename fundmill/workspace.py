@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -36,14 +36,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Compute `frame` once into Parquet, which cuts its lineage too.
 
     Readers can then prune columns, and Spark knows the true size. That matters for the output of a Python
     function, whose size it would guess from the input when it decides what to broadcast.
     """
     folder = scratch_folder(frame.sparkSession)
-    frame.write.parquet(folder)
+    frame.write.options(**(options or {})).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fundmill.llm import packing
 from fundmill.llm.bm25 import B, K1, InvertedIndex, corpus_statistics
 from fundmill.llm.packing import SEQUENCE_IDS_PER_TASK, assemble_sequences, pack_by_retrieval
 from fundmill.llm.queries import PACKING_TOKENIZER, retrieval_packing
@@ -76,6 +77,57 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         assert used[-1] == np.argmax(expected)
 
 
+def all_scores(texts: list[str]) -> np.ndarray:
+    """BM25 by brute force, with one row per seed."""
+    counts = [Counter(text.replace(".", "").split()) for text in texts]
+    words = sorted(set().union(*counts))
+    table = np.array([[own[word] for word in words] for own in counts])
+    holders, lengths = (table > 0).sum(axis=0), table.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+    return (table > 0) @ (idf * table * (K1 + 1) / (table + K1 * (1 - B + B * lengths / lengths.mean()))).T
+
+
+def test_no_seed_passes_over_a_better_neighbour_in_another_shard(spark):
+    texts = [prose(number, 20 + number % 30, vocabulary=300) for number in range(300)]
+    scores, chains = all_scores(texts), defaultdict(list)
+    for piece in pack(spark, enumerate(texts), shard_bytes=4_000).orderBy("sequence_id", "offset").collect():
+        chains[piece.sequence_id // SEQUENCE_IDS_PER_TASK].append(piece)
+    for chain in chains.values():
+        for place, piece in enumerate(chain):
+            if piece.offset == 0:
+                own = scores[piece.doc_id]
+            else:
+                assert own[piece.doc_id] == pytest.approx(max(own[later.doc_id] for later in chain[place:]), rel=1e-5)
+
+
+@pytest.mark.parametrize("hits", [4, 512])
+def test_every_choice_is_the_best_unused_document_of_the_whole_corpus(spark, monkeypatch, hits):
+    texts = [prose(number, 20 + number % 30, vocabulary=100) for number in range(300)]
+    choices, numbered = [], {}
+    append, places = packing._Chains._append, packing._places
+
+    def noting_choices(chains, chain, taken):
+        choices.extend((chains.seeds[chain], number) for number in taken)
+        append(chains, chain, taken)
+
+    def noting_numbers(indexed, *rest):
+        numbered.update(indexed.select("number", "doc_id").collect())
+        return places(indexed, *rest)
+
+    monkeypatch.setattr(packing._Chains, "_append", noting_choices)
+    monkeypatch.setattr(packing, "_places", noting_numbers)
+    # Many chains with few hits each compete for the same documents, and have to ask again.
+    monkeypatch.setattr(packing, "WINDOWS_PER_CHAIN", 3)
+    monkeypatch.setattr(packing, "HITS_PER_SEED", hits)
+    pack(spark, enumerate(texts), window=200, shard_bytes=14_000)
+    scores, is_unused = all_scores(texts), np.ones(len(texts), bool)
+    for seed, chosen in ((numbered[seed], numbered[chosen]) for seed, chosen in choices):
+        assert is_unused[chosen]
+        assert seed == chosen or scores[seed, chosen] == pytest.approx(scores[seed, is_unused].max(), rel=1e-5)
+        is_unused[chosen] = False
+    assert not is_unused.any()
+
+
 def test_sequences_keep_to_one_topic(spark):
     def about(topic: int, seed: int) -> str:
         return " ".join(f"{word}{topic}" for word in prose(seed, 9, vocabulary=10).split())
