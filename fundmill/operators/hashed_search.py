@@ -8,6 +8,9 @@
 3. Sift. Only a sketch of the vector goes to the cells, which name the series that resemble another.
 4. Verify. Only those series are sent whole to their cell, and compared exactly.
 
+A sparsely quoted series has no sketch that resembles those of its partners, whose moves between its quotes do not count
+for the pair. It is compared with every other series exactly instead.
+
 Dates are numbered through the calendar of all quoted dates. A span or a window is a pair of such numbers.
 """
 
@@ -20,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
+from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, linked_pairs, pair_schema
 from fundmill.operators.patches import centred_ranks, returns_beside
-from fundmill.operators.tiles import Tile, as_lists, compare_within, dense_strips
+from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
 from fundmill.tasks import Batches, type_of
 from fundmill.workspace import checkpoint
 
@@ -45,6 +48,27 @@ HOLE_STEPS = 8
 # and by the sampling error of its steps.
 SKETCH_SLACK = 0.2
 
+# From this many dates per return on, the guesses can cost a sketch more than that slack.
+SPARSE_SPACING = 2
+
+
+def _is_sparse(closes: np.ndarray, returns: int) -> bool:
+    """Whether any run of so many returns is sparse. Its longest gap does not count, as spans deal with one hole."""
+    runs = np.lib.stride_tricks.sliding_window_view(np.diff(np.flatnonzero(~np.isnan(closes))), returns)
+    return bool((runs.sum(axis=1) - runs.max(axis=1)).max() >= SPARSE_SPACING * (returns - 1))
+
+
+def _sparse_and_dense(series: DataFrame, returns: int) -> tuple[DataFrame, DataFrame]:
+    """Split packed series, each of which has at least so many returns."""
+    days = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+
+    def mark(batches: Batches) -> Batches:
+        for strip, closes in dense_strips(batches, days):
+            yield strip.append_column("is_sparse", pa.array([_is_sparse(row, returns) for row in closes]))
+
+    marked = checkpoint(series.mapInArrow(mark, f"{series.schema.toDDL()}, is_sparse boolean"))
+    return marked.where("is_sparse").drop("is_sparse"), marked.where("NOT is_sparse").drop("is_sparse")
+
 
 def _spans(closes: np.ndarray) -> list[tuple[int, int]]:
     """The whole span of a series, and then its stretches between long holes if it has any."""
@@ -167,12 +191,18 @@ def probable_linked_pairs(
 ) -> DataFrame:
     """Like `linked_pairs`, but a few pairs may be missed. All that are found are true, with exact figures.
 
-    Every series is hashed, however short or gappy, and every date counts, however few series have it.
+    Every series takes part, however short or gappy, and every date counts, however few series have it. No pair with a
+    sparse series is missed, at a cost that grows with the number of sparse series times the number of all.
     """
     if min_observations < MIN_OVERLAP:
         raise ValueError(f"Hashing needs pairs with at least {MIN_OVERLAP} returns. Use `linked_pairs` for fewer.")
     series = checkpoint(series.where(F.size("days") > min_observations))
-    in_cells = series.join(_promising_members(with_cells(series, seed), threshold), "key")
+    sparse, dense = _sparse_and_dense(series, min_observations)
+    in_cells = dense.join(_promising_members(with_cells(dense, seed), threshold), "key")
     visit = link_visitor(threshold, min_observations, keep=_first_meeting)
     # Series with holes have several spans, and so may meet in several windows.
-    return compare_within(in_cells, visit, pair_schema(series), by=["cell"]).dropDuplicates(["first", "second"])
+    hashed = compare_within(in_cells, visit, pair_schema(series), by=["cell"]).dropDuplicates(["first", "second"])
+    if sparse.isEmpty():
+        return hashed
+    mixed = compare_between(sparse, dense, link_visitor(threshold, min_observations), pair_schema(series))
+    return hashed.unionByName(mixed).unionByName(linked_pairs(sparse, threshold, min_observations))

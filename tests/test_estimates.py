@@ -67,6 +67,21 @@ def test_hashed_search_finds_pairs_on_thinly_quoted_dates_and_beside_long_holes(
     assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
 
 
+@pytest.mark.parametrize("spacing", [7, 10, 13])
+def test_hashed_search_pairs_daily_series_with_sparse_ones(spark, spacing):
+    closes = random_walks(families=100, members=2, days=280, noise=0.2, gaps=0)
+    for pair in range(100):
+        closes[2 * pair + pair % 2, (np.arange(280) + pair) % spacing > 0] = np.nan
+    series = packed(spark, closes)
+    assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
+
+
+def test_a_sparse_stretch_makes_a_series_sparse_but_scattered_gaps_and_a_hole_do_not():
+    closes = random_walks(families=3, members=1, days=400, noise=0, gaps=0.15)
+    closes[1, 100:200] = closes[2, (np.arange(400) > 200) & (np.arange(400) % 7 > 0)] = np.nan
+    assert [hashed_search._is_sparse(row, 20) for row in closes] == [False, False, True]
+
+
 @pytest.mark.parametrize("gaps", [0, 0.15])
 def test_hashed_search_compares_a_shrinking_share_of_the_pairs(spark, gaps):
     def compared_share(count):
