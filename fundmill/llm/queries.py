@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmill.llm.bpe import encode_texts
+from fundmill.llm.collocations import mine_collocations
 from fundmill.llm.decontamination import find_contamination
 from fundmill.llm.licenses import scan_licenses
 from fundmill.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +22,7 @@ from fundmill.workspace import scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 RECORDS_TOKENIZER = "word_bpe_49k.json"
+ROUND_TRIP_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _listed(spans: Column) -> Column:
@@ -126,3 +129,55 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scored
 QUALIFY rank <= 10
 """
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS p(piece)
+), counts AS (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (SELECT lang, unnest(list_transform(range(1, len(words) - size + 2),
+                                             lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM pieces, range(1, 4) AS s(size))
+    GROUP BY lang, phrase
+), totals AS (
+    SELECT lang, CAST(sum(f) AS BIGINT) AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), cuts AS (
+    SELECT lang, phrase, f AS a, k,
+           array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM counts, range(1, 3) AS c(k)
+    WHERE f >= 10 AND k < len(words)
+), scored AS (
+    SELECT c.lang, c.phrase, a, h.f AS l, t.f AS r,
+           CAST(1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN counts h ON h.lang = c.lang AND h.phrase = c.head
+    JOIN counts t ON t.lang = c.lang AND t.phrase = c.rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+), holders AS (
+    SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored s JOIN totals USING (lang)
+WHERE NOT EXISTS (FROM holders h WHERE h.lang = s.lang AND h.phrase = s.phrase AND 100 * h.a >= 50 * s.a)
+QUALIFY rank <= 2000
+"""
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and a digest of each document's byte-level BPE ids, and a digest of the text that they decode to."""
+    docs = read_table(spark, folder, "documents")
+    return encode_texts(docs, tokenizer_path(ROUND_TRIP_TOKENIZER), with_decoded=True).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS BIGINT) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
