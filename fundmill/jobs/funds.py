@@ -1,23 +1,41 @@
-"""Jobs that publish the fund master, the code list and the active universe."""
+"""Jobs that load fund lists and publish the fund master, the code list and the active universe."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.ordering import with_position
+from fundmill.operators.screening import split_flagged
 from fundmill.plans import funds, universe
 from fundmill.plans.universe import ALL_FUNDS
 from fundmill.sources.exports import read_fund_export
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.text_outputs import read_csv, write_code_list, write_csv
-from fundmill.workspace import side_by_side
+from fundmill.sources.tsv import MISSING_COLUMN, NO_HEADER
+from fundmill.workspace import side_by_side, stage
+
+
+def load_fund_exports(export: str, outputs: Outputs) -> DataFrame:
+    """Store the sound records of a folder of fund lists as `exported_funds`, and account for all records.
+
+    Each file is read by its own header. The result has every record's `file`, `line_order`, `row_id` and `status`:
+    `missing_column` if its file lacks a column, `damaged` if it cannot be read, and otherwise `loaded`. Only loaded
+    records have their values. The others, and the headers of incomplete files, are set aside with their reason.
+    """
+    sound, rejected = split_flagged(stage(read_fund_export(outputs.spark, export)))
+    table = outputs.table("exported_funds")
+    loaded = outputs.store_and_set_aside(lambda: table.replace(sound.drop("line")), "exported_funds", rejected)
+    status = F.when(F.col("reason").isin(MISSING_COLUMN, NO_HEADER), MISSING_COLUMN).otherwise("damaged")
+    others = rejected.where("line_order > 0").select("file", "line_order", "row_id", status.alias("status"))
+    return others.unionByName(loaded.withColumn("status", F.lit("loaded")), allowMissingColumns=True)
 
 
 def build_master_from_export(export: str, day: date, outputs: Outputs, name: str = "fund_master") -> DataFrame:
     """Write the master of a tab-separated fund list as CSV under `name`."""
-    export = read_fund_export(outputs.spark, export)
-    master, rejected = funds.master_from_export(export, day, ("file", "line_order"))
+    records = stage(read_fund_export(outputs.spark, export))
+    master, rejected = funds.master_from_export(records, day, ("file", "line_order"))
     outputs.store_and_set_aside(lambda: write_csv(master, outputs.path(name)), name, rejected)
     return read_csv(outputs.spark, outputs.path(name))
 

@@ -12,7 +12,7 @@ from fundmill.functions.columns import each, first_label
 from fundmill.functions.numbers import fixed_point, nan_to_null, whole_count, zero_if_idle, zero_if_missing
 from fundmill.functions.text import decimal_number, is_unreadable, without_grouping
 from fundmill.operators.joins import join_repeated
-from fundmill.operators.screening import Screened, flag
+from fundmill.operators.screening import Screened, flag, is_flagged
 from fundmill.plans.bars import current_primary_bars, current_vendor_bars, to_fixed_point
 from fundmill.schemas import BAR_KEY, HISTORY_NUMBERS, PRICES, PRIMARY_COLUMNS, PRIMARY_VALUES
 
@@ -27,11 +27,14 @@ def supplement_rows(lines: DataFrame, staged: bool = False) -> Screened:
 
 
 def day_supplement_rows(export: DataFrame, day: date | None) -> Screened:
-    """The same for the undated one-day export. Footers and unquoted funds have no close and are dropped."""
+    """The same for the undated one-day export. Footers and unquoted funds have no close and are dropped.
+
+    Lines that their reader has flagged are rejected, whether or not they seem to have a close.
+    """
     turnover = without_grouping("turnover")
-    flagged = flag(export, {"unreadable_turnover": is_unreadable(turnover, decimal_number(turnover))})
-    quoted = flagged.where(F.isnotnull(nan_to_null("close")) | (F.col("reason") == "unreadable_close"))
-    rows, rejected = to_fixed_point(quoted, ("close", "netvalue"))
+    quoted = export.where(F.isnotnull(nan_to_null("close")) | is_flagged(export))
+    flagged = flag(quoted, {"unreadable_turnover": is_unreadable(turnover, decimal_number(turnover))})
+    rows, rejected = to_fixed_point(flagged, ("close", "netvalue"))
     dated = rows.withColumns({"turnover": decimal_number(turnover), "dt": F.lit(day).cast("date")})
     return Screened(dated, rejected)
 

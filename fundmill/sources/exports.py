@@ -1,18 +1,18 @@
-"""Readers for the vendor's text exports that have one layout for all files.
+"""Readers for the vendor's price histories, one-day exports and fund lists.
 
 All cells are read as text and then parsed strictly, so that a footer or a damaged line is set aside with
 its reason and neither fails the job nor turns into nulls unnoticed.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from fundmill.functions.columns import first_label
 from fundmill.functions.text import decimal_number, is_unreadable, iso_date
+from fundmill.operators.screening import flag
 from fundmill.schemas import HISTORY_NUMBERS
+from fundmill.sources import tsv
 from fundmill.sources.csv_lines import SINGLE_BYTES, cell_text, read_pieces, split_cells, with_header
 from fundmill.sources.files import list_data_files
 
@@ -45,45 +45,31 @@ FUND_HEADERS = {
     "listdate": "上市日期",
     "maturitydate": "基金到期日",
 }
+ROW_ID_HEADER = "序号"
 
 # Inner quotes are doubled, and a backslash is an ordinary character.
 CSV_OPTIONS = {"header": True, "escape": '"'}
 
-# Names in tab-separated exports are kept as they are, line breaks included. A null marker that no cell
-# holds keeps a quoted empty cell apart from an absent one.
-TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t", "multiLine": True, "nullValue": "\uffff"}
-
 Parser = Callable[[str], Column]
 
 
 def parse_cells(cells: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
-    """Type the named text columns. `reason` names the first cell that held text and gave no value.
+    """Type the named text columns. A row without a `reason` gets that of the first cell whose text gave no value.
 
-    The `line` is kept only in that case, for whoever has to repair it. From a GBK file, it has one
+    The `line` is kept only with a reason, for whoever has to repair it. From a GBK file, it has one
     character per byte.
     """
     parsed = cells.select("*", *(parse(name).alias(f"parsed_{name}") for name, parse in parsers.items()))
-    reason = first_label({f"unreadable_{name}": is_unreadable(name, f"parsed_{name}") for name in parsers})
-    names = [f"parsed_{name} AS {name}" if name in parsers else name for name in cells.columns]
-    typed_lines = parsed.withColumn("reason", reason).selectExpr(*names, "reason")
+    flagged = flag(parsed, {f"unreadable_{name}": is_unreadable(name, f"parsed_{name}") for name in parsers})
+    names = dict.fromkeys([*cells.columns, "reason"])
+    typed_lines = flagged.selectExpr(*(f"parsed_{name} AS {name}" if name in parsers else name for name in names))
     return typed_lines.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 
-def _with_origin(cells: DataFrame, separator: str) -> DataFrame:
-    """Add the name of the `file` and the `line` as it was read."""
-    line = F.array_join(F.array(*cells.columns), separator, "")
-    return cells.withColumns({"file": F.col("_metadata.file_name"), "line": line})
-
-
 def as_single_bytes(text: str) -> str:
     return text.encode(EXPORT_ENCODING).decode(SINGLE_BYTES)
 
 
-def _text_schema(headers: Iterable[str]) -> StructType:
-    """Cells bind by position. Under the usual header's names, Spark warns only about files with another."""
-    return StructType([StructField(header, StringType()) for header in headers])
-
-
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     """Read 13-column price histories by position, whatever their encoding. `name` is dropped.
 
@@ -98,19 +84,17 @@ def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     return parse_cells(cells.select(*picked, "file", "line"), parsers)
 
 
-def read_day_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the undated one-day export by position. `turnover` stays text, as it may hold commas."""
-    cells = spark.read.options(**TSV_OPTIONS).csv(path, _text_schema(DAY_HEADERS.values())).toDF(*DAY_HEADERS)
-    return parse_cells(_with_origin(cells, "\t"), dict.fromkeys(("close", "netvalue"), decimal_number))
+def read_day_export(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+    """Read the undated one-day export by position, one row per record. `turnover` stays text, as it may hold commas."""
+    cells = tsv.read_by_position(spark, path, list(DAY_HEADERS), split_bytes)
+    return parse_cells(cells, dict.fromkeys(("close", "netvalue"), decimal_number))
 
 
-def read_fund_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the fund list by header. `file` and `line_order` together give the order of its lines.
+def read_fund_export(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+    """Read fund lists, each by its own header and one row per record. `file` and `line_order` give their order.
 
-    The files of one export share a layout; a file with another header fails the read.
+    `row_id` is the record's serial number, and null in a file without such a column.
     """
-    export = spark.read.options(**TSV_OPTIONS, enforceSchema=False).csv(path)
-    cells = export.selectExpr(*(f"`{header}` AS {name}" for name, header in FUND_HEADERS.items()))
-    located = _with_origin(cells, "\t").withColumn("line_order", F.monotonically_increasing_id())
+    cells = tsv.read_by_header(spark, path, {"row_id": ROW_ID_HEADER, **FUND_HEADERS}, ["row_id"], split_bytes)
     parsers = {"mer": decimal_number, "cer": decimal_number, "listdate": iso_date, "maturitydate": iso_date}
-    return parse_cells(located, parsers)
+    return parse_cells(cells.withColumn("row_id", F.col("row_id").try_cast("bigint")), parsers)

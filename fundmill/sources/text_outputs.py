@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmill.schemas import ddl_of
-from fundmill.sources.exports import CSV_OPTIONS, TSV_OPTIONS
+from fundmill.sources.exports import CSV_OPTIONS
 from fundmill.sources.files import Folder, whole_file
 from fundmill.sources.versions import Version, current_version, new_version
 from fundmill.tasks import Batches, for_each_partition, runs_in
@@ -18,6 +18,9 @@ from fundmill.workspace import stage
 # Spark's CSV writer trims values unless it is told not to.
 KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Texts may hold line breaks. A null marker that no cell holds keeps a quoted empty cell apart from an absent one.
+KEEP_TEXTS = {"multiLine": True, "nullValue": "\uffff"}
+
 
 def _published(spark: SparkSession, path: str) -> Version:
     version = current_version(Folder(spark, path))
@@ -36,7 +39,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `write_csv` published."""
     version = _published(spark, path)
-    return spark.read.options(**TSV_OPTIONS).csv(version.uri, version.manifest["schema"], sep=",")
+    return spark.read.options(**CSV_OPTIONS, **KEEP_TEXTS).csv(version.uri, version.manifest["schema"])
 
 
 def _file_name(list_name: str) -> str:
