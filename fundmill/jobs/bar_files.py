@@ -11,18 +11,13 @@ from fundmill.jobs.outputs import Outputs
 from fundmill.operators.screening import screen, split_flagged
 from fundmill.plans import bars, reconcile
 from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, HISTORY_BAR, PRIMARY_BAR
-from fundmill.sources.arrow_ipc import latest_date, read_arrow, scan_arrow, write_arrow
+from fundmill.sources.arrow_ipc import latest_date, read_arrow, scan_arrow, write_arrow, write_history
 from fundmill.sources.exports import read_day_export, read_history_export
+from fundmill.sources.ranges import Between
 from fundmill.sources.supplement import read_supplement_export
 from fundmill.workspace import side_by_side, stage
 
 
-def _publish_history(stored: DataFrame, outputs: Outputs, job: str, rejected: DataFrame) -> str:
-    """Write sorted Arrow files as `JOB-until-DATE`, and the rejected input as the job's quarantine table."""
-    write = partial(write_arrow, stored, outputs.root, f"{job}-until-{{last_dt}}", BAR_KEY, from_storage=True)
-    return outputs.store_and_set_aside(write, job, rejected)
-
-
 def load_history_lines(export: str, outputs: Outputs) -> DataFrame:
     """Store the typed, unscaled lines of 13-column history exports, each with its `file`."""
     lines = outputs.table("history_lines").replace(read_history_export(outputs.spark, export))
@@ -42,7 +37,8 @@ def load_supplement_lines(export: str, outputs: Outputs) -> DataFrame:
 def write_history_bars(export: str, outputs: Outputs) -> str:
     """From 13-column history exports to fixed-point bars in Arrow files named by their latest date."""
     history, rejected = bars.history_bars(read_history_export(outputs.spark, export), staged=True)
-    return _publish_history(history, outputs, "history_bars", rejected)
+    write = partial(write_arrow, history, outputs.root, "history_bars-until-{last_dt}", BAR_KEY, from_storage=True)
+    return outputs.store_and_set_aside(write, "history_bars", rejected)
 
 
 def build_history_bars(export: str, outputs: Outputs) -> DataFrame:
@@ -68,18 +64,26 @@ def reconcile_history(export: str, primary: str, outputs: Outputs) -> DataFrame:
         lambda: reconcile.supplement_rows(read_supplement_export(outputs.spark, export), staged=True),
         lambda: stage(read_arrow(outputs.spark, primary, PRIMARY_BAR)),
     )
-    reconciled = stage(reconcile.reconciled_history(primary_bars, supplement))
-    return read_arrow(outputs.spark, _publish_history(reconciled, outputs, "reconciled_history", rejected))
+    reconciled = reconcile.reconciled_history(primary_bars, supplement)
+    write = partial(write_history, reconciled, outputs.root, "reconciled_history-until-{last_dt}")
+    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, "reconciled_history", rejected))
 
 
 def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
-    """Add turnover and NAV from the undated one-day export to the latest day of the primary bars."""
+    """Add turnover and NAV from the undated one-day export to the latest day of the primary bars.
+
+    Of a history that `write_history` wrote, only the latest month is decoded.
+    """
     day = latest_date(outputs.spark, primary)
-    supplement, rejected = reconcile.day_supplement_rows(read_day_export(outputs.spark, export), day)
+    records, day_bars = side_by_side(
+        outputs.spark,
+        lambda: stage(read_day_export(outputs.spark, export)),
+        lambda: stage(read_arrow(outputs.spark, primary, PRIMARY_BAR, [Between("dt", day, day)])),
+    )
+    supplement, rejected = reconcile.day_supplement_rows(records, day)
     name = f"reconciled_day-{day or 'undated'}"
 
     def write() -> str:
-        day_bars = stage(read_arrow(outputs.spark, primary, PRIMARY_BAR, day))
         return write_arrow(reconcile.match_closes(day_bars, supplement), outputs.root, name, BAR_KEY, compression=None)
 
     return read_arrow(outputs.spark, outputs.store_and_set_aside(write, name, rejected))
@@ -88,15 +92,16 @@ def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
 def merge_feed_histories(vendor_bars: DataFrame, primary_bars: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the vendor's landed history in fixed point, joined to the primary bars, with the fields of both."""
     history, rejected = bars.history_bars(vendor_bars)
-    merged = stage(reconcile.merged_histories(history, primary_bars))
-    return read_arrow(outputs.spark, _publish_history(merged, outputs, "merged_bars", rejected))
+    merged = reconcile.merged_histories(history, primary_bars)
+    write = partial(write_arrow, merged, outputs.root, "merged_bars-until-{last_dt}", BAR_KEY)
+    return read_arrow(outputs.spark, outputs.store_and_set_aside(write, "merged_bars", rejected))
 
 
 def merge_arrow_histories(vendor: str, primary: str, day: date, outputs: Outputs) -> DataFrame:
     """The same join from the Arrow files of both feeds, through `day` and named by it. A damaged file fails the job."""
 
     def decoded(path: str, schema: str) -> DataFrame:
-        return stage(read_arrow(outputs.spark, path, schema).where(F.col("dt") <= day))
+        return stage(read_arrow(outputs.spark, path, schema, [Between("dt", high=day)]))
 
     feeds = side_by_side(outputs.spark, partial(decoded, vendor, HISTORY_BAR), partial(decoded, primary, PRIMARY_BAR))
     path = write_arrow(reconcile.merged_histories(*feeds), outputs.root, f"merged_bars-{day}", BAR_KEY)

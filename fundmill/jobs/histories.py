@@ -1,19 +1,16 @@
 """Jobs that assemble the long history of bars from all that both feeds have delivered."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.text import fund_number
 from fundmill.jobs import bar_files, bar_stores, daily_bars, funds
+from fundmill.jobs.extracts import write_unsigned_history
 from fundmill.jobs.outputs import Outputs
-from fundmill.operators.screening import screen
 from fundmill.plans import histories
 from fundmill.plans.reconcile import supplement_rows
-from fundmill.schemas import BAR_KEY, PRIMARY_COLUMNS
-from fundmill.sources.arrow_ipc import UNSIGNED_TYPES, largest_value, write_arrow
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.supplement import read_supplement_export
 from fundmill.workspace import side_by_side, stage
@@ -28,12 +25,7 @@ def write_primary_history(archive: str, tables: LandedTables, day: date, outputs
     )
     numbers = codes.select(fund_number("code").alias("code"))
     listed = history.where(F.col("dt") <= day).join(numbers, "code", "left_semi")
-    integers = (name for name in PRIMARY_COLUMNS if name in UNSIGNED_TYPES)
-    misfits = {f"bad_{name}": ~F.col(name).between(0, largest_value(UNSIGNED_TYPES[name])) for name in integers}
-    bars, rejected = screen(listed.select(*PRIMARY_COLUMNS), misfits, staged=True)
-    name = f"primary_history-{day}"
-    write = partial(write_arrow, bars, outputs.root, name, BAR_KEY, from_storage=True)
-    return outputs.store_and_set_aside(write, name, rejected)
+    return write_unsigned_history(listed, f"primary_history-{day}", outputs)
 
 
 def build_history(export: str, archive: str, tables: LandedTables, day: date, outputs: Outputs) -> DataFrame:

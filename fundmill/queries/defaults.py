@@ -1,4 +1,4 @@
-"""The dates that the named queries use unless they are given others."""
+"""The dates and the sector that the named queries use unless they are given others."""
 
 from datetime import UTC, date, datetime
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 AS_OF = date(2025, 2, 21)
 HISTORY_START = date(2024, 1, 2)
+QUARTER = (date(2024, 10, 1), date(2024, 12, 31))
+THEME = "theme_00"
 
 # Queries that update a store first load it with the rows that had landed before this time.
 FIRST_LOAD_END = datetime(2025, 1, 1, tzinfo=UTC)

@@ -1,16 +1,20 @@
 """Queries that assemble, repair and hand out whole histories of bars."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundmill.jobs import extracts
 from fundmill.jobs.day_files import publish_day_files
 from fundmill.jobs.histories import build_history, splice_history
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.calendar import TradingCalendar
 from fundmill.plans import histories
 from fundmill.queries import sql
-from fundmill.queries.defaults import AS_OF
+from fundmill.queries.defaults import AS_OF, QUARTER, THEME
+from fundmill.schemas import PRICES
 from fundmill.sources.landed import LandedTables
 from fundmill.sources.landing import land_files, land_history_export
 from fundmill.workspace import side_by_side
@@ -55,6 +59,45 @@ def splice_bar_history(spark: SparkSession, folder: str) -> DataFrame:
     return splice_history(land_files(tables.supplement_files, outputs.path("inbox"), "csv"), tables, outputs)
 
 
+def extract_bar_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Three extracts from one stored Arrow history: a day, a sector's quarter, and the fund with the most bars."""
+    tables, outputs = LandedTables(spark, folder), Outputs(spark)
+    history, themed = side_by_side(
+        spark,
+        lambda: extracts.store_primary_history(tables.primary_bars, outputs),
+        lambda: extracts.sector_funds(tables.sector_members, THEME, QUARTER[-1]),
+    )
+
+    def answer(request: str, *dates: date, funds: list[int] | None = None) -> DataFrame:
+        bars = extracts.extract_bars(history, outputs, request, *dates, funds=funds)
+        return bars.select(F.lit(request).alias("request"), "*")
+
+    answers = side_by_side(
+        spark,
+        lambda: answer("day", AS_OF, AS_OF),
+        lambda: answer("sector", *QUARTER, funds=themed),
+        lambda: answer("fund", funds=extracts.longest_histories(spark, history)),
+    )
+    return reduce(DataFrame.unionByName, answers)
+
+
+_NARROW_INTEGERS = ", ".join(("code", *PRICES, "trades_count"))
+
+EXTRACT_BAR_HISTORY_SQL = f"""
+    WITH stored AS (
+        SELECT * EXCLUDE (row_id, landed_at) FROM {sql.PRIMARY_BARS}
+        WHERE least({_NARROW_INTEGERS}, volume, amount) >= 0 AND greatest({_NARROW_INTEGERS}) <= 4294967295
+    )
+    SELECT 'day' AS request, * FROM stored WHERE dt = {sql.DAY}
+    UNION ALL
+    SELECT 'sector', * FROM stored
+    WHERE dt BETWEEN '{QUARTER[0]}' AND '{QUARTER[1]}'
+      AND code IN (SELECT {sql.NUMBER} FROM sector_members WHERE sector_id = '{THEME}' AND dt = '{QUARTER[1]}')
+    UNION ALL
+    SELECT 'fund', * FROM stored
+    WHERE code = (SELECT code FROM stored GROUP BY code ORDER BY count(*) DESC, code LIMIT 1)"""
+
+
 def publish_daily_bar_files(spark: SparkSession, folder: str) -> DataFrame:
     """What each day's unsigned Arrow file of bars holds, or that a failed response blocked it."""
     return publish_day_files(LandedTables(spark, folder), Outputs(spark))

@@ -1,28 +1,34 @@
 """Arrow IPC files, the format in which bars are exchanged. Tasks do all decoding and encoding.
 
 Files hold unsigned integers, which Spark lacks: reading widens them and writing narrows them again.
+
+An output of this module records the range of its keys twice: for each file in the manifest, and for each record batch
+in a small file beside the data. A read with conditions plans no task for a file that cannot match, and its tasks pass
+over such batches.
 """
 
+import json
 import posixpath
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fundmill.functions.dates import month_of
 from fundmill.operators.ordering import sort_by_rows
 from fundmill.operators.screening import Screened
-from fundmill.schemas import PRICES, ddl_of
-from fundmill.sources.files import DataFile, Folder, arrow_location, list_data_files, whole_file
+from fundmill.schemas import BAR_KEY, PRICES, ddl_of
+from fundmill.sources.files import DataFile, Folder, TaskFiles, arrow_location, list_data_files, whole_file
+from fundmill.sources.ranges import Condition, Extent, combined, extent_of, matches, may_match
 from fundmill.sources.splits import file_splits
-from fundmill.sources.versions import current_version, new_version
-from fundmill.tasks import Batches, arrow_schema, rows_in, runs_in
+from fundmill.sources.versions import Version, current_version, new_version
+from fundmill.tasks import Batches, arrow_schema, rebatched, rows_in, runs_in
 from fundmill.workspace import stage
 
 # How the integer columns of a bar are stored in exchanged files.
@@ -33,49 +39,79 @@ UNSIGNED_TYPES = {
 
 ROWS_PER_TRANSFER = 65_536
 
+# A record batch is the least that a read decodes. A history has small ones, of about fifty funds and one month.
+BATCH_ROWS = 8_192
+HISTORY_BATCH_ROWS = 1_024
 
-def largest_value(data_type: pa.DataType) -> int:
-    """The most that both an unsigned type and a bigint can hold."""
-    return 2 ** min(data_type.bit_width, 63) - 1
+EXTENTS_FILE = "_{}.ranges.json"
 
 
-def _files(spark: SparkSession, path: str, day: date | None = None) -> list[DataFile]:
-    """The files at `path`. A published output lists its own, and knows which of them can hold `day`."""
+def _published(spark: SparkSession, path: str) -> Version | None:
+    """The current version at `path`, if that is an output of `write_arrow`."""
     version = current_version(Folder(spark, path))
-    if version is None or "files" not in version.manifest:
-        return list_data_files(spark, version.uri if version else path)
-    return [
-        DataFile(f"{version.uri}/{file['name']}", file["name"], file["size"])
-        for file in version.manifest["files"]
-        if day is None or (file["first_dt"] and file["first_dt"] <= str(day) <= file["last_dt"])
-    ]
+    return version if version and "files" in version.manifest else None
+
+
+def _listed_files(version: Version, where: Sequence[Condition] = ()) -> list[DataFile]:
+    listed = (file for file in version.manifest["files"] if may_match(file, where))
+    return [DataFile(f"{version.uri}/{file['name']}", file["name"], file["size"]) for file in listed]
+
+
+def _files(spark: SparkSession, path: str) -> list[DataFile]:
+    version = _published(spark, path)
+    return _listed_files(version) if version else list_data_files(spark, path)
+
+
+def _possible_batches(uri: str, count: int, where: Sequence[Condition]) -> Sequence[int]:
+    """The numbers of the record batches that may hold a match. For a file from another writer, that is all of them."""
+    folder, name = posixpath.split(uri)
+    system, location = arrow_location(f"{folder}/{EXTENTS_FILE.format(name)}")
+    if not where or not system.get_file_info(location).is_file:
+        return range(count)
+    with system.open_input_stream(location) as extents:
+        return [number for number, extent in enumerate(json.load(extents)) if may_match(extent, where)]
 
 
-def _decode(split: dict, schema: pa.Schema, day: date | None = None) -> Batches:
-    """The split's share of the file's records, as `schema`.
+def _without_views(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Some writers store texts as views, which PyArrow can convert but not filter."""
+    fields = (field.with_type(pa.large_string()) if field.type == pa.string_view() else field for field in batch.schema)
+    return batch.cast(pa.schema(fields)) if pa.string_view() in batch.schema.types else batch
 
-    Other columns are not decompressed, and of a record batch without `day` only the dates are.
+
+def _decode(
+    split: dict, schema: pa.Schema, where: Sequence[Condition] = (), tally: Callable[[int], None] | None = None
+) -> Batches:
+    """The split's share of the file's matching records, as `schema`. Other columns are not decompressed.
+
+    Of a batch that may match, the columns of the conditions are decoded first, and the rest only if it does.
     """
     system, location = arrow_location(split["uri"])
     with system.open_input_file(location) as source:
-        names = pa.ipc.open_file(source).schema.names
+        stored = pa.ipc.open_file(source).schema
 
-        def reader_of(columns: list[str]) -> pa.RecordBatchFileReader:
-            if missing := [name for name in columns if name not in names]:
+        def reader_of(columns: Collection[str]) -> pa.RecordBatchFileReader:
+            if missing := [name for name in columns if name not in stored.names]:
                 raise pa.ArrowInvalid(f"{split['file']} lacks the columns {missing}")
-            return pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=[*map(names.index, columns)]))
-
-        reader, dates = reader_of(schema.names), day and reader_of(["dt"])
-        count, part, parts = reader.num_record_batches, split["part"], split["parts"]
-        for number in range(count * part // parts, count * (part + 1) // parts):
-            on_day = day and pc.equal(dates.get_batch(number)["dt"].cast(pa.date32()), day)
-            if day and not on_day.true_count:
-                continue
-            batch = reader.get_batch(number).select(schema.names)
+            fields = [stored.names.index(name) for name in columns]
+            return pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=fields, use_threads=False))
+
+        reader, keys = reader_of(schema.names), reader_of({condition.column for condition in where})
+        key_schema = pa.schema((schema if name in schema.names else stored).field(name) for name in keys.schema.names)
+        numbers = _possible_batches(split["uri"], reader.num_record_batches, where)
+        first, end = (len(numbers) * edge // split["parts"] for edge in (split["part"], split["part"] + 1))
+        for number in numbers[first:end]:
+            batch = (keys if where else reader).get_batch(number)
             batch.validate(full=True)
-            batch = batch.filter(on_day) if day else batch
-            for start in range(0, batch.num_rows, ROWS_PER_TRANSFER):
-                yield batch.slice(start, ROWS_PER_TRANSFER).cast(schema)
+            if tally:
+                tally(len(batch))
+            if where:
+                if not (is_wanted := matches(_without_views(batch.cast(key_schema)), where)).true_count:
+                    continue
+                batch = reader.get_batch(number)
+                batch.validate(full=True)
+                batch = _without_views(batch).filter(is_wanted)
+            for start in range(0, len(batch), ROWS_PER_TRANSFER):
+                yield batch.slice(start, ROWS_PER_TRANSFER).select(schema.names).cast(schema)
 
 
 def _is_damaged(split: dict, schema: pa.Schema) -> bool:
@@ -98,33 +134,49 @@ def arrow_columns(spark: SparkSession, path: str) -> list[str]:
         return pa.ipc.open_file(source).schema.names
 
 
-def read_arrow(spark: SparkSession, path: str, schema: str | None = None, day: date | None = None) -> DataFrame:
-    """Read the columns in `schema` from a file, a folder of files or an output of `write_arrow`.
+def read_arrow(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    where: Sequence[Condition] = (),
+    decoded: Accumulator | None = None,
+) -> DataFrame:
+    """The columns in `schema` of the records that meet all conditions, from a file, a folder or a published output.
 
-    An output of `write_arrow` knows its own schema. With `day`, only the records with that `dt` are read. A damaged
-    file fails the read. Each action decodes the files again, so `stage` a result that is used more than once.
+    An output of `write_arrow` knows its own schema. Tasks add the records of every batch that they open to `decoded`.
+    A damaged file fails the read. Each action decodes the files again, so `stage` a result that is used more than once.
     """
-    if schema is None:
-        version = current_version(Folder(spark, path))
-        if version is None:
-            raise ValueError(f"{path} is no published output, so reading it needs a schema")
-        schema = version.manifest["schema"]
+    version = _published(spark, path)
+    if not (schema or version):
+        raise ValueError(f"{path} is no published output, so reading it needs a schema")
+    schema = schema or version.manifest["schema"]
     wanted = arrow_schema(schema)
 
     def decode(splits: Batches) -> Batches:
-        for split in rows_in(splits):
-            yield from _decode(split, wanted, day)
+        tally = decoded.add if decoded else None
+        batches = (batch for split in rows_in(splits) for batch in _decode(split, wanted, where, tally))
+        return rebatched(batches, ROWS_PER_TRANSFER)
+
+    files = _listed_files(version, where) if version else list_data_files(spark, path)
+    return file_splits(spark, files).mapInArrow(decode, schema)
 
-    return file_splits(spark, _files(spark, path, day)).mapInArrow(decode, schema)
+
+def _recorded_extent(spark: SparkSession, path: str) -> Extent | None:
+    version = _published(spark, path)
+    return version and version.manifest.get("extent")
 
 
 def latest_date(spark: SparkSession, path: str) -> date | None:
     """The highest `dt` at `path`, from the manifest if there is one and otherwise from that column alone."""
-    version = current_version(Folder(spark, path))
-    if version is None or "files" not in version.manifest:
+    if not (extent := _recorded_extent(spark, path)):
         return read_arrow(spark, path, "dt date").agg(F.max("dt")).first()[0]
-    dates = filter(None, (file["last_dt"] for file in version.manifest["files"]))
-    return max(map(date.fromisoformat, dates), default=None)
+    return max(map(date.fromisoformat, extent["ranges"].get("dt", [])), default=None)
+
+
+def count_records(spark: SparkSession, path: str) -> int:
+    """The number of bars at `path`, from the manifest if there is one and otherwise from their dates alone."""
+    extent = _recorded_extent(spark, path)
+    return extent["rows"] if extent else read_arrow(spark, path, "dt date").count()
 
 
 def scan_files(spark: SparkSession, files: Sequence[DataFile], schema: str, split_bytes: int | None = None) -> Screened:
@@ -174,17 +226,23 @@ def scan_arrow(spark: SparkSession, path: str, schema: str, split_bytes: int | N
     return scan_files(spark, _files(spark, path), schema, split_bytes)
 
 
-def _encode(uri: str, schema: pa.Schema, batches: Batches, codec: str | None) -> dict:
-    """Write one file, and report its size and the range of its dates."""
-    dates = set()
-    with whole_file(uri) as sink:
-        with pa.ipc.new_file(sink, schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer:
-            for batch in filter(len, batches):
-                writer.write_batch(batch.cast(schema))
-                if "dt" in schema.names:
-                    dates.update(str(day) for day in pc.min_max(batch["dt"]).as_py().values() if day)
-        size = sink.tell()
-    return {"size": size, "first_dt": min(dates, default=None), "last_dt": max(dates, default=None)}
+def _encode(sink: pa.NativeFile, schema: pa.Schema, batches: Batches, codec: str | None) -> list[Extent]:
+    """Write one file, and give the extent of each record batch."""
+    extents = []
+    with pa.ipc.new_file(sink, schema, options=pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)) as writer:
+        for batch in filter(len, batches):
+            writer.write_batch(batch.select(schema.names).cast(schema))
+            extents.append(extent_of(batch))
+    return extents
+
+
+def _write_part(target: TaskFiles, schema: pa.Schema, batches: Batches, codec: str | None) -> dict:
+    """Write a task's file and the extents of its batches, and give the file's entry in the manifest."""
+    name = target.new_name("arrow")
+    with target.create(name) as sink, target.create(EXTENTS_FILE.format(name)) as beside:
+        extents = _encode(sink, schema, batches, codec)
+        beside.write(json.dumps(extents).encode())
+        return {"name": name, "size": sink.tell(), **combined(extents)}
 
 
 def _file_schema(rows: DataFrame, types: Mapping[str, pa.DataType]) -> pa.Schema:
@@ -192,6 +250,23 @@ def _file_schema(rows: DataFrame, types: Mapping[str, pa.DataType]) -> pa.Schema
     return pa.schema({f.name: types.get(f.name, f.type) if pa.types.is_integer(f.type) else f.type for f in fields})
 
 
+def misfits(rows: DataFrame, types: Mapping[str, pa.DataType] = UNSIGNED_TYPES) -> dict[str, Column]:
+    """For each column that is stored unsigned, whether a row's value lies outside its type."""
+    unsigned = (field for field in _file_schema(rows, types) if pa.types.is_unsigned_integer(field.type))
+    return {f.name: F.expr(f"{f.name} NOT BETWEEN 0 AND {2 ** min(f.type.bit_width, 63) - 1}") for f in unsigned}
+
+
+def _surveyed(rows: DataFrame, types: Mapping[str, pa.DataType], from_storage: bool) -> tuple[DataFrame, dict]:
+    """`rows` in storage, and their `count`, their `last_dt` and the columns that have to stay `signed`."""
+    signed = (F.when(F.bool_or(misfit), name) for name, misfit in misfits(rows, types).items())
+    last_dt = "max(dt)" if "dt" in rows.columns else "CAST(NULL AS DATE)"
+    facts = F.expr("count(*) AS count"), F.expr(f"{last_dt} AS last_dt"), F.concat_ws(" ", *signed).alias("signed")
+    if from_storage:
+        return rows, rows.select(*facts).first().asDict()
+    while_staging = Observation()
+    return stage(rows.observe(while_staging, *facts)), while_staging.get
+
+
 def write_arrow(
     rows: DataFrame,
     folder: str,
@@ -200,44 +275,53 @@ def write_arrow(
     compression: str | None = "zstd",
     types: Mapping[str, pa.DataType] = UNSIGNED_TYPES,
     from_storage: bool = False,
+    cluster: Column | None = None,
+    batch_rows: int = BATCH_ROWS,
 ) -> str:
-    """Publish `rows` as numbered Arrow files under `folder/name`, replacing an earlier output of that name.
+    """Publish `rows` as numbered Arrow files under `folder/name`, replacing an earlier output, and return that path.
 
     `{last_dt}` in the name stands for the latest `dt`, or `undated`. All files have one schema, in which a column stays
-    signed only if one of its values needs that. The manifest lists the types, and each file with its dates. `rows` are
-    read several times, so they are staged unless they come `from_storage` without a shuffle. Returns the path.
+    signed only if one of its values needs that. Rows are sorted by `cluster` and then by `order`, and no record batch
+    holds two clusters. They are staged first, unless they come `from_storage` without a shuffle.
+
+    Tasks write their files in place. The manifest commits them: it lists the file of one successful attempt per task.
     """
-    rows = rows if from_storage else stage(rows)
-    unsigned = [field.name for field in _file_schema(rows, types) if pa.types.is_unsigned_integer(field.type)]
-    count, last_dt, *misfits = rows.selectExpr(
-        "count(*)",
-        "max(dt)" if "dt" in rows.columns else "NULL",
-        *(f"bool_or({column} < 0 OR {column} > {largest_value(types[column])})" for column in unsigned),
-    ).first()
-    schema = _file_schema(rows, {column: types[column] for column, misfit in zip(unsigned, misfits) if not misfit})
-
-    output = Folder(rows.sparkSession, f"{folder}/{name.replace('{last_dt}', str(last_dt or 'undated'))}")
-    report = "name string, size bigint, first_dt string, last_dt string"
-    report_schema = arrow_schema(report)
+    rows, facts = _surveyed(rows, types, from_storage)
+    schema = _file_schema(rows, {column: types[column] for column in types.keys() - facts["signed"].split()})
+    output = Folder(rows.sparkSession, f"{folder}/{name.replace('{last_dt}', str(facts['last_dt'] or 'undated'))}")
+    is_clustered = cluster is not None
+    keyed, keys = (rows.withColumn("_cluster", cluster), ["_cluster", *order]) if is_clustered else (rows, order)
     with new_version(output) as version:
         output.create(version.name)
-        uri = version.uri
-
-        def write_part(number: int, batches: Batches) -> dict:
-            file = f"part-{number:06d}.arrow"
-            return {"name": file} | _encode(f"{uri}/{file}", schema, batches, compression)
+        target = TaskFiles(version.uri)
 
         def write_task(batches: Batches) -> Batches:
-            if (first := next(batches, None)) is not None:
-                written = write_part(TaskContext.get().partitionId(), chain([first], batches))
-                yield pa.RecordBatch.from_pylist([written], report_schema)
-
-        arranged = sort_by_rows(rows, order, count) if order else rows
-        files = arranged.mapInArrow(write_task, report).toArrow().to_pylist() or [write_part(0, iter(()))]
-        version.manifest = {"schema": ddl_of(rows), "types": {f.name: str(f.type) for f in schema}, "files": files}
+            runs = (run for _, run in runs_in(batches, "_cluster")) if is_clustered else [batches]
+            cut = chain.from_iterable(rebatched(run, batch_rows) for run in runs)
+            if (first := next(cut, None)) is not None:
+                entry = _write_part(target, schema, chain([first], cut), compression)
+                yield pa.record_batch({"entry": [json.dumps(entry)]})
+
+        arranged = sort_by_rows(keyed, keys, facts["count"]) if keys else keyed
+        files = [json.loads(row.entry) for row in arranged.mapInArrow(write_task, "entry string").collect()]
+        files = files or [_write_part(target, schema, iter(()), compression)]
+        names = [file["name"] for file in files]
+        target.discard_all_but({*names, *map(EXTENTS_FILE.format, names)})
+        described = {"schema": ddl_of(rows), "types": {field.name: str(field.type) for field in schema}}
+        version.manifest = described | {"extent": combined(files), "files": files}
     return output.uri
 
 
+def write_history(bars: DataFrame, folder: str, name: str, from_storage: bool = False) -> str:
+    """`write_arrow` by month, and within a month by fund and date.
+
+    A read of one day then decodes one month, and a read of one fund decodes one small batch of each month. Sorted by
+    fund alone, every batch would hold every date.
+    """
+    layout = {"cluster": month_of("dt"), "order": BAR_KEY, "batch_rows": HISTORY_BATCH_ROWS}
+    return write_arrow(bars, folder, name, from_storage=from_storage, **layout)
+
+
 def write_day_files(bars: DataFrame, days: Collection[date], folder: str, pattern: str) -> dict[date, DataFile]:
     """Write the `bars` of each of `days` as one unsigned, uncompressed file sorted by `code`, even if there are none.
 
@@ -252,7 +336,10 @@ def write_day_files(bars: DataFrame, days: Collection[date], folder: str, patter
     def write(batches: Batches) -> Batches:
         for day, run in runs_in(batches, "dt"):
             records = (batch.filter(batch["code"].is_valid()) for batch in run)
-            yield pa.record_batch({"dt": [day], "size": [_encode(uris[day], schema, records, None)["size"]]})
+            with whole_file(uris[day]) as sink:
+                _encode(sink, schema, records, None)
+                size = sink.tell()
+            yield pa.record_batch({"dt": [day], "size": [size]})
 
     # A row without a code brings each day to a task, also a day without bars.
     rows = bars.unionByName(spark.createDataFrame([(day,) for day in days], "dt date"), allowMissingColumns=True)

@@ -3,12 +3,13 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 
@@ -100,3 +101,31 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, location)
+
+
+class TaskFiles:
+    """The files that the tasks of one write put straight into `folder`. Nothing is renamed, and so nothing is copied.
+
+    Each attempt of a task has names of its own. The caller commits some of them by listing them in a manifest.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self._mark = uuid.uuid4().hex[:16]
+
+    def new_name(self, extension: str) -> str:
+        """Names sort in the order of the partitions."""
+        task = TaskContext.get()
+        partition, attempt = (task.partitionId(), task.taskAttemptId()) if task else (0, 0)
+        return f"part-{partition:06d}-{self._mark}-{attempt}.{extension}"
+
+    def create(self, name: str) -> pa.NativeFile:
+        system, location = arrow_location(f"{self.folder}/{name}")
+        return system.open_output_stream(location, compression=None)
+
+    def discard_all_but(self, committed: Collection[str]) -> None:
+        """Remove what failed attempts of this very write have left, for the sake of tools that just list the folder."""
+        system, location = arrow_location(self.folder)
+        for entry in system.get_file_info(arrow_fs.FileSelector(location)):
+            if self._mark in entry.base_name and entry.base_name not in committed:
+                system.delete_file(entry.path)

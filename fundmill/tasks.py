@@ -37,6 +37,19 @@ def runs_in(batches: Batches, column: str) -> Iterator[tuple[Any, Batches]]:
     return groupby(slices, lambda rows: rows[column][0].as_py())
 
 
+def rebatched(batches: Batches, rows: int) -> Batches:
+    """The same records in batches of `rows`, of which only the last may be shorter."""
+    held, room = [], rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], rows
+        held.append(batch)
+        room -= len(batch)
+    if room < rows:
+        yield pa.concat_batches(held)
+
+
 def for_each_partition(rows: DataFrame, action: Callable[[Batches], None]) -> None:
     """Like `DataFrame.foreachPartition`, without pickling each row. A task may run more than once."""
 

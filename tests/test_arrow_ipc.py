@@ -9,9 +9,10 @@ from pyspark.errors import PythonException
 from fundmill.jobs.indices import read_quote_files
 from fundmill.operators import ordering
 from fundmill.plans.indices import current_closes
-from fundmill.sources import splits
+from fundmill.sources import arrow_ipc, splits
 from fundmill.sources.arrow_ipc import latest_date, read_arrow, scan_arrow, write_arrow
 from fundmill.sources.files import arrow_location
+from fundmill.sources.ranges import Between
 from tests.comparison import arrow_rows, assert_same_rows
 from tests.plans import physical_plan
 from tests.tables import arrow_bytes
@@ -67,7 +68,7 @@ def test_one_day_is_read_without_opening_the_files_of_other_days(spark, tmp_path
     path = write_arrow(spark.createDataFrame(rows, BARS), str(tmp_path), "bars", ["dt"])
     # Made-up damage to the file with the earliest dates.
     min(tmp_path.glob("bars/*/*.arrow")).write_bytes(b"unreadable")
-    assert_same_rows(read_arrow(spark, path, day=latest_date(spark, path)), rows[19::20])
+    assert_same_rows(read_arrow(spark, path, where=[Between("dt", low=latest_date(spark, path))]), rows[19::20])
 
 
 def test_copies_of_one_key_fill_even_files(spark, tmp_path):
@@ -103,6 +104,39 @@ def test_task_that_fails_after_writing_leaves_no_extra_rows(spark, tmp_path):
     assert written["code"].to_pylist() == list(range(100_000))
 
 
+@pytest.mark.parametrize("outlives_the_job", [False, True])
+def test_the_finished_file_of_a_lost_attempt_is_not_committed(spark, tmp_path, monkeypatch, outlives_the_job):
+    write_part = arrow_ipc._write_part
+    if outlives_the_job:
+        monkeypatch.setattr(arrow_ipc.TaskFiles, "discard_all_but", lambda target, committed: None)
+
+    def lost_after_writing(*arguments):
+        entry = write_part(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return entry
+
+    monkeypatch.setattr(arrow_ipc, "_write_part", lost_after_writing)
+    rows = spark.range(1_000, numPartitions=2).toDF("code")
+    path = write_arrow(rows, str(tmp_path), "bars", from_storage=True)
+    assert len(written_tables(path)) == (4 if outlives_the_job else 2) and arrow_ipc.count_records(spark, path) == 1_000
+    assert_same_rows(read_arrow(spark, path), rows)
+    assert scan_arrow(spark, path, "code long").accepted.count() == 1_000
+
+
+def test_rows_are_computed_once_however_they_are_named_typed_and_sorted(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).selectExpr("id - 1 AS code", "DATE '2025-02-21' AS dt")
+    path = write_arrow(rows.mapInArrow(counted, rows.schema), str(tmp_path), "{last_dt}", ["code"])
+    assert computed.value == 500 and path.endswith("2025-02-21") and written_tables(path)[0]["code"].type == pa.int64()
+
+
 def test_files_are_not_broadcast_for_looking_as_small_as_their_names(spark, tmp_path):
     bars = read_arrow(spark, write_arrow(spark.range(3).toDF("code"), str(tmp_path), "bars"))
     assert "Broadcast" not in physical_plan(bars.join(spark.range(10**9).toDF("code"), "code"))
