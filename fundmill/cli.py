@@ -14,6 +14,7 @@ from fundmill.jobs import (
     daily_bars,
     day_files,
     end_of_day,
+    extracts,
     funds,
     histories,
     indices,
@@ -22,6 +23,7 @@ from fundmill.jobs import (
 )
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.correlation import NEAR_IDENTICAL
+from fundmill.plans.backtest import LOOKBACK_MONTHS, PORTFOLIOS
 from fundmill.plans.units import REQUEST_FIELDS
 from fundmill.plans.universe import ALL_FUNDS
 from fundmill.queries.catalog import named_queries
@@ -44,7 +46,7 @@ class Command(NamedTuple):
 
     summary: str
     options: Sequence[str]
-    run: Callable[..., DataFrame | Stream]
+    run: Callable[..., DataFrame | Stream | str]
 
 
 def _options() -> dict[str, dict]:
@@ -56,6 +58,7 @@ def _options() -> dict[str, dict]:
         "export": path("the vendor's export: a file or a folder of files"),
         "vendor": path("the vendor's history as `history-bars` writes it"),
         "primary": path("the primary feed's Arrow file or folder"),
+        "history": path("a stored history of bars, such as `store-history` writes"),
         "archive": path("folder of the primary feed's archived Arrow files"),
         "quotes": path("Arrow file or folder with index code, date and close"),
         "inbox": path("folder in which new files arrive"),
@@ -65,6 +68,12 @@ def _options() -> dict[str, dict]:
         "only": {"type": date.fromisoformat, "help": "one date (default: all that have landed)"},
         "start": {"type": date.fromisoformat, "required": True, "help": "first date of the history"},
         "end": {"type": date.fromisoformat, "default": date.today(), "help": "last date (default: today)"},
+        "since": {"type": date.fromisoformat, "help": "first date (default: the earliest)"},
+        "until": {"type": date.fromisoformat, "help": "last date (default: the latest)"},
+        "funds": {"nargs": "+", "type": int, "metavar": "NUMBER", "help": "six-digit fund numbers (default: all)"},
+        "request": {"default": "extract", "help": "name of the extract (default: %(default)s)"},
+        "lookback_months": {"type": int, "default": LOOKBACK_MONTHS, "help": "to rank by (default: %(default)s)"},
+        "portfolios": {"type": int, "default": PORTFOLIOS, "help": "how many (default: %(default)s)"},
         "codes": {"nargs": "*", "default": [], "help": "text codes of the funds (default: all)"},
         "sector": {"default": ALL_FUNDS, "help": "sector id (default: %(default)s)"},
         "name": {"default": "fund_master", "help": "name of the output (default: %(default)s)"},
@@ -97,6 +106,15 @@ JOBS = {
         ["tables"],
         lambda tables, outputs: bar_files.merge_feed_histories(tables.vendor_bars, tables.primary_bars, outputs),
     ),
+    "store-history": Command(
+        "the current primary bars as Arrow files by month",
+        ["tables"],
+        lambda tables, outputs: extracts.store_primary_history(tables.primary_bars, outputs),
+    ),
+    "extract": Command(
+        "some dates and funds of a history", ["history", "request", "since", "until", "funds"], extracts.extract_bars
+    ),
+    "load-fund-exports": Command("a folder of fund lists as one table", ["export"], funds.load_fund_exports),
     "master-from-export": Command(
         "fund master from a fund list", ["export", "day", "name"], funds.build_master_from_export
     ),
@@ -150,6 +168,9 @@ JOBS = {
         lambda archive, tables, outputs: bar_stores.consolidate_history(archive, tables.primary_bars, outputs),
     ),
     "panel": Command("the research table by fund and day", ["tables"], research.store_fund_day_panel),
+    "backtest": Command(
+        "monthly portfolios by past return", ["tables", "lookback_months", "portfolios"], research.run_momentum_backtest
+    ),
     "classify-funds": Command("fit the category model and store its suggestions", ["tables"], research.classify_funds),
     "run": Command(
         "store the result of a named query",

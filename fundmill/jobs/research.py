@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from fundmill.jobs.outputs import Outputs
 from fundmill.models import anomalies, categories
-from fundmill.plans import performance, quality, reconcile
+from fundmill.operators.calendar import TradingCalendar
+from fundmill.plans import backtest, performance, quality, reconcile, universe
 from fundmill.schemas import BAR_KEY
 from fundmill.sources.files import Folder
 from fundmill.sources.landed import LandedTables
@@ -36,6 +37,22 @@ def store_fund_day_panel(tables: LandedTables, outputs: Outputs) -> DataFrame:
     return outputs.table("fund_day_panel").replace_by_year(panel, BAR_KEY)
 
 
+def run_momentum_backtest(
+    tables: LandedTables,
+    outputs: Outputs,
+    lookback_months: int = backtest.LOOKBACK_MONTHS,
+    portfolios: int = backtest.PORTFOLIOS,
+) -> DataFrame:
+    """Store each month's portfolios by past return as `momentum_members`, and what they earn as `momentum_returns`."""
+    calendar = TradingCalendar(tables.trading_days)
+    active = universe.active_history(tables.sector_members, tables.fund_feed, calendar)
+    eligible = backtest.month_end_universe(active, calendar)
+    values = stage(backtest.month_end_values(tables.primary_bars))
+    members = backtest.portfolio_members(values, eligible, lookback_months, portfolios)
+    stored = outputs.table("momentum_members").replace(members)
+    return outputs.table("momentum_returns").replace(backtest.portfolio_returns(stored))
+
+
 def classify_funds(tables: LandedTables, outputs: Outputs) -> DataFrame:
     """Fit and store the category model, store its suggestions, and report its accuracy on held-out funds."""
     funds = checkpoint(categories.described_funds(tables.vendor_bars, tables.fund_feed))

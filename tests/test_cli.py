@@ -29,7 +29,7 @@ def test_every_command_runs(spark, hostile_folder, tmp_path):
         "reconcile": landing.land_day_export(tables.day_export, f"{inputs}/day"),
         "master-from-export": landing.land_fund_export(tables.fund_export, f"{inputs}/funds"),
     }
-    exports["build-history"] = exports["history-bars"]
+    exports |= {"build-history": exports["history-bars"], "load-fund-exports": exports["master-from-export"]}
     values = {
         "vendor": write_history_bars(exports["history-bars"], Outputs(spark, inputs)),
         "tables": hostile_folder,
@@ -43,7 +43,7 @@ def test_every_command_runs(spark, hostile_folder, tmp_path):
     }
 
     def invocation(name, command):
-        known = values | {"export": exports.get(name)}
+        known = values | {"export": exports.get(name), "history": values["primary"]}
         options = {option: known[option] for option in command.options if option in known}
         return lambda: (name, run(name, output=tmp_path / name, **options), (tmp_path / name).exists())
 
