@@ -40,7 +40,11 @@ class Neighbours:
 
     ids: np.ndarray
     scores: np.ndarray
-    products: int
+    products: int = 0
+
+    @classmethod
+    def none(cls, queries: int, k: int) -> "Neighbours":
+        return cls(np.zeros((queries, k), np.int64), np.full((queries, k), NO_SCORE))
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,10 @@ class MTree:
         page, parent_distance, row, radius, child = map(np.array, zip(*entries))
         return cls(page, ids[row], vectors[row], parent_distance, radius, child)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool) -> Neighbours:
-        """The `k` highest products of each query, ties to the smaller id.
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool, known: Neighbours | None = None
+    ) -> Neighbours:
+        """The `k` highest products of each query in this tree and among those `known`, ties to the smaller id.
 
         In each step, every query opens its own most promising page. It stops when no waiting page can hold
         anything as near as its `k`-th result.
@@ -96,9 +102,14 @@ class MTree:
         # Per query and page: the least distance that the page could hold, and the distance to its routing entry.
         waiting, via = np.full((count, len(page_bounds) - 1), np.inf), np.zeros((count, len(page_bounds) - 1))
         waiting[:, 0] = 0
-        reach = np.full(count, np.finfo(float).max)
-        best_ids, best_scores, products = np.zeros((count, k), np.int64), np.full((count, k), NO_SCORE), 0
+        reach, known = np.full(count, np.finfo(float).max), known or Neighbours.none(count, k)
+        best_ids, best_scores, products = known.ids.copy(), known.scores.copy(), known.products
 
+        def narrow_reach(changed: np.ndarray) -> None:
+            full = changed[best_scores[changed, -1] != NO_SCORE]
+            reach[full] = distance_at(full, best_scores[full, -1]) + ROUNDING_MARGIN * np.sqrt(offsets[full])
+
+        narrow_reach(np.arange(count))
         while (active := np.flatnonzero(waiting.min(axis=1) <= reach)).size:
             page = waiting.argmin(axis=1)[active]
             waiting[active, page] = np.inf
@@ -128,6 +139,5 @@ class MTree:
             all_scores = np.hstack([best_scores[better], found[changed]])
             order = np.lexsort((all_ids, -all_scores))[:, :k]
             best_ids[better], best_scores[better] = (np.take_along_axis(a, order, 1) for a in (all_ids, all_scores))
-            full = better[best_scores[better, -1] != NO_SCORE]
-            reach[full] = distance_at(full, best_scores[full, -1]) + ROUNDING_MARGIN * np.sqrt(offsets[full])
+            narrow_reach(better)
         return Neighbours(best_ids, best_scores, products)

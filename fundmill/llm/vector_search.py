@@ -1,81 +1,104 @@
 """Exact top-k search by integer inner product, on M-trees.
 
-Vectors are hashed into shards of bounded size, and each shard becomes one tree, stored as a table of page entries.
-Each block of queries searches each tree, and Spark merges the short lists. Equal vectors scatter over the shards.
+Vectors are hashed into shards of bounded size, and each shard becomes one tree, stored as one row. The trees stay where
+they are. Bounded blocks of queries are sent to them, and Spark merges the short lists. Equal vectors scatter over the
+shards. A vector so long that its products could overflow 64 bits lies beside its tree, and is scored in big integers.
 """
 
+import heapq
+import io
 import math
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.llm.frames import one_per_key
-from fundmill.llm.mtree import NO_SCORE, PAGE_ENTRIES, MTree
-from fundmill.tasks import arrow_schema
-from fundmill.workspace import stage
+from fundmill.llm.mtree import NO_PAGE, NO_SCORE, PAGE_ENTRIES, MTree, Neighbours
+from fundmill.tasks import Batches, arrow_schema, rows_in, runs_in
+from fundmill.workspace import scratch_folder, stage
 
 SCALE = 1024
 
-# Below this squared length, every inner product fits 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+# Between vectors below this squared length, every inner product fits 64 bits.
+NARROW_SQUARED_LENGTH = 2.0**62
+
+# Holds the inner product of any two vectors of doubles.
+WIDE_SCORE_BYTES = 264
 
 # A shard or a block of queries has about this many components. A short vector counts as `MIN_DIMENSIONS` long.
 SHARD_COMPONENTS = 2**20
-BLOCK_COMPONENTS = 2**18
+BLOCK_COMPONENTS = 2**20
 MIN_DIMENSIONS = 64
 
+SHARDS_PER_TASK = 8
 QUERIES_SIDE_BY_SIDE = 128
 
-ENTRIES = (
-    "shard bigint, page bigint, vec_id bigint, vector array<bigint>, parent_distance double, radius double, "
-    "child bigint"
-)
-HITS = "query_id bigint, vec_id bigint, score bigint"
+TREES = "tree binary, long_vectors binary"
+
+# A score beyond 64 bits is null. It has the sign `overflow`, and `wide` has bytes that sort as its value does.
+HITS = "query_id bigint, vec_id bigint, overflow int, score bigint, wide binary"
 
 
 def quantise(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
-    """`vec_id` and the integer `vector` with `floor(scale * x)` for each component `x` of the column `embedding`.
+    """`vec_id` and the `vector` with `floor(scale * x)` for each component `x` of the column `embedding`.
 
-    A row takes no part if its id or its vector is null, if a component is null or not finite, or if the vector is so
-    long that a score could overflow. Of the vectors that share an id, the greatest in array order stands for it.
+    These whole numbers are held as doubles, which is exact however large they are. A row takes no part if its id or
+    its vector is null, or if a scaled component is null or not finite. Of the vectors that share an id, the greatest in
+    array order stands for it. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), scaled.alias("scaled"))
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+    vector = F.transform("embedding", lambda x: whole(x.cast("double") * scale))
+    vectors = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
     # Null and NaN fail this comparison too.
-    fits = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
-    vectors = rows.where(F.col("vec_id").isNotNull() & fits)
-    vectors = vectors.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
-    return one_per_key(stage(vectors), "vec_id", F.col("vector"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    return one_per_key(stage(usable), "vec_id", F.col("vector"))
 
 
-def _hashed(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
-    """Add the column `name` that splits `vectors` into parts of about `components`, and give their number."""
+def _hashed(vectors: DataFrame, components: int) -> tuple[DataFrame, int]:
+    """Add the column `part` that splits `vectors` into parts of about `components`, and give their number."""
     total = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(MIN_DIMENSIONS)))).first()[0]
     parts = math.ceil((total or 1) / components)
-    return vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), parts).alias(name)), parts
+    return vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part")), parts
+
 
+def _with_width(matrix: np.ndarray, width: int) -> np.ndarray:
+    """Components that only one side of a product has add nothing to it."""
+    return np.pad(matrix[:, :width], ((0, 0), (0, max(width - matrix.shape[1], 0))))
 
-def _in_every(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    return rows.withColumn(name, F.expr(f"explode(sequence(0L, {parts - 1}L))"))
+
+@dataclass(frozen=True)
+class _Vectors:
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def split(cls, rows: pa.Table) -> tuple["_Vectors", "_Vectors"]:
+        """The narrow vectors as 64-bit integers and the long ones as doubles, filled up with zeros to one length."""
+        ids, sizes = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
+        matrix = np.zeros((len(rows), sizes.max(initial=0)))
+        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+        is_narrow = np.square(matrix.clip(-(2.0**32), 2.0**32)).sum(axis=1) < NARROW_SQUARED_LENGTH
+        return cls(ids[is_narrow], matrix[is_narrow].astype(np.int64)), cls(ids[~is_narrow], matrix[~is_narrow])
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table, filled up with zeros to one length."""
-    sizes = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
-    columns = np.arange(max(own.max() for own in sizes))
-    matrices = [np.zeros((len(table), len(columns)), np.int64) for table in tables]
-    for table, own, matrix in zip(tables, sizes, matrices):
-        matrix[columns < own[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-    return matrices
+def _packed(arrays: MTree | _Vectors) -> bytes:
+    np.savez(stored := io.BytesIO(), **vars(arrays))
+    return stored.getvalue()
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    entries: DataFrame
+    trees: DataFrame
     shards: int
 
 
@@ -83,16 +106,54 @@ def build_index(
     vectors: DataFrame, page_entries: int = PAGE_ENTRIES, shard_components: int = SHARD_COMPONENTS
 ) -> VectorIndex:
     """Index every row that `quantise` gives, in pages of at most `page_entries`. The index serves many searches."""
-    schema = arrow_schema(ENTRIES)
-
-    def load(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        tree = MTree.bulk_load(shard["vec_id"].to_numpy(), *_matrices(shard), page_entries)
-        number = pa.repeat(shard["shard"][0], len(tree.page))
-        return pa.table({"shard": number, **vars(tree), "vector": list(tree.vector)}, schema)
-
-    sharded, shards = _hashed(vectors, "shard", shard_components)
-    return VectorIndex(stage(sharded.groupBy("shard").applyInArrow(load, ENTRIES)), shards)
+    schema = arrow_schema(TREES)
+
+    def load(batches: Batches) -> Batches:
+        for _, shard in runs_in(batches, "part"):
+            narrow, long = _Vectors.split(pa.Table.from_batches(shard))
+            tree = _packed(MTree.bulk_load(narrow.ids, narrow.matrix, page_entries)) if len(narrow.ids) else None
+            yield pa.record_batch([[tree], [_packed(long)]], schema=schema)
+
+    sharded, shards = _hashed(vectors, shard_components)
+    tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, vectors.sparkSession.sparkContext.defaultParallelism))
+    dealt = sharded.repartitionById(tasks, "part").sortWithinPartitions("part", "vec_id")
+    return VectorIndex(stage(dealt.mapInArrow(load, TREES)), shards)
+
+
+def _wide_hits(queries: _Vectors, candidates: _Vectors, k: int, skip_own_id: bool) -> Iterator[tuple]:
+    """Rows of `HITS` by comparing all of both, in integers of any size."""
+    if not (len(queries.ids) and len(candidates.ids)):
+        return
+    exact = np.frompyfunc(int, 1, 1)
+    matrix = exact(_with_width(candidates.matrix, queries.matrix.shape[1]))
+    for query_id, query in zip(queries.ids.tolist(), queries.matrix):
+        scored = zip(-(matrix @ exact(query)), candidates.ids.tolist())
+        for negated, vec_id in heapq.nsmallest(k, (hit for hit in scored if not skip_own_id or hit[1] != query_id)):
+            if -(2**63) <= (score := -negated) < 2**63:
+                yield query_id, vec_id, 0, score, None
+            else:
+                yield query_id, vec_id, 1 if score > 0 else -1, None, score.to_bytes(WIDE_SCORE_BYTES, signed=True)
+
+
+def _search_trees(block: Broadcast, k: int, skip_own_id: bool, schema: pa.Schema, batches: Batches) -> Batches:
+    """The hits of a block of queries in a task's trees. What a query has found in one tree prunes the next."""
+    narrow, long = _Vectors.split(block.value)
+    groups = [slice(start, start + QUERIES_SIDE_BY_SIDE) for start in range(0, len(narrow.ids), QUERIES_SIDE_BY_SIDE)]
+    best = [Neighbours.none(len(narrow.ids[group]), k) for group in groups]
+    for shard in rows_in(batches):
+        beside = _Vectors(**np.load(io.BytesIO(shard["long_vectors"])))
+        wide_pairs = [(narrow, beside), (long, beside)]
+        if shard["tree"]:
+            tree = MTree(**np.load(io.BytesIO(shard["tree"])))
+            asked, is_leaf = _with_width(narrow.matrix, tree.vector.shape[1]), tree.child == NO_PAGE
+            best = [tree.search(narrow.ids[own], asked[own], k, skip_own_id, known) for own, known in zip(groups, best)]
+            wide_pairs.append((long, _Vectors(tree.vec_id[is_leaf], tree.vector[is_leaf])))
+        if hits := [hit for pair in wide_pairs for hit in _wide_hits(*pair, k, skip_own_id)]:
+            yield pa.record_batch(list(zip(*hits)), schema=schema)
+    for group, found in zip(groups, best):
+        query, rank = np.nonzero(found.scores != NO_SCORE)
+        named = narrow.ids[group][query], found.ids[query, rank], np.zeros(len(rank), np.int32)
+        yield pa.record_batch([*named, found.scores[query, rank], pa.nulls(len(rank), pa.binary())], schema=schema)
 
 
 def search_top_k(
@@ -102,31 +163,17 @@ def search_top_k(
 
     Ties go to the smaller `vec_id`. With `skip_own_id`, a query does not find the indexed vector of the same id.
     A query with fewer than `k` candidates gets them all, so an empty index gives no rows. Where two vectors differ
-    in length, the missing components count as 0.
+    in length, the missing components count as 0. A score beyond 64 bits has its exact rank, and is given as null.
     """
-    schema = arrow_schema(HITS)
-
-    def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-        if not entries or not block:
-            return schema.empty_table()
-        entries, query_ids, hits = entries.sort_by("page"), block["vec_id"].to_numpy(), []
-        stored, asked = _matrices(entries, block)
-        columns = {field.name: entries[field.name].to_numpy() for field in fields(MTree) if field.name != "vector"}
-        tree = MTree(vector=stored, **columns)
-        for start in range(0, len(asked), QUERIES_SIDE_BY_SIDE):
-            some = slice(start, start + QUERIES_SIDE_BY_SIDE)
-            best = tree.search(query_ids[some], asked[some], k, skip_own_id)
-            found = np.nonzero(best.scores != NO_SCORE)
-            hits.append(pa.table([query_ids[some][found[0]], best.ids[found], best.scores[found]], schema=schema))
-        return pa.concat_tables(hits)
-
-    blocked, blocks = _hashed(queries, "block", block_components)
-    # A stated number of partitions keeps these small but slow groups from being merged into one task.
-    tasks = min(4 * index.shards * blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    trees, asking = (
-        side.repartition(tasks, "shard", "block").groupBy("shard", "block")
-        for side in (_in_every(index.entries, "block", blocks), _in_every(blocked, "shard", index.shards))
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    hits = trees.cogroup(asking).applyInArrow(search, HITS)
-    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    spark, schema = queries.sparkSession, arrow_schema(HITS)
+    (blocked, blocks), folder = _hashed(queries, block_components), scratch_folder(spark)
+    # Sorted, so that reading one block skips the row groups of the others.
+    stored = stage(blocked.repartition("part").sortWithinPartitions("part"))
+    for number in range(blocks):
+        block = spark.sparkContext.broadcast(stored.where(F.col("part") == number).toArrow())
+        hits = index.trees.mapInArrow(partial(_search_trees, block, k, skip_own_id, schema), HITS)
+        hits.write.mode("append").parquet(folder)
+        block.destroy()
+    by_score = Window.partitionBy("query_id").orderBy(*map(F.desc, ("overflow", "score", "wide")), "vec_id")
+    ranked = spark.read.schema(HITS).parquet(folder).withColumn("rank", F.row_number().over(by_score))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

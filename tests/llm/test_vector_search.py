@@ -1,14 +1,17 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from fundmill.llm.mtree import NO_SCORE, MTree
 from fundmill.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from fundmill.llm.vector_search import build_index, quantise, search_top_k
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
+from tests.plans import physical_plan
 
 
 def plain_top_k(vectors: dict[int, list[int]], k: int) -> list[tuple]:
@@ -16,7 +19,7 @@ def plain_top_k(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     for query, own in vectors.items():
         scored = sorted((-sum(map(math.prod, zip(own, other))), key) for key, other in vectors.items() if key != query)
         result += [(query, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1)]
-    return result
+    return [(*row, score if -(2**63) <= score < 2**63 else None) for *row, score in result]
 
 
 def embeddings(spark, rows):
@@ -50,7 +53,7 @@ def test_bounds_avoid_most_products_on_clustered_vectors():
 def test_odd_vectors_over_several_shards_and_blocks(spark):
     sound = dict(enumerate(np.random.default_rng(1).normal(size=(120, 3)).tolist()))
     sound |= {key: [0.5, -0.25, 2.0] for key in range(200, 260)} | {-1: [], -2: [9.0], -3: [-1e-9, 0.0, 1.0, 4.0]}
-    odd = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (304, [1e300]), (None, [1.0])]
+    odd = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (304, [1e308]), (None, [1.0])]
     vectors = embeddings(spark, [*sound.items(), *odd, (-2, [9.0]), (-2, [8.0])])
     index = build_index(vectors, page_entries=4, shard_components=3_000)
     assert index.shards > 2
@@ -58,6 +61,41 @@ def test_odd_vectors_over_several_shards_and_blocks(spark):
     assert_same_rows(search_top_k(index, vectors, 10, block_components=5_000), expected)
 
 
+def test_a_long_vector_ranks_first_with_its_exact_score(spark):
+    vectors = embeddings(spark, [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [0.5, 0.5])])
+    found = search_top_k(build_index(vectors), vectors.where("vec_id = 0"), 10)
+    assert_same_rows(found, [(0, 1, 1, 3_145_728_000_000), (0, 2, 2, 524_288)])
+
+
+@pytest.mark.parametrize("shard_components", [200, 2**20])
+def test_products_of_any_size_are_ranked_exactly(spark, shard_components):
+    draw = np.random.default_rng(2)
+    sound = dict(enumerate((draw.integers(-3, 4, (40, 3)) * draw.choice([1, 1, 2e6, 1e17, 1e300], (40, 1))).tolist()))
+    sound |= {40: [1e30, -1e30, 1.0], 41: [1e30, 1e30, 2.0], 42: [-1e30], 43: []}
+    vectors = embeddings(spark, sound.items())
+    expected = plain_top_k({key: [math.floor(1024 * x) for x in vector] for key, vector in sound.items()}, 40)
+    assert_same_rows(search_top_k(build_index(vectors, shard_components=shard_components), vectors, 40), expected)
+
+
+def test_trees_are_searched_where_they_are_stored(spark, monkeypatch):
+    vectors = embeddings(spark, [(key, [float(key)]) for key in range(100)])
+    index, plans, write = build_index(vectors), [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: plans.append(physical_plan(writer._df)) or write(writer, path)
+    )
+    search_top_k(index, vectors, 1, block_components=3_000)
+    searches = [plan for plan in plans if "long_vectors" in plan]
+    assert len(searches) == 3 and "Exchange" not in " ".join(searches)
+
+
+def test_hits_from_one_tree_prune_the_next():
+    draw, ids = np.random.default_rng(0), np.arange(2_000)
+    near, far = (draw.integers(0, 100, (2_000, 8)) + shift for shift in (1_000, -1_000))
+    known = MTree.bulk_load(ids, near).search(ids[:5], near[:5], 10, skip_own_id=False)
+    best = MTree.bulk_load(ids + 2_000, far).search(ids[:5], near[:5], 10, False, known)
+    assert (best.ids == known.ids).all() and best.products - known.products <= 5 * 64
+
+
 def test_few_or_no_candidates(spark):
     pair, nothing = embeddings(spark, [(1, []), (2, [])]), embeddings(spark, [])
     assert_same_rows(search_top_k(build_index(pair), pair, 10), [(1, 1, 2, 0), (2, 1, 1, 0)])
