@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Templates of one `family` are so alike that a text can resemble several, and then means the closest."""
+    """Templates of one `family` are so alike that a passage can resemble several, and then means the closest.
+
+    Braces in the `text` mark the phrases, of three words or more, without which a passage means something else.
+    """
 
     name: str
     license: str
@@ -30,7 +33,7 @@ copyright notice, this list of conditions and the following disclaimer in the do
 provided with the distribution."""
 
 BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+{endorse or promote} products derived from this software without specific prior written permission."""
 
 UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
@@ -41,22 +44,34 @@ perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyri
 Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works
 in Source or Object form."""
 
-APACHE_NOTICE = "under the Apache License, Version 2.0"
+APACHE_NOTICE = "under the {Apache License, Version 2}.0"
 
-MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+MOZILLA_HEADER = "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2}.0."
 
-GNU_HEADER = """you can redistribute it and/or modify it under the terms of the {title} as published by the Free
-Software Foundation, either version {version} of the License"""
+GNU_HEADER = """you can redistribute it and/or modify it under the terms of the {{{title}}} as published by the Free
+Software Foundation, either {{version {version} of}} the License"""
 
-# Identifier, title and version of the GNU licenses.
+# Identifier, title, version and date of the GNU licenses.
 GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
+# The sentence with which the terms of each GNU license open.
+GNU_TERMS = {
+    "GPL-2.0": """{This License applies to any program} or other work which contains a notice placed by the copyright
+    holder saying it may be distributed under the terms of {this General Public License}.""",
+    "GPL-3.0": '"{This License" refers to version 3 of the GNU General} Public License.',
+    "LGPL-2.1": """This License Agreement applies to {any software library} or other program which contains a notice
+    placed by the copyright holder or other authorized party saying it may be distributed under the terms of
+    {this Lesser General Public License}""",
+    "LGPL-3.0": 'As used herein, "{this License" refers to version 3 of the GNU Lesser} General Public License',
+    "AGPL-3.0": '"{This License" refers to version 3 of the GNU Affero} General Public License.',
+}
+
 # Short name, long name and category of the Creative Commons licenses.
 CREATIVE_COMMONS = (
     ("BY", "Attribution", "permissive"),
@@ -69,22 +84,28 @@ CREATIVE_COMMONS = (
 
 
 def _wordings(license: str, family: str, category: str, **texts: str) -> list[Template]:
-    return [Template(f"{license} {form}", license, family, category, text) for form, text in texts.items()]
+    forms = texts | {"tag": f"{{SPDX-License-Identifier: {license}}}"}
+    return [Template(f"{license} {form}", license, family, category, text) for form, text in forms.items()]
 
 
-def _gnu(license: str, title: str, version: str) -> list[Template]:
-    notice, header = f"under the {title}, version {version}", GNU_HEADER.format(title=title, version=version)
-    return _wordings(license, "GNU", "copyleft", notice=notice, header=header)
+def _gnu(license: str, title: str, version: str, day: str) -> list[Template]:
+    texts = {
+        "notice": f"under the {{{title}, version {version}}}",
+        "header": GNU_HEADER.format(title=title, version=version),
+        "title": f"{{{title} Version {version}}}, {day}",
+        "terms": GNU_TERMS[license],
+    }
+    return _wordings(license, "GNU", "copyleft", **texts)
 
 
 def _creative_commons(short: str, long: str, category: str) -> list[Template]:
-    notice, header = f"Licensed under CC {short} 4.0", f"Creative Commons {long} 4.0 International"
+    notice, header = f"Licensed under {{CC {short} 4.0}}", f"Creative {{Commons {long} 4.0}} International"
     return _wordings(f"CC-{short}-4.0", "CC", category, notice=notice, header=header)
 
 
 TEMPLATES = (
-    *_wordings("MIT", "MIT", "permissive", notice="under the MIT License", terms=MIT_GRANT),
-    *_wordings("ISC", "ISC", "permissive", notice="under the ISC License", terms=ISC_GRANT),
+    *_wordings("MIT", "MIT", "permissive", notice="under {the MIT License}", terms=MIT_GRANT),
+    *_wordings("ISC", "ISC", "permissive", notice="under {the ISC License}", terms=ISC_GRANT),
     *_wordings("BSD-2-Clause", "BSD", "permissive", terms=BSD_CONDITIONS),
     *_wordings("BSD-3-Clause", "BSD", "permissive", terms=f"{BSD_CONDITIONS} {BSD_ENDORSEMENT}"),
     *_wordings("Apache-2.0", "Apache", "permissive", notice=APACHE_NOTICE, terms=APACHE_GRANT),
@@ -93,5 +114,5 @@ TEMPLATES = (
     *_wordings("MPL-2.0", "MPL", "copyleft", header=MOZILLA_HEADER),
     *(template for names in GNU_LICENSES for template in _gnu(*names)),
     *(template for names in CREATIVE_COMMONS for template in _creative_commons(*names)),
-    *_wordings("LicenseRef-Reserved", "Reserved", "restricted", notice="All rights reserved"),
+    Template("LicenseRef-Reserved notice", "LicenseRef-Reserved", "Reserved", "restricted", "All rights reserved"),
 )

@@ -2,8 +2,8 @@
 
 A license is a small part of a document, so the signature of the whole text would not resemble the template's.
 Instead, short overlapping windows of both get MinHash bands. A collision makes the template a candidate for the
-document, and the exact share of its shingles that the document holds then decides. Windows are hashed and looked up
-inside the scan; only candidates are shuffled.
+document. The exact share of its shingles that one passage of about its own length holds then decides. Windows are
+hashed and looked up inside the scan; only candidates are shuffled.
 """
 
 import math
@@ -24,6 +24,9 @@ MAX_BAND_ROWS = 3
 MIN_PERCENT = 80
 MISS_PROBABILITY = 1e-4
 
+# A passage may be this much longer than its template, for names and other words that were put in.
+SLACK_PERCENT = 25
+
 # The templates of one scan are broadcast with about 200 bytes of bands for each byte of their text.
 MAX_BROADCAST_TEXT = 250_000
 
@@ -94,7 +97,48 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     named = (F.col("fields")[place].alias(name) for place, name in enumerate(Template._fields))
     table = listed.select("template_number", *named).withColumn("words", _words(whole_text()))
     usable = table.where(F.size("words") >= SHINGLE_WORDS).withColumnRenamed("name", "template")
-    return usable.withColumn("wanted", F.array_distinct(_shingles("words"))).drop("text")
+    marked = F.transform(F.regexp_extract_all("text", F.lit(r"\{([^}]*)\}")), _words)
+    required = F.array_intersect(F.flatten(F.transform(marked, _shingles)), "wanted")
+    shingled = usable.withColumn("wanted", F.array_distinct(_shingles("words")))
+    return shingled.withColumn("required", required).drop("text")
+
+
+def _passages(hits: DataFrame, min_percent: int) -> DataFrame:
+    """The places of the `first` and `last` shingle of each passage with enough `shared` shingles of a template.
+
+    `hits` has a row for each `place` at which a text has a `shingle` of a template, so a group is bounded by its text.
+    """
+
+    def passage_from(hit: Column, number: Column) -> Column:
+        following = F.slice("hits", number + 1, F.col("reach"))
+        in_reach = F.filter(following, lambda other: other["place"] < hit["place"] + F.col("reach"))
+        return F.transform(F.array(in_reach), measure)[0]
+
+    def measure(inside: Column) -> Column:
+        shingles = F.array_distinct(inside["shingle"])
+        last = F.array_position(inside["shingle"], F.element_at(shingles, -1)).cast("int")
+        return F.struct(
+            inside[0]["place"].alias("first"),
+            F.element_at(inside, last)["place"].alias("last"),
+            F.size(shingles).alias("shared"),
+            F.size(F.filter(shingles, lambda shingle: shingle < F.col("n_required"))).alias("required"),
+        )
+
+    def is_match(passage: Column) -> Column:
+        return (100 * passage["shared"] >= min_percent * F.col("size")) & (passage["required"] == F.col("n_required"))
+
+    keys = [name for name in hits.columns if name not in ("place", "shingle")]
+    grouped = hits.groupBy(keys).agg(F.sort_array(F.collect_set(F.struct("place", "shingle"))).alias("hits"))
+    return grouped.select(*keys, F.inline(F.filter(F.transform("hits", passage_from), is_match)))
+
+
+def _best_where_overlapping(passages: DataFrame, rivals: str, *preference: Column) -> DataFrame:
+    """Of each run of overlapping passages in a text that agree in `rivals`, keep the preferred one and its ties."""
+    in_order = Window.partitionBy("content", rivals).orderBy("first", "last", "template")
+    covered = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = passages.withColumn("opens", F.col("first") > covered).withColumn("run", F.count_if("opens").over(in_order))
+    rank = F.rank().over(Window.partitionBy("content", rivals, "run").orderBy(*preference))
+    return runs.withColumn("rank", rank).where("rank = 1").select(passages.columns)
 
 
 def scan_licenses(
@@ -103,15 +147,18 @@ def scan_licenses(
     min_percent: int = MIN_PERCENT,
     miss_probability: float = MISS_PROBABILITY,
 ) -> DataFrame:
-    """One row per document and template of whose three-word shingles the whole text holds at least `min_percent`.
+    """One row per document and template of whose three-word shingles one passage holds at least `min_percent`.
 
-    The columns are `doc_id`, `template`, `license`, `category`, that share as `containment`, and whether the match is
-    the `closest` in its family: by containment and then by length, with all ties. Case and punctuation do not count.
-    No match is false. An edited copy of a template is missed with at most `miss_probability`, and a verbatim copy of
-    seven words or more never.
+    The passage must have all phrases that the template marks as required, such as its version. Where passages of one
+    family overlap, only the template that explains the most shingles counts. Case and punctuation do not.
 
-    Repeats of a row are reported once, and a row without a `doc_id` like any other. A null text, or a text or template
-    of under three words, matches nothing. An empty table gives no rows.
+    The columns are `doc_id`, `template`, `license`, `category`, the `containment` and `first_word` from 0 of the best
+    passage, and whether that is the document's `closest` match in its family: by containment and then by length, with
+    all ties. An edited copy of a template is missed with at most `miss_probability`, and a verbatim copy of seven words
+    or more never.
+
+    Repeats of a row are reported once, a row without a `doc_id` like any other, and other columns are ignored. A null
+    text, or a text or template of under three words, matches nothing. An empty table gives no rows.
     """
     bands, table = count_bands(miss_probability), _template_table(docs.sparkSession, templates)
     is_small = sum(len(template.text or "") for template in templates) <= MAX_BROADCAST_TEXT
@@ -129,17 +176,32 @@ def scan_licenses(
         collisions = collisions.where(F.isnull(f"minimum{row}") | (F.col(f"minimum{row}") == _minimum(row)))
     candidates = stage(collisions.groupBy("content").agg(F.collect_set("template_number").alias("candidates")))
 
-    paired = (
+    # The required shingles of a template get the lowest numbers.
+    wanted = table.select(
+        "template_number",
+        "template",
+        "family",
+        F.size("wanted").alias("size"),
+        F.size("required").alias("n_required"),
+        F.ceil((F.size("words") - SHINGLE_WORDS + 1) * (100 + SLACK_PERCENT) / 100).cast("int").alias("reach"),
+        F.posexplode(F.array_union("required", "wanted")).alias("shingle", "spelling"),
+    )
+    hits = (
         texts.join(broadcast_if_small(candidates), "content")
         .select("doc_id", "content", "candidates", _words(F.col("text")).alias("words"))
-        .select("doc_id", "content", "candidates", _shingles("words").alias("held"))
-        .withColumn("template_number", F.explode("candidates"))
-        .join(table.drop("words").hint(strategy), "template_number")
+        .select("doc_id", "content", "candidates", F.posexplode(_shingles("words")).alias("place", "spelling"))
+        .join(wanted.hint(strategy), "spelling")
+        .where(F.array_contains("candidates", F.col("template_number")))
+        .drop("candidates", "spelling")
+    )
+    containment = (F.col("shared") / F.col("size")).alias("containment")
+    passages = _passages(hits, min_percent).repartition("content")
+    tightest = _best_where_overlapping(passages, "template_number", F.desc("shared"), F.col("last") - F.col("first"))
+    claimed = _best_where_overlapping(tightest, "family", F.desc("shared"), F.col("size"))
+    best = claimed.groupBy("content", "doc_id", "family", "template_number", "size").agg(
+        F.max("shared").alias("shared"), F.min_by("first", F.struct(-F.col("shared"), "first")).alias("first_word")
     )
-    shared, wanted = F.size(F.array_intersect("held", "wanted")), F.size("wanted")
-    described = ("doc_id", "template", "license", "category")
-    measured = paired.select(*described, "content", "family", shared.alias("shared"), wanted.alias("size"))
-    matches = measured.distinct().where(100 * F.col("shared") >= min_percent * F.col("size"))
-    containment = F.col("shared") / F.col("size")
-    rank = F.rank().over(Window.partitionBy("content", "family").orderBy(containment.desc(), F.desc("size")))
-    return matches.select(*described, containment.alias("containment"), (rank == 1).alias("closest"))
+    rank = F.rank().over(Window.partitionBy("content", "family").orderBy(F.desc("containment"), F.desc("size")))
+    marked = best.select("*", containment).withColumn("closest", rank == 1)
+    named = marked.join(table.drop("family").hint(strategy), "template_number")
+    return named.select("doc_id", "template", "license", "category", "containment", "first_word", "closest")

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -13,19 +14,30 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows
 from tests.plans import physical_plan
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
 
 
 def plain_matches(rows: list[tuple]) -> list[tuple]:
-    wanted = {template.name: shingles(template.text) for template in TEMPLATES}
-    return [
-        (key, name, len(own & held) / len(own))
-        for key, held in ((key, shingles(text)) for key, text in set(rows))
-        for name, own in wanted.items()
-        if 100 * len(own & held) >= 80 * len(own)
-    ]
+    """Slide every template over the whole text, and let the best passages claim their places first."""
+    wanted, matches = {template: shingles(template.text) for template in TEMPLATES}, []
+    for key, held in ((key, shingles(text)) for key, text in set(rows)):
+        passages, claimed, anywhere = [], set(), set(held)
+        for template, own in wanted.items():
+            required = {shingle for phrase in re.findall("{([^}]*)}", template.text) for shingle in shingles(phrase)}
+            for start in range(len(held) if len(anywhere & set(own)) >= 0.8 * len(set(own)) else 0):
+                passage = held[start : start + math.ceil(1.25 * len(own))]
+                if len(shared := set(passage) & set(own)) >= 0.8 * len(set(own)) and required <= shared:
+                    places = {(template.family, start + passage.index(shingle)) for shingle in shared}
+                    passages.append((len(shared), len(shared) / len(set(own)), template.name, places))
+        best = {}
+        for _, containment, name, places in sorted(passages, reverse=True):
+            if not places & claimed:
+                best.setdefault(name, containment)
+                claimed |= places
+        matches += [(key, *match) for match in best.items()]
+    return matches
 
 
 def test_sample_matches_plain_containment_without_python(spark, sample_folder, monkeypatch):
@@ -54,12 +66,55 @@ def test_edited_copies_at_every_alignment_and_odd_rows(spark, monkeypatch, broad
     assert_same_rows(found.select("doc_id", "template", "containment"), plain_matches(rows))
 
 
-def test_the_closest_of_a_family_is_marked(spark):
-    gnu = "under the GNU General Public License, version"
-    texts = [f"{gnu} 3", f"{gnu} 2 or {gnu} 3", BSD_CONDITIONS, f"{BSD_CONDITIONS} {BSD_ENDORSEMENT}"]
-    closest = scan_licenses(documents(spark, enumerate(texts))).where("closest").select("doc_id", "license")
-    expected = [(0, "GPL-3.0"), (1, "GPL-2.0"), (1, "GPL-3.0"), (2, "BSD-2-Clause"), (3, "BSD-3-Clause")]
-    assert_same_rows(closest, expected)
+GNU = "under the GNU General Public License, version"
+
+# The passages in which the third version of the GNU General Public License names itself and its relatives.
+GPL_3 = f"""GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 {prose(0, 200)} "This License" refers to version 3 of the
+GNU General Public License. {prose(1, 200)} 13. Use with the GNU Affero General Public License. You have permission to
+link or combine any covered work with a work licensed under version 3 of the GNU Affero General Public License into a
+single combined work. {prose(2, 200)} This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License,
+or (at your option) any later version. {prose(3, 50)} use the GNU Lesser General Public License instead of this."""
+
+LABELLED = {
+    GPL_3: {"GPL-3.0"},
+    f"{GNU} 3": {"GPL-3.0"},
+    f"{GNU} 1": set(),
+    f"{GNU} 2 or {GNU} 3": {"GPL-2.0", "GPL-3.0"},
+    f"{GNU} 2 {GNU.replace('GNU', 'GNU Lesser')} 2.1": {"GPL-2.0", "LGPL-2.1"},
+    f"{GNU} 3. " * 3_000: {"GPL-3.0"},
+    'As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the "GNU GPL" '
+    "refers to version 3 of the GNU General Public License.": {"LGPL-3.0"},
+    BSD_CONDITIONS: {"BSD-2-Clause"},
+    f"{BSD_CONDITIONS} {BSD_ENDORSEMENT.replace('the copyright holder', 'Made-Up Widgets Inc')}": {"BSD-3-Clause"},
+    f"{BSD_CONDITIONS} {prose(4, 300)} {BSD_ENDORSEMENT}": {"BSD-2-Clause"},
+    f" {prose(5, 80)} ".join(BSD_CONDITIONS.splitlines()): set(),
+    "Licensed under the Apache License, Version 1.1": set(),
+    "Licensed under CC BY-NC-SA 3.0": set(),
+    "Licensed under CC BY-NC-SA 4.0": {"CC-BY-NC-SA-4.0"},
+    "// SPDX-License-Identifier: MIT": {"MIT"},
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+}
+
+
+def test_hand_labelled_texts_get_their_licenses_and_no_other(spark):
+    found = scan_licenses(documents(spark, enumerate(LABELLED))).collect()
+    assert [{row.license for row in found if row.doc_id == key} for key in range(len(LABELLED))] == [*LABELLED.values()]
+    whole_text = sorted((row.first_word, row.template, row.closest) for row in found if row.doc_id == 0)
+    assert whole_text == [(0, "GPL-3.0 title", False), (209, "GPL-3.0 terms", False), (664, "GPL-3.0 header", True)]
+
+
+def test_each_sample_notice_gives_one_license(spark, sample_folder):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the MIT License.": "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": "LicenseRef-Reserved",
+    }
+    rows = sample_rows(sample_folder, "documents")
+    expected = [(key, license) for key, text in rows for notice, license in notices.items() if notice in text]
+    assert_same_rows(license_matches(spark, sample_folder).select("doc_id", "license"), expected)
 
 
 def test_band_settings_keep_their_promise(spark):
