@@ -1,6 +1,5 @@
-"""BM25 (Robertson and Zaragoza, 2009): statistics of the whole corpus, and the inverted index of one shard."""
+"""BM25 (Robertson and Zaragoza, 2009): statistics of the whole corpus, and the weights of a text's terms."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.frames import SLICE_BYTES, whole_text
-from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes, ranges
+from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes
 from fundmill.llm.words import NON_ALPHANUMERIC, split_words
 from fundmill.tasks import Batches
 
@@ -18,8 +17,10 @@ TERMS = 2**20
 
 K1, B = 1.2, 0.75
 
-# A term in more than this share of a shard's documents gets a weight for each of them, which is quicker to add up.
-DENSE_SHARE = 0.08
+# Weights are whole numbers of at most this many steps to the unit, and those of a document add up to about
+# `MAX_TOTAL_WEIGHT` at most. Sums of them are thus exact in single precision, in whatever order they are taken.
+MAX_STEPS = 1_024
+MAX_TOTAL_WEIGHT = 2**22
 
 
 def count_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -39,6 +40,12 @@ class CorpusStatistics:
         holders = self.documents_with_term[terms]
         return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
 
+    @property
+    def steps_per_unit(self) -> float:
+        """However long a document is, its saturations add up to less than `(K1 + 1) / (K1 * B)` mean lengths."""
+        most = np.log1p(self.documents) * (K1 + 1) / (K1 * B) * self.words / self.documents
+        return min(MAX_TOTAL_WEIGHT / max(most, 1), MAX_STEPS)
+
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count over all documents. Each task adds up its own rows first, so frequent words cause no skew."""
@@ -64,82 +71,12 @@ def _weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[np.ndarray, n
     terms, counts = count_terms(texts)
     relative_length = Ragged(counts, terms.bounds).reduce(np.add) * statistics.documents / max(statistics.words, 1)
     saturation = counts * (K1 + 1) / (counts + np.repeat(K1 * (1 - B + B * relative_length), terms.sizes))
-    return terms.values, statistics.idf(terms.values) * saturation, terms.sizes
+    weights = np.rint(statistics.idf(terms.values) * saturation * statistics.steps_per_unit)
+    return terms.values, weights.astype(np.uint16), terms.sizes
 
 
 def weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
-    """The distinct terms of each text, and their BM25 weights."""
+    """The distinct terms of each text, and their BM25 weights in whole steps."""
     weighed = (_weigh(texts[rows], statistics) for rows in cut_by_bytes(texts, SLICE_BYTES))
     terms, weights, sizes = map(np.concatenate, zip(*weighed))
     return Ragged(terms, bounds_of(sizes)), weights
-
-
-class InvertedIndex:
-    """The postings of one shard's documents. Each document is handed out once, and is used from then on."""
-
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        by_text, weights = weigh(texts, statistics)
-        terms, holders, bounds = by_text.values, by_text.owners.astype(np.int32), by_text.bounds
-
-        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        lengths = np.diff(np.flatnonzero(np.diff(by_term >> 32, prepend=-1, append=TERMS)))
-        by_term &= 2**32 - 1
-
-        def lists(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-            """The postings of the `chosen` terms, the number of each one's list, and the lists of each document."""
-            postings = by_term[np.repeat(chosen, lengths)]
-            numbers = np.repeat(np.arange(chosen.sum(), dtype=np.int32), lengths[chosen])
-            by_document = np.full(len(terms), -1, np.int32)
-            by_document[postings] = numbers
-            listed = np.flatnonzero(by_document >= 0)
-            return postings, numbers, list(Ragged(by_document[listed], np.searchsorted(listed, bounds)))
-
-        # A term with one holder needs no list: only that document could ask for it, and a seed is used already.
-        is_dense = lengths > max(DENSE_SHARE * len(texts), 1)
-        is_sparse = (lengths > 1) & ~is_dense
-
-        postings, rows, self._dense_queries = lists(is_dense)
-        self._dense = np.zeros((is_dense.sum(), len(texts)))
-        self._dense[rows, holders[postings]] = weights[postings]
-
-        postings, _, self._queries = lists(is_sparse)
-        self._holders, self._weights, self._bounds = holders[postings], weights[postings], bounds_of(lengths[is_sparse])
-
-        self._columns = np.arange(len(texts))
-        self._is_unused = np.ones(len(texts), bool)
-        self.unused = len(texts)
-
-    def _use(self, document: int) -> int:
-        self._is_unused[document] = False
-        self.unused -= 1
-        return document
-
-    def _drop_used_postings(self) -> None:
-        kept = self._is_unused.take(self._holders)
-        self._holders, self._weights = self._holders.compress(kept), self._weights.compress(kept)
-        self._bounds = bounds_of(kept)[self._bounds]
-        kept = self._is_unused[self._columns]
-        self._columns, self._dense = self._columns[kept], self._dense.compress(kept, axis=1)
-
-    def take_first(self) -> int:
-        return self._use(int(self._is_unused.argmax()))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of each unused document for all distinct terms of the used `seed`, and -1 for the others."""
-        if 3 * self.unused < 2 * len(self._columns):
-            self._drop_used_postings()
-        query = self._queries[seed]
-        starts = self._bounds.take(query)
-        postings = ranges(starts, self._bounds.take(query + 1) - starts)
-        scores = np.zeros(len(self._is_unused))
-        scores[self._columns] = self._dense.take(self._dense_queries[seed], axis=0).sum(axis=0)
-        np.add.at(scores, self._holders.take(postings), self._weights.take(postings))
-        return np.where(self._is_unused, scores, -1.0)
-
-    def take_neighbours(self, seed: int) -> Iterator[int]:
-        """The unused documents by falling score, ties to the earlier one."""
-        scores = self.scores(seed)
-        while self.unused:
-            best = int(scores.argmax())
-            scores[best] = -1.0
-            yield self._use(best)

@@ -3,234 +3,242 @@
 This follows structured packing by retrieval (Staniszewski et al., 2023). Each window gives the seed of the next, so
 windows form chains, and many chains grow side by side. In a pass, the seeds of all chains ask every shard of the BM25
 index, and then take their best unused documents in turn. Every seed thus chooses from the whole corpus.
+
+Documents, their places and the index of the unused ones are tables. The calling process knows only the chains, and the
+documents used since the index was last compacted. Both are bounded.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.llm.bm25 import InvertedIndex, corpus_statistics, weigh
-from fundmill.llm.frames import Shared, broadcast_if_small, doc_id, whole_text
-from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes
-from fundmill.llm.retrieval import POSTINGS, best_unused, invert
+from fundmill.llm.bm25 import corpus_statistics, weigh
+from fundmill.llm.frames import SLICE_BYTES, Shared, broadcast_if_small, doc_id, whole_text
+from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes, ranges
+from fundmill.llm.retrieval import DOCUMENT, INDEX_STORAGE, SHARD, Hits, Shard, compact, search
 from fundmill.llm.tokens import END_ID, ID_TYPE, Encoder
-from fundmill.tasks import Batches, arrow_schema, runs_in
-from fundmill.workspace import stage
+from fundmill.operators.ordering import IDS_PER_PARTITION
+from fundmill.tasks import Batches, arrow_schema, rebatched
+from fundmill.workspace import scratch_folder, stage
 
 WINDOW = 2048
-SHARD_BYTES = 4 * 2**20
-SHARDS_PER_TASK = 8
-SEQUENCE_IDS_PER_TASK = 2**32
 
-# Longer chains take more passes, and leave fewer short sequences.
-WINDOWS_PER_CHAIN = 64
+# A task tokenizes about this much text.
+TASK_BYTES = 32 * 2**20
+
+# Longer chains take more passes, and leave fewer windows open at the end.
+WINDOWS_PER_CHAIN = 16
 
-# These two bound the matrix of scores that a task holds. A larger corpus has longer chains and more shards.
+# These bound what a task holds. A larger corpus has longer chains and more shards.
 MAX_CHAINS = 2_048
-MAX_SHARD_ROWS = 2_048
+SHARD_ROWS = 2_048
+SHARD_TERMS = 2**20
+
+# If earlier seeds of a pass take all hits of a seed, it asks again in the next pass.
+HITS_PER_SEED = 256
 
-# A seed is sent about this many hits at first. If other seeds take them all, it asks again in the next pass.
-HITS_PER_SEED = 512
-MAX_HITS_PER_PASS = 2**22
+# These bound what a pass broadcasts. Further seeds wait for the next pass, and the index is compacted sooner.
+MAX_QUERY_TERMS = 2**23
+MAX_RECENT_DOCUMENTS = 2**17
 
-INDEXED = f"part int, row bigint, doc_id bigint, tokens bigint, ids binary, terms binary, postings {POSTINGS}"
+NO_SEED = -1
+
+ANALYSED = "doc_id bigint, tokens bigint, ids binary, terms binary, weights binary"
+PLACES = "number bigint, chain bigint, position bigint, tokens bigint, terms bigint"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
 
 
-def _shards(batches: Batches, shard_bytes: int) -> Batches:
-    held, size = [], 0
-    for batch in batches:
-        for rows in cut_by_bytes(batch["text"], math.ceil(shard_bytes / 4)):
-            held.append(batch[rows])
-            size += held[-1].nbytes
-            if size >= shard_bytes:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _fill_windows(index: InvertedIndex, sizes: list[int], window: int) -> Iterator[int]:
-    """The documents in the order in which they enter the windows."""
-    seed, filled = None, 0
-    while index.unused:
-        for document in [index.take_first()] if seed is None else index.take_neighbours(seed):
-            yield document
-            filled += sizes[document]
-            if filled >= window:
-                break
-        filled %= window
-        seed = document if filled else None
-
-
-def _cut(doc_ids: pa.Array, ids: Ragged, window: int, position: int, first_sequence: int) -> pa.RecordBatch:
-    """Lay documents end to end from `position` on, and cut them wherever a window ends."""
-    cuts = np.union1d(ids.bounds, np.arange(-position % window, len(ids.values), window))
-    starts = cuts[:-1]
-    document = np.searchsorted(ids.bounds, starts, side="right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(document),
-            "start": starts - ids.bounds[document],
-            "length": np.diff(cuts),
-            "doc_tokens": ids.sizes[document],
-            "sequence_id": first_sequence + (position + starts) // window,
-            "offset": (position + starts) % window,
-            "ids": Ragged(ids.values, cuts).to_arrow(),
-        }
-    )
-
-
-def _pack_one_shard(texts: DataFrame, statistics: Shared, encoder: Shared, window: int) -> DataFrame:
-    """A corpus that one task can index needs no passes, and forms a single chain."""
-
-    def pack(batches: Batches) -> Batches:
-        if held := list(batches):
-            shard = pa.concat_batches(held)
-            ids, index = encoder.value.encode(shard["text"]), InvertedIndex(shard["text"], statistics.value)
-            order = list(_fill_windows(index, ids.sizes.tolist(), window))
-            ordered = Ragged.from_arrow(ids.to_arrow().take(order), ID_TYPE)
-            yield _cut(shard["doc_id"].take(order), ordered, window, 0, 0)
-
-    return texts.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each pass when it ends, and not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _stored_id_type(encoder: Shared) -> np.dtype:
     return np.min_scalar_type(encoder.value.largest_id)
 
 
-def _indexed(texts: DataFrame, statistics: Shared, encoder: Shared, shard_bytes: int) -> DataFrame:
-    """The stored documents, each with a `number` from 0 on. The first one of a shard carries the shard's `postings`."""
-    fields = arrow_schema(INDEXED)
-
-    def index(batches: Batches) -> Batches:
-        part, row = TaskContext.get().partitionId(), 0
-        for held in _shards(batches, shard_bytes):
-            for shard in (held.slice(start, MAX_SHARD_ROWS) for start in range(0, len(held), MAX_SHARD_ROWS)):
-                ids, (terms, weights) = encoder.value.encode(shard["text"]), weigh(shard["text"], statistics.value)
-                ids = Ragged(ids.values.astype(_stored_id_type(encoder)), ids.bounds)
-                names = [np.full(len(shard), part, np.int32), row + np.arange(len(shard)), shard["doc_id"]]
-                postings = pa.array([invert(terms, weights), *[None] * (len(shard) - 1)], fields.field("postings").type)
-                yield pa.record_batch([*names, ids.sizes, ids.to_arrow(), terms.to_arrow(), postings], schema=fields)
-                row += len(shard)
+def _analysed(docs: DataFrame, encoder: Shared) -> DataFrame:
+    """The stored ids, terms and weights of each document, with its `number` from 0 in the order of `doc_id`."""
+    corpus = corpus_statistics(docs)
+    statistics, schema = Shared(docs.sparkSession, corpus), arrow_schema(ANALYSED)
+
+    def analyse(batches: Batches) -> Batches:
+        for rows in (batch[part] for batch in batches for part in cut_by_bytes(batch["text"], 8 * SLICE_BYTES)):
+            ids, (terms, weights) = encoder.value.encode(rows["text"]), weigh(rows["text"], statistics.value)
+            narrow = Ragged(ids.values.astype(_stored_id_type(encoder)), ids.bounds)
+            lists = narrow, terms, Ragged(weights, terms.bounds)
+            yield pa.record_batch([rows["doc_id"], ids.sizes, *map(Ragged.to_arrow, lists)], schema=schema)
             pa.default_memory_pool().release_unused()
 
-    # Small row groups let the tasks of a pass share the shards evenly.
-    stored = stage(texts.mapInArrow(index, INDEXED), {"compression": "zstd", "parquet.block.size": SHARD_BYTES})
-    parts, counts = map(np.asarray, stored.groupBy("part").count().toArrow().columns)
+    tasks = max(math.ceil(corpus.text_bytes / TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    # Repeats of one row are interchangeable, and are cut apart by where they come from.
+    keys = {"content": F.xxhash64("text"), "source": F.spark_partition_id()}
+    ranged = docs.select(doc_id(), whole_text()).withColumns(keys).repartitionByRange(tasks, "doc_id", *keys)
+    analysed = ranged.sortWithinPartitions("doc_id", "content").drop(*keys).mapInArrow(analyse, ANALYSED)
+    stored = stage(analysed.withColumn("row", F.monotonically_increasing_id()), {"compression": "zstd"})
+
+    part = F.expr(f"CAST(row DIV {IDS_PER_PARTITION} AS INT)")
+    parts, counts = map(np.asarray, stored.groupBy(part).count().toArrow().columns)
     firsts = bounds_of(np.bincount(parts, counts).astype(np.int64))
-    return stored.withColumn("number", F.lit(firsts)[F.col("part")] + F.col("row"))
+    return stored.withColumn("number", F.lit(firsts)[part] + F.col("row") % IDS_PER_PARTITION)
+
+
+def _index(documents: DataFrame, shard_rows: int) -> DataFrame:
+    def invert(batches: Batches) -> Batches:
+        for rows in (batch[part] for batch in batches for part in cut_by_bytes(batch["terms"], 4 * SHARD_TERMS)):
+            for own in rebatched([rows], math.ceil(len(rows) / math.ceil(len(rows) / shard_rows))):
+                terms, weights = Ragged.from_arrow(own["terms"], "i4"), Ragged.from_arrow(own["weights"], "u2").values
+                described = np.rec.fromarrays([own["number"], own["tokens"], terms.sizes], DOCUMENT)
+                yield pa.RecordBatch.from_pylist([Shard.invert(described, terms, weights).to_row()])
+
+    return stage(documents.select("number", "tokens", "terms", "weights").mapInArrow(invert, SHARD), INDEX_STORAGE)
 
 
 class _Chains:
-    """Which chain each document has joined and at which position, and the seed of each chain's open window."""
-
-    def __init__(self, sizes: np.ndarray, count: int, window: int):
-        self._sizes, self._window, self._lengths = sizes, window, np.zeros(count, np.int64)
-        self.seeds = np.zeros(count, np.int64)
-        self.is_unused = np.ones(len(sizes), bool)
-        self.chain_of, self.position_of = np.zeros(len(sizes), np.int32), np.zeros(len(sizes), np.int64)
-
-    def _append(self, chain: int, documents: np.ndarray) -> None:
-        positions = self._lengths[chain] + bounds_of(self._sizes[documents])
-        self.is_unused[documents], self.chain_of[documents], self.position_of[documents] = False, chain, positions[:-1]
-        self._lengths[chain] = positions[-1]
-
-    def open_windows(self) -> bool:
-        """Seed each chain that has no open window with the first unused document, and tell whether any are left."""
-        for chain in range(len(self.seeds)):
-            while self._lengths[chain] % self._window == 0 and self.is_unused.any():
-                self.seeds[chain] = self.is_unused.argmax()
-                self._append(chain, self.seeds[[chain]])
-        return bool(self.is_unused.any())
-
-    def fill(self, chain: int, ranking: np.ndarray) -> bool:
-        """Take the unused documents of `ranking` until the chain's window is full, and tell whether they sufficed."""
-        free, room = ranking[self.is_unused[ranking]], -self._lengths[chain] % self._window
-        last = np.searchsorted(np.cumsum(self._sizes[free]), room)
-        self._append(chain, free[: last + 1])
-        if last < len(free):
-            self.seeds[chain] = free[last]
-        return bool(last < len(free))
-
-
-def _queries(indexed: DataFrame, seeds: np.ndarray) -> Ragged:
-    found = indexed.where(f"number IN ({', '.join(map(str, seeds))})").select("number", "terms").toArrow()
-    terms = found.sort_by("number")["terms"].take(np.argsort(np.argsort(seeds)))
-    return Ragged.from_arrow(terms.combine_chunks(), "i4")
-
-
-def _places(indexed: DataFrame, window: int, min_chains: int) -> DataFrame:
-    """The `chain` of each document `number`, and the `position` of its first id there."""
-    spark = indexed.sparkSession
-    sizes = indexed.select("number", "tokens").toArrow().sort_by("number")["tokens"].to_numpy()
-    count = min(max(int(sizes.sum()) // (window * WINDOWS_PER_CHAIN), min_chains), MAX_CHAINS)
-    chains = _Chains(sizes, min(count, math.ceil(sizes.sum() / window)), window)
-
-    shards = indexed.where(F.col("postings").isNotNull()).select("number", "postings")
-    shards = shards.coalesce(spark.sparkContext.defaultParallelism)
-    tasks = shards.rdd.getNumPartitions()
-    depth = math.ceil(HITS_PER_SEED / tasks)
-    while chains.open_windows():
-        rankings = best_unused(shards, _queries(indexed, chains.seeds), chains.is_unused, depth)
-        filled = [chains.fill(chain, ranking) for chain, ranking in enumerate(rankings)]
-        if np.mean(filled) < 0.9 and 2 * depth * tasks * len(filled) <= MAX_HITS_PER_PASS:
-            depth *= 2
-    places = {"number": np.arange(len(sizes)), "chain": chains.chain_of, "position": chains.position_of}
-    return stage(spark.createDataFrame(pa.table(places)))
+    """The length of each chain, and the seed of its open window."""
+
+    def __init__(self, count: int, documents: int, window: int):
+        self.window, self.lengths = window, np.zeros(count, np.int64)
+        self.seeds, self._seed_terms = np.full(count, NO_SEED), np.zeros(count, np.int64)
+        # Each chain takes equal scores from its own part of the corpus on, so that chains do not vie for one copy.
+        self.origins = np.arange(count) * documents // max(count, 1)
+
+    def asking(self) -> np.ndarray:
+        """The chains whose seeds fit into one pass."""
+        return np.flatnonzero(bounds_of(self._seed_terms)[:-1] < MAX_QUERY_TERMS)
+
+    def queries(self, documents: DataFrame) -> Ragged:
+        """The terms of each asking chain's seed. A chain without one has none, and so scores all documents alike."""
+        seeds = self.seeds[self.asking()]
+        found = documents.where(f"number IN ({', '.join(map(str, seeds))})").select("number", "terms").toArrow()
+        terms = dict(zip(*(column.to_pylist() for column in found.columns)))
+        return Ragged.from_arrow(pa.array([terms.get(seed, b"") for seed in seeds]), "i4")
+
+    def claim(self, batches: Batches) -> Batches:
+        """In a task: each chain in turn takes hits until its window is full, or takes one to open a window."""
+        asking, places = self.asking(), []
+        hits = Hits.merged(batches, self.origins[asking])
+        is_free = np.ones(len(hits.documents), bool)
+        for chain, ranking in zip(asking, hits.rankings()):
+            free = ranking[is_free[ranking]]
+            offsets = bounds_of(hits.documents["tokens"][free])
+            taken = free[: np.searchsorted(offsets[1:], -self.lengths[chain] % self.window) + 1]
+            is_free[taken] = False
+            for (number, tokens, terms), offset in zip(hits.documents[taken].tolist(), offsets):
+                places.append((number, chain, self.lengths[chain] + offset, tokens, terms))
+        yield pa.record_batch(list(np.array(places).T), names=["number", "chain", "position", "tokens", "terms"])
+
+    def advance(self, places: pa.Table) -> None:
+        """Take in the places of a pass. A document that runs into a new window is that window's seed."""
+        numbers, chains, starts, tokens, terms = map(np.asarray, places.columns)
+        np.add.at(self.lengths, chains, tokens)
+        opens = (starts + tokens) % self.window <= tokens
+        self.seeds[chains[opens]], self._seed_terms[chains[opens]] = numbers[opens], terms[opens]
+        is_closed = self.lengths % self.window == 0
+        self.seeds[is_closed], self._seed_terms[is_closed] = NO_SEED, 0
+
+
+def _grow_chains(documents: DataFrame, window: int, shard_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """The `chain` and `position` of each document `number`, and the length of each chain."""
+    spark = documents.sparkSession
+    folder, shards = scratch_folder(spark), _index(documents, shard_rows)
+    unused, tokens = documents.agg(F.count("*"), F.sum("tokens")).first()
+    count = min(math.ceil((tokens or 0) / window / WINDOWS_PER_CHAIN), unused, MAX_CHAINS)
+    chains, nothing = _Chains(count, unused, window), arrow_schema(PLACES).empty_table()
+    recent = nothing
+    while True:
+        used = recent["number"].to_numpy()
+        if len(used) >= min(unused, MAX_RECENT_DOCUMENTS):
+            spark.createDataFrame(recent).coalesce(1).write.mode("append").parquet(folder)
+            if not unused:
+                return spark.read.schema(PLACES).parquet(folder).select("number", "chain", "position"), chains.lengths
+            shards, recent, used = compact(shards, used), nothing, used[:0]
+        with search(shards, chains.queries(documents), chains.origins[chains.asking()], used, HITS_PER_SEED) as hits:
+            places = hits.mapInArrow(chains.claim, PLACES).toArrow()
+        chains.advance(places)
+        recent, unused = pa.concat_tables([recent, places]), unused - len(places)
+
+
+def _stretches(chains: np.ndarray, positions: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, window: int) -> tuple:
+    """Where documents lie in the stream of all ids: the full windows of all chains, and then their open ones.
+
+    Each document has two starts and sizes, for its ids in full windows and for the rest.
+    """
+    rests = lengths % window
+    full, firsts = (lengths - rests)[chains], bounds_of(np.append(lengths - rests, rests))
+    heads = np.clip(full - positions, 0, sizes)
+    starts = firsts[chains] + positions, firsts[len(lengths) + chains] + positions + heads - full
+    return np.column_stack(starts).ravel(), np.column_stack([heads, sizes - heads]).ravel()
+
+
+def _cut(encoder: Shared, lengths: np.ndarray, window: int, batches: Batches) -> Batches:
+    """Cut placed documents wherever a window ends. Each needs only its own place, so no ids are brought together."""
+    for rows in (batch[part] for batch in batches for part in cut_by_bytes(batch["ids"], 8 * SLICE_BYTES)):
+        ids = Ragged.from_arrow(rows["ids"], _stored_id_type(encoder))
+        starts, sizes = _stretches(rows["chain"].to_numpy(), rows["position"].to_numpy(), ids.sizes, lengths, window)
+        starts, ends = starts[sizes > 0], (starts + sizes)[sizes > 0]
+        counts = (ends - 1) // window - starts // window + 1
+        sequences = ranges(starts // window, counts)
+        offsets = np.maximum(np.repeat(starts, counts) - sequences * window, 0)
+        cuts = bounds_of(np.minimum(np.repeat(ends, counts) - sequences * window, window) - offsets)
+        document = np.searchsorted(ids.bounds, cuts[:-1], side="right") - 1
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(document),
+                "start": cuts[:-1] - ids.bounds[document],
+                "length": np.diff(cuts),
+                "doc_tokens": ids.sizes[document],
+                "sequence_id": sequences,
+                "offset": offsets,
+                "ids": Ragged(ids.values.astype(ID_TYPE), cuts).to_arrow(),
+            }
+        )
 
 
 def pack_by_retrieval(
-    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """One row per piece: `length` `ids` of a document from `start` on, at `offset` in the sequence `sequence_id`.
 
     A window opens with a seed and takes the seed's best unused neighbours in the whole corpus until it is full. The
-    neighbour that overflows is cut, and its rest is the next seed. So only the last sequence of each chain is short.
-    Every one of a document's `doc_tokens` ids, which end with `end_id`, lies in exactly one piece. Sequence ids have
-    gaps.
+    neighbour that overflows is cut, and its rest is the next seed. The windows that are open at the end are laid end to
+    end, so only the very last sequence is short. Every one of a document's `doc_tokens` ids, which end with `end_id`,
+    lies in exactly one piece.
 
-    Every row is packed, also if it is repeated or has no `doc_id`. A null or empty text is `end_id` alone, and a long
-    one spans many sequences. An empty table gives no pieces. First seeds and equal scores go by `doc_id` in a corpus
-    of one shard, and by where the rows are stored in a larger one.
+    Every row is packed, also if it is repeated or has no `doc_id`, and other columns are ignored. A null or empty text
+    is `end_id` alone, and a long one spans many sequences. An empty table gives no pieces. First seeds and equal scores
+    go by `doc_id`, so the result depends neither on the partitions of `docs` nor on `shard_rows` or the cluster.
 
-    A task indexes about `shard_bytes` of text at a time, and the calling process keeps a few numbers per document.
     Every seed scores every unused document, so the arithmetic is quadratic in the size of the corpus.
     """
-    spark = docs.sparkSession
-    corpus = corpus_statistics(docs)
-    statistics, encoder = Shared(spark, corpus), Shared(spark, Encoder(tokenizer_file, end_id))
-    texts = docs.select(doc_id(), whole_text())
-    shards = math.ceil((corpus.text_bytes + corpus.documents + 1) / shard_bytes)
-    if shards == 1:
-        return _pack_one_shard(texts, statistics, encoder, window)
-
-    def cut(batches: Batches) -> Batches:
-        for chain, run in runs_in(batches, "chain"):
-            for rows in (batch[part] for batch in run for part in cut_by_bytes(batch["ids"], shard_bytes)):
-                stored = Ragged.from_arrow(rows["ids"], _stored_id_type(encoder))
-                ids = Ragged(stored.values.astype(ID_TYPE), stored.bounds)
-                yield _cut(rows["doc_id"], ids, window, rows["position"][0].as_py(), chain * SEQUENCE_IDS_PER_TASK)
-
-    cores = min(shards, spark.sparkContext.defaultParallelism)
-    # A small corpus may lie in fewer row groups than there are cores.
-    dealt = texts.repartition(cores) if shards <= cores * SHARDS_PER_TASK else texts
-    indexed = _indexed(dealt, statistics, encoder, shard_bytes)
-    places = broadcast_if_small(_places(indexed, window, cores))
-    placed = indexed.select("number", "doc_id", "ids").join(places, "number")
-    tasks = max(math.ceil(shards / SHARDS_PER_TASK), cores)
-    return placed.repartitionById(tasks, "chain").sortWithinPartitions("chain", "position").mapInArrow(cut, PIECES)
+    encoder = Shared(docs.sparkSession, Encoder(tokenizer_file, end_id))
+    with _prompt_shuffle_cleanup(docs.sparkSession):
+        documents = _analysed(docs, encoder)
+        places, lengths = _grow_chains(documents, window, min(shard_rows, 2**16))
+    placed = documents.select("number", "doc_id", "ids").join(broadcast_if_small(places), "number")
+    return placed.mapInArrow(partial(_cut, encoder, lengths, window), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence, with its `ids` padded to `window`, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per sequence, with its `ids` padded to `window`, and the `doc_ids` and `lengths` of its pieces.
+
+    A piece without a `doc_id` has a null entry in `doc_ids`, other columns are ignored, and no pieces give no rows.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

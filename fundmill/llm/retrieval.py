@@ -1,117 +1,225 @@
-"""Exact BM25 retrieval from a whole corpus: a block of seeds asks every shard of a stored inverted index."""
+"""Exact BM25 retrieval from a whole corpus: a block of queries asks every shard of a stored inverted index.
 
-from collections.abc import Iterator
+Weights are whole numbers and ties have a fixed order, so the hits do not depend on how the corpus is sharded.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fundmill.llm.bm25 import DENSE_SHARE, TERMS
+from fundmill.llm.bm25 import TERMS
 from fundmill.llm.ragged import Ragged, bounds_of, cut_by_size, ranges
 from fundmill.tasks import Batches
+from fundmill.workspace import stage
 
-POSTINGS = "struct<documents: bigint, terms: binary, lengths: binary, holders: binary, weights: binary>"
+# What the index knows of a document: its number, and how many tokens and distinct terms it has.
+DOCUMENT = np.dtype([("number", "<i8"), ("tokens", "<i8"), ("terms", "<i4")])
 
-# Weights are added up this many at a time, which keeps the temporary arrays in the processor's cache.
-SLICE_WEIGHTS = 2**15
+# A hit is one integer: the score, followed by this many bits that name the document and settle ties.
+NUMBER_BITS = 40
+NO_HIT = -1
+
+SHARD_FIELDS = {"documents": DOCUMENT, "terms": "<i4", "lengths": "<i4", "holders": "<u2", "weights": "<u2"}
+SHARD = ", ".join(f"{name} binary" for name in SHARD_FIELDS)
+HITS = "ranks binary, documents binary"
 
-# A matrix with fewer documents or seeds than this takes longer to fill than to multiply.
+# Small row groups let the tasks of a search share the shards evenly.
+INDEX_STORAGE = {"compression": "zstd", "parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 1}
+
+# A term that pairs more than this share of documents with this share of queries is quicker to add by a matrix product.
+DENSE_SHARE = 0.08
+
+# A matrix with fewer documents or queries than this takes longer to fill than to multiply.
 MIN_DENSE_SIDE = 256
 
+# Weights are added and hits are ranked in slices, which keeps the temporary arrays in the processor's cache.
+SLICE_WEIGHTS = 2**15
+SLICE_QUERIES = 128
+
+# A task merges the hits of at most about this many others.
+FAN_IN = 16
+
 
 def _by_term(terms: Ragged) -> np.ndarray:
     return np.sort(terms.values.astype(np.int64) << 32 | np.arange(len(terms.values))) & 2**32 - 1
 
 
-def invert(terms: Ragged, weights: np.ndarray) -> dict:
-    """The `POSTINGS` of a shard, from the distinct terms of each of its documents and their weights."""
-    order, (distinct, lengths) = _by_term(terms), np.unique(terms.values, return_counts=True)
-    return {
-        "documents": len(terms),
-        "terms": distinct.astype(np.int32).tobytes(),
-        "lengths": lengths.astype(np.int32).tobytes(),
-        "holders": terms.owners[order].astype(np.min_scalar_type(len(terms))).tobytes(),
-        "weights": weights[order].astype(np.float32).tobytes(),
-    }
+def _arrays_in(batches: Batches, types: dict) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield [np.frombuffer(batch[name][row].as_py(), dtype) for name, dtype in types.items()]
+
+
+@dataclass(frozen=True)
+class Shard:
+    """An inverted index of some `documents`. The list of `terms[i]` has the next `lengths[i]` holders and weights."""
+
+    documents: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def invert(cls, documents: np.ndarray, terms: Ragged, weights: np.ndarray) -> "Shard":
+        order = _by_term(terms)
+        return cls(documents, *np.unique(terms.values, return_counts=True), terms.owners[order], weights[order])
 
+    def without(self, numbers: np.ndarray) -> "Shard":
+        stays = ~np.isin(self.documents["number"], numbers)
+        if stays.all():
+            return self
+        is_kept = stays.take(self.holders)
+        lengths, kept = Ragged(is_kept, bounds_of(self.lengths)).reduce(np.add), np.flatnonzero(is_kept)
+        holders = (np.cumsum(stays) - 1).astype(np.uint16).take(self.holders.take(kept))
+        listed = np.flatnonzero(lengths)
+        return Shard(self.documents[stays], self.terms[listed], lengths[listed], holders, self.weights.take(kept))
 
-class _Search:
-    """The best `depth` documents so far for each query, by falling score. Free places have the score -1."""
+    def to_row(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).astype(dtype).tobytes() for name, dtype in SHARD_FIELDS.items()}
 
-    def __init__(self, queries: Ragged, depth: int):
+
+def _shards_without(batches: Batches, numbers: np.ndarray) -> Iterator[Shard]:
+    shards = (Shard(*arrays).without(numbers) for arrays in _arrays_in(batches, SHARD_FIELDS))
+    return (shard for shard in shards if len(shard.documents))
+
+
+def compact(shards: DataFrame, used: np.ndarray) -> DataFrame:
+    """Store the index again without a bounded list of documents."""
+
+    def rewrite(batches: Batches) -> Batches:
+        return (pa.RecordBatch.from_pylist([shard.to_row()]) for shard in _shards_without(batches, used))
+
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    return stage(shards.coalesce(cores).mapInArrow(rewrite, SHARD), INDEX_STORAGE)
+
+
+class Scorer:
+    """A block of queries, each a set of terms, inverted like a shard."""
+
+    def __init__(self, queries: Ragged):
+        self._width = len(queries)
         self._askers = queries.owners[_by_term(queries)].astype(np.min_scalar_type(len(queries)))
         self._bounds = bounds_of(np.bincount(queries.values, minlength=TERMS))
-        self.scores = np.full((len(queries), depth), -1, np.float32)
-        self.numbers = np.zeros((len(queries), depth), np.int64)
-
-    def _score(self, postings: dict, is_unused: np.ndarray) -> np.ndarray:
-        """One row per unused document of a shard, and one column per query."""
-        terms, lengths = (np.frombuffer(postings[name], np.int32) for name in ("terms", "lengths"))
-        holders = np.frombuffer(postings["holders"], np.min_scalar_type(len(is_unused)))
-        starts = self._bounds.take(terms)
-        asked = self._bounds.take(terms + 1) - starts
-        kept = np.flatnonzero(is_unused.take(holders))
-        lists = np.repeat(np.arange(len(terms)), lengths).take(kept)
-        rows = (np.cumsum(is_unused) - 1).take(holders.take(kept))
-        weights = np.frombuffer(postings["weights"], np.float32).take(kept)
-
-        height, width = is_unused.sum(), len(self.scores)
-        pairs = asked * np.bincount(lists, minlength=len(terms))
-        is_dense = pairs > DENSE_SHARE**2 * max(height, MIN_DENSE_SIDE) * max(width, MIN_DENSE_SIDE)
-        places, dense = np.cumsum(is_dense) - 1, np.flatnonzero(is_dense.take(lists))
-        held, wanted = np.zeros((height, is_dense.sum()), np.float32), np.zeros((is_dense.sum(), width), np.float32)
-        held[rows.take(dense), places.take(lists.take(dense))] = weights.take(dense)
-        askers = self._askers.take(ranges(starts[is_dense], asked[is_dense]))
-        wanted[np.repeat(places[is_dense], asked[is_dense]), askers] = 1
-        scores = held @ wanted
-
-        sparse = np.flatnonzero((~is_dense & (asked > 0)).take(lists))
+
+    def scores(self, shard: Shard) -> np.ndarray:
+        """One row per document and one column per query."""
+        height, width = len(shard.documents), self._width
+        starts, firsts = self._bounds.take(shard.terms), bounds_of(shard.lengths)
+        asked = self._bounds.take(shard.terms + 1) - starts
+        is_dense = asked * shard.lengths > DENSE_SHARE**2 * max(height, MIN_DENSE_SIDE) * max(width, MIN_DENSE_SIDE)
+
+        dense = np.flatnonzero(is_dense)
+        places, postings = np.arange(len(dense)), ranges(firsts[dense], shard.lengths[dense])
+        held, wanted = np.zeros((len(dense), height), np.float32), np.zeros((len(dense), width), np.float32)
+        held[np.repeat(places, shard.lengths[dense]), shard.holders.take(postings)] = shard.weights.take(postings)
+        wanted[np.repeat(places, asked[dense]), self._askers.take(ranges(starts[dense], asked[dense]))] = 1
+        scores = held.T @ wanted
+
+        sparse = np.flatnonzero(~is_dense & (asked > 0))
+        lists, postings = np.repeat(sparse, shard.lengths[sparse]), ranges(firsts[sparse], shard.lengths[sparse])
         # Going document by document keeps the scores being added to in the cache.
-        sparse = sparse.take(np.argsort(rows.take(sparse).astype(holders.dtype), kind="stable"))
-        lists, cells, weights = lists.take(sparse), rows.take(sparse) * width, weights.take(sparse)
+        by_document = np.argsort(shard.holders.take(postings), kind="stable")
+        lists, postings = lists.take(by_document), postings.take(by_document)
+        cells, weights = shard.holders.take(postings) * np.int64(width), shard.weights.take(postings).astype(np.float32)
         starts, asked = starts.take(lists), asked.take(lists)
         for part in cut_by_size(asked, SLICE_WEIGHTS):
             targets = np.repeat(cells[part], asked[part]) + self._askers.take(ranges(starts[part], asked[part]))
             np.add.at(scores.reshape(-1), targets, np.repeat(weights[part], asked[part]))
         return scores
 
-    def visit(self, postings: dict, first: int, is_unused: np.ndarray) -> None:
-        """Take in the unused documents of a shard, whose numbers begin at `first`."""
-        found = self._score(postings, is_unused).T
-        queries, documents = np.nonzero(found > self.scores[:, -1:])
-        counts, depth = np.bincount(queries, minlength=len(found)), self.scores.shape[1]
-        room, places = ((0, 0), (0, counts.max())), ranges(depth, counts)
-        scores, numbers = np.pad(self.scores, room, constant_values=-1), np.pad(self.numbers, room)
-        scores[queries, places] = found[queries, documents]
-        numbers[queries, places] = first + np.flatnonzero(is_unused)[documents]
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
-        self.scores, self.numbers = np.take_along_axis(scores, best, axis=1), np.take_along_axis(numbers, best, axis=1)
 
+def _tie_order(origins: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Falls from the number `origins` on, and goes on from 0 after the last. Applied twice, it gives the numbers."""
+    return origins - 1 - numbers & 2**NUMBER_BITS - 1
 
-def best_unused(shards: DataFrame, queries: Ragged, is_unused: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """For each query, the head of the ranking of all unused documents: at least `depth` numbers, or all there are.
 
-    `shards` has the `postings` of each shard and the `number` of its first document.
+@dataclass(frozen=True)
+class Hits:
+    """One row of `ranks` per query, the best last, and the `documents` that they name, in order of their numbers.
+
+    A query takes equal scores in order of their numbers, beginning at its own entry in `origins`.
+    """
+
+    origins: np.ndarray
+    ranks: np.ndarray
+    documents: np.ndarray
+
+    @classmethod
+    def found_in(cls, shards: Iterable[Shard], queries: Ragged, origins: np.ndarray, depth: int) -> "Hits":
+        scorer, ranks, seen = Scorer(queries), np.full((len(queries), depth), NO_HIT), [np.empty(0, DOCUMENT)]
+        for shard in shards:
+            scores = scorer.scores(shard)
+            seen.append(shard.documents)
+            for first in range(0, len(ranks), SLICE_QUERIES):
+                best, own = ranks[first : first + SLICE_QUERIES], scores[:, first : first + SLICE_QUERIES]
+                is_close = own >= (best[:, 0] >> NUMBER_BITS).astype(np.float32)
+                query, row = np.divmod(np.flatnonzero(is_close.T), len(own))
+                ties = _tie_order(origins[first + query], shard.documents["number"][row])
+                counts = np.bincount(query, minlength=len(best))
+                wider = np.pad(best, ((0, 0), (0, counts.max())), constant_values=NO_HIT)
+                wider[query, ranges(depth, counts)] = own[row, query].astype(np.int64) << NUMBER_BITS | ties
+                best[:] = np.sort(wider)[:, -depth:]
+        return cls._of(origins, ranks, np.concatenate(seen))
+
+    @classmethod
+    def _of(cls, origins: np.ndarray, ranks: np.ndarray, documents: np.ndarray) -> "Hits":
+        named = documents[np.isin(documents["number"], _tie_order(origins[:, None], ranks)[ranks != NO_HIT])]
+        return cls(origins, ranks, named[np.argsort(named["number"])])
+
+    @classmethod
+    def merged(cls, batches: Batches, origins: np.ndarray) -> "Hits | None":
+        """The best of all rows of `HITS`, which are taken in one at a time."""
+
+        def add(best: Hits | None, arrays: list[np.ndarray]) -> Hits:
+            ranks, documents = arrays[0].reshape(len(origins), -1), arrays[1]
+            if best is None:
+                return cls(origins, ranks, documents)
+            ranks = np.sort(np.hstack([best.ranks, ranks]))[:, ranks.shape[1] :]
+            return cls._of(origins, ranks, np.concatenate([best.documents, documents]))
+
+        return reduce(add, _arrays_in(batches, {"ranks": "<i8", "documents": DOCUMENT}), None)
+
+    def rankings(self) -> Iterator[np.ndarray]:
+        """For each query, the places of its hits in `documents`, the best first."""
+        numbers = np.ascontiguousarray(self.documents["number"])
+        for origin, own in zip(self.origins, self.ranks[:, ::-1]):
+            yield np.searchsorted(numbers, _tie_order(origin, own[own != NO_HIT]))
+
+    def to_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({"ranks": [self.ranks.tobytes()], "documents": [self.documents.tobytes()]})
+
+
+@contextmanager
+def search(
+    shards: DataFrame, queries: Ragged, origins: np.ndarray, used: np.ndarray, depth: int
+) -> Iterator[DataFrame]:
+    """A few rows of `HITS` in one partition, which merge to the `depth` best documents of each query, but for `used`.
+
+    The queries and `used` are broadcast for the time of the block, so the caller has to bound them.
     """
-    shared = shards.sparkSession.sparkContext.broadcast((queries.values, queries.bounds, np.packbits(is_unused)))
+    context = shards.sparkSession.sparkContext
+    shared = context.broadcast((queries.values, queries.bounds, used))
 
     def ask(batches: Batches) -> Batches:
-        terms, bounds, bits = shared.value
-        search, flags = _Search(Ragged(terms, bounds), depth), np.unpackbits(bits).view(bool)
-        for batch in batches:
-            for first, stored in zip(batch["number"].to_pylist(), batch["postings"]):
-                own = flags[first : first + stored["documents"].as_py()]
-                if own.any():
-                    search.visit(stored.as_py(), first, own)
-        yield pa.record_batch({"scores": [search.scores.tobytes()], "numbers": [search.numbers.tobytes()]})
-
-    hits = shards.mapInArrow(ask, "scores binary, numbers binary").toArrow()
-    shared.destroy()
-    scores, numbers = (
-        np.stack([np.frombuffer(task.as_buffer(), dtype).reshape(-1, depth) for task in hits[name]], axis=1)
-        for name, dtype in (("scores", np.float32), ("numbers", np.int64))
-    )
-    for own_scores, own_numbers in zip(scores, numbers):
-        # Below a task's last hit, that task may have better documents than those that the others have named.
-        certain = own_scores >= max(own_scores[:, -1].max(), 0)
-        yield own_numbers[certain][np.lexsort((own_numbers[certain], -own_scores[certain]))]
+        terms, bounds, numbers = shared.value
+        yield Hits.found_in(_shards_without(batches, numbers), Ragged(terms, bounds), origins, depth).to_batch()
+
+    def merge(batches: Batches) -> Batches:
+        if best := Hits.merged(batches, origins):
+            yield best.to_batch()
+
+    tasks = context.defaultParallelism
+    hits = shards.coalesce(tasks).mapInArrow(ask, HITS)
+    while (tasks := math.ceil(tasks / FAN_IN)) > 1:
+        hits = hits.repartition(tasks).mapInArrow(merge, HITS)
+    try:
+        yield hits.repartition(1)
+    finally:
+        shared.destroy()

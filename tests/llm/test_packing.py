@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fundmill.llm import packing
-from fundmill.llm.bm25 import B, K1, InvertedIndex, corpus_statistics
-from fundmill.llm.packing import SEQUENCE_IDS_PER_TASK, assemble_sequences, pack_by_retrieval
+from fundmill.llm import frames, packing, retrieval
+from fundmill.llm.bm25 import K1, MAX_STEPS, B, CorpusStatistics, corpus_statistics, weigh
+from fundmill.llm.packing import assemble_sequences, pack_by_retrieval
 from fundmill.llm.queries import PACKING_TOKENIZER, retrieval_packing
+from fundmill.llm.retrieval import DOCUMENT, Scorer, Shard
 from fundmill.llm.tokens import tokenizer_path
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows
 
@@ -45,87 +46,102 @@ def test_sample_is_packed_whole_and_without_padding(spark, sample_folder):
     assert set(sorted(sequence_lengths(pieces))[1:]) == {2048}
 
 
-def test_odd_rows_come_back_from_their_pieces_across_shards(spark):
-    rows = ODD_DOCUMENTS + [(100 + number, prose(number, 3 * number)) for number in range(60)]
-    pieces = pack(spark, rows, window=100, shard_bytes=8_000).orderBy("sequence_id", "offset").collect()
-    rebuilt = []
-    for piece in pieces:
-        if piece.start == 0:
-            rebuilt.append((piece.doc_id, []))
-        rebuilt[-1][1].append(piece.ids)
-    assert Counter((key, b"".join(parts)) for key, parts in rebuilt) == Counter(encoded(rows))
-    tasks, lengths = {piece.sequence_id // SEQUENCE_IDS_PER_TASK for piece in pieces}, sequence_lengths(pieces)
-    assert max(lengths) == 100 and sum(length < 100 for length in lengths) <= len(tasks)
+def assert_packed_whole(pieces: list, rows: list[tuple]) -> None:
+    """Rows may share an id, so every token is counted under its id, its row's length and its place there."""
 
+    def tokens(key: int | None, size: int, start: int, ids: bytes) -> list[tuple]:
+        return [(key, size, *token) for token in enumerate(np.frombuffer(ids, "<u4").tolist(), start)]
 
-def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
-    texts = [prose(number, 5 + number, vocabulary=30) for number in range(40)]
-    counts = [Counter(text.replace(".", "").split()) for text in texts]
-    holders, mean = Counter(word for own in counts for word in own), np.mean([own.total() for own in counts])
+    found = (token for piece in pieces for token in tokens(piece.doc_id, piece.doc_tokens, piece.start, piece.ids))
+    expected = (token for key, ids in encoded(rows) for token in tokens(key, len(ids) // 4, 0, ids))
+    assert Counter(found) == Counter(expected)
 
-    def bm25(query: Counter, own: Counter) -> float:
-        idf = {word: math.log(1 + (40 - holders[word] + 0.5) / (holders[word] + 0.5)) for word in query}
-        norm = K1 * (1 - B + B * own.total() / mean)
-        return sum(idf[word] * own[word] * (K1 + 1) / (own[word] + norm) for word in query)
 
-    index = InvertedIndex(pa.array(texts[:20]), corpus_statistics(documents(spark, enumerate(texts))))
-    used = [index.take_first()]
-    while index.unused:
-        expected = [-1 if other in used else bm25(counts[used[-1]], counts[other]) for other in range(20)]
-        assert index.scores(used[-1]) == pytest.approx(expected)
-        used.append(next(index.take_neighbours(used[-1])))
-        assert used[-1] == np.argmax(expected)
+def test_odd_rows_come_back_from_their_pieces_across_shards(spark):
+    rows = ODD_DOCUMENTS + [(100 + number, prose(number, 3 * number)) for number in range(60)]
+    pieces = pack(spark, rows, window=100, shard_rows=8).collect()
+    assert_packed_whole(pieces, rows)
+    assert set(sorted(sequence_lengths(pieces))[1:]) == {100}
 
 
 def all_scores(texts: list[str]) -> np.ndarray:
-    """BM25 by brute force, with one row per seed."""
+    """BM25 by brute force in whole steps, with one row per seed."""
     counts = [Counter(text.replace(".", "").split()) for text in texts]
     words = sorted(set().union(*counts))
     table = np.array([[own[word] for word in words] for own in counts])
     holders, lengths = (table > 0).sum(axis=0), table.sum(axis=1, keepdims=True)
     idf = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
-    return (table > 0) @ (idf * table * (K1 + 1) / (table + K1 * (1 - B + B * lengths / lengths.mean()))).T
-
-
-def test_no_seed_passes_over_a_better_neighbour_in_another_shard(spark):
-    texts = [prose(number, 20 + number % 30, vocabulary=300) for number in range(300)]
-    scores, chains = all_scores(texts), defaultdict(list)
-    for piece in pack(spark, enumerate(texts), shard_bytes=4_000).orderBy("sequence_id", "offset").collect():
-        chains[piece.sequence_id // SEQUENCE_IDS_PER_TASK].append(piece)
-    for chain in chains.values():
-        for place, piece in enumerate(chain):
-            if piece.offset == 0:
-                own = scores[piece.doc_id]
-            else:
-                assert own[piece.doc_id] == pytest.approx(max(own[later.doc_id] for later in chain[place:]), rel=1e-5)
-
-
-@pytest.mark.parametrize("hits", [4, 512])
-def test_every_choice_is_the_best_unused_document_of_the_whole_corpus(spark, monkeypatch, hits):
-    texts = [prose(number, 20 + number % 30, vocabulary=100) for number in range(300)]
-    choices, numbered = [], {}
-    append, places = packing._Chains._append, packing._places
-
-    def noting_choices(chains, chain, taken):
-        choices.extend((chains.seeds[chain], number) for number in taken)
-        append(chains, chain, taken)
-
-    def noting_numbers(indexed, *rest):
-        numbered.update(indexed.select("number", "doc_id").collect())
-        return places(indexed, *rest)
-
-    monkeypatch.setattr(packing._Chains, "_append", noting_choices)
-    monkeypatch.setattr(packing, "_places", noting_numbers)
+    weights = idf * table * (K1 + 1) / (table + K1 * (1 - B + B * lengths / lengths.mean()))
+    return (table > 0) @ np.rint(weights * MAX_STEPS).T
+
+
+def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
+    texts = [prose(number, 5 + number, vocabulary=30) for number in range(40)]
+    statistics = corpus_statistics(documents(spark, enumerate(texts)))
+    described = np.array([(number, 0, 0) for number in range(30)], DOCUMENT)
+    shard = Shard.invert(described, *weigh(pa.array(texts[:30]), statistics)).without(np.arange(3))
+    assert (Scorer(weigh(pa.array(texts), statistics)[0]).scores(shard).T == all_scores(texts)[:, 3:30]).all()
+
+
+def test_the_weights_of_any_document_add_up_exactly():
+    statistics = CorpusStatistics(np.ones(2**20, int), documents=10**11, words=10**16, text_bytes=0)
+    _, weights = weigh(pa.array([" ".join(map(str, range(500_000)))]), statistics)
+    assert 2**20 < weights.sum() < 2**23
+
+
+def plain_packing(texts: list[str], window: int, windows_per_chain: int, hits: int) -> list[int]:
+    """The document of every token of all sequences, by ranking the whole corpus for each seed."""
+    scores, sizes = all_scores(texts), [len(ids) // 4 for _, ids in encoded(list(enumerate(texts)))]
+    unused, chains = set(range(len(texts))), [[] for _ in range(math.ceil(sum(sizes) / window / windows_per_chain))]
+    while unused:
+        offered = list(unused)
+        for number, chain in enumerate(chains):
+            origin, filled = number * len(texts) // len(chains), len(chain) % window
+            own, full = (scores[chain[-filled]], len(chain) - filled + window) if filled else (0 * scores[0], 0)
+            for chosen in sorted(offered, key=lambda other: (-own[other], (other - origin) % len(texts)))[:hits]:
+                if chosen in unused:
+                    unused.remove(chosen)
+                    chain += [chosen] * sizes[chosen]
+                    if len(chain) >= full:
+                        break
+    parts = [(chain[: len(chain) // window * window], chain[len(chain) // window * window :]) for chain in chains]
+    return [token for side in zip(*parts) for part in side for token in part]
+
+
+def token_owners(pieces) -> list[int]:
+    return [piece.doc_id for piece in pieces.orderBy("sequence_id", "offset").collect() for _ in range(piece.length)]
+
+
+# Many documents have a copy, and so tie.
+TEXTS = [prose(number % 210, 20 + number % 30, vocabulary=100) for number in range(300)]
+
+
+@pytest.mark.parametrize("hits, partitions, shard_rows", [(4, 3, 20), (256, 1, 2_048), (256, 7, 11)])
+def test_every_choice_is_that_of_brute_force_in_any_partitions(spark, monkeypatch, hits, partitions, shard_rows):
     # Many chains with few hits each compete for the same documents, and have to ask again.
     monkeypatch.setattr(packing, "WINDOWS_PER_CHAIN", 3)
     monkeypatch.setattr(packing, "HITS_PER_SEED", hits)
-    pack(spark, enumerate(texts), window=200, shard_bytes=14_000)
-    scores, is_unused = all_scores(texts), np.ones(len(texts), bool)
-    for seed, chosen in ((numbered[seed], numbered[chosen]) for seed, chosen in choices):
-        assert is_unused[chosen]
-        assert seed == chosen or scores[seed, chosen] == pytest.approx(scores[seed, is_unused].max(), rel=1e-5)
-        is_unused[chosen] = False
-    assert not is_unused.any()
+    monkeypatch.setattr(retrieval, "FAN_IN", partitions + 1)
+    docs = documents(spark, enumerate(TEXTS)).repartition(partitions)
+    pieces = pack_by_retrieval(docs, tokenizer_path(PACKING_TOKENIZER), window=200, shard_rows=shard_rows)
+    assert token_owners(pieces) == plain_packing(TEXTS, 200, 3, hits)
+
+
+def test_what_a_pass_broadcasts_is_bounded(spark, monkeypatch):
+    sent, search = [], packing.search
+
+    def noting_sizes(shards, queries, origins, used, depth):
+        sent.append((len(queries.values), len(used)))
+        return search(shards, queries, origins, used, depth)
+
+    monkeypatch.setattr(packing, "search", noting_sizes)
+    monkeypatch.setattr(packing, "WINDOWS_PER_CHAIN", 2)
+    monkeypatch.setattr(packing, "MAX_QUERY_TERMS", 150)
+    monkeypatch.setattr(packing, "MAX_RECENT_DOCUMENTS", 60)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    assert_packed_whole(pack(spark, enumerate(TEXTS), window=1_000).collect(), list(enumerate(TEXTS)))
+    terms, used = map(max, zip(*sent))
+    assert 150 <= terms < 150 + 50 and 0 < used < 60
 
 
 def test_sequences_keep_to_one_topic(spark):
@@ -139,20 +155,25 @@ def test_sequences_keep_to_one_topic(spark):
     assert np.mean([len(own) == 1 for own in topics.values()]) > 0.9
 
 
-def test_a_large_group_of_copies_is_spread_over_tasks(spark):
-    pieces = pack(spark, [(number, prose(0, 20)) for number in range(2_000)], shard_bytes=10_000).collect()
-    tasks = Counter(piece.sequence_id // SEQUENCE_IDS_PER_TASK for piece in pieces)
-    assert max(tasks.values()) < 0.4 * len(pieces)
+def test_chains_do_not_vie_for_the_same_copies(spark, monkeypatch):
+    passes, search = [], packing.search
+    monkeypatch.setattr(packing, "search", lambda *arguments: passes.append(1) or search(*arguments))
+    monkeypatch.setattr(packing, "WINDOWS_PER_CHAIN", 3)
+    pieces = pack(spark, [(number, prose(0, 20)) for number in range(6_000)], window=300)
+    tasks = Counter(task for task, in pieces.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 0.4 * tasks.total() and len(passes) <= 6
 
 
 def test_assembled_sequences_are_padded(spark):
-    rows = [(1, "one two three"), (2, "one two three")]
+    rows = [(None, "one two three"), (2, "one two three")]
     ids = np.frombuffer(encoded(rows)[0][1], "<u4").tolist()
     first, last = assemble_sequences(pack(spark, rows, window=6), window=6, pad_id=9).orderBy("sequence_id").collect()
-    assert (first.doc_ids, first.lengths, last.doc_ids, last.lengths) == ([1, 2], [4, 2], [2], [2])
+    assert (first.doc_ids, first.lengths, last.doc_ids, last.lengths) == ([None, 2], [4, 2], [2], [2])
     assert np.frombuffer(first.ids + last.ids, "<u4").tolist() == [*ids, *ids, 9, 9, 9, 9]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_corpus_without_words(spark, rows):
-    assert [(piece.doc_id, piece.length) for piece in pack(spark, rows).collect()] == [(key, 1) for key, _ in rows]
+    pieces = pack(spark, rows)
+    assert sorted((piece.doc_id, piece.length) for piece in pieces.collect()) == [(key, 1) for key, _ in rows]
+    assert assemble_sequences(pieces).count() == bool(rows)
