@@ -2,20 +2,20 @@
 
 Both are compared as words: runs of characters other than ASCII punctuation, white space and controls, with A to Z
 in lower case. The items are compiled into a suffix automaton, through which tasks stream the words of the corpus.
-The corpus is never shuffled.
+The corpus is shuffled only if the benchmark needs several automata and very many texts have hits.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.frames import Shared, doc_id, over_texts, spare_name, whole_text, with_new_texts
@@ -23,7 +23,7 @@ from fundmill.llm.ragged import Ragged
 from fundmill.llm.spans import replace_spans
 from fundmill.llm.suffix_automaton import ROOT, SuffixAutomaton
 from fundmill.llm.words import NON_ALPHANUMERIC, Words, split_words
-from fundmill.workspace import checkpoint
+from fundmill.workspace import stage
 
 WINDOW_WORDS = 10
 ITEM_COVERAGE = 1.0
@@ -150,6 +150,13 @@ def _overlaps(matcher: Shared, cut: bool, texts: pa.Array, earlier: pa.StructArr
     return pa.array(overlaps, earlier.type)
 
 
+def _combined(hits: DataFrame) -> DataFrame:
+    """One `OVERLAP` for each text's `digest`, from those of several automata. Its spans may still overlap."""
+    figures = (F.max(name).alias(name) for name in ("n_words", "n_hit", "longest_match"))
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
+    return hits.groupBy("digest").agg(F.struct(*figures, *lists, F.lit(None).cast("string").alias("cleaned")))
+
+
 def _with_overlap(
     docs: DataFrame,
     name: str,
@@ -159,19 +166,29 @@ def _with_overlap(
     automaton_bytes: int,
     cut: bool,
 ) -> DataFrame:
-    """Add the column `name`. A benchmark too large for one automaton is hashed into parts, with one pass each."""
+    """Add the column `name`. A benchmark too large for one automaton is hashed into parts, with one scan each.
+
+    All scans but the last store only their hits, by a digest of the text. The last one takes those in.
+    """
     if window_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("A window needs at least one word, and item_coverage must be above 0 and at most 1.")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / automaton_bytes)
 
-    docs = docs.withColumn(name, F.lit(None).cast(OVERLAP))
-    for part in range(parts):
+    def scan(part: int, earlier: Column, cuts: bool = False) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        scan = partial(_overlaps, Shared(docs.sparkSession, _Matcher(own, window_words, item_coverage)), cut)
+        overlaps = partial(_overlaps, Shared(docs.sparkSession, _Matcher(own, window_words, item_coverage)), cuts)
         # Without `once`, a filter on the result would be pushed below it, and every text be scanned twice.
-        docs = (checkpoint(docs) if part else docs).withColumn(name, over_texts(scan, OVERLAP, F.col(name), once=True))
-    return docs
+        return over_texts(overlaps, OVERLAP, earlier, once=True)
+
+    nothing, digest = F.lit(None).cast(OVERLAP), F.sha2(whole_text(), 256)
+    if parts == 1:
+        return docs.withColumn(name, scan(0, nothing, cut))
+    scans = (docs.select("text", scan(part, nothing).alias("found")) for part in range(1, parts))
+    hits = (stage(own.where("found.n_hit > 0").select(digest.alias("digest"), "found.*")) for own in scans)
+    key = spare_name()
+    known = docs.join(stage(_combined(reduce(DataFrame.union, hits))).toDF(key, name), digest == F.col(key), "left")
+    return known.withColumn(name, scan(0, F.col(name), cut)).drop(key)
 
 
 def find_contamination(
@@ -189,7 +206,7 @@ def find_contamination(
 
     Repeated rows and rows without a `doc_id` each give a row. A null or empty text has no words, in either table.
     An item without an id hits words but is not listed, and a repeated id is listed once. An empty benchmark hits
-    nothing, and an empty corpus gives no rows. The time is linear in the length of a text.
+    nothing, and an empty corpus gives no rows. Other columns are ignored. The time is linear in a text's length.
     """
     rows = docs.select(doc_id(), "text")
     found = _with_overlap(rows, "overlap", benchmark, window_words, item_coverage, automaton_bytes, cut=False)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fundmill.llm import decontamination
 from fundmill.llm.decontamination import find_contamination, remove_contamination
 from fundmill.llm.queries import benchmark_overlap
 from fundmill.llm.suffix_automaton import SuffixAutomaton
@@ -82,6 +83,17 @@ def test_spans_are_cut_and_covered_documents_dropped(spark):
     assert {row.n_hit for row in find_contamination(cleaned, items).collect()} == {0}
 
 
+def test_several_automata_store_only_their_hits_and_cut_alike(spark, monkeypatch):
+    stored, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda rows: stored.append(stage(rows)) or stored[-1])
+    items = [(number, prose(number, 12)) for number in range(50, 58)]
+    quoting = 2 * [(20, f" {prose(0, 30)} ".join(text for _, text in items))]
+    docs = documents(spark, [*quoting, *((100 + number, prose(100 + number, 30)) for number in range(500))])
+    cleaned = remove_contamination(docs, benchmark(spark, items), automaton_bytes=300)
+    assert_same_rows(cleaned, remove_contamination(docs, benchmark(spark, items)))
+    assert len(stored) > 2 and max(rows.count() for rows in stored) == 2
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert_same_rows(remove_contamination(docs, benchmark(spark, [])), docs)
