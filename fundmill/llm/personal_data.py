@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fundmill.llm.frames import doc_id, with_new_texts
+from fundmill.llm.secret_scan import RULES, secret_candidates
 from fundmill.llm.spans import replace_spans, search_texts
 
 MIN_SCORE = 0.5
@@ -159,17 +160,23 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
     Spans are ordered by start, and on a tie as in `RECOGNIZERS`. Those of different kinds may overlap.
     Every row gives one row, also if it is repeated or has no `doc_id`, so an empty table gives none. A null or empty
-    text has no spans. The time is linear in the length of a text, and nothing is shuffled.
+    text has no spans, and other columns are ignored. The time is linear in a text's length, and nothing is shuffled.
     """
     spans = search_texts(lambda text: personal_spans(text, min_score), SPANS, IN_EVERY_SPAN)
     return docs.select(doc_id(), spans.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """All rows and columns of `docs`, with a marker such as `<EMAIL>` for each span. A null text stays null."""
+def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE, with_secrets: bool = False) -> DataFrame:
+    """All rows and columns of `docs`, with a marker such as `<EMAIL>` for each span. A null text stays null.
+
+    `with_secrets` also puts `<SECRET>` for every candidate of the secret scan, in the same pass. Copied examples go
+    too: telling them from live credentials takes the whole corpus, and a model needs neither.
+    """
 
     def redacted(text: str) -> str | None:
-        spans = personal_spans(text, min_score)
-        return replace_spans(text, [(start, end, f"<{kind.upper()}>") for kind, start, end, _ in spans])
+        spans = [(start, end, f"<{kind.upper()}>") for kind, start, end, _ in personal_spans(text, min_score)]
+        secrets = secret_candidates(text) if with_secrets else []
+        return replace_spans(text, spans + [(start, end, "<SECRET>") for _, start, end, *_ in secrets])
 
-    return with_new_texts(docs, search_texts(redacted, "string", IN_EVERY_SPAN))
+    hint = "|".join([IN_EVERY_SPAN, *(rule.pattern for rule in RULES if with_secrets)])
+    return with_new_texts(docs, search_texts(redacted, "string", hint))

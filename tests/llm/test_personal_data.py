@@ -113,3 +113,9 @@ def test_redaction_changes_only_the_spans(spark):
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs).collect() == redact_personal_data(docs).collect() == []
+
+
+def test_the_report_lists_further_kinds_beside_the_counted_ones(spark, tmp_path):
+    documents(spark, [(1, "ann@mail.example GB82WEST12345698765432")]).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = hashlib.sha256(b"email:0:16").hexdigest()
+    assert_same_rows(personal_data(spark, str(tmp_path)), [(1, 1, 0, 0, 0, digest, "email:0:16,iban:17:39")])
