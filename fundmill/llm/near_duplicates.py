@@ -162,7 +162,7 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A to Z in lower case, and the whole text counts however long it is.
     A null or wordless text has no shingles and no links. A similarity exactly on the threshold is a link. Rows that
     share a `doc_id` are one document with the greatest of their texts, and rows without one are left out. An empty
-    table gives no rows.
+    table gives no rows. Other columns are ignored, whatever their names.
     """
     docs = one_per_key(docs.select(doc_id(), "text").dropna(subset="doc_id"), "doc_id", whole_text())
     sketched = docs.select("doc_id", over_texts(minhash.sketch, SKETCH).alias("sketch"))

@@ -55,7 +55,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """`doc_id` and the `score` of its whole text, from 0 to 1: the chance that it would be labelled good.
 
     Every row gives one row, also if it is repeated or has no `doc_id`, so an empty table gives none. Equal texts get
-    equal scores, and a null text that of an empty one.
+    equal scores, and a null text that of an empty one. Other columns are ignored, whatever their names.
     """
     return docs.select(doc_id(), _score(model).alias("score"))
 

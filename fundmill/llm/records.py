@@ -131,7 +131,8 @@ def write_records(
 
     A record holds the ids of the whole text and then `end_id`, so a null or empty text is `end_id` alone. Rows without
     a `doc_id` come first. Rows that share one are all written, ordered by a hash of their text. An empty table gives
-    an output without files. A file ends with the record that takes it to about `file_bytes`.
+    an output without files. A file ends with the record that takes it to about `file_bytes`. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     encoder, root = Shared(spark, Encoder(tokenizer_file, end_id)), Folder(spark, path)

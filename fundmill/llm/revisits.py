@@ -78,6 +78,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Responses without a date or URL are ignored. Of those at one instant the greatest `record_id` wins, and of the
     repeats of one record that with the greatest headers and payload. A repeated revisit gives a row each time. Null
     headers count as empty, and payloads pass unchanged, whether null, empty or long. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     is_response = F.coalesce(_is_full_response(), F.lit(False))
     described = F.struct("http_headers", "payload_digest")

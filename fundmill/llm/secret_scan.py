@@ -86,7 +86,7 @@ def scan_secrets(
 
     Spans are ordered by start, and on a tie as in `RULES`. Every row gives one row, also if it is repeated or has no
     `doc_id`, so an empty table gives none. Repeats add nothing to the counts. All null owners count as one owner, and
-    an owner's null repositories as one repository. A null or empty text has no spans.
+    an owner's null repositories as one repository. A null or empty text has no spans. Other columns are ignored.
     """
     candidates = search_texts(secret_candidates, CANDIDATES, hint="|".join(rule.pattern for rule in RULES))
     holder = F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")

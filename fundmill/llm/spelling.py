@@ -30,7 +30,7 @@ def letter_runs(docs: DataFrame) -> DataFrame:
 
 
 def _forms(words: DataFrame, form_ratio: float) -> DataFrame:
-    """Each `word` that has near words, with their number, and the `form` and `form_n` of the one that it gives way to."""
+    """Each `word` that has near words, with their number, and the `form` and `form_n` that it gives way to."""
     both_ways = F.inline(F.array(F.struct("one", "other"), F.expr("struct(other AS one, one AS other)")))
     preference = F.expr("struct(-other.n AS fewer, other.word AS word)")
     neighbours = near_pairs(words).select(both_ways).groupBy("one.word", "one.n")

@@ -1,9 +1,11 @@
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fundmill.llm import additive_model, quality
 from fundmill.llm.additive_model import fit_additive_model
 from fundmill.llm.quality import keep_good_documents, score_quality, train_quality_model
 from fundmill.llm.queries import quality_scores
@@ -11,6 +13,7 @@ from fundmill.llm.tables import read_table
 from fundmill.llm.text_features import FEATURES, text_features
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows, table, with_clashing_columns
+from tests.llm.plain_model import fit_plainly
 
 # The junk is made up for the tests.
 GOOD = [(100 + number, prose(number, 20 + number)) for number in range(60)]
@@ -49,6 +52,26 @@ def test_pair_tables_learn_what_single_features_cannot():
     assert np.mean((paired.predict(features[3_000:]) > 0.5) == truth[3_000:]) > 0.95
 
 
+def test_lookup_tables_give_what_the_boosted_trees_give_row_by_row(monkeypatch):
+    monkeypatch.setattr(additive_model, "BINS", 16)
+    features = np.random.default_rng(1).normal(size=(260, 3))
+    truth = (((features[:, 0] > 0) != (features[:, 2] > 0)) | (features[:, 1] > 0.7)).astype(float)
+    model = fit_additive_model(features[:200], truth[:200], pairs=1, cycles=4)
+    chance = fit_plainly(features[:200].tolist(), truth[:200].tolist(), [*map(list, model.edges)], pairs=1, cycles=4)
+    assert np.ptp(model.tables[(1,)]) > 0 and np.ptp(model.tables[0, 2]) > 0
+    assert model.predict(features) == pytest.approx(list(map(chance, features.tolist())))
+
+
+def test_scores_of_documents_match_the_trees_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_additive_model", partial(fit_additive_model, pairs=0, cycles=3))
+    rows, truth = GOOD + JUNK + ODD_DOCUMENTS, [1] * len(GOOD) + [0] * len(JUNK)
+    docs = documents(spark, rows)
+    model = train_quality_model(docs, labels(spark, [(key, label) for (key, _), label in zip(rows, truth)]))
+    features = [text_features(pa.array([text or ""]))[0].tolist() for _, text in rows]
+    chance = fit_plainly(features[: len(truth)], truth, [own.tolist() for own in model.edges], pairs=0, cycles=3)
+    assert_same_rows(score_quality(docs, model), [(key, chance(own)) for (key, _), own in zip(rows, features)])
+
+
 def test_features_by_hand_and_independent_of_the_batch():
     texts = ["", "b", "b B c.\nb B c.\nd|", "\n"]
     together = text_features(pa.array(texts))

@@ -1,13 +1,15 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import math
 import re
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundmill.llm.queries import secret_ownership
-from fundmill.llm.secret_scan import scan_secrets, secret_candidates
+from fundmill.llm.secret_scan import PLACEHOLDER, scan_secrets, secret_candidates
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, sample_rows, table, with_clashing_columns
 
@@ -53,6 +55,44 @@ def test_sample_matches_the_plain_patterns(spark, sample_folder):
     assert_same_rows([row[:6] for row in secret_ownership(spark, sample_folder).collect()], expected)
 
 
+def test_verdict_counts_match_a_dictionary_of_holders(spark, sample_folder, tmp_path):
+    rows = spark.read.parquet(f"{sample_folder}/documents.parquet").select("doc_id", "text", "source").collect()
+    planted = {"token=Uc3fJ6gWo5Ai": "ab", "token=Zq8xV2mNp4Lw": "abc", "token=aaaaaaab": "a"}
+    rows += [(-1 - len(text) - ord(owner), text, owner) for text, owners in planted.items() for owner in owners]
+    table(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def secrets(text: str) -> list[str]:
+        found = ((hit[group], size) for rule, group, size in PLAIN_RULES.values() for hit in re.finditer(rule, text))
+        return [secret for secret, size in found if len(secret) >= size]
+
+    holders = defaultdict(set)
+    for key, text, owner in rows:
+        for secret in secrets(text):
+            holders[secret].add((owner, key))
+
+    def verdict(secret: str) -> str:
+        owners = len(dict(holders[secret]))
+        if owners >= 3 or (owners == 2 and len(holders[secret]) >= 20):
+            return "example"
+        if sum(math.log2(len(secret) / secret.count(each)) for each in secret) < 24 or PLACEHOLDER.search(secret):
+            return "placeholder"
+        return "live" if owners == 1 else "shared"
+
+    names = ("live", "shared", "example", "placeholder")
+    expected = [(key, *(Counter(map(verdict, secrets(text)))[name] for name in names)) for key, text, _ in rows]
+    assert all(map(any, zip(*expected)))
+    report = secret_ownership(spark, str(tmp_path))
+    assert_same_rows(report.select("doc_id", *(f"n_{name}" for name in names)), expected)
+
+
+def test_the_report_lists_further_kinds_unless_they_are_examples(spark, tmp_path):
+    rows = [(key, "ghp_MadeUp0123456789Shared", str(key)) for key in range(3)] + [(3, "ghp_MadeUp0123456789MadeUp", "")]
+    table(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert dict(secret_ownership(spark, str(tmp_path)).select("doc_id", "spans").collect()) == dict(
+        enumerate(["", "", "", "prefixed:0:26"])
+    )
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     holders = {
         "token=Zq8xV2mNp4Lw": ([(f"p{n}", f"a{n % 500}") for n in range(3_000)], (3_000, 500, "example")),
