@@ -17,7 +17,7 @@ KEY_COLUMNS = ("code", "index_code", "dt")
 
 
 class Extent(TypedDict):
-    """A record batch or a file: its `rows`, and the least and greatest value of each key, or none if all are null."""
+    """Some stored `rows` in number, and the least and greatest value of each key, or none if all are null."""
 
     rows: int
     ranges: dict[str, list[int | str]]

@@ -1,7 +1,9 @@
 """Parquet tables that are replaced in one step: as a whole, or only some of their days or months."""
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from itertools import groupby
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +13,14 @@ from pyspark.sql.types import StructType
 from fundmill.functions.dates import month_of
 from fundmill.schemas import ddl_of
 from fundmill.sources.files import Folder
+from fundmill.sources.ranges import Condition, Extent, combined, may_match
 from fundmill.sources.versions import current_version, new_version
 
 ROWS_PER_SORTED_FILE = 500_000
 
+# So many appended parts are folded into one, and so many of those again.
+PARTS_PER_FOLD = 16
+
 # Sees the written rows before they are published, and may raise.
 Check = Callable[[DataFrame], None]
 
@@ -82,12 +88,45 @@ class StoredTable:
         by_year = rows.withColumn("year", F.year("dt")).orderBy("year", *order)
         return self.replace(by_year, ["year"], check).drop("year")
 
-    def append(self, rows: DataFrame, part: str, notes: dict[str, Any] | None = None) -> None:
-        """Add `rows` under the name `part`. Appending under the same name again replaces them."""
-        parts = self._manifest()["parts"]
+    def append(self, rows: DataFrame, part: str, extent: Extent | None = None) -> None:
+        """Add `rows` under the name `part`. Appending under the name of the latest part again replaces that.
+
+        Earlier parts are folded together as they pile up, so their number grows with the logarithm of the appends.
+        """
+        while self._fold_some(but=part):
+            pass
+        self._put_part(rows, part, {"level": 0, "extent": extent})
+
+    def parts_matching(self, conditions: Sequence[Condition]) -> set[str]:
+        """The appended parts whose extent does not rule out a row that meets all `conditions`."""
+        return {part for part, facts in self._appended().items() if may_match(facts["extent"] or {}, conditions)}
+
+    def _appended(self) -> dict[str, dict]:
+        """For each part, its `extent` if that is known, and as its `level` how often its rows have been folded."""
+        manifest = self._manifest()
+        return dict.fromkeys(manifest["parts"], {"level": 0, "extent": None}) | manifest.get("appended", {})
+
+    def _put_part(self, rows: DataFrame, part: str, facts: dict, replaced: Collection[str] = ()) -> None:
+        manifest = self._manifest()
+        parts, appended = (
+            {name: entry for name, entry in manifest.get(listing, {}).items() if name not in replaced}
+            for listing in ("parts", "appended")
+        )
         with new_version(self.root) as version:
             rows.write.parquet(version.uri, compression="zstd")
-            version.manifest = {"schema": ddl_of(rows), "parts": parts | {part: version.name}, "notes": notes}
+            parts[part], appended[part] = version.name, facts
+            version.manifest = {"schema": ddl_of(rows), "parts": parts, "appended": appended}
+
+    def _fold_some(self, but: str) -> bool:
+        appended = self._appended()
+        by_level = sorted((facts["level"], part) for part, facts in appended.items() if part != but)
+        for level, entries in groupby(by_level, lambda entry: entry[0]):
+            if len(parts := [part for _, part in entries]) >= PARTS_PER_FOLD:
+                extents = [appended[part]["extent"] for part in parts]
+                facts = {"level": level + 1, "extent": combined(extents) if all(extents) else None}
+                self._put_part(self.read_parts(parts), f"folded-{uuid.uuid4().hex}", facts, parts)
+                return True
+        return False
 
 
 class DatedTable(StoredTable):

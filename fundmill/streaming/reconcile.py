@@ -12,6 +12,7 @@ from fundmill.functions.numbers import zero_if_idle
 from fundmill.jobs.outputs import Outputs
 from fundmill.operators.joins import join_repeated
 from fundmill.plans.reconcile import MATCH_KEY, supplement_rows
+from fundmill.sources.ranges import Between
 from fundmill.streaming.stream import Stream, checkpointed, read_inbox
 
 MAX_HOURS_APART = 1_440
@@ -47,7 +48,7 @@ def reconcile_stream(
 ) -> Stream:
     """Append each pair of rows that are equal in code, date and close and landed at most `max_hours_apart`.
 
-    Rows may arrive in any order and none is too late. A batch reads only the earlier batches that overlap it both in
+    Rows may arrive in any order and none is too late. A batch reads only the stored parts that overlap it both in
     dates and in landing times, and running it again after a stop replaces what it had stored.
     """
     spark, apart = outputs.spark, max_hours_apart * 3_600 * 10**6
@@ -55,21 +56,14 @@ def reconcile_stream(
 
     def match(arrived: DataFrame, batch: int) -> None:
         name = f"batch-{batch}"
-        bounds = ("min(landed) first", "max(landed) last", "unix_date(min(dt)) first_dt", "unix_date(max(dt)) last_dt")
-        own = arrived.selectExpr(*bounds).first().asDict()
-        if own["first"] is None:
+        figures = ("count(*)", "min(landed)", "max(landed)", "unix_date(min(dt))", "unix_date(max(dt))")
+        rows, first, last, *days = arrived.selectExpr(*figures).first()
+        if not rows:
             return
-        extents = {part: extent for part, extent in seen.notes().items() if part != name}
-        seen.append(arrived, name, notes=extents | {name: own})
-        in_reach = {
-            part
-            for part, other in extents.items()
-            if other["first"] - apart <= own["last"] and own["first"] <= other["last"] + apart
-            if other["first_dt"] <= own["last_dt"] and own["first_dt"] <= other["last_dt"]
-        }
+        seen.append(arrived, name, {"rows": rows, "ranges": {"landed": [first, last], "day": days}})
+        in_reach = seen.parts_matching([Between("landed", first - apart, last + apart), Between("day", *days)]) - {name}
         new = seen.read_parts({name})
-        dates = (F.date_from_unix_date(F.lit(own[end])) for end in ("first_dt", "last_dt"))
-        earlier = seen.read_parts(in_reach).where(F.col("dt").between(*dates))
+        earlier = seen.read_parts(in_reach).where(F.col("dt").between(*map(F.date_from_unix_date, map(F.lit, days))))
         matches = _matches(new, new.unionByName(earlier), apart)
         matched.append(matches.unionByName(_matches(earlier, new, apart)) if in_reach else matches, name)
 

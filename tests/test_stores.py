@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundmill.sources.files import Folder
+from fundmill.sources.ranges import Between
 from fundmill.sources.text_outputs import read_code_lists, write_code_list, write_code_lists
 from fundmill.sources.versions import Progress
 from fundmill.workspace import scratch_folder, shared_folder
@@ -59,6 +60,17 @@ def test_failed_check_publishes_nothing(spark, outputs):
     assert not outputs.table("numbers").exists()
 
 
+def test_appended_parts_are_folded_and_keep_their_rows_and_ranges(spark, outputs, monkeypatch):
+    monkeypatch.setattr("fundmill.sources.stored.PARTS_PER_FOLD", 3)
+    table, sizes = outputs.table("numbers"), []
+    for number in sorted([*range(19), 3, 9]):
+        table.append(spark.range(number, number + 1), f"batch-{number}", {"rows": 1, "ranges": {"id": [number] * 2}})
+        sizes.append(len(table.parts_matching([])))
+    assert_same_rows(table.read(), spark.range(19))
+    assert max(sizes) <= 6 and sizes[-1] == 3
+    assert_same_rows(table.read_parts(table.parts_matching([Between("id", 10, 11)])), spark.range(9, 18))
+
+
 def test_appending_a_part_again_replaces_it(spark, outputs):
     table = outputs.table("numbers")
     for start, part in [(0, "a"), (1, "b"), (1, "b")]:
