@@ -80,3 +80,9 @@ def weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[Ragged, np.nda
     weighed = (_weigh(texts[rows], statistics) for rows in cut_by_bytes(texts, SLICE_BYTES))
     terms, weights, sizes = map(np.concatenate, zip(*weighed))
     return Ragged(terms, bounds_of(sizes)), weights
+
+
+def commonest_terms(terms: Ragged, weights: np.ndarray, statistics: CorpusStatistics) -> np.ndarray:
+    """The term that each weighed text uses most, which usually tells its language. A text without any gets 0."""
+    saturation = (weights / statistics.idf(terms.values)).astype(np.int64)
+    return (Ragged(saturation * TERMS + terms.values, terms.bounds).reduce(np.maximum) % TERMS).astype(np.int32)

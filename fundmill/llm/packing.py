@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.llm.bm25 import corpus_statistics, weigh
+from fundmill.llm.bm25 import commonest_terms, corpus_statistics, weigh
 from fundmill.llm.frames import SLICE_BYTES, Shared, broadcast_if_small, doc_id, whole_text
 from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes, ranges
 from fundmill.llm.retrieval import DOCUMENT, INDEX_STORAGE, SHARD, Hits, Shard, compact, search
@@ -29,8 +29,9 @@ from fundmill.workspace import scratch_folder, stage
 
 WINDOW = 2048
 
-# A task tokenizes about this much text.
+# A task tokenizes about this much text into one file, and indexes up to so many of those files.
 TASK_BYTES = 32 * 2**20
+FILES_PER_INDEX_TASK = 4
 
 # Longer chains take more passes, and leave fewer windows open at the end.
 WINDOWS_PER_CHAIN = 16
@@ -49,7 +50,7 @@ MAX_RECENT_DOCUMENTS = 2**17
 
 NO_SEED = -1
 
-ANALYSED = "doc_id bigint, tokens bigint, ids binary, terms binary, weights binary"
+ANALYSED = "doc_id bigint, tokens bigint, commonest int, ids binary, terms binary, weights binary"
 PLACES = "number bigint, chain bigint, position bigint, tokens bigint, terms bigint"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -82,7 +83,8 @@ def _analysed(docs: DataFrame, encoder: Shared) -> DataFrame:
             ids, (terms, weights) = encoder.value.encode(rows["text"]), weigh(rows["text"], statistics.value)
             narrow = Ragged(ids.values.astype(_stored_id_type(encoder)), ids.bounds)
             lists = narrow, terms, Ragged(weights, terms.bounds)
-            yield pa.record_batch([rows["doc_id"], ids.sizes, *map(Ragged.to_arrow, lists)], schema=schema)
+            commonest = commonest_terms(terms, weights, statistics.value)
+            yield pa.record_batch([rows["doc_id"], ids.sizes, commonest, *map(Ragged.to_arrow, lists)], schema=schema)
             pa.default_memory_pool().release_unused()
 
     tasks = max(math.ceil(corpus.text_bytes / TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
@@ -99,6 +101,8 @@ def _analysed(docs: DataFrame, encoder: Shared) -> DataFrame:
 
 
 def _index(documents: DataFrame, shard_rows: int) -> DataFrame:
+    """Stored shards of documents that are alike in language and length, and so share most of their frequent terms."""
+
     def invert(batches: Batches) -> Batches:
         for rows in (batch[part] for batch in batches for part in cut_by_bytes(batch["terms"], 4 * SHARD_TERMS)):
             for own in rebatched([rows], math.ceil(len(rows) / math.ceil(len(rows) / shard_rows))):
@@ -106,7 +110,12 @@ def _index(documents: DataFrame, shard_rows: int) -> DataFrame:
                 described = np.rec.fromarrays([own["number"], own["tokens"], terms.sizes], DOCUMENT)
                 yield pa.RecordBatch.from_pylist([Shard.invert(described, terms, weights).to_row()])
 
-    return stage(documents.select("number", "tokens", "terms", "weights").mapInArrow(invert, SHARD), INDEX_STORAGE)
+    cores, likeness = documents.sparkSession.sparkContext.defaultParallelism, ("commonest", "tokens", "number")
+    tasks = math.ceil(len(documents.inputFiles()) / FILES_PER_INDEX_TASK / cores) * cores or 1
+    alike = documents.select(*likeness, "terms", "weights").repartitionByRange(tasks, *likeness)
+    shards = alike.sortWithinPartitions(*likeness).mapInArrow(invert, SHARD)
+    # Every task gets shards of all kinds. Those of a few long documents come first, and set a high bar for the others.
+    return stage(shards.repartition(tasks).sortWithinPartitions(F.length("documents")), INDEX_STORAGE)
 
 
 class _Chains:

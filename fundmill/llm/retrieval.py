@@ -140,6 +140,22 @@ def _tie_order(origins: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return origins - 1 - numbers & 2**NUMBER_BITS - 1
 
 
+def _improved(ranks: np.ndarray, origins: np.ndarray, scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The `ranks` of some queries, after their `scores` for the documents with these `numbers` are taken in."""
+    close = np.flatnonzero(scores >= (ranks[:, :1] >> NUMBER_BITS).astype(np.float32))
+    rows = np.arange(len(ranks) + 1) * len(numbers)
+    counts = np.diff(np.searchsorted(close, rows))
+    queries, documents = np.repeat(np.arange(len(ranks)), counts), close - np.repeat(rows[:-1], counts)
+    ties = _tie_order(origins[queries], numbers[documents])
+    found = scores[queries, documents].astype(np.int64) << NUMBER_BITS | ties
+    offered = np.full((len(ranks), counts.max()), NO_HIT)
+    offered[np.arange(counts.max()) < counts[:, None]] = found
+    depth = ranks.shape[1]
+    best = np.partition(offered, -depth)[:, -depth:] if counts.max() > depth else offered
+    # A stable sort just merges two runs that are in order.
+    return np.sort(np.hstack([ranks, np.sort(best)]), kind="stable")[:, -depth:]
+
+
 @dataclass(frozen=True)
 class Hits:
     """One row of `ranks` per query, the best last, and the `documents` that they name, in order of their numbers.
@@ -157,15 +173,8 @@ class Hits:
         for shard in shards:
             scores = scorer.scores(shard)
             seen.append(shard.documents)
-            for first in range(0, len(ranks), SLICE_QUERIES):
-                best, own = ranks[first : first + SLICE_QUERIES], scores[:, first : first + SLICE_QUERIES]
-                is_close = own >= (best[:, 0] >> NUMBER_BITS).astype(np.float32)
-                query, row = np.divmod(np.flatnonzero(is_close.T), len(own))
-                ties = _tie_order(origins[first + query], shard.documents["number"][row])
-                counts = np.bincount(query, minlength=len(best))
-                wider = np.pad(best, ((0, 0), (0, counts.max())), constant_values=NO_HIT)
-                wider[query, ranges(depth, counts)] = own[row, query].astype(np.int64) << NUMBER_BITS | ties
-                best[:] = np.sort(wider)[:, -depth:]
+            for part in (slice(first, first + SLICE_QUERIES) for first in range(0, len(ranks), SLICE_QUERIES)):
+                ranks[part] = _improved(ranks[part], origins[part], scores[:, part].copy().T, shard.documents["number"])
         return cls._of(origins, ranks, np.concatenate(seen))
 
     @classmethod
