@@ -67,21 +67,6 @@ def all_correlations(series: DataFrame, block_size: int | None = None) -> DataFr
     return compare_within(series, visit, pair_schema(series), block_size=block_size).where("observations > 0")
 
 
-def all_pearson(series: DataFrame, block_size: int | None = None) -> DataFrame:
-    """As `all_correlations` without `spearman`, and many times faster, since nothing is ranked."""
-
-    def visit(tile: Tile) -> Iterator[dict]:
-        for patch in tile.patches():
-            observations, pearson = patch.pearson()
-            rows, columns = cells = np.nonzero(patch.pairs & (observations > 0))
-            found = {"observations": observations[cells], "pearson": pearson[cells]}
-            yield _named_pairs(tile, patch.left[rows], patch.right[columns]) | found
-
-    key = type_of(series, "key")
-    schema = f"first {key}, second {key}, observations bigint, pearson double"
-    return compare_within(series, visit, schema, block_size=block_size)
-
-
 def link_visitor(
     threshold: float, min_observations: int, carry: Sequence[str] = (), keep: PairFilter | None = None
 ) -> Visitor:

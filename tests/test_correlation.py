@@ -102,7 +102,6 @@ def test_results_do_not_depend_on_the_tiling(spark, monkeypatch, walks, table, b
     series = packed(spark, walks)
     assert 20 < len(links_in(table)) < 140
     assert_same_rows(correlation.all_correlations(series, block_size), table)
-    assert_same_rows(correlation.all_pearson(series, block_size), [row[:4] for row in table])
     assert_same_rows(correlation.linked_pairs(series, block_size=block_size), links_in(table))
 
 
