@@ -46,22 +46,15 @@ HISTORY_BATCH_ROWS = 1_024
 EXTENTS_FILE = "_{}.ranges.json"
 
 
-def _published(spark: SparkSession, path: str) -> Version | None:
-    """The current version at `path`, if that is an output of `write_arrow`."""
+def _files(spark: SparkSession, path: str, where: Sequence[Condition] = ()) -> list[DataFile]:
+    """The files at `path`. A published output lists its own, and knows which of them may hold a match."""
     version = current_version(Folder(spark, path))
-    return version if version and "files" in version.manifest else None
-
-
-def _listed_files(version: Version, where: Sequence[Condition] = ()) -> list[DataFile]:
+    if version is None or "files" not in version.manifest:
+        return list_data_files(spark, version.uri if version else path)
     listed = (file for file in version.manifest["files"] if may_match(file, where))
     return [DataFile(f"{version.uri}/{file['name']}", file["name"], file["size"]) for file in listed]
 
 
-def _files(spark: SparkSession, path: str) -> list[DataFile]:
-    version = _published(spark, path)
-    return _listed_files(version) if version else list_data_files(spark, path)
-
-
 def _possible_batches(uri: str, count: int, where: Sequence[Condition]) -> Sequence[int]:
     """The numbers of the record batches that may hold a match. For a file from another writer, that is all of them."""
     folder, name = posixpath.split(uri)
@@ -146,10 +139,11 @@ def read_arrow(
     An output of `write_arrow` knows its own schema. Tasks add the records of every batch that they open to `decoded`.
     A damaged file fails the read. Each action decodes the files again, so `stage` a result that is used more than once.
     """
-    version = _published(spark, path)
-    if not (schema or version):
-        raise ValueError(f"{path} is no published output, so reading it needs a schema")
-    schema = schema or version.manifest["schema"]
+    if schema is None:
+        version = current_version(Folder(spark, path))
+        if version is None:
+            raise ValueError(f"{path} is no published output, so reading it needs a schema")
+        schema = version.manifest["schema"]
     wanted = arrow_schema(schema)
 
     def decode(splits: Batches) -> Batches:
@@ -157,12 +151,11 @@ def read_arrow(
         batches = (batch for split in rows_in(splits) for batch in _decode(split, wanted, where, tally))
         return rebatched(batches, ROWS_PER_TRANSFER)
 
-    files = _listed_files(version, where) if version else list_data_files(spark, path)
-    return file_splits(spark, files).mapInArrow(decode, schema)
+    return file_splits(spark, _files(spark, path, where)).mapInArrow(decode, schema)
 
 
 def _recorded_extent(spark: SparkSession, path: str) -> Extent | None:
-    version = _published(spark, path)
+    version = current_version(Folder(spark, path))
     return version and version.manifest.get("extent")
 
 
