@@ -1,33 +1,38 @@
 """Find nearly all linked pairs while comparing only a small share of the pairs.
 
-1. Place. Two series can correlate only where their spans overlap, however briefly. Each overlap is trimmed to a window
-   on a grid that is as fine as the overlap is short, so a series has to appear in few windows to meet all others.
+1. Place. Each series appears in the few windows in which it overlaps others. A pair's window is cut into as many steps
+   as the more sparsely quoted of the two can fill, so that the gaps of neither change a step's return by much.
 2. Hash. In a window, a series' ranked returns form a vector, which joins the cells of the few random directions that
    it follows best. A direction is made of two halves, so many directions need few products (Becker et al., "New
    Directions in Nearest Neighbor Searching", 2016). Strongly correlated series almost surely share a cell.
 3. Sift. Only a sketch of the vector goes to the cells, which name the series that resemble another.
 4. Verify. Only those series are sent whole to their cell, and compared exactly.
 
-A sparsely quoted series has no sketch that resembles those of its partners, whose moves between its quotes do not count
-for the pair. It is compared with every other series exactly instead.
-
-Dates are numbered through the calendar of all quoted dates. A span or a window is a pair of such numbers.
+Where a series has too few quotes even for the longest steps, it is compared exactly with those that it meets there.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, linked_pairs, pair_schema
+from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
+from fundmill.operators.overlaps import (
+    MIN_OVERLAP,
+    STEP_COUNTS,
+    Overlaps,
+    quotes_around,
+    shared_windows,
+    step_edges,
+    stepless_meetings,
+)
 from fundmill.operators.patches import centred_ranks, returns_beside
-from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within, dense_strips
+from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within
 from fundmill.tasks import Batches, type_of
-from fundmill.workspace import checkpoint
+from fundmill.workspace import checkpoint, side_by_side, stage
 
 CELLS_PER_TABLE = 3
 
@@ -35,65 +40,25 @@ CELLS_PER_TABLE = 3
 PARTNERS_PER_WINDOW = 1_100
 MIN_DIRECTIONS = 16
 
-# A longer window adds up several dates in each step, which also hides most of what gaps do to the returns.
-MAX_STEPS = 64
-
-# The overlaps of this many dates or more are searched.
-MIN_OVERLAP = 16
-
-# A gap this many times as long as a series' usual step ends a span.
-HOLE_STEPS = 8
-
 # A sketch leaves out the ends of an overlap and guesses within gaps. It may understate a correlation by this much,
 # and by the sampling error of its steps.
 SKETCH_SLACK = 0.2
 
-# From this many dates per return on, the guesses can cost a sketch more than that slack.
-SPARSE_SPACING = 2
-
-
-def _is_sparse(closes: np.ndarray, returns: int) -> bool:
-    """Whether any run of so many returns is sparse. Its longest gap does not count, as spans deal with one hole."""
-    runs = np.lib.stride_tricks.sliding_window_view(np.diff(np.flatnonzero(~np.isnan(closes))), returns)
-    return bool((runs.sum(axis=1) - runs.max(axis=1)).max() >= SPARSE_SPACING * (returns - 1))
-
-
-def _sparse_and_dense(series: DataFrame, returns: int) -> tuple[DataFrame, DataFrame]:
-    """Split packed series, each of which has at least so many returns."""
-    days = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+# For a window, the numbers of steps below the greatest that some series needs there.
+CoarseSteps = Mapping[tuple[int, int], Sequence[int]]
 
-    def mark(batches: Batches) -> Batches:
-        for strip, closes in dense_strips(batches, days):
-            yield strip.append_column("is_sparse", pa.array([_is_sparse(row, returns) for row in closes]))
 
-    marked = checkpoint(series.mapInArrow(mark, f"{series.schema.toDDL()}, is_sparse boolean"))
-    return marked.where("is_sparse").drop("is_sparse"), marked.where("NOT is_sparse").drop("is_sparse")
+def _ranked_moves(closes: np.ndarray) -> np.ndarray:
+    """The ranked returns of each row from one date to the next. A return over a gap is shared out over its dates."""
+    before, after = quotes_around(closes)
+    with np.errstate(all="ignore"):
+        return np.take_along_axis(centred_ranks(returns_beside(closes, closes)), after, axis=1) / (after - before)
 
 
-def _spans(closes: np.ndarray) -> list[tuple[int, int]]:
-    """The whole span of a series, and then its stretches between long holes if it has any."""
-    dates = np.flatnonzero(~np.isnan(closes))
-    holes = np.flatnonzero(np.diff(dates) > HOLE_STEPS * np.median(np.diff(dates)))
-    stretches = [dates, *np.split(dates, holes + 1)] if holes.size else [dates]
-    return [(int(own[0]), int(own[-1])) for own in stretches if own[-1] - own[0] >= MIN_OVERLAP]
-
-
-def _windows(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For spans in rows, the window in which they meet, or zeros. It covers at least three fifths of their overlap."""
-    start, end = np.maximum(one[:, 0], other[:, 0]), np.minimum(one[:, 1], other[:, 1])
-    grid = 2 ** np.log2(np.maximum(end - start, MIN_OVERLAP) // 4).astype(int)
-    return np.column_stack([start + -start % grid, end - end % grid]) * (end - start >= MIN_OVERLAP)[:, None]
-
-
-def _sketches(closes: np.ndarray) -> np.ndarray:
-    """The ranked returns of each row, in steps of one byte. A return over a gap is shared out over its dates."""
-    known, dates = ~np.isnan(closes), np.arange(closes.shape[1])
-    before = np.maximum.accumulate(np.where(known, dates, 0), axis=1)[:, :-1]
-    after = np.minimum.accumulate(np.where(known, dates, dates[-1])[:, ::-1], axis=1)[:, ::-1][:, 1:]
-    daily = np.take_along_axis(centred_ranks(returns_beside(closes, closes)), after, axis=1) / (after - before)
-    count = min(dates[-1], MAX_STEPS)
-    steps = np.add.reduceat(daily, np.arange(count) * dates[-1] // count, axis=1)
-    return np.rint(127 * steps / np.maximum(np.abs(steps).max(axis=1, keepdims=True), 1e-9)).astype(np.int8)
+def _sketches(moves: np.ndarray, steps: int) -> np.ndarray:
+    """The sum of each row's moves in each step, scaled to one byte."""
+    sums = np.add.reduceat(moves, step_edges(moves.shape[1], steps)[:-1], axis=1)
+    return np.rint(127 * sums / np.maximum(np.abs(sums).max(axis=1, keepdims=True), 1e-9)).astype(np.int8)
 
 
 def _cells(sketches: np.ndarray, tables: int, side: int, seed: int) -> np.ndarray:
@@ -110,59 +75,48 @@ def _cells(sketches: np.ndarray, tables: int, side: int, seed: int) -> np.ndarra
     return chosen + np.repeat(np.arange(tables) * side**2, CELLS_PER_TABLE)
 
 
-def _distinct_spans(series: DataFrame, days: np.ndarray) -> np.ndarray:
+def _coarse_steps(members: DataFrame) -> CoarseSteps:
     """The calendar bounds their number, not the number of series."""
+    needed = members.where(F.col("own_steps").isin(*STEP_COUNTS[:-1])).groupBy("window").agg(F.collect_set("own_steps"))
+    return {tuple(window): steps for window, steps in needed.collect()}
 
-    def find(batches: Batches) -> Batches:
-        found = {span for _, closes in dense_strips(batches, days) for row in closes for span in _spans(row)}
-        yield pa.record_batch(list(np.array(list(found), np.int64).reshape(-1, 2).T), names=["start", "end"])
 
-    spans = series.mapInArrow(find, "start bigint, end bigint").distinct().toArrow()
-    return np.column_stack(spans.columns)
+def with_cells(series: DataFrame, overlaps: Overlaps, coarse_steps: CoarseSteps, seed: int = 0) -> DataFrame:
+    """Each packed series' `key`, `sketch` and `cells` in every `window`, with the `span` around that window.
 
-
-def with_cells(series: DataFrame, seed: int = 0) -> DataFrame:
-    """One row per packed series and `window`, with its `key`, `sketch`, `cells` and the `span` around the window."""
-    quotes_by_day = dict(series.select(F.explode("days").alias("day")).groupBy("day").count().collect())
-    days, busiest = np.array(sorted(quotes_by_day)), max(quotes_by_day.values(), default=0)
-    side = math.isqrt(MIN_DIRECTIONS)
+    It has a row with the steps that are its own, which `is_finest`, and one for each of the `coarse_steps` below them.
+    """
+    side, busiest = math.isqrt(MIN_DIRECTIONS), overlaps.busiest
     # Finer cells part more true pairs, which more tables make up for.
     while busiest * (tables := math.ceil(1.5 * math.log2(side))) * (CELLS_PER_TABLE / side) ** 2 > PARTNERS_PER_WINDOW:
         side += 1
-    all_spans = _distinct_spans(series, days)
 
     def assign(batches: Batches) -> Batches:
-        windows_of = {}
-        for strip, closes in dense_strips(batches, days):
-            members = defaultdict(dict)
-            for row, span in ((row, span) for row, own in enumerate(closes) for span in _spans(own)):
-                if span not in windows_of:
-                    windows_of[span] = np.unique(_windows(np.array([span]), all_spans), axis=0)
-                for start, end in windows_of[span].tolist():
-                    members[start, end][row] = span
-            members.pop((0, 0), None)
-            for (start, end), spans in members.items():
-                with np.errstate(all="ignore"):
-                    sketches = _sketches(closes[list(spans), start : end + 1])
-                cells = _cells(sketches, tables, side, seed) + (start * len(days) + end) * tables * side**2
-                lists = {"window": [(start, end)] * len(spans), "span": list(spans.values()), "cells": cells}
-                columns = {name: as_lists(np.array(rows)) for name, rows in (lists | {"sketch": sketches}).items()}
-                yield pa.record_batch({"key": strip["key"].take(list(spans)), **columns}).filter(sketches.any(axis=1))
-
-    lists = "window array<bigint>, span array<bigint>, cells array<bigint>, sketch array<byte>"
-    return series.mapInArrow(assign, f"key {type_of(series, 'key')}, {lists}")
+        for (start, end), members, closes in overlaps.by_window(batches):
+            moves, own_steps = _ranked_moves(closes), members["own_steps"].to_numpy()
+            carried = {name: members[name] for name in ("key", "window", "span")}
+            for steps in (*coarse_steps.get((start, end), ()), STEP_COUNTS[-1]):
+                number = (start * len(overlaps.days) + end) * len(STEP_COUNTS) + STEP_COUNTS.index(steps)
+                sketches = _sketches(moves, steps)
+                cells = _cells(sketches, tables, side, seed) + number * tables * side**2
+                hashed = {"is_finest": own_steps == steps, "cells": as_lists(cells), "sketch": as_lists(sketches)}
+                yield pa.record_batch(carried | hashed).filter((own_steps >= steps) & sketches.any(axis=1))
+
+    placed = "window array<bigint>, span array<bigint>, is_finest boolean, cells array<bigint>, sketch array<byte>"
+    return series.mapInArrow(assign, f"key {type_of(series, 'key')}, {placed}")
 
 
 def _first_meeting(tile: Tile, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether this is each pair's own window, and the lowest cell that it shares there."""
-    cells, spans = tile.matrix("cells"), tile.matrix("span")
+    """Whether this is each pair's own window and number of steps, and the lowest cell that it shares there."""
+    cells, spans, is_finest = tile.matrix("cells"), tile.matrix("span"), np.asarray(tile.series["is_finest"])
     series, places = np.nonzero(cells < tile.series["cell"][0].as_py())
     lower_cells, numbers = np.unique(cells[series, places], return_inverse=True)
     member = np.zeros((len(cells), len(lower_cells)), np.float32)
     member[series, numbers] = 1
     (rows, row_of_pair), (columns, column_of_pair) = (np.unique(side, return_inverse=True) for side in (a, b))
     is_lowest = (member[rows] @ member[columns].T)[row_of_pair, column_of_pair] == 0
-    return is_lowest & (_windows(spans[a], spans[b]) == tile.matrix("window")[0]).all(axis=1)
+    is_own_window = (shared_windows(spans[a], spans[b]) == tile.matrix("window")[0]).all(axis=1)
+    return is_lowest & is_own_window & (is_finest[a] | is_finest[b])
 
 
 def _promising_members(placed: DataFrame, threshold: float) -> DataFrame:
@@ -191,18 +145,25 @@ def probable_linked_pairs(
 ) -> DataFrame:
     """Like `linked_pairs`, but a few pairs may be missed. All that are found are true, with exact figures.
 
-    Every series takes part, however short or gappy, and every date counts, however few series have it. No pair with a
-    sparse series is missed, at a cost that grows with the number of sparse series times the number of all.
+    Every series takes part, however short or gappy, and every date counts, however few series have it. Only the pairs
+    in whose overlap a sparse series has no more than a few dozen quotes are all compared, and none of them is missed.
     """
     if min_observations < MIN_OVERLAP:
         raise ValueError(f"Hashing needs pairs with at least {MIN_OVERLAP} returns. Use `linked_pairs` for fewer.")
     series = checkpoint(series.where(F.size("days") > min_observations))
-    sparse, dense = _sparse_and_dense(series, min_observations)
-    in_cells = dense.join(_promising_members(with_cells(dense, seed), threshold), "key")
-    visit = link_visitor(threshold, min_observations, keep=_first_meeting)
-    # Series with holes have several spans, and so may meet in several windows.
-    hashed = compare_within(in_cells, visit, pair_schema(series), by=["cell"]).dropDuplicates(["first", "second"])
-    if sparse.isEmpty():
-        return hashed
-    mixed = compare_between(sparse, dense, link_visitor(threshold, min_observations), pair_schema(series))
-    return hashed.unionByName(mixed).unionByName(linked_pairs(sparse, threshold, min_observations))
+    overlaps = Overlaps.of(series, min_observations)
+    members, schema = stage(overlaps.members(series)), pair_schema(series)
+
+    def hashed() -> DataFrame:
+        visit = link_visitor(threshold, min_observations, keep=_first_meeting)
+        promising = _promising_members(with_cells(series, overlaps, _coarse_steps(members), seed), threshold)
+        return compare_within(series.join(promising, "key"), visit, schema, by=["cell"])
+
+    def exact() -> DataFrame:
+        visit = link_visitor(threshold, min_observations)
+        stepless, partners = (series.join(side, "key") for side in stepless_meetings(members))
+        return compare_between(stepless, partners, visit, schema, by=["meeting"]).where("first != second")
+
+    by_cells, by_meetings = side_by_side(series.sparkSession, hashed, exact)
+    # A pair may be found from both of its sides, and series with holes have several spans and so several windows.
+    return by_cells.unionByName(by_meetings).dropDuplicates(["first", "second"])

@@ -110,7 +110,11 @@ def _block_size(pairs: float, series: int, points: int, cores: int) -> int:
     return max(min(for_cores, MAX_BLOCK_SERIES, MAX_BLOCK_POINTS * series // max(points, 1)), 1)
 
 
-def _block_of(blocks: Column | int) -> Column:
+def _tasks_for_groups(pairs: float, points: int, block_size: int, cores: int) -> int:
+    return max(math.ceil(pairs / block_size**2), math.ceil(points / MAX_BLOCK_POINTS), cores)
+
+
+def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key"), blocks)
 
 
@@ -144,7 +148,7 @@ def compare_within(
     if by:
         with_pairs = groups.where("members > 1").selectExpr(*by, f"ceil(members / {size}) AS blocks")
         series = series.join(with_pairs, list(by))
-        tasks = max(math.ceil(pairs / size**2), math.ceil(points / MAX_BLOCK_POINTS), cores)
+        tasks = _tasks_for_groups(pairs, points, size, cores)
     else:
         blocks = max(math.ceil(members / size), 1)
         series = series.withColumn("blocks", F.lit(blocks))
@@ -165,19 +169,35 @@ def compare_within(
 
 
 def compare_between(
-    left: DataFrame, right: DataFrame, visitor: Visitor, schema: str, block_size: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    visitor: Visitor,
+    schema: str,
+    block_size: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Show `visitor` every pair of one packed series from each side. Both sides need the same key type."""
+    """Show `visitor` every pair of one packed series from each side that are equal in `by`.
+
+    Both sides need the same key type.
+    """
     series = checkpoint(left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right"))))
-    totals = series.selectExpr("count_if(side = 'left')", "count_if(side = 'right')", "sum(size(values))").first()
-    on_left, on_right, points = (total or 0 for total in totals)
     cores = series.sparkSession.sparkContext.defaultParallelism
-    size = block_size or _block_size(on_left * on_right, on_left + on_right, points, cores)
-    rows, columns = (max(math.ceil(count / size), 1) for count in (on_left, on_right))
+    counts = "count_if(side = 'left') AS lefts", "count_if(side = 'right') AS rights", "sum(size(values)) AS points"
+    groups = series.groupBy(*by).agg(*map(F.expr, counts)).where("lefts > 0 AND rights > 0")
+    totals = groups.selectExpr("sum(lefts * rights)", "sum(lefts)", "sum(rights)", "sum(points)").first()
+    pairs, lefts, rights, points = (total or 0 for total in totals)
+    size = block_size or _block_size(pairs, lefts + rights, points, cores)
+
+    if by:
+        grids = groups.selectExpr(*by, f"ceil(lefts / {size}) AS height", f"ceil(rights / {size}) AS width")
+        series, tasks = series.join(grids, list(by)), _tasks_for_groups(pairs, points, size, cores)
+    else:
+        rows, columns = (max(math.ceil(count / size), 1) for count in (lefts, rights))
+        series, tasks = series.withColumns({"height": F.lit(rows), "width": F.lit(columns)}), rows * columns
 
-    row_start = _block_of(rows) * columns
-    along_row = F.sequence(row_start, row_start + (columns - 1))
-    down_column = F.sequence(_block_of(columns), F.lit(rows * columns - 1), F.lit(columns))
+    height, width = F.col("height"), F.col("width")
+    along_row = F.sequence(_block_of(height) * width, (_block_of(height) + 1) * width - 1)
+    down_column = F.sequence(_block_of(width), height * width - 1, width)
     tiles = F.when(F.col("side") == "left", along_row).otherwise(down_column)
-    needed = series if on_left and on_right else series.limit(0)
-    return _visit(needed.withColumn("tile", F.explode(tiles)), (), rows * columns, visitor, schema)
+    needed = series if pairs else series.limit(0)
+    return _visit(needed.withColumn("tile", F.explode(tiles)).drop("height", "width"), by, tasks, visitor, schema)

@@ -111,6 +111,20 @@ def test_hot_group_is_tiled_and_pairs_stay_within_groups(spark, walks, table):
     assert_same_rows(correlation.linked_pairs(series, by=["family"], block_size=8), within)
 
 
+def test_two_sides_meet_once_within_each_group(spark, walks):
+    def visit(tile):
+        for left, right in tile.strip_pairs():
+            yield {"a": tile.take("key", np.repeat(left, len(right))), "b": tile.take("key", np.tile(right, len(left)))}
+
+    # One group holds most series and so has many tiles, and that of series 3 has only one side.
+    groups = [0, 0, 0, 1] + [2] * (len(walks) - 4)
+    series = packed(spark, walks).withColumn("group", F.lit(groups)[F.col("key").cast("int")])
+    sides = series.where("key % 2 = 0"), series.where("key % 2 = 1")
+    met = tiles.compare_between(*sides, visit, "a bigint, b bigint", block_size=4, by=["group"])
+    pairs = itertools.product(*([key for (key,) in rows_of(side.select("key"))] for side in sides))
+    assert_same_rows(rows_of(met), [(a, b) for a, b in pairs if groups[a] == groups[b]])
+
+
 def test_spanning_links_connect_what_the_links_connect(spark, walks, table):
     thresholds = [0.5, 0.91, 0.95]
     links = [(threshold, *row[:2]) for threshold in thresholds for row in links_in(table, threshold)]

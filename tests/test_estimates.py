@@ -8,12 +8,14 @@ import pytest
 from fundmill.operators import hashed_search
 from fundmill.operators.correlation import linked_pairs
 from fundmill.operators.hashed_search import probable_linked_pairs, with_cells
+from fundmill.operators.overlaps import NO_STEPS, Overlaps, finest_steps, is_sparse, stepless_meetings
 from fundmill.plans.similarity import index_series
 from fundmill.plans.trading import traded_fund_counts
 from fundmill.queries import sql
 from fundmill.queries.similarity import approx_correlated_pairs
 from fundmill.queries.trading import approx_premium_quantiles, approx_traded_funds
 from fundmill.sources.landed import LandedTables
+from fundmill.workspace import stage
 from tests.comparison import arrow_rows, assert_same_rows, rows_of, run_sql
 from tests.series import packed, random_walks
 
@@ -76,16 +78,61 @@ def test_hashed_search_pairs_daily_series_with_sparse_ones(spark, spacing):
     assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
 
 
+@pytest.mark.parametrize(
+    ("days", "gaps", "spacing"), [(280, 0.4, 1), (2_500, 0.4, 1), (1_000, 0.7, 1), (280, 0, 5), (1_000, 0.05, 21)]
+)
+def test_sparse_series_are_found_among_many_cells(spark, monkeypatch, days, gaps, spacing):
+    # As many directions as some 15,000 series would get.
+    monkeypatch.setattr(hashed_search, "MIN_DIRECTIONS", 1_024)
+    closes = random_walks(families=200, members=2, days=days, noise=0.27, gaps=gaps)
+    for pair in range(200):
+        closes[2 * pair + pair % 2, (np.arange(days) + pair) % spacing > 0] = np.nan
+    series = packed(spark, closes)
+    assert_nearly_all_and_only_true_pairs(probable_linked_pairs(series), series)
+
+
+def test_no_pair_is_missed_in_whose_overlap_a_sparse_series_has_few_quotes(spark):
+    closes = random_walks(families=120, members=2, days=600, noise=0.3, gaps=0)
+    closes[::2, np.arange(600) % 5 > 0] = np.nan
+    # The overlap begins with the sparse series or with the daily one, and ends with either as well.
+    for pair in range(120):
+        start = 40 + 3 * pair
+        closes[2 * pair + pair % 2, :start] = closes[2 * pair + pair // 2 % 2, start + 115 :] = np.nan
+    series = packed(spark, closes)
+    true = rows_of(linked_pairs(series, min_observations=20))
+    assert len(true) > 20
+    assert_same_rows(rows_of(probable_linked_pairs(series)), true)
+
+
+def test_steps_are_as_fine_as_the_quotes_allow():
+    closes = np.where(np.arange(513) % np.array([[1], [3], [5], [11], [31], [600]]) == 0, 1.0, np.nan)
+    assert finest_steps(closes).tolist() == [64, 64, 32, 16, NO_STEPS, NO_STEPS]
+
+
+@pytest.mark.parametrize("days", [280, 2_500])
+def test_exact_comparisons_grow_in_step_with_the_number_of_long_sparse_series(spark, days):
+    def compared_exactly(count):
+        closes = random_walks(count, members=1, days=days, noise=0, gaps=0.4)
+        closes[:3, 60:] = closes[3:5, :-50] = np.nan
+        series = stage(packed(spark, closes))
+        stepless, partners = stepless_meetings(stage(Overlaps.of(series, min_observations=20).members(series)))
+        return stepless.join(partners, "meeting").count()
+
+    # Only pairs with one of the five short series are left, each from both sides and in a few windows at most.
+    assert all(0 < compared_exactly(count) < 15 * count for count in (300, 1_200))
+
+
 def test_a_sparse_stretch_makes_a_series_sparse_but_scattered_gaps_and_a_hole_do_not():
     closes = random_walks(families=3, members=1, days=400, noise=0, gaps=0.15)
     closes[1, 100:200] = closes[2, (np.arange(400) > 200) & (np.arange(400) % 7 > 0)] = np.nan
-    assert [hashed_search._is_sparse(row, 20) for row in closes] == [False, False, True]
+    assert [is_sparse(row, 20) for row in closes] == [False, False, True]
 
 
 @pytest.mark.parametrize("gaps", [0, 0.15])
 def test_hashed_search_compares_a_shrinking_share_of_the_pairs(spark, gaps):
     def compared_share(count):
-        cells = with_cells(packed(spark, random_walks(count, members=1, days=90, noise=0, gaps=gaps)))
+        series = packed(spark, random_walks(count, members=1, days=90, noise=0, gaps=gaps))
+        cells = with_cells(series, Overlaps.of(series, min_observations=20), coarse_steps={})
         sizes = cells.selectExpr("explode(cells) AS cell").groupBy("cell").count()
         return sizes.selectExpr("sum(count * (count - 1))").first()[0] / count**2
 
