@@ -13,7 +13,8 @@ from fundmill.llm.words import WHITE_SPACE, mix, split_words
 
 SHINGLE_TYPE = "<u8"
 
-SKETCH = "struct<n_shingles: bigint, fingerprint: binary, signature: binary, buckets: array<bigint>>"
+SKETCH = "struct<n_shingles: bigint, fingerprint: binary, buckets: array<bigint>>"
+PROFILE = "struct<signature: binary, shingles: binary>"
 
 
 def _constants(count: int, stream: int) -> np.ndarray:
@@ -72,7 +73,10 @@ class MinHash:
         return Ragged(mix(sums[ranges(starts, counts)]), bounds_of(counts)).tally()[0]
 
     def _minima(self, sets: Ragged) -> np.ndarray:
-        """For each set, its least value under each of the universal hash functions `a * x + b` modulo 2**32."""
+        """For each set, its least value under each of the universal hash functions `a * x + b` modulo 2**32.
+
+        The minima are scrambled, so that all their bits tell them apart.
+        """
         keys, filled = (sets.values >> 32).astype(np.uint32), sets.sizes > 0
         starts, hashed = sets.bounds[:-1][filled], np.empty_like(keys)
         factors, addends = (_constants(self.minima, stream).astype(np.uint32) for stream in (2, 3))
@@ -81,23 +85,26 @@ class MinHash:
             np.multiply(keys, factor, out=hashed)
             hashed += addend
             minima[filled, number] = np.minimum.reduceat(hashed, starts)
-        return minima
+        return mix(minima + _constants(self.minima, stream=4))
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """A `SKETCH` per text. Equal sets have equal fingerprints, and the signature keeps a byte of each minimum."""
+        """A `SKETCH` per text, by which it finds its candidates. Equal sets have equal fingerprints."""
         sets = self.shingles(texts)
-        scrambled = mix(self._minima(sets) + _constants(self.minima, stream=4))
-        keys = scrambled.reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
-        rows = np.arange(len(sets) + 1)
+        keys = self._minima(sets).reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
         return pa.record_batch(
             {
                 "n_shingles": sets.sizes,
                 "fingerprint": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-                "signature": Ragged(scrambled.astype(np.uint8).ravel(), rows * self.minima).to_arrow(),
-                "buckets": pa.ListArray.from_arrays(rows * self.bands, keys),
+                "buckets": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.bands, keys),
             }
         ).to_struct_array()
 
+    def profile(self, texts: pa.Array) -> pa.StructArray:
+        """A `PROFILE` per text, by which candidates are verified. The signature keeps a byte of each minimum."""
+        sets = self.shingles(texts)
+        signatures = Ragged(self._minima(sets).astype(np.uint8).ravel(), np.arange(len(sets) + 1) * self.minima)
+        return pa.record_batch({"signature": signatures.to_arrow(), "shingles": sets.to_arrow()}).to_struct_array()
+
 
 def count_shared(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of a sorted, non-empty set with each of `others`."""

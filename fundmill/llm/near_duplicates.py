@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundmill.llm.crowds import able_to_link
 from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, whole_text
-from fundmill.llm.minhash import SHINGLE_TYPE, SKETCH, MinHash, count_shared
+from fundmill.llm.minhash import PROFILE, SHINGLE_TYPE, SKETCH, MinHash, count_shared
 from fundmill.llm.ragged import Ragged
 from fundmill.llm.stars import to_stars
 from fundmill.tasks import Batches, rows_in
@@ -173,10 +173,9 @@ def near_duplicate_groups(
 
     # Sets are larger than their texts, so they are made again, and kept, only for documents that share a bucket.
     involved = stage(members.select(F.explode(F.array("doc_id", "pivot"))).distinct())
-    shingles = over_texts(lambda texts: minhash.shingles(texts).to_arrow(), "binary")
-    signature = over_texts(lambda texts: minhash.sketch(texts).field("signature"), "binary")
     candidates = filter_by_keys(docs, "doc_id", involved, "semi")
-    profiles = stage(candidates.select("doc_id", signature.alias("signature"), shingles.alias("shingles")))
+    profiled = candidates.select("doc_id", over_texts(minhash.profile, PROFILE).alias("profile"))
+    profiles = stage(profiled.select("doc_id", "profile.*"))
 
     stars = to_stars(_links_to_pivots(members, profiles, minhash))
     members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)

@@ -114,8 +114,8 @@ def test_empty_table(spark):
 def test_signatures_of_pairs_on_the_threshold_behave_as_the_theory_says():
     minhash = MinHash()
     texts = [numbered(start + shift, start + shift + 74) for start in range(0, 200_000, 100) for shift in (0, 10)]
-    sketches = minhash.sketch(pa.array(texts))
-    signatures = np.array([list(signature) for signature in sketches.field("signature").to_pylist()])
+    sketches, profiles = minhash.sketch(pa.array(texts)), minhash.profile(pa.array(texts))
+    signatures = np.array([list(signature) for signature in profiles.field("signature").to_pylist()])
     buckets = np.array(sketches.field("buckets").to_pylist())
     agreement, collisions = ((values[::2] == values[1::2]).sum(axis=1) for values in (signatures, buckets))
     assert agreement.mean() == pytest.approx(0.75 * minhash.minima, rel=0.01)
