@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.crowds import able_to_link
-from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, whole_text
+from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, small_batches, whole_text
 from fundmill.llm.minhash import PROFILE, SHINGLE_TYPE, SKETCH, MinHash, count_shared
 from fundmill.llm.ragged import Ragged
 from fundmill.llm.stars import to_stars
@@ -154,6 +154,21 @@ def _links_in_tiles(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) ->
     return dealt.sortWithinPartitions("bucket", "tile", "doc_id").mapInArrow(compare, "high bigint, low bigint")
 
 
+def _profiles(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Sets are larger than their texts, so they are made again, and kept, only for documents that share a bucket."""
+    involved = stage(members.select(F.explode(F.array("doc_id", "pivot"))).distinct())
+    candidates = filter_by_keys(docs, "doc_id", involved, "semi")
+    profiled = candidates.select("doc_id", over_texts(minhash.profile, PROFILE).alias("profile"))
+    return stage(profiled.select("doc_id", "profile.*"))
+
+
+def _connect(members: DataFrame, profiles: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    """The stars of all links within buckets."""
+    stars = to_stars(_links_to_pivots(members, profiles, minhash))
+    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)
+    return to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
+
+
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -166,20 +181,12 @@ def near_duplicate_groups(
     """
     docs = one_per_key(docs.select(doc_id(), "text").dropna(subset="doc_id"), "doc_id", whole_text())
     sketched = docs.select("doc_id", over_texts(minhash.sketch, SKETCH).alias("sketch"))
-    sketches = stage(sketched.select("doc_id", "sketch.*"))
-    comparable = sketches.where("n_shingles > 0")
-    copies = stage(_exact_copies(comparable))
-    members = stage(_bucket_members(filter_by_keys(comparable, "doc_id", copies.select("doc_id"), "anti")))
-
-    # Sets are larger than their texts, so they are made again, and kept, only for documents that share a bucket.
-    involved = stage(members.select(F.explode(F.array("doc_id", "pivot"))).distinct())
-    candidates = filter_by_keys(docs, "doc_id", involved, "semi")
-    profiled = candidates.select("doc_id", over_texts(minhash.profile, PROFILE).alias("profile"))
-    profiles = stage(profiled.select("doc_id", "profile.*"))
-
-    stars = to_stars(_links_to_pivots(members, profiles, minhash))
-    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)
-    stars = to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
+    with small_batches(docs.sparkSession):
+        sketches = stage(sketched.select("doc_id", "sketch.*"))
+        comparable = sketches.where("n_shingles > 0")
+        copies = stage(_exact_copies(comparable))
+        members = stage(_bucket_members(filter_by_keys(comparable, "doc_id", copies.select("doc_id"), "anti")))
+        stars = _connect(members, _profiles(docs, members, minhash), minhash, block_shingles)
 
     originals = sketches.join(copies, "doc_id", "left").withColumn("high", F.coalesce("original", "doc_id"))
     component = F.coalesce("low", "high")

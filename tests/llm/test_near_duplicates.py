@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fundmill.llm import frames
 from fundmill.llm import near_duplicates as grouping
@@ -111,6 +112,18 @@ def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_wide_rows_reach_python_in_small_batches_only_within_the_block(spark):
+    batch_bytes = F.arrow_udf(lambda sets: pa.repeat(sets.nbytes, len(sets)), "bigint")
+
+    def largest_batch():
+        wide = spark.range(100, 400, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 30_000).alias("set"))
+        return wide.select(F.max(batch_bytes("set"))).first()[0]
+
+    with frames.small_batches(spark):
+        assert largest_batch() < 1.1 * frames.SMALL_BATCH_BYTES
+    assert largest_batch() > 4 * frames.SMALL_BATCH_BYTES
+
+
 def test_signatures_of_pairs_on_the_threshold_behave_as_the_theory_says():
     minhash = MinHash()
     texts = [numbered(start + shift, start + shift + 74) for start in range(0, 200_000, 100) for shift in (0, 10)]
