@@ -1,7 +1,8 @@
 """DataFrame idioms that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, Literal
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from fundmill.workspace import stage
 # A task works on this much text at a time, which keeps its temporary arrays small and in the processor's cache.
 SLICE_BYTES = 2**19
 
+SMALL_BATCH_BYTES = 2**22
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -35,6 +38,25 @@ class Shared:
         return box["value"]
 
 
+@contextmanager
+def with_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions of the block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of the block send wide rows to Python a few megabytes at a time.
+
+    Each batch is copied several times outside the JVM's heap, where Spark can neither limit nor spill it.
+    """
+    return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SMALL_BATCH_BYTES))
+
+
 def spare_name() -> str:
     """A name for a helper column that no column of the caller has."""
     return f"_{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.crowds import able_to_link
-from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, whole_text
+from fundmill.llm.frames import doc_id, filter_by_keys, one_per_key, over_texts, per_key, small_batches, whole_text
 from fundmill.llm.minhash import SHINGLE_TYPE, SKETCH, MinHash, count_shared
 from fundmill.llm.ragged import Ragged
 from fundmill.llm.stars import to_stars
@@ -49,6 +49,15 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return entries.join(buckets.where("size > 1"), "bucket").where(F.col("doc_id") != F.col("pivot"))
 
 
+def _profiles(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Sets are larger than their texts, so they are made again, and stored, only for documents that share a bucket."""
+    involved = stage(members.select(F.explode(F.array("doc_id", "pivot"))).distinct())
+    candidates = filter_by_keys(docs, "doc_id", involved, "semi")
+    shingles = over_texts(lambda texts: minhash.shingles(texts).to_arrow(), "binary")
+    signature = over_texts(lambda texts: minhash.sketch(texts).field("signature"), "binary")
+    return stage(candidates.select("doc_id", signature.alias("signature"), shingles.alias("shingles")))
+
+
 def _at_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     for end in ("low", "high"):
         pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{end}_{column}")), end)
@@ -166,21 +175,16 @@ def near_duplicate_groups(
     """
     docs = one_per_key(docs.select(doc_id(), "text").dropna(subset="doc_id"), "doc_id", whole_text())
     sketched = docs.select("doc_id", over_texts(minhash.sketch, SKETCH).alias("sketch"))
-    sketches = stage(sketched.select("doc_id", "sketch.*"))
-    comparable = sketches.where("n_shingles > 0")
-    copies = stage(_exact_copies(comparable))
-    members = stage(_bucket_members(filter_by_keys(comparable, "doc_id", copies.select("doc_id"), "anti")))
-
-    # Sets are larger than their texts, so they are made again, and kept, only for documents that share a bucket.
-    involved = stage(members.select(F.explode(F.array("doc_id", "pivot"))).distinct())
-    shingles = over_texts(lambda texts: minhash.shingles(texts).to_arrow(), "binary")
-    signature = over_texts(lambda texts: minhash.sketch(texts).field("signature"), "binary")
-    candidates = filter_by_keys(docs, "doc_id", involved, "semi")
-    profiles = stage(candidates.select("doc_id", signature.alias("signature"), shingles.alias("shingles")))
-
-    stars = to_stars(_links_to_pivots(members, profiles, minhash))
-    members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)
-    stars = to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
+    with small_batches(docs.sparkSession):
+        sketches = stage(sketched.select("doc_id", "sketch.*"))
+        comparable = sketches.where("n_shingles > 0")
+        copies = stage(_exact_copies(comparable))
+        members = stage(_bucket_members(filter_by_keys(comparable, "doc_id", copies.select("doc_id"), "anti")))
+        profiles = _profiles(docs, members, minhash)
+
+        stars = to_stars(_links_to_pivots(members, profiles, minhash))
+        members, stars = _thin_crowds(members.where("size > 2"), stars, profiles, minhash)
+        stars = to_stars(stars.union(_links_in_tiles(_in_tiles(members, stars, block_shingles), profiles, minhash)))
 
     originals = sketches.join(copies, "doc_id", "left").withColumn("high", F.coalesce("original", "doc_id"))
     component = F.coalesce("low", "high")

@@ -9,8 +9,7 @@ documents used since the index was last compacted. Both are bounded.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.llm.bm25 import commonest_terms, corpus_statistics, weigh
-from fundmill.llm.frames import SLICE_BYTES, Shared, broadcast_if_small, doc_id, whole_text
+from fundmill.llm.frames import SLICE_BYTES, Shared, broadcast_if_small, doc_id, whole_text, with_setting
 from fundmill.llm.ragged import Ragged, bounds_of, cut_by_bytes, ranges
 from fundmill.llm.retrieval import DOCUMENT, INDEX_STORAGE, SHARD, Hits, Shard, compact, search
 from fundmill.llm.tokens import END_ID, ID_TYPE, Encoder
@@ -57,16 +56,9 @@ PIECES = (
 )
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def _prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each pass when it ends, and not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _stored_id_type(encoder: Shared) -> np.dtype:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fundmill.llm import frames
 from fundmill.llm import near_duplicates as grouping
@@ -111,6 +112,31 @@ def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_wide_rows_reach_python_in_small_batches(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(values: pa.Array) -> pa.Array:
+        return pa.array([values.nbytes] * len(values))
+
+    row_bytes = 2**18
+    rows = spark.range(100, numPartitions=1).select(F.rpad(F.col("id").cast("string"), row_bytes, "x").alias("wide"))
+
+    def largest_batch() -> int:
+        return rows.agg(F.max(batch_bytes("wide"))).first()[0]
+
+    with frames.small_batches(spark):
+        assert largest_batch() <= frames.SMALL_BATCH_BYTES + 2 * row_bytes
+    assert largest_batch() >= 100 * row_bytes
+
+
+def test_a_failed_block_leaves_the_session_settings_as_they_were(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    with pytest.raises(InterruptedError), frames.with_setting(spark, setting, "97"):
+        assert spark.conf.get(setting) == "97"
+        raise InterruptedError
+    assert spark.conf.get(setting) == before
+
+
 def test_signatures_of_pairs_on_the_threshold_behave_as_the_theory_says():
     minhash = MinHash()
     texts = [numbered(start + shift, start + shift + 74) for start in range(0, 200_000, 100) for shift in (0, 10)]
