@@ -6,7 +6,7 @@ The corpus is shuffled only if the benchmark needs several automata and very man
 """
 
 import math
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -19,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.llm.frames import Shared, doc_id, over_texts, spare_name, whole_text, with_new_texts
-from fundmill.llm.ragged import Ragged
+from fundmill.llm.ragged import Ragged, bounds_of, ranges
 from fundmill.llm.spans import replace_spans
 from fundmill.llm.suffix_automaton import ROOT, SuffixAutomaton
-from fundmill.llm.words import NON_ALPHANUMERIC, Words, split_words
+from fundmill.llm.words import NON_ALPHANUMERIC, Words, mix, split_words
 from fundmill.workspace import stage
 
 WINDOW_WORDS = 10
 ITEM_COVERAGE = 1.0
 MAX_HIT_SHARE = 0.5
 
-# The items of one automaton, which takes about seventy times as much memory in each worker process.
-AUTOMATON_TEXT_BYTES = 2 * 2**20
+# The items of one automaton, which takes about twenty times as much memory in each worker process.
+AUTOMATON_TEXT_BYTES = 8 * 2**20
+
+# Pairs of adjacent words are hashed to this many flags per item word. A shared flag costs time and changes no result.
+FLAGS_PER_WORD = 8
 
 # The ellipsis counts as a word, so the words on both sides of a cut do not join into a new window.
 CUT_MARKER = "[…]"
@@ -58,34 +61,68 @@ class _Hits:
         return merged
 
 
+def _flat(values: np.ndarray) -> array:
+    """As compact as a NumPy array, and quicker to read one value at a time."""
+    return array("i", values.astype(np.int32).tobytes())
+
+
+class _Windows:
+    """The distinct windows of some items, numbered in the order of their states, with their `sizes` in words."""
+
+    def __init__(self, automaton: SuffixAutomaton, items: Ragged, window_sizes: np.ndarray):
+        states = array("q")
+        for words, size in zip(items, window_sizes.tolist()):
+            matches = automaton.longest_matches(words.tolist(), at_most=size)
+            states.extend(state for state, length in matches if length == size)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), items.sizes - window_sizes + (items.sizes > 0))
+        keys = np.asarray(states) << 32 | window_sizes[owners]
+        distinct, counts = np.unique(keys, return_counts=True)
+        self.sizes, self._holders = _flat(distinct & 2**32 - 1), Ragged(owners[np.argsort(keys)], bounds_of(counts))
+        self._firsts = _flat(bounds_of(np.bincount(distinct >> 32, minlength=len(automaton))))
+
+        # For each state, the first one with a window on its chain of suffix links.
+        self._links, self._nearest = automaton.links, array("i", [ROOT]) * len(automaton)
+        for state in _flat(np.argsort(automaton.lengths)[1:]):
+            has_window = self._firsts[state] < self._firsts[state + 1]
+            self._nearest[state] = state if has_window else self._nearest[self._links[state]]
+
+    def ending(self, state: int, matched: int) -> Iterator[int]:
+        """The windows with which a match of `matched` words in `state` ends."""
+        while (state := self._nearest[state]) != ROOT:
+            for window in range(self._firsts[state], self._firsts[state + 1]):
+                if self.sizes[window] <= matched:
+                    yield window
+            state = self._links[state]
+
+    def items_with(self, windows: set[int]) -> np.ndarray:
+        """The numbers of the items that have any of these `windows`."""
+        numbers = np.fromiter(windows, np.int64)
+        starts, ends = self._holders.bounds[numbers], self._holders.bounds[numbers + 1]
+        return np.unique(self._holders.values[ranges(starts, ends - starts)])
+
+
 class _Matcher:
-    """The automaton of some items. `windows[state][length]` names the items that have this stretch as a window."""
+    """The automaton and the windows of some items, without a Python object per word."""
 
     def __init__(self, items: pa.Table, window_words: int, item_coverage: float):
         words = split_words(items["text"].combine_chunks(), NON_ALPHANUMERIC)
         encoded = words.to_arrow().dictionary_encode()
         sequences = Ragged(encoded.indices.to_numpy().astype(np.int64), words.bounds)
+        window_sizes = np.minimum(window_words, np.ceil(item_coverage * sequences.sizes).astype(np.int64))
         self.window_words, self.vocabulary = window_words, encoded.dictionary
-        self.automaton = SuffixAutomaton(sequence.tolist() for sequence in sequences)
-        self.known_pairs = pc.unique(self._pairs(sequences.values))
+        self.item_ids = items["item_id"].combine_chunks()
+        self.automaton = SuffixAutomaton(sequences)
+        self.windows = _Windows(self.automaton, sequences, window_sizes)
+
+        self.may_follow = np.zeros(FLAGS_PER_WORD * len(sequences.values) + 1, bool)
+        self.may_follow[self._pair_flags(sequences.values)] = True
 
         # For each word, the shortest window that holds it. The last entry is for all unknown words.
         self.shortest_window = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
-        self.windows: dict[int, dict[int, set]] = defaultdict(dict)
-        for item, sequence in zip(items["item_id"].to_pylist(), sequences):
-            size = min(window_words, math.ceil(item_coverage * len(sequence)))
-            np.minimum.at(self.shortest_window, sequence, size)
-            for state, length in self.automaton.longest_matches(sequence.tolist(), at_most=size):
-                if length == size:
-                    self.windows[state].setdefault(size, set()).add(item)
-
-        # For each state, the first one with a window on its chain of suffix links.
-        self.nearest = [ROOT] * len(self.automaton.links)
-        for state in np.argsort(self.automaton.lengths)[1:].tolist():
-            self.nearest[state] = state if state in self.windows else self.nearest[self.automaton.links[state]]
+        np.minimum.at(self.shortest_window, sequences.values, window_sizes[sequences.owners])
 
-    def _pairs(self, symbols: np.ndarray) -> pa.Array:
-        return pa.array(symbols[:-1] * (len(self.vocabulary) + 1) + symbols[1:])
+    def _pair_flags(self, symbols: np.ndarray) -> np.ndarray:
+        return mix((symbols[:-1] << 32 | symbols[1:]).view(np.uint64)) % len(self.may_follow)
 
     def _stretches(self, symbols: Ragged) -> Iterator[tuple[int, int, int]]:
         """Row, first and end word of the stretches that are long enough to hold a window.
@@ -93,7 +130,7 @@ class _Matcher:
         Between two words that follow each other in no item, the automaton starts afresh anyway.
         """
         fresh = np.ones(len(symbols.values) + 1, bool)
-        fresh[1:-1] = ~np.asarray(pc.is_in(self._pairs(symbols.values), self.known_pairs))
+        fresh[1:-1] = ~self.may_follow[self._pair_flags(symbols.values)]
         fresh[symbols.bounds] = True
         stretches = Ragged(self.shortest_window[symbols.values], np.flatnonzero(fresh))
         long = np.flatnonzero(stretches.sizes >= stretches.reduce(np.minimum))
@@ -106,20 +143,21 @@ class _Matcher:
         for _, first, last in stretches:
             matches = self.automaton.longest_matches(symbols[first:last].tolist())
             for end, (state, matched) in enumerate(matches, first - base + 1):
-                while (state := self.nearest[state]) != ROOT:
-                    for size in (size for size in self.windows[state] if size <= matched):
-                        seen.add((state, size))
-                        hits.ranges.append((end - size, end))
-                        hits.longest = max(hits.longest, matched if matched >= self.window_words else size)
-                    state = self.automaton.links[state]
-        hits.items = set().union(*(self.windows[state][size] for state, size in seen)) - {None}
+                for window in self.windows.ending(state, matched):
+                    size = self.windows.sizes[window]
+                    seen.add(window)
+                    hits.ranges.append((end - size, end))
+                    hits.longest = max(hits.longest, matched if matched >= self.window_words else size)
+        if seen:
+            hits.items = set(self.item_ids.take(self.windows.items_with(seen)).drop_null().to_pylist())
         return hits
 
     def hits_by_row(self, words: Words) -> dict[int, _Hits]:
         known = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(len(self.vocabulary))
         symbols = Ragged(known.to_numpy().astype(np.int64), words.bounds)
         by_row = groupby(self._stretches(symbols), lambda stretch: stretch[0])
-        return {row: self._match(symbols.values, stretches, int(words.bounds[row])) for row, stretches in by_row}
+        found = ((row, self._match(symbols.values, stretches, int(words.bounds[row]))) for row, stretches in by_row)
+        return {row: hits for row, hits in found if hits.ranges}
 
 
 def _locate(words: Words, row: int, runs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:

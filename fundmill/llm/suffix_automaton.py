@@ -1,8 +1,13 @@
 """A generalised suffix automaton (Blumer et al., 1987), which accepts every stretch of any of its sequences."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 ROOT = 0
+NONE = -1
+
+# There are at most three moves per symbol, so the table of moves never fills up.
+SLOTS_PER_SYMBOL = 4
 
 
 class SuffixAutomaton:
@@ -10,55 +15,86 @@ class SuffixAutomaton:
 
     The longest stretch of a state has `lengths[state]` symbols. The others are its suffixes, down to one symbol more
     than the longest stretch of `links[state]`.
+
+    All of it lies in flat arrays of 32-bit integers, also while it is built, at no more than 88 bytes per symbol. The
+    moves share one hash table with linear probing, in which those of a state are chained so that they can be copied.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.lengths = [0]
-        self.links: list[int | None] = [None]
+    def __init__(self, sequences: Collection[Sequence[int]]):
+        slots = SLOTS_PER_SYMBOL * sum(map(len, sequences)) + 1
+        self._sources, self._symbols, self._targets, self._earlier = (array("i", [NONE]) * slots for _ in range(4))
+        self.lengths, self.links, self._last_move = array("i", [0]), array("i", [NONE]), array("i", [NONE])
         for sequence in sequences:
             state = ROOT
-            for symbol in sequence:
+            for symbol in map(int, sequence):
                 state = self._extend(state, symbol)
 
-    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self.moves.append(moves)
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def _slot(self, state: int, symbol: int) -> int:
+        """Where the move from `state` by `symbol` lies, or else the free slot that it would take."""
+        sources = self._sources
+        slot = hash((state, symbol)) % len(sources)
+        while sources[slot] != NONE and (sources[slot] != state or self._symbols[slot] != symbol):
+            slot = (slot + 1) % len(sources)
+        return slot
+
+    def _add_move(self, state: int, symbol: int, target: int) -> bool:
+        """False, and no change, if `state` has a move by `symbol` already."""
+        slot = self._slot(state, symbol)
+        if self._sources[slot] != NONE:
+            return False
+        self._sources[slot], self._symbols[slot], self._targets[slot] = state, symbol, target
+        self._earlier[slot], self._last_move[state] = self._last_move[state], slot
+        return True
+
+    def _add_state(self, length: int, link: int) -> int:
         self.lengths.append(length)
         self.links.append(link)
-        return len(self.moves) - 1
+        self._last_move.append(NONE)
+        return len(self) - 1
+
+    def _split(self, state: int, length: int) -> int:
+        """Give the stretches of up to `length` symbols a state of their own, with the same moves."""
+        shorter = self.links[state] = self._add_state(length, self.links[state])
+        slot = self._last_move[state]
+        while slot != NONE:
+            self._add_move(shorter, self._symbols[slot], self._targets[slot])
+            slot = self._earlier[slot]
+        return shorter
 
     def _exact_successor(self, state: int, symbol: int) -> int:
         """The state whose longest stretch is that of `state` and then `symbol`, split off if need be."""
-        target, length = self.moves[state][symbol], self.lengths[state] + 1
+        target, length = self._targets[self._slot(state, symbol)], self.lengths[state] + 1
         if self.lengths[target] == length:
             return target
-        shorter = self.links[target] = self._add_state(length, self.links[target], dict(self.moves[target]))
-        while state is not None and self.moves[state].get(symbol) == target:
-            self.moves[state][symbol] = shorter
+        shorter = self._split(target, length)
+        while state != NONE and self._targets[slot := self._slot(state, symbol)] == target:
+            self._targets[slot] = shorter
             state = self.links[state]
         return shorter
 
     def _extend(self, state: int, symbol: int) -> int:
-        if symbol in self.moves[state]:
+        if self._targets[self._slot(state, symbol)] != NONE:
             return self._exact_successor(state, symbol)
-        added = self._add_state(self.lengths[state] + 1, ROOT, {})
-        while state is not None and symbol not in self.moves[state]:
-            self.moves[state][symbol] = added
+        added = self._add_state(self.lengths[state] + 1, ROOT)
+        while state != NONE and self._add_move(state, symbol, added):
             state = self.links[state]
-        if state is not None:
+        if state != NONE:
             self.links[added] = self._exact_successor(state, symbol)
         return added
 
     def longest_matches(self, symbols: Iterable[int], at_most: float = float("inf")) -> Iterator[tuple[int, int]]:
         """After each symbol, the state and length of the longest known stretch that ends with it."""
-        moves, lengths, links = self.moves, self.lengths, self.links
+        slot_of, targets, lengths, links = self._slot, self._targets, self.lengths, self.links
         state, length = ROOT, 0
         for symbol in symbols:
-            while state != ROOT and symbol not in moves[state]:
+            while (target := targets[slot_of(state, symbol)]) == NONE and state != ROOT:
                 state = links[state]
                 length = lengths[state]
-            if symbol in moves[state]:
-                state, length = moves[state][symbol], length + 1
+            if target != NONE:
+                state, length = target, length + 1
             if length > at_most:
                 length -= 1
                 if length == lengths[links[state]]:

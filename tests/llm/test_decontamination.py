@@ -1,8 +1,10 @@
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from fundmill.llm import decontamination
 from fundmill.llm.decontamination import find_contamination, remove_contamination
 from fundmill.llm.queries import benchmark_overlap
 from fundmill.llm.suffix_automaton import SuffixAutomaton
+from fundmill.llm.words import NON_ALPHANUMERIC, split_words
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows, table, with_clashing_columns
 from tests.plans import physical_plan
@@ -42,13 +45,45 @@ def benchmark(spark, items):
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=20))
 @settings(deadline=None, max_examples=300)
 def test_automaton_tracks_the_longest_match(items, text):
-    automaton = SuffixAutomaton(item.encode() for item in items)
+    automaton = SuffixAutomaton([item.encode() for item in items])
     expected = [
         max((end - start for start in range(end) if any(text[start:end] in item for item in items)), default=0)
         for end in range(1, len(text) + 1)
     ]
     assert [length for _, length in automaton.longest_matches(text.encode())] == expected
-    assert len(automaton.moves) <= 2 * len("".join(items)) + 1
+    assert len(automaton) <= 2 * len("".join(items)) + 1
+
+
+def matcher_of(texts: list[str], window: int = 10, coverage: float = 1.0) -> decontamination._Matcher:
+    columns = {"item_id": [str(number) for number in range(len(texts))], "text": texts}
+    return decontamination._Matcher(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))), window, coverage)
+
+
+@given(
+    st.lists(st.text("abc", max_size=14).map(" ".join), max_size=6),
+    st.lists(st.text("abcd", max_size=30).map(" ".join), min_size=1, max_size=4),
+    st.integers(1, 6),
+    st.sampled_from([0.3, 0.6, 1.0]),
+)
+@settings(deadline=None, max_examples=400)
+def test_any_items_hit_what_plain_windows_hit(items, texts, window, coverage):
+    found = matcher_of(items, window, coverage).hits_by_row(split_words(pa.array(texts), NON_ALPHANUMERIC))
+    plain = plain_overlap(list(enumerate(texts)), list(enumerate(items)), window, coverage)
+    summaries = {row: (sum(end - first for first, end in hits.runs()), hits.items) for row, hits in found.items()}
+    assert summaries == {row: (n_hit, set(holders)) for row, _, n_hit, holders in plain if n_hit}
+
+
+def test_a_compiled_benchmark_takes_little_memory_per_word():
+    texts = [prose(number, 50) for number in range(200)]
+    matcher_of(texts[:1])
+    tracemalloc.start()
+    try:
+        matcher = matcher_of(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    words = sum(len(words_of(text)) for text in texts)
+    assert len(matcher.automaton) > words and held < 140 * words
 
 
 def test_sample_matches_plain_windows(spark, sample_folder):
