@@ -27,9 +27,6 @@ TIE_DECIMALS = 9
 
 MIN_PAIRS_PER_TRIAL = 256
 
-# Narrows screened pairs, given as two arrays of series numbers, to those that this tile should report.
-PairFilter = Callable[[Tile, np.ndarray, np.ndarray], np.ndarray]
-
 
 def pair_schema(series: DataFrame) -> str:
     key = type_of(series, "key")
@@ -67,17 +64,12 @@ def all_correlations(series: DataFrame, block_size: int | None = None) -> DataFr
     return compare_within(series, visit, pair_schema(series), block_size=block_size).where("observations > 0")
 
 
-def link_visitor(
-    threshold: float, min_observations: int, carry: Sequence[str] = (), keep: PairFilter | None = None
-) -> Visitor:
+def link_visitor(threshold: float, min_observations: int, carry: Sequence[str] = ()) -> Visitor:
     """Report a tile's linked pairs. Only those that pass the Pearson test are ranked for the other."""
 
     def visit(tile: Tile) -> Iterator[dict]:
         for patch in tile.patches():
             rows, columns = _screened(patch, threshold, min_observations)
-            if keep:
-                kept = keep(tile, patch.left[rows], patch.right[columns])
-                rows, columns = rows[kept], columns[kept]
             found = patch.coefficients(rows, columns)
             linked = _strength(found) > threshold
             a, b = patch.left[rows[linked]], patch.right[columns[linked]]

@@ -5,8 +5,9 @@
 2. Hash. In a window, a series' ranked returns form a vector, which joins the cells of the few random directions that
    it follows best. A direction is made of two halves, so many directions need few products (Becker et al., "New
    Directions in Nearest Neighbor Searching", 2016). Strongly correlated series almost surely share a cell.
-3. Sift. Only a sketch of the vector goes to the cells, which name the series that resemble another.
-4. Verify. Only those series are sent whole to their cell, and compared exactly.
+3. Sift. Only a sketch of the vector travels, and only to the cells that hold a possible partner for that window. The
+   cells name the pairs whose sketches are alike.
+4. Verify. Only those pairs are compared exactly.
 
 Where a series has too few quotes even for the longest steps, it is compared exactly with those that it meets there.
 """
@@ -16,21 +17,25 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.operators.correlation import NEAR_IDENTICAL, link_visitor, pair_schema
+from fundmill.operators.listed_pairs import linked_among
 from fundmill.operators.overlaps import (
+    BOTH_ENDS,
     MIN_OVERLAP,
     STEP_COUNTS,
     Overlaps,
+    ends_set_by_span,
     quotes_around,
     shared_windows,
     step_edges,
     stepless_meetings,
 )
 from fundmill.operators.patches import centred_ranks, returns_beside
-from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_within
+from fundmill.operators.tiles import Tile, as_lists, compare_between, compare_blocks, plan_blocks
 from fundmill.tasks import Batches, type_of
 from fundmill.workspace import checkpoint, side_by_side, stage
 
@@ -108,36 +113,60 @@ def with_cells(series: DataFrame, overlaps: Overlaps, coarse_steps: CoarseSteps,
 
 def _first_meeting(tile: Tile, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether this is each pair's own window and number of steps, and the lowest cell that it shares there."""
-    cells, spans, is_finest = tile.matrix("cells"), tile.matrix("span"), np.asarray(tile.series["is_finest"])
-    series, places = np.nonzero(cells < tile.series["cell"][0].as_py())
-    lower_cells, numbers = np.unique(cells[series, places], return_inverse=True)
-    member = np.zeros((len(cells), len(lower_cells)), np.float32)
-    member[series, numbers] = 1
-    (rows, row_of_pair), (columns, column_of_pair) = (np.unique(side, return_inverse=True) for side in (a, b))
-    is_lowest = (member[rows] @ member[columns].T)[row_of_pair, column_of_pair] == 0
+    spans, is_finest = tile.matrix("span"), np.asarray(tile.series["is_finest"])
+    involved, places = np.unique(np.append(a, b), return_inverse=True)
+    lower_cells = tile.take("lower_cells", involved)
+    distinct, numbers = np.unique(pc.list_flatten(lower_cells), return_inverse=True)
+    member = np.zeros((len(involved), len(distinct)), np.float32)
+    member[np.asarray(pc.list_parent_indices(lower_cells)), numbers] = 1
+    is_lowest = (member @ member.T)[places[: len(a)], places[len(a) :]] == 0
     is_own_window = (shared_windows(spans[a], spans[b]) == tile.matrix("window")[0]).all(axis=1)
     return is_lowest & is_own_window & (is_finest[a] | is_finest[b])
 
 
-def _promising_members(placed: DataFrame, threshold: float) -> DataFrame:
-    """Each series with each `cell` in which it first meets a similar sketch."""
-    members = placed.withColumn("cell", F.explode("cells"))
-    carried = members.drop("sketch").schema
+def cell_members(placed: DataFrame) -> tuple[DataFrame, int]:
+    """The sketches of `with_cells` in each `cell` where they can form a pair, with its `blocks`; and their tasks.
+
+    A long series appears in the window of every shorter one, but is needed only in the cells that such a series has
+    joined. So its sketches are as many as its partners make them, however many windows there are. That is settled on
+    row numbers, before any sketch is copied.
+    """
+    placed = stage(placed.withColumns({"row": F.monotonically_increasing_id(), "ends": ends_set_by_span()}))
+    entries = placed.select("row", "ends", F.explode("cells").alias("cell"))
+    takes_all = F.max("ends") == BOTH_ENDS
+    members = F.when(takes_all, F.count("*")).when(F.bit_or("ends") == BOTH_ENDS, F.expr("count_if(ends > 0)"))
+    counted = entries.groupBy("cell").agg(takes_all.alias("takes_all"), members.alias("members")).where("members > 1")
+    cells, tasks = plan_blocks(stage(counted).withColumn("points", F.col("members") * STEP_COUNTS[-1]))
+
+    needed = entries.join(cells, "cell").where("takes_all OR ends > 0")
+    seats = needed.groupBy("row").agg(F.collect_list(F.struct("cell", "blocks")).alias("seats"))
+    seated = placed.join(seats.hint("merge"), "row").select("*", F.inline("seats"))
+    lower_cells = "transform(filter(cells, other -> other < cell), other -> int(cell - other)) AS lower_cells"
+    carried = "cell", "blocks", "key", "window", "span", "is_finest", "sketch"
+    return seated.selectExpr(*carried, lower_cells), tasks
+
+
+def _similar_pairs(placed: DataFrame, threshold: float) -> DataFrame:
+    """Each `key` and `partner` with similar sketches, from the cell in which they first meet.
+
+    The `key` has the shorter span. Short series resemble many others by chance, and are the lighter ones to send.
+    """
 
     def visit(tile: Tile) -> Iterator[dict[str, pa.Array]]:
-        sketches = tile.matrix("values").astype(np.float32)
+        sketches, lengths = tile.matrix("sketch").astype(np.float32), np.diff(tile.matrix("span")).ravel()
         sketches /= np.linalg.norm(sketches, axis=1, keepdims=True)
-        least, promising = threshold - SKETCH_SLACK - sketches.shape[1] ** -0.5, np.zeros(len(sketches), bool)
+        least = threshold - SKETCH_SLACK - sketches.shape[1] ** -0.5
         for left, right in tile.strip_pairs():
-            rows, columns = np.nonzero((sketches[left] @ sketches[right].T > least) & (left[:, None] != right))
+            similar = sketches[left] @ sketches[right].T > least
+            rows, columns = np.nonzero(np.triu(similar, 1) if left is right else similar)
             if len(rows):
                 first = _first_meeting(tile, left[rows], right[columns])
-                promising[left[rows[first]]] = promising[right[columns[first]]] = True
-        if promising.any():
-            yield {name: tile.take(name, np.flatnonzero(promising)) for name in carried.names}
+                a, b = left[rows[first]], right[columns[first]]
+                shorter, longer = np.where(lengths[a] <= lengths[b], (a, b), (b, a))
+                yield {"key": tile.take("key", shorter), "partner": tile.take("key", longer)}
 
-    sketches = members.withColumnRenamed("sketch", "values")
-    return compare_within(sketches, visit, carried.toDDL(), by=["cell"]).distinct()
+    (members, tasks), key = cell_members(placed), type_of(placed, "key")
+    return compare_blocks(members, visit, f"key {key}, partner {key}", ["cell"], tasks)
 
 
 def probable_linked_pairs(
@@ -155,9 +184,8 @@ def probable_linked_pairs(
     members, schema = stage(overlaps.members(series)), pair_schema(series)
 
     def hashed() -> DataFrame:
-        visit = link_visitor(threshold, min_observations, keep=_first_meeting)
-        promising = _promising_members(with_cells(series, overlaps, _coarse_steps(members), seed), threshold)
-        return compare_within(series.join(promising, "key"), visit, schema, by=["cell"])
+        similar = _similar_pairs(with_cells(series, overlaps, _coarse_steps(members), seed), threshold)
+        return linked_among(series, similar, threshold, min_observations)
 
     def exact() -> DataFrame:
         visit = link_visitor(threshold, min_observations)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.operators.tiles import as_lists, dense_strips
@@ -35,6 +35,9 @@ MIN_KNOWN_SHARE = 0.88
 
 MEMBER = "window array<bigint>, span array<bigint>, own_steps bigint"
 
+# The ends of a window are the bits 1 and 2 of a number.
+BOTH_ENDS = 3
+
 
 def is_sparse(closes: np.ndarray, returns: int) -> bool:
     """Whether any run of so many returns is sparse. Its longest gap does not count, as spans deal with one hole."""
@@ -144,16 +147,27 @@ class Overlaps:
         return series.mapInArrow(list_members, f"key {type_of(series, 'key')}, {MEMBER}")
 
 
+def _ends_within(slack: str) -> Column:
+    return F.expr(f"IF(window[0] - span[0] < {slack}, 1, 0) + IF(span[1] - window[1] < {slack}, 2, 0)")
+
+
+def ends_set_by_span() -> Column:
+    """The ends of its `window` that a member's `span` may have set. In a pair's own window, the two set `BOTH_ENDS`.
+
+    An overlap is trimmed by less than its grid, which divides both ends and is at most a third of the window.
+    """
+    return _ends_within("least((window[1] - window[0]) / 3, (window[0] | window[1]) & -(window[0] | window[1]))")
+
+
 def stepless_meetings(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `key` of each member with `NO_STEPS`, and of all that it may meet in that window, under one `meeting`.
 
     Each end of a pair's window lies near an end of one of its spans. So two long series do not face each other just
     because both overlap a short one. A series that is no longer than its window faces all others, in a single meeting.
     """
-    slack, both_ends = "(window[1] - window[0]) / 3", 3
-    ends = F.expr(f"IF(window[0] - span[0] < {slack}, 1, 0) + IF(span[1] - window[1] < {slack}, 2, 0)")
-    meeting = F.when(F.col("ends") == both_ends, 0).otherwise(F.xxhash64("window", "ends")).alias("meeting")
+    ends = _ends_within("(window[1] - window[0]) / 3")
+    meeting = F.when(F.col("ends") == BOTH_ENDS, 0).otherwise(F.xxhash64("window", "ends")).alias("meeting")
     stepless = members.where(F.col("own_steps") == NO_STEPS).withColumn("ends", ends).select("key", meeting)
-    completing = F.filter(F.lit(list(range(both_ends + 1))), lambda other: other.bitwiseOR(ends) == both_ends)
+    completing = F.filter(F.lit(list(range(BOTH_ENDS + 1))), lambda other: other.bitwiseOR(ends) == BOTH_ENDS)
     partners = members.withColumn("ends", F.explode(completing)).select("key", meeting)
     return stepless.distinct(), partners.join(stepless.select("meeting").distinct(), "meeting", "semi").distinct()

@@ -54,6 +54,12 @@ class SeriesSet:
         return matrix[:, :-1]
 
 
+def patch_of(left: np.ndarray, right: np.ndarray, a: SeriesSet, b: SeriesSet) -> Patch | None:
+    """Two sets of series laid out over the days that both have, unless those are too few for a return."""
+    days = np.intersect1d(a.days, b.days, assume_unique=True)
+    return Patch(left, right, days, a.matrix(days), b.matrix(days)) if len(days) > 1 else None
+
+
 def dense_strips(
     batches: Batches, days: np.ndarray, fill: float = np.nan
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -94,10 +100,8 @@ class Tile:
     def patches(self) -> Iterator[Patch]:
         """The `strip_pairs` laid out over the days that both sides have."""
         for left, right in self.strip_pairs():
-            a, b = (SeriesSet(self.series.take(strip)) for strip in (left, right))
-            days = np.intersect1d(a.days, b.days, assume_unique=True)
-            if len(days) > 1:
-                yield Patch(left, right, days, a.matrix(days), b.matrix(days))
+            if patch := patch_of(left, right, *(SeriesSet(self.series.take(strip)) for strip in (left, right))):
+                yield patch
 
 
 # Yields result columns by name; NaN in them becomes null.
@@ -134,26 +138,38 @@ def _visit(tiled: DataFrame, by: Sequence[str], tasks: int, visitor: Visitor, sc
     return dealt.repartitionById(tasks, "task").groupBy("task", *by, "tile").applyInArrow(run, schema)
 
 
+def _sized(groups: DataFrame, block_size: int | None) -> tuple[int, int, int]:
+    """For groups of so many `members` and `points`: the size of a block, all members, and the tasks that they fill."""
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    totals = groups.selectExpr("sum(pow(members, 2) / 2)", "sum(members)", "sum(points)").first()
+    pairs, members, points = (total or 0 for total in totals)
+    size = block_size or _block_size(pairs, members, points, cores)
+    return size, members, _tasks_for_groups(pairs, points, size, cores)
+
+
+def plan_blocks(groups: DataFrame, block_size: int | None = None) -> tuple[DataFrame, int]:
+    """The groups that hold a pair, with `blocks` in place of their `members` and `points`, and the number of tasks."""
+    size, _, tasks = _sized(groups, block_size)
+    blocks = f"ceil(members / {size}) AS blocks"
+    return groups.where("members > 1").selectExpr("* EXCEPT (members, points)", blocks), tasks
+
+
 def compare_within(
     series: DataFrame, visitor: Visitor, schema: str, by: Sequence[str] = (), block_size: int | None = None
 ) -> DataFrame:
     """Show `visitor` every pair of packed series that are equal in `by`, each pair in exactly one tile."""
     series = checkpoint(series)
-    cores = series.sparkSession.sparkContext.defaultParallelism
     groups = series.groupBy(*by).agg(F.count("*").alias("members"), F.sum(F.size("values")).alias("points"))
-    totals = groups.selectExpr("sum(pow(members, 2) / 2)", "sum(members)", "sum(points)").first()
-    pairs, members, points = (total or 0 for total in totals)
-    size = block_size or _block_size(pairs, members, points, cores)
-
     if by:
-        with_pairs = groups.where("members > 1").selectExpr(*by, f"ceil(members / {size}) AS blocks")
-        series = series.join(with_pairs, list(by))
-        tasks = _tasks_for_groups(pairs, points, size, cores)
-    else:
-        blocks = max(math.ceil(members / size), 1)
-        series = series.withColumn("blocks", F.lit(blocks))
-        tasks = blocks * (blocks + 1) // 2
+        with_pairs, tasks = plan_blocks(groups, block_size)
+        return compare_blocks(series.join(with_pairs, list(by)), visitor, schema, by, tasks)
+    size, members, _ = _sized(groups, block_size)
+    blocks = max(math.ceil(members / size), 1)
+    return compare_blocks(series.withColumn("blocks", F.lit(blocks)), visitor, schema, by, blocks * (blocks + 1) // 2)
+
 
+def compare_blocks(series: DataFrame, visitor: Visitor, schema: str, by: Sequence[str], tasks: int) -> DataFrame:
+    """`compare_within` for series that know how many `blocks` their group has. They are shuffled just once."""
     # Tiles of a block with itself are half the work, so they are numbered last and fill the cores' tails.
     tiled = (
         series.withColumn("block", _block_of(F.col("blocks")))

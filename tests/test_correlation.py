@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from fundmill.operators import correlation, tiles
+from fundmill.operators import correlation, listed_pairs, tiles
 from fundmill.operators.components import connected_components
 from fundmill.operators.patches import Patch
 from fundmill.plans import similarity
@@ -111,6 +111,16 @@ def test_hot_group_is_tiled_and_pairs_stay_within_groups(spark, walks, table):
     assert_same_rows(correlation.linked_pairs(series, by=["family"], block_size=8), within)
 
 
+def test_listed_pairs_are_verified_once_in_either_order_and_no_others(spark, monkeypatch, walks, table):
+    monkeypatch.setattr(listed_pairs, "PATCH_SERIES", 3)
+    listed = [row for number, row in enumerate(table) if number % 3]
+    pairs = [(a, b) if (a + b) % 2 else (b, a) for a, b, *_ in listed]
+    candidates = spark.createDataFrame(pairs * 2, "key bigint, partner bigint")
+    expected = [row for row in links_in(listed) if row[2] >= 35]
+    assert 0 < len(expected) < len(links_in(listed))
+    assert_same_rows(listed_pairs.linked_among(packed(spark, walks), candidates, 0.91, 35), expected)
+
+
 def test_two_sides_meet_once_within_each_group(spark, walks):
     def visit(tile):
         for left, right in tile.strip_pairs():

@@ -3,12 +3,22 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fundmill.operators import hashed_search
+from fundmill.operators import hashed_search, tiles
 from fundmill.operators.correlation import linked_pairs
 from fundmill.operators.hashed_search import probable_linked_pairs, with_cells
-from fundmill.operators.overlaps import NO_STEPS, Overlaps, finest_steps, is_sparse, stepless_meetings
+from fundmill.operators.overlaps import (
+    BOTH_ENDS,
+    NO_STEPS,
+    Overlaps,
+    ends_set_by_span,
+    finest_steps,
+    is_sparse,
+    shared_windows,
+    stepless_meetings,
+)
 from fundmill.plans.similarity import index_series
 from fundmill.plans.trading import traded_fund_counts
 from fundmill.queries import sql
@@ -141,6 +151,32 @@ def test_hashed_search_compares_a_shrinking_share_of_the_pairs(spark, gaps):
     assert compared_share(12_000) < (0.45 * compared_share(3_000) if gaps else min(0.3 * compared_share(3_000), 0.11))
 
 
+def test_a_few_short_series_do_not_multiply_what_the_long_ones_send_to_cells(spark, monkeypatch):
+    sent, visit = [], tiles._visit
+    monkeypatch.setattr(tiles, "_visit", lambda tiled, *rest: sent.append(tiled.count()) or visit(tiled, *rest))
+
+    def rows_sent(short_series):
+        closes = random_walks(families=1_500, members=1, days=200, noise=0, gaps=0)
+        for number in range(short_series):
+            closes[number, : 16 * number] = closes[number, 16 * number + 41 :] = np.nan
+        sent.clear()
+        probable_linked_pairs(packed(spark, closes))
+        return sum(sent)
+
+    # Each short series adds a window, in which all the long ones appear.
+    assert rows_sent(10) < 2 * rows_sent(0)
+
+
+def test_any_two_spans_together_set_both_ends_of_their_window(spark):
+    one, other = np.sort(np.random.default_rng(0).integers(600, size=(2, 50_000, 2)))
+    windows = shared_windows(one, other)
+    pairs = np.flatnonzero(windows.any(axis=1))
+    lists = {"window": np.vstack([windows[pairs]] * 2), "span": np.vstack([one[pairs], other[pairs]])}
+    members = pa.table({"pair": np.tile(pairs, 2), **{name: tiles.as_lists(rows) for name, rows in lists.items()}})
+    ends = spark.createDataFrame(members).withColumn("ends", ends_set_by_span()).groupBy("pair").agg({"ends": "bit_or"})
+    assert rows_of(ends.drop("pair").distinct()) == [(BOTH_ENDS,)]
+
+
 def test_premium_quantiles_lie_within_half_a_percent_in_rank(spark, folder):
     statement = f"""
         SELECT date_trunc('month', dt)::DATE, list_sort(list((close - netvalue) / netvalue)) FROM {sql.VENDOR_BARS}
