@@ -186,6 +186,14 @@ def _best_of_rows(score: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
     return np.nonzero((badness <= np.partition(badness, last, axis=1)[:, [last]]) & np.isfinite(badness))
 
 
+def _best_of_each(found: Sequence[Sequence[np.ndarray]], count: int) -> list[np.ndarray]:
+    """Merge parts whose columns begin with a series, its match and their score, keeping `count` rows per series."""
+    own, match, score, *_ = columns = list(map(np.concatenate, zip(*found)))
+    order = np.lexsort((match, -score, own))
+    best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
+    return [column[best] for column in columns]
+
+
 def best_matches(
     series: DataFrame,
     count: int,
@@ -195,7 +203,7 @@ def best_matches(
 ) -> DataFrame:
     """Each `key` with its `count` best `match`es by Pearson correlation; ties go to the smaller key.
 
-    Matches come from `candidates`, or else from the other series. Each tile emits only its own best.
+    Matches come from `candidates`, or else from the other series. Each tile keeps and emits only its own best.
     """
     mutual = candidates is None
 
@@ -210,12 +218,12 @@ def best_matches(
             if mutual:
                 columns, rows = _best_of_rows(score.T, count)
                 found.append((patch.right[columns], patch.left[rows], *(f[rows, columns] for f in figures)))
+            if sum(len(own) for own, *_ in found) > 2 * count * tile.series.num_rows:
+                found = [_best_of_each(found, count)]
         if found:
-            own, match, score, observations, pearson = map(np.concatenate, zip(*found))
-            order = np.lexsort((match, -score, own))
-            best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
-            keys = {"key": tile.take("key", own[best]), "match": tile.take("key", match[best])}
-            yield keys | {"score": score[best], "observations": observations[best], "pearson": pearson[best]}
+            own, match, score, observations, pearson = _best_of_each(found, count)
+            keys = {"key": tile.take("key", own), "match": tile.take("key", match)}
+            yield keys | {"score": score, "observations": observations, "pearson": pearson}
 
     key = type_of(series, "key")
     schema = f"key {key}, match {key}, score double, observations bigint, pearson double"

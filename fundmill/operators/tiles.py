@@ -76,10 +76,23 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 class Tile:
-    """The series that one task compares. They are numbered in key order, so numbers compare like keys."""
+    """The series that one task compares. They are numbered in key order, so numbers compare like keys.
+
+    `series` has all their columns but the closes, which stay in the batches that brought them and are not copied whole.
+    """
 
     def __init__(self, packed: pa.Table):
-        self.series = packed.sort_by("key").combine_chunks()
+        closes = [name for name in ("days", "values") if name in packed.schema.names]
+        self._arrival = np.asarray(pc.sort_indices(packed["key"]), np.int64)
+        self._closes = packed.select(closes).to_batches()
+        self.series = packed.drop_columns(closes).take(self._arrival).combine_chunks()
+
+    def _closes_of(self, numbers: np.ndarray) -> SeriesSet:
+        # Taking rows from a table of several batches would first join all of those into one.
+        rows, places = np.unique(self._arrival[numbers], return_inverse=True)
+        firsts = np.cumsum([0, *map(len, self._closes[:-1])])
+        shares = zip(self._closes, np.split(rows, np.searchsorted(rows, firsts[1:])), firsts)
+        return SeriesSet(pa.concat_batches([batch.take(own - first) for batch, own, first in shares]).take(places))
 
     def take(self, column: str, numbers: np.ndarray) -> pa.Array:
         return self.series[column].take(numbers).combine_chunks()
@@ -100,7 +113,7 @@ class Tile:
     def patches(self) -> Iterator[Patch]:
         """The `strip_pairs` laid out over the days that both sides have."""
         for left, right in self.strip_pairs():
-            if patch := patch_of(left, right, *(SeriesSet(self.series.take(strip)) for strip in (left, right))):
+            if patch := patch_of(left, right, self._closes_of(left), self._closes_of(right)):
                 yield patch
 
 

@@ -2,9 +2,11 @@
 
 import itertools
 import statistics
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -172,6 +174,42 @@ def test_best_matches_are_merged_across_tiles(spark, walks, table):
     assert_same_rows(across, best(range(12), range(12, 40), 2))
 
 
+def test_a_tile_keeps_few_matches_however_many_patches_it_has(spark, monkeypatch):
+    visitors, within = [], correlation.compare_within
+
+    def noting_visitor(series, visitor, *rest, **options):
+        visitors.append(visitor)
+        return within(series, visitor, *rest, **options)
+
+    monkeypatch.setattr(correlation, "compare_within", noting_visitor)
+    monkeypatch.setattr(tiles, "PATCH_SERIES", 20)
+    series = packed(spark, random_walks(families=600, members=1, days=30, noise=0, gaps=0))
+    correlation.best_matches(series, 10, 20)
+    tile = tiles.Tile(series.withColumn("side", F.lit("both")).toArrow())
+    tracemalloc.start()
+    try:
+        (found,) = visitors[0](tile)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found["key"]) == 6_000 and peak < 4 * 2**20
+
+
+def test_a_tile_reads_closes_from_the_batches_that_brought_them():
+    closes = random_walks(families=500, members=1, days=400, noise=0, gaps=0)
+    keys, days = np.random.default_rng(0).permutation(500), np.tile(np.arange(400), (500, 1))
+    lists = {"days": tiles.as_lists(days), "values": tiles.as_lists(closes[keys])}
+    batches = pa.table({"key": keys, "side": ["both"] * 500, **lists}).to_batches(70)
+    before = pa.total_allocated_bytes()
+    tile = tiles.Tile(pa.Table.from_batches(batches))
+    assert pa.total_allocated_bytes() - before < closes.nbytes / 10
+
+    expected, found = np.corrcoef(np.diff(closes) / closes[:, :-1]), np.zeros((500, 500))
+    for patch in tile.patches():
+        found[np.ix_(patch.left, patch.right)] = np.nan_to_num(patch.pearson()[1])
+    np.testing.assert_allclose(found, np.triu(expected, 1), atol=1e-12)
+
+
 def test_tied_matches_go_to_the_smaller_key(spark):
     copies = random_walks(families=1, members=30, days=30, noise=0, gaps=0) * np.arange(1, 31)[:, None]
     matches = correlation.best_matches(packed(spark, copies), 1, 20, block_size=8).select("key", "match")
