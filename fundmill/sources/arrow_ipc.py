@@ -37,7 +37,8 @@ UNSIGNED_TYPES = {
     **dict.fromkeys(("volume", "amount"), pa.uint64()),
 }
 
-ROWS_PER_TRANSFER = 65_536
+# Records go to Spark about this many values at a time, so a wide table takes no more memory than a narrow one.
+VALUES_PER_TRANSFER = 2**17
 
 # A record batch is the least that a read decodes. A history has small ones, of about fifty funds and one month.
 BATCH_ROWS = 8_192
@@ -71,6 +72,10 @@ def _without_views(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.cast(pa.schema(fields)) if pa.string_view() in batch.schema.types else batch
 
 
+def _rows_per_transfer(schema: pa.Schema) -> int:
+    return max(VALUES_PER_TRANSFER // len(schema), 1)
+
+
 def _decode(
     split: dict, schema: pa.Schema, where: Sequence[Condition] = (), tally: Callable[[int], None] | None = None
 ) -> Batches:
@@ -92,6 +97,7 @@ def _decode(
         key_schema = pa.schema((schema if name in schema.names else stored).field(name) for name in keys.schema.names)
         numbers = _possible_batches(split["uri"], reader.num_record_batches, where)
         first, end = (len(numbers) * edge // split["parts"] for edge in (split["part"], split["part"] + 1))
+        rows = _rows_per_transfer(schema)
         for number in numbers[first:end]:
             batch = (keys if where else reader).get_batch(number)
             batch.validate(full=True)
@@ -103,8 +109,8 @@ def _decode(
                 batch = reader.get_batch(number)
                 batch.validate(full=True)
                 batch = _without_views(batch).filter(is_wanted)
-            for start in range(0, len(batch), ROWS_PER_TRANSFER):
-                yield batch.slice(start, ROWS_PER_TRANSFER).select(schema.names).cast(schema)
+            for start in range(0, len(batch), rows):
+                yield batch.slice(start, rows).select(schema.names).cast(schema)
 
 
 def _is_damaged(split: dict, schema: pa.Schema) -> bool:
@@ -149,7 +155,7 @@ def read_arrow(
     def decode(splits: Batches) -> Batches:
         tally = decoded.add if decoded else None
         batches = (batch for split in rows_in(splits) for batch in _decode(split, wanted, where, tally))
-        return rebatched(batches, ROWS_PER_TRANSFER)
+        return rebatched(batches, _rows_per_transfer(wanted))
 
     return file_splits(spark, _files(spark, path, where)).mapInArrow(decode, schema)
 

@@ -39,6 +39,20 @@ def test_written_files_are_sorted_unsigned_and_named_by_their_latest_date(spark,
     assert_same_rows(read_arrow(spark, path, "amount long, code long"), [(row[4], row[0]) for row in rows])
 
 
+def test_wide_records_are_handed_to_spark_in_small_batches(spark, tmp_path, monkeypatch):
+    rows = spark.range(100_000, numPartitions=1).selectExpr(*(f"id % 7 AS value_{number}" for number in range(20)))
+    path = write_arrow(rows, str(tmp_path), "wide")
+    in_small_batches, rebatched = spark.sparkContext.accumulator(0), arrow_ipc.rebatched
+
+    def counting(batches, size):
+        for batch in rebatched(batches, size):
+            in_small_batches.add(len(batch) * (batch.nbytes < 2**21))
+            yield batch
+
+    monkeypatch.setattr(arrow_ipc, "rebatched", counting)
+    assert read_arrow(spark, path).count() == in_small_batches.value == 100_000
+
+
 def test_zstd_is_applied_on_request(spark, tmp_path):
     rows = spark.range(20_000, numPartitions=1).selectExpr("1L AS code")
     for codec in ("zstd", None):
