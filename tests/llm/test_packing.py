@@ -11,7 +11,8 @@ from fundmill.llm import frames, packing, retrieval
 from fundmill.llm.bm25 import K1, MAX_STEPS, B, CorpusStatistics, corpus_statistics, weigh
 from fundmill.llm.packing import assemble_sequences, pack_by_retrieval
 from fundmill.llm.queries import PACKING_TOKENIZER, retrieval_packing
-from fundmill.llm.retrieval import DOCUMENT, Scorer, Shard
+from fundmill.llm.ragged import Ragged
+from fundmill.llm.retrieval import DOCUMENT, Hits, Scorer, Shard
 from fundmill.llm.tokens import tokenizer_path
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows
 
@@ -89,6 +90,42 @@ def test_the_weights_of_any_document_add_up_exactly():
     assert 2**20 < weights.sum() < 2**23
 
 
+def terms_in(table: np.ndarray) -> Ragged:
+    return Ragged.from_lists([np.flatnonzero(row) for row in table], "i4")
+
+
+def assert_hits_are_the_best(weights: np.ndarray, wanted: np.ndarray, shard_rows: int, depth: int) -> None:
+    """Both tables have a column per term. `weights` has a row per document, and `wanted` one per query."""
+
+    def shard(numbers: np.ndarray) -> Shard:
+        own = weights[numbers]
+        return Shard.invert(np.array([(number, 0, 0) for number in numbers], DOCUMENT), terms_in(own), own[own > 0])
+
+    numbers, origins = np.arange(len(weights)), np.arange(len(wanted)) * len(weights) // len(wanted)
+    hits = Hits.found_in(map(shard, numbers.reshape(-1, shard_rows)), terms_in(wanted), origins, depth)
+    best = np.lexsort(((numbers - origins[:, None]) % len(numbers), -(wanted @ weights.T)))[:, :depth]
+    assert [hits.documents["number"][ranking].tolist() for ranking in hits.rankings()] == best.tolist()
+
+
+def test_a_shard_is_multiplied_and_ranked_only_for_queries_that_can_gain(monkeypatch):
+    scored, ranked, scores, improved = [], [], Scorer.scores, retrieval._improved
+    monkeypatch.setattr(Scorer, "scores", lambda *arguments: scored.append(scores(*arguments)) or scored[-1])
+    monkeypatch.setattr(retrieval, "_improved", lambda own, *rest: ranked.append(len(own)) or improved(own, *rest))
+    weights, wanted = np.zeros((300, 11), int), np.zeros((50, 11), bool)
+    weights[:100, :10], weights[100:, :10], wanted[:, :10] = 9, 2, True
+    # A rare term lifts one of the weak documents just above the strong ones, for a single query.
+    weights[250, 10], wanted[7, 10] = 71, True
+    assert_hits_are_the_best(weights, wanted, shard_rows=100, depth=5)
+    assert [own.any(axis=0).sum() for own in scored] == [50, 0, 1] and ranked == [50, 1]
+
+
+@pytest.mark.parametrize("queries", [1, 64, 247, 250, 256, 300])
+def test_score_bounds_lose_neither_hits_nor_ties(queries):
+    random, shares = np.random.default_rng(queries), 0.9 / np.arange(1, 61)
+    weights = random.integers(1, 3, (1_200, 60)) * (random.random((1_200, 60)) < shares)
+    assert_hits_are_the_best(weights, random.random((queries, 60)) < shares, shard_rows=100, depth=3)
+
+
 def plain_packing(texts: list[str], window: int, windows_per_chain: int, hits: int) -> list[int]:
     """The document of every token of all sequences, by ranking the whole corpus for each seed."""
     scores, sizes = all_scores(texts), [len(ids) // 4 for _, ids in encoded(list(enumerate(texts)))]
