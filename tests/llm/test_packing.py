@@ -181,6 +181,21 @@ def test_what_a_pass_broadcasts_is_bounded(spark, monkeypatch):
     assert 150 <= terms < 150 + 50 and 0 < used < 60
 
 
+def test_no_pass_reads_more_used_postings_than_unused_ones(spark, monkeypatch):
+    shares, search = [], packing.search
+
+    def noting_shares(shards, queries, origins, used, depth):
+        indexed = np.concatenate([np.frombuffer(row.documents, DOCUMENT) for row in shards.collect()])
+        shares.append(np.average(np.isin(indexed["number"], used), weights=indexed["terms"]))
+        return search(shards, queries, origins, used, depth)
+
+    monkeypatch.setattr(packing, "search", noting_shares)
+    texts = [prose(number, 150 if number % 5 == 0 else 4, vocabulary=300) for number in range(200)]
+    pieces = pack(spark, enumerate(texts), window=400)
+    assert token_owners(pieces) == plain_packing(texts, 400, packing.WINDOWS_PER_CHAIN, packing.HITS_PER_SEED)
+    assert 0 < max(shares) <= 0.5
+
+
 def test_sequences_keep_to_one_topic(spark):
     def about(topic: int, seed: int) -> str:
         return " ".join(f"{word}{topic}" for word in prose(seed, 9, vocabulary=10).split())
