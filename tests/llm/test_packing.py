@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -126,6 +127,34 @@ def test_score_bounds_lose_neither_hits_nor_ties(queries):
     assert_hits_are_the_best(weights, random.random((queries, 60)) < shares, shard_rows=100, depth=3)
 
 
+@pytest.mark.parametrize("depth", [2, 5, 400])
+def test_documents_without_a_shared_term_fill_up_the_hits_unranked(monkeypatch, depth):
+    ranked, improved = [], retrieval._improved
+    monkeypatch.setattr(retrieval, "_improved", lambda own, *rest: ranked.append(len(own)) or improved(own, *rest))
+    weights, wanted = np.zeros((300, 2), int), np.zeros((100, 2), bool)
+    # Only the last query has a term. Its equal scores begin at 297, so both holders lie among the first of them.
+    weights[:, 0], weights[[0, 298], 1], wanted[99, 1] = 4, 3, True
+    assert_hits_are_the_best(weights, wanted, shard_rows=100, depth=depth)
+    assert ranked == [1, 1]
+
+
+def test_each_task_searches_one_whole_file_at_any_split_size(spark, set_conf, tmp_path):
+    def shard(number: int) -> dict:
+        terms = Ragged.from_lists([range(number, number + 100)], "i4")
+        return Shard.invert(np.array([(number, 1, 100)], DOCUMENT), terms, np.ones(100)).to_row()
+
+    shares = np.arange(10 * spark.sparkContext.defaultParallelism).reshape(-1, 10).tolist()
+    for share in shares:
+        pq.write_table(pa.Table.from_pylist(list(map(shard, share))), tmp_path / str(share[0]), row_group_size=1)
+    split_size = str((tmp_path / "0").stat().st_size * 2 // 5)
+    set_conf("spark.sql.files.maxPartitionBytes", split_size)
+    shards, query = spark.read.parquet(str(tmp_path)), Ragged.from_lists([[99]], "i4")
+    with retrieval.search(shards, query, np.array([0]), np.arange(0), depth=100) as hits:
+        searched = [np.frombuffer(row.documents, DOCUMENT)["number"].tolist() for row in hits.collect()]
+    assert sorted(searched) == shares
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
 def plain_packing(texts: list[str], window: int, windows_per_chain: int, hits: int) -> list[int]:
     """The document of every token of all sequences, by ranking the whole corpus for each seed."""
     scores, sizes = all_scores(texts), [len(ids) // 4 for _, ids in encoded(list(enumerate(texts)))]
