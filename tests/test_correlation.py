@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from fundmill.operators import correlation, listed_pairs, tiles
+from fundmill.operators import correlation, listed_pairs, patches, tiles
 from fundmill.operators.components import connected_components
 from fundmill.operators.patches import Patch
 from fundmill.plans import similarity
@@ -89,6 +89,28 @@ def test_patch_arithmetic_holds_for_any_gaps_zeros_and_ties(closes):
     with np.errstate(all="ignore"):
         np.testing.assert_allclose(patch.coefficients(*np.nonzero(patch.pairs)), expected, atol=1e-12)
         np.testing.assert_allclose(np.reshape(patch.pearson(), (2, -1)), expected[:2], atol=1e-12)
+        np.testing.assert_allclose(patch.table(), expected, atol=1e-12)
+
+
+def test_the_table_of_all_pairs_ranks_no_pair_by_itself(spark, monkeypatch, walks, table):
+    def refuse(returns):
+        raise AssertionError("A series was sorted anew for a single calendar.")
+
+    monkeypatch.setattr(patches, "centred_ranks", refuse)
+    assert_same_rows(correlation.all_correlations(packed(spark, walks)), table)
+
+
+@pytest.mark.parametrize("days", [64, 65, 300, 16_384, 16_385])
+def test_the_table_equals_single_pairs_for_long_and_extreme_series(monkeypatch, days):
+    monkeypatch.setattr(patches, "TABLE_CELLS", 50 * days)
+    closes = random_walks(families=4, members=4, days=days, noise=0.5, gaps=0.1)
+    # Returns that are all 0, nearly constant, mostly tied, and in one case infinite, huge or missing.
+    closes[0], closes[1], closes[2] = 5, 1.0001 ** np.arange(days), 1 + np.arange(days) % 3
+    closes[3, 10:12], closes[4, 20:22], closes[5, 30] = (1e-300, 1e300), (1e-100, 1e100), 0
+    numbers = np.arange(len(closes))
+    patch = Patch(numbers, numbers, np.arange(days), closes, closes)
+    with np.errstate(all="ignore"):
+        np.testing.assert_allclose(patch.table(), patch.coefficients(*np.nonzero(patch.pairs)), rtol=0, atol=1e-12)
 
 
 def test_screen_stays_accurate_when_returns_are_almost_constant():
