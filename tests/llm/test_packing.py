@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from fundmill.llm import frames, packing, retrieval
+from fundmill.llm import bm25, frames, packing, retrieval
 from fundmill.llm.bm25 import K1, MAX_STEPS, B, CorpusStatistics, corpus_statistics, weigh
 from fundmill.llm.packing import assemble_sequences, pack_by_retrieval
 from fundmill.llm.queries import PACKING_TOKENIZER, retrieval_packing
@@ -225,6 +225,38 @@ def test_no_pass_reads_more_used_postings_than_unused_ones(spark, monkeypatch):
     assert 0 < max(shares) <= 0.5
 
 
+def test_each_text_is_split_into_words_once(spark, monkeypatch):
+    split, count_terms = spark.sparkContext.accumulator(0), bm25.count_terms
+    monkeypatch.setattr(bm25, "count_terms", lambda texts: split.add(len(texts)) or count_terms(texts))
+    # The count of the last text's word does not fit into 16 bits.
+    texts = [*TEXTS[:20], " ".join(TEXTS[0].split()[:1] * 2**16)]
+    pieces = pack(spark, enumerate(texts))
+    assert token_owners(pieces) == plain_packing(texts, 2_048, packing.WINDOWS_PER_CHAIN, packing.HITS_PER_SEED)
+    assert split.value == len(texts)
+
+
+def test_no_stored_step_keeps_two_shuffles_on_disk(spark, monkeypatch, capsys):
+    shuffles, stage = [], packing.stage
+
+    def noting_shuffles(frame, options):
+        frame.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange"))
+        return stage(frame, options)
+
+    monkeypatch.setattr(packing, "stage", noting_shuffles)
+    assert_packed_whole(pack(spark, enumerate(TEXTS[:5])).collect(), list(enumerate(TEXTS[:5])))
+    assert max(shuffles) == 1
+
+
+@pytest.mark.parametrize("used", [[], [5], [2**39, 3, 3, 9], [7, 2**39, 3, 0]])
+def test_used_documents_leave_a_shard_in_any_order(used):
+    numbers = np.array([7, 0, 2**39, 3])
+    described = np.array([(number, 1, 1) for number in numbers], DOCUMENT)
+    shard = Shard.invert(described, terms_in(np.eye(4)), np.arange(4)).without(np.array(used, np.int64))
+    staying = [place for place, number in enumerate(numbers) if number not in used]
+    assert shard.documents.tolist() == described[staying].tolist() and shard.weights.tolist() == staying
+
+
 def test_sequences_keep_to_one_topic(spark):
     def about(topic: int, seed: int) -> str:
         return " ".join(f"{word}{topic}" for word in prose(seed, 9, vocabulary=10).split())
