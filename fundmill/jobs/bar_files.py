@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.text import fund_number
 from fundmill.jobs.outputs import Outputs
+from fundmill.operators.joins import key_sample
 from fundmill.operators.screening import screen, split_flagged
 from fundmill.plans import bars, reconcile
 from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, HISTORY_BAR, PRIMARY_BAR
@@ -98,11 +99,15 @@ def merge_feed_histories(vendor_bars: DataFrame, primary_bars: DataFrame, output
 
 
 def merge_arrow_histories(vendor: str, primary: str, day: date, outputs: Outputs) -> DataFrame:
-    """The same join from the Arrow files of both feeds, through `day` and named by it. A damaged file fails the job."""
+    """The same join from the Arrow files of both feeds, through `day` and named by it. A damaged file fails the job.
+
+    Whole bars are decoded once, straight into the join. The search for hot keys decodes only the key columns.
+    """
 
     def decoded(path: str, schema: str) -> DataFrame:
-        return stage(read_arrow(outputs.spark, path, schema, [Between("dt", high=day)]))
+        return read_arrow(outputs.spark, path, schema, [Between("dt", high=day)])
 
-    feeds = side_by_side(outputs.spark, partial(decoded, vendor, HISTORY_BAR), partial(decoded, primary, PRIMARY_BAR))
-    path = write_arrow(reconcile.merged_histories(*feeds), outputs.root, f"merged_bars-{day}", BAR_KEY)
+    samples = [key_sample(decoded(feed, reconcile.MATCH_KEY_SCHEMA), reconcile.MATCH_KEY) for feed in (vendor, primary)]
+    merged = reconcile.merged_histories(decoded(vendor, HISTORY_BAR), decoded(primary, PRIMARY_BAR), samples)
+    path = write_arrow(merged, outputs.root, f"merged_bars-{day}", BAR_KEY)
     return read_arrow(outputs.spark, path)

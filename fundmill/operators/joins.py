@@ -20,12 +20,20 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sampled_share(rows_per_salt: int = ROWS_PER_SALT) -> float:
+    """The share of a side's rows that is enough to estimate its hot keys."""
+    return min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+
+
+def key_sample(rows: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    return rows.select(*key).sample(sampled_share(rows_per_salt), seed=0)
+
+
 def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys that need several `left_salts` or `right_salts`. A sample is enough to estimate that."""
-    share = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    """From the `sampled_share` of each side, the keys that need several `left_salts` or `right_salts`."""
+    share = sampled_share(rows_per_salt)
     on_left, on_right = (
-        rows.select(*key).sample(share, seed=0).withColumn("side", F.lit(side))
-        for side, rows in (("left", left), ("right", right))
+        rows.select(*key).withColumn("side", F.lit(side)) for side, rows in (("left", left), ("right", right))
     )
     needed = {side: f"ceil(count_if(side = '{side}') / {share * rows_per_salt}D)" for side in ("left", "right")}
     most = MAX_SALTS_PER_TASK * _tasks(left)
@@ -36,14 +44,22 @@ def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_sal
 
 
 def join_repeated(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+    samples: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Exactly the rows of `left.join(right, key)`, with the work of each hot key spread over a grid of tasks.
 
     Adaptive execution measures skew in input bytes. It overlooks a key whose rows are small but multiply.
     Both sides should be scans, whose rows a retried task numbers, and so salts, in the same way.
+
+    Each side is read once more for its `key_sample`, unless the caller has a cheaper way to both `samples`. They only
+    decide how the work is spread, never which rows are returned.
     """
-    hot = hot_keys(left, right, key, rows_per_salt).toArrow()
+    samples = samples or [key_sample(rows, key, rows_per_salt) for rows in (left, right)]
+    hot = hot_keys(*samples, key, rows_per_salt).toArrow()
     if not hot.num_rows:
         return left.join(right, list(key))
 

@@ -3,6 +3,7 @@
 The close is part of the join key: a bar gets the other feed's fields only if both feeds saw the same price.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from fundmill.plans.bars import current_primary_bars, current_vendor_bars, to_fi
 from fundmill.schemas import BAR_KEY, HISTORY_NUMBERS, PRICES, PRIMARY_COLUMNS, PRIMARY_VALUES
 
 MATCH_KEY = ["code", "dt", "close"]
+MATCH_KEY_SCHEMA = "code bigint, dt date, close bigint"
 COMPARED_FIELDS = (*PRICES, "volume", "amount")
 
 
@@ -54,12 +56,17 @@ def reconciled_history(primary_bars: DataFrame, supplement: DataFrame) -> DataFr
     return match_closes(primary_bars, supplement).withColumn("turnover", zero_if_idle("turnover", "volume"))
 
 
-def merged_histories(vendor_history: DataFrame, primary_bars: DataFrame) -> DataFrame:
-    """All fields of both feeds side by side. Where both have a field, the primary one ends in `_right`."""
+def merged_histories(
+    vendor_history: DataFrame, primary_bars: DataFrame, samples: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """All fields of both feeds side by side. Where both have a field, the primary one ends in `_right`.
+
+    `samples` of the vendor's and the primary keys, as `join_repeated` takes them, save a pass over each feed.
+    """
     added = [name for name in PRIMARY_VALUES if name not in MATCH_KEY]
     renamed = [f"{name}_right" if name in HISTORY_NUMBERS else name for name in added]
     primary = primary_bars.select(*MATCH_KEY, *added).toDF(*MATCH_KEY, *renamed)
-    return join_repeated(vendor_history, primary, MATCH_KEY).select(*vendor_history.columns, *renamed)
+    return join_repeated(vendor_history, primary, MATCH_KEY, samples=samples).select(*vendor_history.columns, *renamed)
 
 
 def _both_feeds(vendor_bars: DataFrame, primary_bars: DataFrame) -> DataFrame:
