@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundmill.functions.text import fund_number
@@ -37,8 +37,9 @@ def load_supplement_lines(export: str, outputs: Outputs) -> DataFrame:
 
 def write_history_bars(export: str, outputs: Outputs) -> str:
     """From 13-column history exports to fixed-point bars in Arrow files named by their latest date."""
-    history, rejected = bars.history_bars(read_history_export(outputs.spark, export), staged=True)
-    write = partial(write_arrow, history, outputs.root, "history_bars-until-{last_dt}", BAR_KEY, from_storage=True)
+    tally = Observation()
+    history, rejected = bars.history_bars(read_history_export(outputs.spark, export), staged=True, tally=tally)
+    write = partial(write_arrow, history, outputs.root, "history_bars-until-{last_dt}", BAR_KEY, tally=tally)
     return outputs.store_and_set_aside(write, "history_bars", rejected)
 
 

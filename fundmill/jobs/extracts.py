@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.functions.text import fund_number
@@ -18,11 +18,10 @@ from fundmill.sources.ranges import Between, OneOf
 
 def write_unsigned_history(bars: DataFrame, name: str, outputs: Outputs) -> str:
     """Publish primary bars by month as the Arrow output `name`, and set aside those that do not fit unsigned types."""
-    bars = bars.select(*PRIMARY_COLUMNS)
-    fitting, rejected = screen(bars, {f"bad_{column}": bad for column, bad in misfits(bars).items()}, staged=True)
-    return outputs.store_and_set_aside(
-        lambda: write_history(fitting, outputs.root, name, from_storage=True), name, rejected
-    )
+    bars, tally = bars.select(*PRIMARY_COLUMNS), Observation()
+    faults = {f"bad_{column}": bad for column, bad in misfits(bars).items()}
+    fitting, rejected = screen(bars, faults, staged=True, tally=tally)
+    return outputs.store_and_set_aside(lambda: write_history(fitting, outputs.root, name, tally=tally), name, rejected)
 
 
 def store_primary_history(primary_bars: DataFrame, outputs: Outputs) -> str:

@@ -255,11 +255,15 @@ def misfits(rows: DataFrame, types: Mapping[str, pa.DataType] = UNSIGNED_TYPES)
     return {f.name: F.expr(f"{f.name} NOT BETWEEN 0 AND {2 ** min(f.type.bit_width, 63) - 1}") for f in unsigned}
 
 
-def _surveyed(rows: DataFrame, types: Mapping[str, pa.DataType], from_storage: bool) -> tuple[DataFrame, dict]:
+def _surveyed(
+    rows: DataFrame, types: Mapping[str, pa.DataType], from_storage: bool, tally: Observation | None
+) -> tuple[DataFrame, dict]:
     """`rows` in storage, and their `count`, their `last_dt` and the columns that have to stay `signed`."""
     signed = (F.when(F.bool_or(misfit), name) for name, misfit in misfits(rows, types).items())
     last_dt = "max(dt)" if "dt" in rows.columns else "CAST(NULL AS DATE)"
     facts = F.expr("count(*) AS count"), F.expr(f"{last_dt} AS last_dt"), F.concat_ws(" ", *signed).alias("signed")
+    if tally:
+        return rows, tally.get | {"signed": ""}
     if from_storage:
         return rows, rows.select(*facts).first().asDict()
     while_staging = Observation()
@@ -276,6 +280,7 @@ def write_arrow(
     from_storage: bool = False,
     cluster: Column | None = None,
     batch_rows: int = BATCH_ROWS,
+    tally: Observation | None = None,
 ) -> str:
     """Publish `rows` as numbered Arrow files under `folder/name`, replacing an earlier output, and return that path.
 
@@ -283,9 +288,11 @@ def write_arrow(
     signed only if one of its values needs that. Rows are sorted by `cluster` and then by `order`, and no record batch
     holds two clusters. They are staged first, unless they come `from_storage` without a shuffle.
 
+    Where `screen` has staged the rows and rejected all that do not fit `types`, its `tally` saves a pass over them.
+
     Tasks write their files in place. The manifest commits them: it lists the file of one successful attempt per task.
     """
-    rows, facts = _surveyed(rows, types, from_storage)
+    rows, facts = _surveyed(rows, types, from_storage, tally)
     schema = _file_schema(rows, {column: types[column] for column in types.keys() - facts["signed"].split()})
     output = Folder(rows.sparkSession, f"{folder}/{name.replace('{last_dt}', str(facts['last_dt'] or 'undated'))}")
     is_clustered = cluster is not None
@@ -311,14 +318,16 @@ def write_arrow(
     return output.uri
 
 
-def write_history(bars: DataFrame, folder: str, name: str, from_storage: bool = False) -> str:
+def write_history(
+    bars: DataFrame, folder: str, name: str, from_storage: bool = False, tally: Observation | None = None
+) -> str:
     """`write_arrow` by month, and within a month by fund and date.
 
     A read of one day then decodes one month, and a read of one fund decodes one small batch of each month. Sorted by
     fund alone, every batch would hold every date.
     """
     layout = {"cluster": month_of("dt"), "order": BAR_KEY, "batch_rows": HISTORY_BATCH_ROWS}
-    return write_arrow(bars, folder, name, from_storage=from_storage, **layout)
+    return write_arrow(bars, folder, name, from_storage=from_storage, tally=tally, **layout)
 
 
 def write_day_files(bars: DataFrame, days: Collection[date], folder: str, pattern: str) -> dict[date, DataFile]:

@@ -1,4 +1,4 @@
-"""The joins of both feeds' histories: their rows on odd input, their hot keys, and how often they pass over the bars."""
+"""Building and joining the feeds' histories: rows on odd input, hot keys, and the number of passes over the bars."""
 
 from datetime import date, timedelta
 
@@ -6,13 +6,16 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from fundmill.jobs import bar_files
+from fundmill.jobs import bar_files, extracts
 from fundmill.schemas import HISTORY_BAR, PRIMARY_BAR
+from fundmill.sources.arrow_ipc import read_arrow
+from fundmill.sources.landing import land_history_export
 from fundmill.tasks import arrow_schema
 from tests.comparison import assert_same_rows
 from tests.plans import physical_plan
-from tests.tables import arrow_bytes
+from tests.tables import arrow_bytes, landed_frame
 
 DAY = date(2025, 2, 21)
 
@@ -34,6 +37,19 @@ def stored_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def collected_plans(monkeypatch):
+    """The plans of all that is collected."""
+    plans, collect = [], ClassicDataFrame.collect
+
+    def noting_plan(frame):
+        plans.append(physical_plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(ClassicDataFrame, "collect", noting_plan)
+    return plans
+
+
 @pytest.fixture
 def arrow_feeds(spark, tmp_path):
     def write(vendor, primary):
@@ -75,3 +91,33 @@ def test_damage_outside_the_key_columns_fails_the_arrow_join(arrow_feeds, output
     with pytest.raises(PythonException, match="ZSTD"):
         bar_files.merge_arrow_histories(*feeds, DAY, outputs)
     assert not list(tmp_path.glob("outputs/merged_bars-*"))
+
+
+@pytest.mark.parametrize(
+    "rows, named, accepted",
+    [
+        ([bar("000001"), bar("000001"), bar("000002", -1, DAY + timedelta(1))], DAY, [(1, DAY), (1, DAY)]),
+        ([bar("000001", dt=None), bar(None)], "undated", [(1, None)]),
+        ([bar("footer")], "undated", []),
+        ([], "undated", []),
+    ],
+)
+def test_vendor_history_is_named_by_its_accepted_bars_without_a_pass_of_its_own(
+    spark, outputs, tmp_path, collected_plans, rows, named, accepted
+):
+    export = land_history_export(landed_frame(spark, "vendor_bars", rows), str(tmp_path / "export"))
+    path = bar_files.write_history_bars(export, outputs)
+    assert not [plan for plan in collected_plans if "Aggregate" in plan]
+    assert path.endswith(f"history_bars-until-{named}")
+    assert_same_rows(read_arrow(spark, path, "code bigint, dt date"), accepted)
+    assert outputs.quarantine("history_bars").read().count() == len(rows) - len(accepted)
+
+
+def test_primary_history_is_unsigned_without_a_second_look_at_its_values(spark, outputs, tmp_path, collected_plans):
+    rows = [bar(1, 2**32 - 1), bar(1, None), bar(None, dt=None), bar(2, 2**32), bar(3, volume=-1)]
+    path = extracts.write_unsigned_history(landed_frame(spark, "primary_bars", rows), "history", outputs)
+    assert not [plan for plan in collected_plans if "Aggregate" in plan]
+    assert_same_rows(read_arrow(spark, path, "code bigint, close bigint"), [(1, 2**32 - 1), (1, None), (None, 1)])
+    (schema,) = {pa.ipc.open_file(file).schema for file in tmp_path.glob("outputs/history/*/*.arrow")}
+    assert (schema.field("close").type, schema.field("volume").type) == (pa.uint32(), pa.uint64())
+    assert_same_rows(outputs.quarantine("history").read().select("reason"), [("bad_close",), ("bad_volume",)])
