@@ -212,6 +212,8 @@ def scan_files(spark: SparkSession, files: Sequence[DataFile], schema: str, spli
         F.min("problem").over(of_file).alias("reason"),
         (F.sum("records").over(of_file.orderBy("part")) - F.col("records")).alias("earlier"),
     )
+    # Staged, they are worked out once for all uses, and Spark knows their size before it shuffles records to join them.
+    closings = stage(closings)
     sound = closings.where("reason IS NULL").select("file_number", "part", "earlier")
     records = decoded.where("position IS NOT NULL").join(sound, ["file_number", "part"])
     return Screened(

@@ -172,6 +172,20 @@ def test_large_file_is_split_and_damage_in_one_split_rejects_the_file(spark, tmp
         read_arrow(spark, str(tmp_path), "code long").collect()
 
 
+def test_scanned_files_are_judged_once_for_all_uses_of_their_records(spark, tmp_path):
+    for name, codes in [("a", [7, None, 7]), ("empty", []), ("repeat", [7, None, 7])]:
+        (tmp_path / name).write_bytes(arrow_bytes(pa.table({"code": pa.array(codes, pa.uint32())})))
+    # Made-up damage: a file that holds no Arrow data at all.
+    (tmp_path / "broken").write_bytes(b"unreadable")
+
+    records, damaged = scan_arrow(spark, str(tmp_path), "code long")
+    for plan in map(physical_plan, (records, damaged)):
+        assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+    expected = [(name, *record) for name in ("a", "repeat") for record in enumerate([7, None, 7], 1)]
+    assert_same_rows(records.drop("file_number"), expected)
+    assert [row.file for row in damaged.collect()] == ["broken"]
+
+
 def test_quote_files_without_ids_are_taken_in_file_order(spark, tmp_path):
     day = date(2025, 2, 21)
     for name, codes, closes in [("a", "XY", [1.0, 2.0]), ("b", "YY", [3.0, 4.0])]:
