interchangeable_funds: sort a fund's returns once for many partners

Symptom: CPU grew much faster than the input when many funds track one index.
Evidence: Ten times the funds give 81 times the pairs (1,828 and 148,246), and as funds seldom miss the same days, both were sorted anew for nearly every pair; Python took 9.2 of 17.8 CPU seconds.
Fix: Where many pairs pass the Pearson test, they are ranked together from one sort per fund; scattered pairs and those right at the threshold are still worked out singly, so the same pairs are returned, with coefficients equal up to floating-point rounding.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 662 -> 458 s, shuffle 0.80 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 15708 -> 7020 s, shuffle 5.34 -> 4.73 GB, spill 0.18 -> 0.23 GB, read 0.61 -> 0.61 GB, longest task 615 -> 257 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 681 -> 460 s, shuffle 0.85 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 75 -> 33 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -37,9 +37,11 @@ def _named_pairs(tile: Tile, a: np.ndarray, b: np.ndarray) -> dict:
     return {"first": tile.take("key", np.minimum(a, b)), "second": tile.take("key", np.maximum(a, b))}
 
 
-def _screened(patch: Patch, threshold: float, min_observations: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def _screened(patch: Patch, threshold: float, min_observations: int = 2) -> tuple[np.ndarray, ...]:
+    """The rows, columns, observations and Pearson correlations of the pairs that may be linked."""
     observations, pearson = patch.pearson()
-    return np.nonzero((pearson > threshold - SCREEN_MARGIN) & (observations >= min_observations))
+    cells = np.nonzero((pearson > threshold - SCREEN_MARGIN) & (observations >= min_observations))
+    return *cells, observations[cells], pearson[cells]
 
 
 def _strength(found: Coefficients) -> np.ndarray:
@@ -47,11 +49,25 @@ def _strength(found: Coefficients) -> np.ndarray:
 
 
 def _linked(patch: Patch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    rows, columns = _screened(patch, threshold)
+    rows, columns, *_ = _screened(patch, threshold)
     linked = _strength(patch.coefficients(rows, columns)) > threshold
     return rows[linked], columns[linked]
 
 
+def _measured(patch: Patch, threshold: float, min_observations: int) -> tuple[np.ndarray, np.ndarray, Coefficients]:
+    """The rows, columns and coefficients of the pairs that may be linked.
+
+    Crowds of pairs are ranked together. The rest, and those so near the threshold that rounding could decide, are
+    worked out pair by pair, so that no link depends on the other series of its patch.
+    """
+    rows, columns, observations, pearson = _screened(patch, threshold, min_observations)
+    found = Coefficients(observations, pearson, patch.crowded_spearman(rows, columns))
+    rest = np.isnan(found.spearman) | (np.abs(_strength(found) - threshold) <= SCREEN_MARGIN)
+    for figures, singly in zip(found, patch.coefficients(rows[rest], columns[rest])):
+        figures[rest] = singly
+    return rows, columns, found
+
+
 def all_correlations(series: DataFrame, block_size: int | None = None) -> DataFrame:
     """Both coefficients of every pair with a return, null where undefined. The result is quadratic in size."""
 
@@ -68,8 +84,7 @@ def link_visitor(threshold: float, min_observations: int, carry: Sequence[str] =
 
     def visit(tile: Tile) -> Iterator[dict]:
         for patch in tile.patches():
-            rows, columns = _screened(patch, threshold, min_observations)
-            found = patch.coefficients(rows, columns)
+            rows, columns, found = _measured(patch, threshold, min_observations)
             linked = _strength(found) > threshold
             a, b = patch.left[rows[linked]], patch.right[columns[linked]]
             yield {

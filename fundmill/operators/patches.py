@@ -4,6 +4,7 @@ A pair's returns run between the dates that both series have, so each pair has r
 marks a missing value and an undefined coefficient throughout.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import groupby
@@ -20,6 +21,14 @@ BATCH_CELLS = 524_288
 # A table of all pairs keeps about this many ranks at a time, as small integers.
 TABLE_CELLS = 2**24
 
+# Chosen pairs are looked up in squares of that table. One with this many ranks takes less memory than a batch.
+SQUARE_CELLS = 2**23
+
+# Once each series meets this many calendars in a square, a pair costs about a third of what it costs alone.
+# So the square pays off if a third of its pairs are wanted.
+MIN_SQUARE_CALENDARS = 32
+MIN_SQUARE_FILL = 1 / 3
+
 # Below this ratio of centred to raw sum of squares, plain sums have lost too many digits to be trusted.
 MIN_CONDITION = 1e-2
 
@@ -284,9 +293,28 @@ class Patch:
             observations[pairs] = x.counts[x.of_pair]
             for slab in slabs(len(pairs), len(self.days)):
                 both[pairs[slab]] = np.vecdot(x.vectors[x.of_pair[slab]], y.vectors[y.of_pair[slab]])
+            # Otherwise they would stay in memory beside those of the next batch.
+            del x, y
         both[np.isnan(both).any(axis=1)] = np.nan
         return Coefficients(observations, *np.clip(both, -1.0, 1.0).T)
 
+    def crowded_spearman(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The Spearman correlation of the given pairs where they crowd a square of the table, and NaN elsewhere.
+
+        In such a square a series is sorted once, where `coefficients` would sort it for each calendar that it meets.
+        """
+        spearman, side = np.full(len(rows), np.nan), max(math.isqrt(SQUARE_CELLS // len(self.days)), 1)
+        squares = rows // side * len(self.right) + columns // side
+        for square in np.flatnonzero(np.bincount(squares) >= MIN_SQUARE_FILL * MIN_SQUARE_CALENDARS**2):
+            pairs = np.flatnonzero(squares == square)
+            left, down = np.unique(rows[pairs], return_inverse=True)
+            right, across = np.unique(columns[pairs], return_inverse=True)
+            x, y = self._x[left], self._y[right]
+            calendars = min(len(set(_calendar_twins(series))) for series in (x, y))
+            if calendars >= MIN_SQUARE_CALENDARS and len(pairs) >= MIN_SQUARE_FILL * len(left) * len(right):
+                spearman[pairs] = _all_spearman(x, y)[down, across]
+        return spearman
+
     def table(self) -> Coefficients:
         """The `coefficients` of all `pairs`, row by row. A series is sorted once for partners of many calendars."""
         (observations, pearson), spearman = self.pearson(), _all_spearman(self._x, self._y)

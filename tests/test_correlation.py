@@ -17,9 +17,10 @@ from fundmill.operators import correlation, listed_pairs, patches, tiles
 from fundmill.operators.components import connected_components
 from fundmill.operators.patches import Patch
 from fundmill.plans import similarity
-from tests.comparison import assert_same_rows, rows_of
+from fundmill.queries.performance import INTERCHANGEABLE_FUNDS_SQL, interchangeable_funds
+from tests.comparison import arrow_rows, assert_matches_sql, assert_same_rows, rows_of
 from tests.series import packed, random_walks
-from tests.tables import landed_frame
+from tests.tables import landed_frame, write_tables
 
 # B has gaps, C is flat, D is too short, and E and F share nothing but one jump.
 CLOSES = {
@@ -135,6 +136,56 @@ def test_hot_group_is_tiled_and_pairs_stay_within_groups(spark, walks, table):
     assert_same_rows(correlation.linked_pairs(series, by=["family"], block_size=8), within)
 
 
+def links_of_one_tile(closes, threshold=0.91):
+    days = [np.flatnonzero(~np.isnan(series)) for series in closes]
+    lists = {"days": days, "values": [series[own] for series, own in zip(closes, days)]}
+    tile = tiles.Tile(pa.table({"key": range(len(closes)), "side": ["both"] * len(closes), **lists}))
+    with np.errstate(all="ignore"):
+        return [row for found in correlation.link_visitor(threshold, 2)(tile) for row in arrow_rows(pa.table(found))]
+
+
+@pytest.mark.parametrize("members", [50, 200])
+def test_sorting_grows_with_the_series_of_a_family_and_not_with_its_pairs(monkeypatch, members):
+    sorted_series, argsort = [], np.argsort
+
+    def counting(values, **options):
+        sorted_series.append(len(np.atleast_2d(values)))
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", counting)
+    links = links_of_one_tile(random_walks(families=1, members=members, days=100, noise=0.05, gaps=0.1))
+    assert len(links) == members * (members - 1) // 2 and sum(sorted_series) <= 2 * members
+
+
+def test_a_crowd_has_the_links_of_single_pairs_even_right_on_the_threshold():
+    closes = random_walks(families=1, members=60, days=12, noise=0.3, gaps=0.25)
+    numbers = np.arange(len(closes))
+    patch = Patch(numbers, numbers, np.arange(12), closes, closes)
+    pairs = np.nonzero(patch.pairs)
+    with np.errstate(all="ignore"):
+        singly = patch.coefficients(*pairs)
+    assert (np.isclose(singly.spearman, 0.8) & (singly.pearson > 0.8)).any()
+    table = zip(*(column.tolist() for column in (*pairs, *singly)))
+    assert_same_rows(links_of_one_tile(closes, 0.8), links_in(table, 0.8))
+
+
+def test_many_funds_on_one_index_are_paired_despite_nulls_repeats_and_flat_prices(spark, tmp_path):
+    closes = np.round(100 * random_walks(families=1, members=60, days=40, noise=0.2, gaps=0.1))
+    closes[0], closes[1, 2:], closes[2, 5], closes[3] = 500, np.nan, 0, closes[4]
+    bars = [
+        {"code": code, "dt": date(2025, 1, 1) + timedelta(day), "close": close, "adjfactor": 1.0}
+        for code, series in enumerate(closes)
+        for day, close in enumerate(None if np.isnan(close) else int(close) for close in series)
+    ]
+    changes = [{}, {"code": None}, {"dt": None}, {"close": None}, {"close": 9_000}, {"adjfactor": np.nan}]
+    bars += [bar | change for bar, change in zip(bars[::37], itertools.cycle(changes))]
+    funds = [{"code": f"{code:06d}.OF", "tracking": "a.idx" if code < 58 else None} for code in [*range(60), 7]]
+    folder = write_tables(tmp_path, primary_bars=bars, fund_feed=funds)
+    pairs = interchangeable_funds(spark, folder)
+    assert pairs.count() > 800
+    assert_matches_sql(pairs, INTERCHANGEABLE_FUNDS_SQL, folder)
+
+
 def test_listed_pairs_are_verified_once_in_either_order_and_no_others(spark, monkeypatch, walks, table):
     monkeypatch.setattr(listed_pairs, "PATCH_SERIES", 3)
     listed = [row for number, row in enumerate(table) if number % 3]
