interchangeable_funds: stop shuffling whole series by their index

Symptom: Every fund's packed series was shuffled by its index just to learn how many funds share that index, which sent a popular index to one partition.
Evidence: That shuffle wrote 10 of 77 MB before the join became a broadcast anyway, and the funds per index were counted twice.
Fix: The counts per index are staged once, so Spark knows their size when it plans the join and can choose the broadcast before shuffling.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 662 -> 458 s, shuffle 0.80 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 15708 -> 7020 s, shuffle 5.34 -> 4.73 GB, spill 0.18 -> 0.23 GB, read 0.61 -> 0.61 GB, longest task 615 -> 257 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 681 -> 460 s, shuffle 0.85 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 75 -> 33 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundmill.operators.patches import Patch
 from fundmill.tasks import Batches, arrow_schema
-from fundmill.workspace import checkpoint
+from fundmill.workspace import checkpoint, stage
 
 MIN_BLOCK_SERIES = 64
 MAX_BLOCK_SERIES = 4_096
@@ -174,7 +174,8 @@ def compare_within(
     series = checkpoint(series)
     groups = series.groupBy(*by).agg(F.count("*").alias("members"), F.sum(F.size("values")).alias("points"))
     if by:
-        with_pairs, tasks = plan_blocks(groups, block_size)
+        # Staged, the groups are counted once. Spark also sees when they are few, and then shuffles no series by group.
+        with_pairs, tasks = plan_blocks(stage(groups), block_size)
         return compare_blocks(series.join(with_pairs, list(by)), visitor, schema, by, tasks)
     size, members, _ = _sized(groups, block_size)
     blocks = max(math.ceil(members / size), 1)

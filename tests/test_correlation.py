@@ -19,6 +19,7 @@ from fundmill.operators.patches import Patch
 from fundmill.plans import similarity
 from fundmill.queries.performance import INTERCHANGEABLE_FUNDS_SQL, interchangeable_funds
 from tests.comparison import arrow_rows, assert_matches_sql, assert_same_rows, rows_of
+from tests.plans import physical_plan
 from tests.series import packed, random_walks
 from tests.tables import landed_frame, write_tables
 
@@ -186,6 +187,11 @@ def test_many_funds_on_one_index_are_paired_despite_nulls_repeats_and_flat_price
     assert_matches_sql(pairs, INTERCHANGEABLE_FUNDS_SQL, folder)
 
 
+def test_packed_funds_are_shuffled_only_into_their_tiles(spark, sample_folder):
+    plan = physical_plan(interchangeable_funds(spark, sample_folder))
+    assert "Exchange hashpartitioning" not in plan and "Aggregate" not in plan
+
+
 def test_listed_pairs_are_verified_once_in_either_order_and_no_others(spark, monkeypatch, walks, table):
     monkeypatch.setattr(listed_pairs, "PATCH_SERIES", 3)
     listed = [row for number, row in enumerate(table) if number % 3]
