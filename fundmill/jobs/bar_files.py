@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.text import fund_number
 from fundmill.jobs.outputs import Outputs
-from fundmill.operators.joins import key_sample
+from fundmill.operators.joins import key_sample, sampled_share
 from fundmill.operators.screening import screen, split_flagged
 from fundmill.plans import bars, reconcile
 from fundmill.schemas import ARCHIVED_BAR, BAR_KEY, HISTORY_BAR, PRIMARY_BAR
@@ -92,9 +92,13 @@ def reconcile_day(export: str, primary: str, outputs: Outputs) -> DataFrame:
 
 
 def merge_feed_histories(vendor_bars: DataFrame, primary_bars: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the vendor's landed history in fixed point, joined to the primary bars, with the fields of both."""
-    history, rejected = bars.history_bars(vendor_bars)
-    merged = reconcile.merged_histories(history, primary_bars)
+    """Store the vendor's landed history in fixed point, joined to the primary bars, with the fields of both.
+
+    Before the join reads the vendor's rows, a single pass finds both all that are rejected and the sample for hot keys.
+    """
+    sampled, rejected = bars.history_bars(stage(bars.rejected_or_sampled(vendor_bars, sampled_share())))
+    samples = sampled, key_sample(primary_bars, reconcile.MATCH_KEY)
+    merged = reconcile.merged_histories(bars.history_bars(vendor_bars).accepted, primary_bars, samples)
     write = partial(write_arrow, merged, outputs.root, "merged_bars-until-{last_dt}", BAR_KEY)
     return read_arrow(outputs.spark, outputs.store_and_set_aside(write, "merged_bars", rejected))
 

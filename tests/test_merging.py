@@ -1,6 +1,7 @@
 """Building and joining the feeds' histories: rows on odd input, hot keys, and the number of passes over the bars."""
 
 from datetime import date, timedelta
+from functools import partialmethod
 
 import pyarrow as pa
 import pytest
@@ -11,11 +12,12 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from fundmill.jobs import bar_files, extracts
 from fundmill.schemas import HISTORY_BAR, PRIMARY_BAR
 from fundmill.sources.arrow_ipc import read_arrow
+from fundmill.sources.landed import LandedTables
 from fundmill.sources.landing import land_history_export
 from fundmill.tasks import arrow_schema
 from tests.comparison import assert_same_rows
 from tests.plans import physical_plan
-from tests.tables import arrow_bytes, landed_frame
+from tests.tables import arrow_bytes, landed_frame, write_tables
 
 DAY = date(2025, 2, 21)
 
@@ -40,13 +42,14 @@ def stored_plans(monkeypatch):
 @pytest.fixture
 def collected_plans(monkeypatch):
     """The plans of all that is collected."""
-    plans, collect = [], ClassicDataFrame.collect
+    plans = []
 
-    def noting_plan(frame):
+    def noting_plan(frame, collect):
         plans.append(physical_plan(frame))
         return collect(frame)
 
-    monkeypatch.setattr(ClassicDataFrame, "collect", noting_plan)
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(ClassicDataFrame, name, partialmethod(noting_plan, getattr(ClassicDataFrame, name)))
     return plans
 
 
@@ -60,6 +63,15 @@ def arrow_feeds(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def merge_landed(spark, outputs, tmp_path):
+    def merge(vendor, primary):
+        tables = LandedTables(spark, write_tables(tmp_path / "tables", vendor_bars=vendor, primary_bars=primary))
+        return bar_files.merge_feed_histories(tables.vendor_bars, tables.primary_bars, outputs)
+
+    return merge
+
+
 def test_arrow_histories_are_joined_without_a_stored_copy_of_either(arrow_feeds, outputs, stored_plans):
     assert bar_files.merge_arrow_histories(*arrow_feeds([bar(1)], [bar(1)]), DAY, outputs).count() == 1
     (plan,) = stored_plans
@@ -121,3 +133,30 @@ def test_primary_history_is_unsigned_without_a_second_look_at_its_values(spark,
     (schema,) = {pa.ipc.open_file(file).schema for file in tmp_path.glob("outputs/history/*/*.arrow")}
     assert (schema.field("close").type, schema.field("volume").type) == (pa.uint32(), pa.uint64())
     assert_same_rows(outputs.quarantine("history").read().select("reason"), [("bad_close",), ("bad_volume",)])
+
+
+def test_quarantine_and_hot_keys_share_one_scan_of_the_vendor(merge_landed, stored_plans, collected_plans, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    merge_landed([bar("000001"), bar("footer")], [bar(1, 10_000)])
+    assert "".join(stored_plans + collected_plans).count("vendor_bars.parquet") == 2
+
+
+def test_landed_join_multiplies_repeats_and_sets_aside_every_rejected_row_as_it_came(spark, merge_landed, outputs):
+    bad = [bar(None), bar("footer", None, None), bar("000001", amount=-1), bar("000001", 1e9)] * 100
+    odd = [bar("000001.SH"), bar("000001.SZ"), bar("000002", None), bar("000002", float("nan")), bar("000003", dt=None)]
+    primary = [bar(1, 10_000), bar(1, 10_000), bar(None, 10_000), bar(2, None), bar(3, 10_000, None)]
+    assert_same_rows(merge_landed(bad + odd, primary).select("code", "close"), [(1, 10_000)] * 4)
+    rejected = outputs.quarantine("merged_bars").read()
+    assert_same_rows(rejected.drop("reason"), landed_frame(spark, "vendor_bars", bad))
+    assert_same_rows(rejected.groupBy("reason").count(), [("bad_code", 200), ("bad_amount", 100), ("bad_close", 100)])
+
+
+def test_landed_join_of_an_empty_history_still_publishes_both_outputs(merge_landed, outputs, tmp_path):
+    assert merge_landed([], [bar(1)]).collect() == outputs.quarantine("merged_bars").read().collect() == []
+    assert (tmp_path / "outputs/merged_bars-until-undated").exists()
+
+
+@pytest.mark.parametrize("vendor_copies, primary_copies", [(20_000, 2), (2, 20_000)])
+def test_hot_key_of_either_landed_feed_is_salted(merge_landed, stored_plans, vendor_copies, primary_copies):
+    assert merge_landed([bar("000001")] * vendor_copies, [bar(1, 10_000)] * primary_copies).count() == 40_000
+    assert any("left_salt" in plan for plan in stored_plans)
